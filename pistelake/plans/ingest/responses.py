@@ -27,7 +27,7 @@ def with_document(answers: DataFrame) -> DataFrame:
         {
             "readable": body.isNotNull(),
             **fields,
-            "events": F.when(body.isNotNull(), json_to_literal(_events_json())),
+            "events": json_to_literal(_events_json(body["events"])),
             "delivered_events": member_count(body["events"]),
         }
     ).drop("_body")
@@ -56,6 +56,7 @@ def numbered_answers(log: DataFrame) -> DataFrame:
     return with_row_index(answers, ["cmp_id", "request_id"], "row_index")
 
 
-def _events_json() -> Column:
-    """The results as the body spells them. A variant would sort their keys, and their order matters."""
-    return F.from_json("body", "events string", STANDARD_JSON)["events"]
+def _events_json(events: Column) -> Column:
+    """The results as JSON. An object is taken from the body, as a variant sorts keys and their order matters."""
+    as_sent = F.from_json("body", "events string", STANDARD_JSON)["events"]
+    return F.when(member_count(events).isNotNull(), as_sent).otherwise(F.to_json(events))
