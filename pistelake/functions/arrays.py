@@ -14,6 +14,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def once(value: Column) -> Column:
+    """``value`` as a column of its own that is computed once per row.
+
+    Spark moves a filter below the projection that it reads by copying the expression into it. It cannot
+    move one below a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def keep_last(items: Column, field: str) -> Column:
     """Of the structs in an array that agree in a non-null ``field``, keep only the last."""
 

@@ -36,21 +36,28 @@ def has_event_key(listed: Column) -> Column:
     return F.coalesce(to_id(listed["event_id"]).isNotNull() & (listed["short_desc"] != ""), F.lit(False))
 
 
-def numbered_entries() -> Column:
-    """The result entries whose key is an integer, in the order of the text: ``event_number`` and JSON ``entry``.
+def result_entries() -> Column:
+    """The entries of the result text in their order, each a ``key`` and a JSON ``value``. Null if it is unreadable.
 
-    Keys such as '1' and '01' give the same number twice. Null unless the results are readable.
+    This reads the whole text, which is the costliest step of any job that needs it.
     """
-    entries = F.transform(
-        keep_last(F.map_entries(parse_dict(F.col("events"))), "key"),
-        lambda entry: F.struct(to_integer(entry["key"]).alias("event_number"), entry["value"].alias("entry")),
+    return keep_last(F.map_entries(parse_dict(F.col("events"))), "key")
+
+
+def numbered_entries(entries: Column) -> Column:
+    """The ``result_entries`` whose key is an integer, as ``event_number`` and JSON ``entry``.
+
+    Keys such as '1' and '01' give the same number twice.
+    """
+    numbered = F.transform(
+        entries, lambda entry: F.struct(to_integer(entry["key"]).alias("event_number"), entry["value"].alias("entry"))
     )
-    return F.filter(entries, lambda entry: entry["event_number"].isNotNull())
+    return F.filter(numbered, lambda entry: entry["event_number"].isNotNull())
 
 
-def delivered_events() -> Column:
+def delivered_events(entries: Column) -> Column:
     """Like ``numbered_entries``, but with one entry per event number: the last."""
-    return keep_last(numbered_entries(), "event_number")
+    return keep_last(numbered_entries(entries), "event_number")
 
 
 def final_placings(entry: Column, *fields: str) -> Column:

@@ -9,6 +9,8 @@ Everything that ``repr`` writes is understood, and so are numeric keys and trail
 notations (comments, triple quotes, raw strings, hexadecimal numbers, named escapes) are unreadable.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,17 +54,12 @@ def parse_dict(literal: Column) -> Column:
     return _entries(_to_relaxed_json(literal))
 
 
-def dict_keys(entries: Column) -> Column:
-    """The distinct keys of what ``parse_dict`` returned."""
-    return F.array_distinct(F.map_keys(entries))
-
-
 def dict_to_json(literal: Column) -> Column:
     """A struct of a dict literal's number of ``entries`` and its value as standard ``json``; null if unreadable."""
 
     def convert(relaxed: Column) -> Column:
         return let(
-            F.array_size(dict_keys(_entries(relaxed))),
+            F.array_size(F.array_distinct(F.map_keys(_entries(relaxed)))),
             lambda count: F.when(
                 count.isNotNull(), F.struct(count.alias("entries"), F.get_json_object(relaxed, "$").alias("json"))
             ),
@@ -94,11 +91,16 @@ def legacy_repair(literal: Column) -> Column:
     return literal
 
 
+def parse_dict_the_legacy_way(literal: Column) -> Column:
+    """What ``parse_dict`` gave when older tables were built: the legacy repair, then Spark's default JSON rules."""
+    return F.from_json(legacy_repair(literal), "map<string, string>")
+
+
 def _entries(relaxed_json: Column) -> Column:
     return parse_object(relaxed_json, "map<string, string>", _RELAXED_JSON)
 
 
-def _rewrite_tokens(text: Column, token_pattern: str, rewrite) -> Column:
+def _rewrite_tokens(text: Column, token_pattern: str, rewrite: Callable[[Column], Column]) -> Column:
     return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(token_pattern), 0), rewrite), "")
 
 

@@ -1,8 +1,15 @@
-"""Key checks for Parquet tables, which cannot declare constraints themselves."""
+"""Key checks for Parquet tables, which cannot declare constraints themselves.
 
-from dataclasses import dataclass
+All rules on one column, in however many tables, are decided by a single aggregation that counts each
+value's rows in each table. A value that fills most of a table is reduced to one row before the shuffle.
+"""
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pistelake.operators.joins import lookup
@@ -12,59 +19,92 @@ class BrokenKeyError(ValueError):
     """A primary key is null or repeated."""
 
 
+class Rule(NamedTuple):
+    """A rule on one column. ``broken`` sees a ``value`` and, under each table's name, its number of rows there."""
+
+    table: str
+    name: str
+    column: str
+    broken: Column
+
+
 def verify_key(rows: DataFrame, key: str) -> None:
     """Raise ``BrokenKeyError`` unless ``key`` is unique and never null."""
-    broken = _value_counts(rows, key).where(F.col("value").isNull() | (F.col("rows") > 1))
-    count, example = broken.agg(F.sum("rows"), F.min("value")).first()
+    broken = rows.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1))
+    count, example = broken.agg(F.sum("count"), F.min(key)).first()
     if count:
         raise BrokenKeyError(f"{key} is null or repeated in {count} rows, for example {example!r}")
 
 
-@dataclass(frozen=True)
-class Check:
-    """A rule applied to one column. ``verdicts`` has a row per distinct value: ``value``, ``rows``, ``broken``."""
-
-    table_name: str
-    rule: str
-    table: DataFrame
-    column: str
-    verdicts: DataFrame
-
-    def summary(self) -> DataFrame:
-        """One row that counts the rows and values breaking the rule, also when there are none."""
-        counts = self.verdicts.agg(
-            F.zeroifnull(F.sum("rows")).alias("rows_checked"),
-            F.zeroifnull(F.sum(F.when(F.col("broken"), F.col("rows")))).alias("bad_rows"),
-            F.count(F.when(F.col("broken"), F.col("value"))).alias("bad_values"),
-        )
-        return counts.select(*self._labels(), "*", (F.col("bad_rows") == 0).alias("passed"))
-
-    def offenders(self) -> DataFrame:
-        """The rows that break the rule, as JSON, so that those of different tables can be stored together."""
-        broken = self.verdicts.where("broken").select("value")
-        return lookup(self.table, broken, {self.column: "value"}, "left_semi").select(
-            *self._labels(),
-            F.col(self.column).cast("string").alias("value"),
-            F.to_json(F.struct(*self.table.columns), {"ignoreNullFields": "false"}).alias("row_json"),
-        )
-
-    def _labels(self) -> list:
-        return [F.lit(self.table_name).alias("table_name"), F.lit(self.rule).alias("rule")]
-
-
-def primary_key_checks(table_name: str, table: DataFrame, key: str) -> list[Check]:
+def primary_key(table: str, column: str) -> list[Rule]:
     """The rules 'key_not_null' and 'key_unique'."""
-    counts = _value_counts(table, key)
-    rules = {"key_not_null": F.col("value").isNull(), "key_unique": F.col("value").isNotNull() & (F.col("rows") > 1)}
-    return [Check(table_name, rule, table, key, counts.withColumn("broken", broken)) for rule, broken in rules.items()]
-
-
-def foreign_key_check(table_name: str, rule: str, table: DataFrame, column: str, parent: DataFrame) -> Check:
-    """The rule that every value of ``column`` occurs in the same column of ``parent``. Null breaks it."""
-    known = parent.select(F.col(column).alias("value")).distinct().withColumn("known", F.lit(True))
-    verdicts = _value_counts(table, column).join(known, "value", "left").withColumn("broken", F.isnull("known"))
-    return Check(table_name, rule, table, column, verdicts)
-
-
-def _value_counts(rows: DataFrame, column: str) -> DataFrame:
-    return rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("rows"))
+    return [
+        Rule(table, "key_not_null", column, F.col("value").isNull()),
+        Rule(table, "key_unique", column, F.col("value").isNotNull() & (F.col(table) > 1)),
+    ]
+
+
+def foreign_key(table: str, name: str, column: str, parent: str) -> Rule:
+    """The rule that every value of ``column`` occurs in the same column of the table ``parent``. Null breaks it."""
+    return Rule(table, name, column, F.col("value").isNull() | (F.col(parent) == 0))
+
+
+def check(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
+    """The findings on each ``table_name`` and ``rule``: every ``broken`` ``value`` with its number of ``rows``.
+
+    The sound values are summed up in one further row, which a rule has even if its table is empty.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    every_rule = spark.tvf.inline(F.array(*(_verdict(rule, F.lit(False), F.lit(0)) for rule in rules)))
+    verdicts = [every_rule.withColumn("value", F.lit(None))]
+    for column in sorted({rule.column for rule in rules}):
+        judged = F.array(*(_verdict(rule, rule.broken, F.col(rule.table)) for rule in rules if rule.column == column))
+        values = _rows_per_value(tables, column).select(F.inline(judged), F.col("value").cast("string"))
+        verdicts.append(values.where(F.col("rows") > 0))
+    return (
+        reduce(DataFrame.union, verdicts)
+        .groupBy("table_name", "rule", "broken", F.when(F.col("broken"), F.col("value")).alias("value"))
+        .agg(F.sum("rows").alias("rows"))
+    )
+
+
+def summary(findings: DataFrame) -> DataFrame:
+    """One row per table and rule, with the numbers of rows and values that break it."""
+    counts = findings.groupBy("table_name", "rule").agg(
+        F.sum("rows").alias("rows_checked"),
+        F.sum(F.when(F.col("broken"), F.col("rows")).otherwise(0)).alias("bad_rows"),
+        F.count("value").alias("bad_values"),
+    )
+    return counts.withColumn("passed", F.col("bad_rows") == 0)
+
+
+def offenders(tables: Mapping[str, DataFrame], rules: Sequence[Rule], findings: DataFrame) -> DataFrame:
+    """Every offending row, once for each rule that it breaks, as JSON so that all tables' rows fit one table."""
+    rule_names = defaultdict(list)
+    for rule in rules:
+        rule_names[rule.table, rule.column].append(rule.name)
+
+    found = []
+    for (table, column), names in rule_names.items():
+        rows = tables[table]
+        broken = findings.where(F.col("broken") & (F.col("table_name") == table) & F.col("rule").isin(names))
+        matched = lookup(rows.withColumn("value", F.col(column).cast("string")), broken, ["value"])
+        as_json = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
+        found.append(matched.select("table_name", "rule", "value", as_json.alias("row_json")))
+    return reduce(DataFrame.union, found)
+
+
+def _rows_per_value(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
+    names = [name for name, table in tables.items() if column in table.columns]
+    values = (tables[name].select(F.col(column).alias("value"), F.lit(name).alias("table")) for name in names)
+    counts = (F.count_if(F.col("table") == name).alias(name) for name in names)
+    return reduce(DataFrame.union, values).groupBy("value").agg(*counts)
+
+
+def _verdict(rule: Rule, broken: Column, rows: Column) -> Column:
+    return F.struct(
+        F.lit(rule.table).alias("table_name"),
+        F.lit(rule.name).alias("rule"),
+        broken.alias("broken"),
+        rows.alias("rows"),
+    )

@@ -1,6 +1,9 @@
 """Iterations over graphs. Each pass is written to the shared scratch folder, so losing an executor costs one pass."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pistelake.operators.joins import lookup
@@ -19,8 +22,8 @@ class Graph:
 
     def __init__(self, edges: DataFrame, min_hub_degree: int = MIN_HUB_DEGREE):
         self._scratch = Scratch(edges.sparkSession)
-        partitions = shuffle_partitions(edges.sparkSession)
         edges = self._scratch.write(edges)
+        partitions = shuffle_partitions(edges.sparkSession)
         shard_size = max(min_hub_degree, edges.count() // partitions)
         shards = edges.groupBy("source").agg(F.ceil(F.count("*") / shard_size).alias("_shards"))
         self._hubs = self._scratch.write(shards.where(F.col("_shards") > 1))
@@ -34,14 +37,14 @@ class Graph:
         copies = self._with_shard(values, lambda shards: F.explode(F.sequence(F.lit(0), shards - 1)))
         return self.edges.join(copies.hint("merge"), self._keys)
 
-    def _with_shard(self, rows: DataFrame, shard_of) -> DataFrame:
+    def _with_shard(self, rows: DataFrame, shard_of: Callable[[Column], Column]) -> DataFrame:
         if "_shard" not in self._keys:
             return rows
         # Each hub has more than 1/partitions of the edges, so there are fewer hubs than partitions.
         marked = rows.join(F.broadcast(self._hubs), "source", "left")
         return marked.withColumn("_shard", shard_of(F.coalesce("_shards", F.lit(1)))).drop("_shards")
 
-    def __enter__(self) -> "Graph":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
@@ -75,27 +78,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize(labels)
 
 
-def communities(edges: DataFrame, max_passes: int = 30, settled_share: float = 0.999) -> DataFrame:
-    """Label every ``vertex`` with its ``community`` by label propagation (Raghavan, Albert and Kumara, 2007).
+def communities(edges: DataFrame, max_passes: int = 30, settled_share: float = 0.98) -> DataFrame:
+    """Label every ``vertex`` with its ``community`` by label propagation under modularity (Barber and Clark, 2009).
+
+    ``edges`` has ``source``, ``target`` and ``weight`` and lists each edge in both directions. A vertex joins
+    the community to which its ties most exceed what chance would give. Going by the ties alone would let a
+    single hub draw the whole graph into its community.
 
-    ``edges`` has ``source``, ``target`` and ``weight`` and lists each edge in both directions. A vertex takes
-    the label that weighs most among its neighbours. In each pass one vertex in six sits out, which keeps
-    neighbours from swapping labels for ever. Hashes make that choice, so the result is reproducible.
+    In each pass one vertex in six sits out, which keeps neighbours from swapping labels for ever. Hashes make
+    that choice, so the result is reproducible. The passes end once ``settled_share`` of the vertices stay put.
     """
-    loops = edges.select("source").distinct().select("source", F.col("source").alias("target"), F.lit(0).alias("weight"))
-    is_loop = F.col("source") == F.col("target")
-    with Graph(edges.unionByName(loops)) as graph:
-        state = LoopState(graph.edges.where(is_loop).select(F.col("source").alias("vertex"), F.col("source").alias("community")))
+    degrees = materialize(edges.groupBy("target").agg(F.sum("weight").alias("degree")))
+    total_weight = degrees.agg(F.sum("degree")).first()[0] or 1
+    # A loop without weight brings each vertex's own community to its vote.
+    loops = degrees.withColumns({"source": F.col("target"), "weight": F.lit(0)})
+    tallies = [F.sum("weight").alias("weight"), F.bool_or(F.col("source") == F.col("target")).alias("is_own")]
+    volume_of_others = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
+    gain = F.col("weight") - F.col("degree") * (volume_of_others / total_weight)
+    best = F.max_by("community", F.struct(gain, "is_own", F.xxhash64("community"))).alias("best")
+    own = F.max(F.when(F.col("is_own"), F.col("community"))).alias("own")
+    settled = F.coalesce(F.avg((F.col("best") == F.col("own")).cast("int")), F.lit(1.0))
+
+    state = LoopState(degrees.select("target", "degree", "target").toDF("vertex", "degree", "community"))
+    with Graph(lookup(edges, degrees, ["target"]).unionByName(loops)) as graph:
         for number in range(max_passes):
-            votes = graph.send(state.rows.select("vertex", "community")).groupBy("target", "community")
-            votes = votes.agg(F.sum("weight").alias("weight"), F.bool_or(is_loop).alias("is_own"))
-            choices = votes.groupBy(F.col("target").alias("vertex")).agg(
-                F.max_by("community", F.struct("weight", "is_own", F.xxhash64("community"))).alias("best"),
-                F.max(F.when(F.col("is_own"), F.col("community"))).alias("own"),
-            )
-            sits_out = F.pmod(F.xxhash64("vertex", F.lit(number)), F.lit(6)) == 0
+            volumes = state.rows.groupBy("community").agg(F.sum("degree").alias("volume"))
+            offers = graph.send(lookup(state.rows.select("vertex", "community"), volumes, ["community"]))
+            votes = offers.groupBy("target", "degree", "community", "volume").agg(*tallies)
+            choices = votes.groupBy(F.col("target").alias("vertex"), "degree").agg(best, own)
+            sits_out = F.pmod(F.xxhash64("vertex", F.lit(f"pass {number}")), F.lit(6)) == 0
             moved = choices.withColumn("community", F.when(sits_out, F.col("own")).otherwise(F.col("best")))
-            content = F.coalesce(F.avg((F.col("best") == F.col("own")).cast("int")), F.lit(1.0))
-            if state.advance(moved, content=content)["content"] >= settled_share:
+            if state.advance(moved, settled=settled)["settled"] >= settled_share:
                 break
     return state.rows.select("vertex", "community")

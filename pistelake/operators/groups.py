@@ -20,11 +20,11 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_per_group(rows, keys, order, 1).drop("position")
 
 
-def undisputed(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+def undisputed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row for each group whose rows are all equal. Groups whose rows contradict each other give none."""
-    whole_row = F.struct(*rows.columns)
-    extremes = rows.groupBy(*keys).agg(F.min(whole_row).alias("_least"), F.max(whole_row).alias("_greatest"))
-    return extremes.where(F.col("_least") == F.col("_greatest")).select("_least.*")
+    values = F.struct(*(name for name in rows.columns if name not in keys))
+    extremes = rows.groupBy(*keys).agg(F.min(values).alias("_least"), F.max(values).alias("_greatest"))
+    return extremes.where(F.col("_least") == F.col("_greatest")).select(*keys, "_least.*").select(*rows.columns)
 
 
 def with_subtotals(rows: DataFrame, dimensions: Mapping[str, str], *measures: Column) -> DataFrame:

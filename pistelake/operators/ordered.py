@@ -19,7 +19,7 @@ def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     The borders come from a sample and differ from one evaluation to the next, so the result is written down.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    return materialize(_with_slice(rows, order))
 
 
 def with_running_sums(sliced: DataFrame, order: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
@@ -46,10 +46,10 @@ def stretches(rows: DataFrame, key: str, order: Sequence[str], value: str) -> Da
     Returns ``key``, ``stretch`` (from 1 within the key), ``value``, the ``first`` and ``last`` value of the
     leading order column, and the number of ``rows``. Neither ``key`` nor ``value`` may be null.
     """
-    sliced = in_slices(rows.select(key, *order, value), [key, *order])
+    sliced = _with_slice(rows.select(key, *order, value), [key, *order])
     in_slice = Window.partitionBy(key, SLICE).orderBy(*order)
     starts = sliced.withColumn("_starts", ~F.col(value).eqNullSafe(F.lag(value).over(in_slice)))
-    pieces = (
+    pieces = materialize(
         starts.withColumn("_piece", F.count_if("_starts").over(in_slice))
         .groupBy(key, SLICE, "_piece", value)
         .agg(F.min(order[0]).alias("first"), F.max(order[0]).alias("last"), F.count("*").alias("rows"))
@@ -77,3 +77,7 @@ def with_neighbour(numbered: DataFrame, key: str, step: int, column: str, name:
     """Add, as ``name``, the ``column`` of the stretch ``step`` places further on: a lead or lag without a window."""
     neighbours = numbered.select(key, (F.col("stretch") - step).alias("stretch"), F.col(column).alias(name))
     return numbered.join(neighbours, [key, "stretch"], "left")
+
+
+def _with_slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())

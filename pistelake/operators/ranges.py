@@ -51,7 +51,9 @@ def coverage(ranges: DataFrame, name: str) -> DataFrame:
     swept = with_running_sums(points, ["point"], {name: F.col("opens"), "number": F.lit(1)})
     # Every point closes one segment and opens the next.
     segments = swept.withColumn("segment", F.explode(F.array(F.col("number") - 1, "number"))).groupBy("segment")
-    spans = segments.agg(F.min("point").alias("id_lo"), F.max("point").alias("id_hi"), F.min_by(name, "point").alias(name))
+    spans = segments.agg(
+        F.min("point").alias("id_lo"), F.max("point").alias("id_hi"), F.min_by(name, "point").alias(name)
+    )
     return spans.where(F.col(name) > 0).drop("segment")
 
 

@@ -2,8 +2,7 @@
 
 Spark's own inference makes a struct field of every key it meets and gives up on a field that is ``[]`` in
 one document and an object in the next. Here objects whose keys are data become maps, an empty list is
-read as "nothing", and a field that is a number in some documents and text in others gets a type that
-holds both.
+read as "nothing", and a field whose kind differs between documents gets a type that holds them all.
 """
 
 from collections import defaultdict
@@ -20,6 +19,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    VariantType,
 )
 
 from pistelake.operators.joins import lookup
@@ -29,11 +29,17 @@ from pistelake.sources.scratch import materialize
 _ELEMENT = "[]"
 _ANY_KEY = "{}"
 
-_SCALAR_TYPES = {"string": StringType(), "bigint": LongType(), "double": DoubleType(), "boolean": BooleanType()}
+_LEAF_TYPES = {
+    "string": StringType(),
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "boolean": BooleanType(),
+    "variant": VariantType(),
+}
 
 
 def discover_fields(documents: DataFrame, max_fields: int = 100) -> DataFrame:
-    """One row per field of the unified schema of ``documents``, which have the columns ``json``, ``source`` and ``year``.
+    """One row per field of the unified schema of ``documents``, which have ``json``, ``source`` and ``year``.
 
     An object is a map if its keys are mostly numbers in some document, or if it shows more than
     ``max_fields`` distinct keys. So the number of fields does not grow with the number of documents.
@@ -57,8 +63,8 @@ def normalise(documents: DataFrame, fields: DataFrame) -> DataFrame:
         children[tuple(steps[:-1])].append((steps[-1], data_type))
 
     def type_at(path: tuple, data_type: str, distinct_names: bool) -> DataType:
-        if data_type in _SCALAR_TYPES:
-            return _SCALAR_TYPES[data_type]
+        if data_type in _LEAF_TYPES:
+            return _LEAF_TYPES[data_type]
         below = {step: type_at((*path, step), child, distinct_names) for step, child in children[path]}
         if data_type == "array":
             return ArrayType(below.get(_ELEMENT, StringType()))
@@ -105,7 +111,8 @@ def _walk(documents: DataFrame) -> DataFrame:
         for batch in batches:
             groups = {}
             for row in batch.to_pylist():
-                visit(json.loads(row["json"] or "null"), (), groups.setdefault((row["source"], row["year"]), Counter()))
+                seen = groups.setdefault((row["source"], row["year"]), Counter())
+                visit(json.loads(row["json"] or "null"), (), seen)
             rows = [(*key, *group, count) for group, seen in groups.items() for key, count in seen.items() if key[0]]
             types = (pyarrow.list_(pyarrow.string()), "string", "string", "int32", "int64")
             if rows:
@@ -119,7 +126,11 @@ def _walk(documents: DataFrame) -> DataFrame:
 
 
 def _extent() -> list[Column]:
-    return [F.sum("values").alias("values"), F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year")]
+    return [
+        F.sum("values").alias("values"),
+        F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"),
+    ]
 
 
 def _tally(sightings: DataFrame) -> DataFrame:
@@ -127,9 +138,10 @@ def _tally(sightings: DataFrame) -> DataFrame:
 
 
 def _fold_outermost_maps(sightings: DataFrame, max_fields: int) -> DataFrame | None:
-    """Merge the named members of the outermost objects that turn out to be maps. None if there are no such objects."""
+    """Merge the named members of the outermost objects that turn out to be maps. None if there are none."""
     steps = F.col("steps")
-    members = sightings.select(F.slice(steps, 1, F.array_size(steps) - 1).alias("parent"), F.element_at(steps, -1).alias("step"))
+    parent = F.slice(steps, 1, F.array_size(steps) - 1)
+    members = sightings.select(parent.alias("parent"), F.element_at(steps, -1).alias("step"))
     keys = members.where(F.col("step") != _ELEMENT).distinct().groupBy("parent")
     keys = keys.agg(F.count("*").alias("keys"), F.bool_or(F.col("step") == _ANY_KEY).alias("numbered"))
     maps = keys.where(F.col("keys") > F.when(F.col("numbered"), 1).otherwise(max_fields))
@@ -145,7 +157,7 @@ def _fold_outermost_maps(sightings: DataFrame, max_fields: int) -> DataFrame | N
 
 
 def _data_type(kinds: Column) -> Column:
-    """The narrowest type that loses none of the values. Text holds anything, if need be as JSON."""
+    """The narrowest type that loses none of the values. Only a variant holds both scalars and nested ones."""
     telling = F.array_except(kinds, F.lit(["null", "empty array"]))
 
     def only(main: str, *others: str) -> Column:
@@ -157,6 +169,7 @@ def _data_type(kinds: Column) -> Column:
         .when(only("boolean"), "boolean")
         .when(only("integer", "quoted integer"), "bigint")
         .when(only("fraction", "integer"), "double")
+        .when(F.arrays_overlap(telling, F.lit(["object", "array"])), "variant")
         .otherwise("string")
     )
 

@@ -14,28 +14,28 @@ _ROUNDING_SLACK = 1e-9
 def one_edit_pairs(words: DataFrame) -> DataFrame:
     """All pairs ``a`` < ``b`` of a one-column table's distinct words that are one insertion, replacement or swap apart.
 
-    Every word is cut at each position into the text before and the text after. Two words meet on a cut only
-    if they are one edit apart, so the join produces no pair that has to be thrown away.
+    Each position of a word gives up to three keys: the word as it is, the word without that letter, and the
+    word with that letter and the next in a fixed order. Two words share a key exactly if they are one edit
+    apart, so the join produces no pair that has to be thrown away.
     """
     word, at = F.col("word"), F.col("at")
     before, here, following = F.left(word, at), F.substr(word, at + 1, F.lit(1)), F.substr(word, at + 2, F.lit(1))
-
-    def cut(swapped: bool, *rest: Column) -> Column:
-        return F.struct(F.lit(swapped).alias("swapped"), F.concat(before, *rest).alias("rest"))
-
-    cuts = F.array(
-        cut(False, F.substr(word, at + 1)),
-        F.when(here != "", cut(False, F.substr(word, at + 2))),
-        F.when(following != "", cut(True, F.least(here, following), F.greatest(here, following), F.substr(word, at + 3))),
+    shortened = F.concat(before, F.substr(word, at + 2))
+    unswapped = [before, F.least(here, following), F.greatest(here, following), F.substr(word, at + 3)]
+    keys = F.array(
+        F.xxhash64(at, word),
+        F.when(here != "", F.xxhash64(at, shortened)),
+        F.when(following != "", F.xxhash64(at, *unswapped)),
     )
     keyed = (
         words.toDF("word")
-        .repartition(shuffle_partitions(words.sparkSession), "word")
+        .repartition(shuffle_partitions(words.sparkSession))
         .select(word, F.explode(F.sequence(F.lit(0), F.length(word))).alias("at"))
-        .select(word, at, F.inline(F.array_compact(cuts)))
+        .select(word, F.explode(keys).alias("key"))
     )
-    pairs = keyed.withColumnRenamed("word", "a").join(keyed.withColumnRenamed("word", "b").hint("merge"), ["at", "swapped", "rest"])
-    return pairs.where(F.col("a") < F.col("b")).select("a", "b").distinct()
+    pairs = keyed.toDF("a", "key").join(keyed.toDF("b", "key").hint("merge"), "key").where(F.col("a") < F.col("b"))
+    # The keys are hashes, and among billions a few collide. A swap counts as two edits here.
+    return pairs.where(F.levenshtein("a", "b", threshold=2) > 0).select("a", "b").distinct()
 
 
 def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
@@ -83,11 +83,13 @@ def _overlaps(items: DataFrame, threshold: float) -> DataFrame:
         .distinct()
     )
     contents = items.select("id", "item")
-    common = lookup(lookup(candidates, contents, {"set_a": "id"}), contents, {"set_b": "id", "item": "item"}, "left_semi")
+    items_of_a = lookup(candidates, contents, {"set_a": "id"})
+    common = lookup(items_of_a, contents, {"set_b": "id", "item": "item"}, "left_semi")
+    similarity = F.col("shared") / (F.col("size_sum") - F.col("shared"))
     return (
         common.groupBy("set_a", "set_b", "size_sum")
         .agg(F.count("*").alias("shared"))
-        .select("set_a", "set_b", "shared", (F.col("shared") / (F.col("size_sum") - F.col("shared"))).alias("similarity"))
+        .select("set_a", "set_b", "shared", similarity.alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
 
@@ -97,9 +99,10 @@ def _owner_pairs(set_pairs: DataFrame, owners: DataFrame) -> DataFrame:
     owners = owners.select("id", "owner", F.ceil(F.col("copies") / _COPIES_PER_BLOCK).alias("blocks"))
     owners = materialize(owners.select("id", "owner", F.pmod(F.xxhash64("owner"), "blocks").alias("block")))
     blocks = owners.select("id", "block").distinct()
-    with_a = lookup(lookup(set_pairs, blocks, {"set_b": "id"}), owners.select("id", F.col("owner").alias("a")), {"set_a": "id"})
-    spread = with_a.repartition(shuffle_partitions(owners.sparkSession), "set_b", "block")
-    pairs = spread.join(owners.toDF("set_b", "b", "block"), ["set_b", "block"])
+    per_block = lookup(set_pairs, blocks, {"set_b": "id"})
+    with_a = lookup(per_block, owners.select("id", F.col("owner").alias("a")), {"set_a": "id"})
+    by_block = with_a.repartition(shuffle_partitions(owners.sparkSession), "set_b", "block")
+    pairs = by_block.join(owners.toDF("set_b", "b", "block"), ["set_b", "block"])
     return pairs.where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.col("shared").cast("int"), "similarity"
     )

@@ -1,0 +1,29 @@
+"""Keeping all cores busy on input that is small on disk but costly per row."""
+
+import math
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
+
+from pistelake.sources.files import Location
+
+# By default, Spark cuts a file into pieces no smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal ``rows`` out to all cores if their files are too few and too small to give each core a task.
+
+    Results compress tenfold, so a few megabytes can be seconds of parsing. Larger input already has enough
+    tasks and is not shuffled. A stream is always dealt out, as its micro-batches may be a single file.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.isStreaming or _has_fewer_splits(rows, cores) else rows
+
+
+def _has_fewer_splits(rows: DataFrame, wanted: int) -> bool:
+    files = rows.inputFiles()
+    if not 0 < len(files) < wanted:
+        return False
+    sizes = (Location(rows.sparkSession, unquote(uri)).size() for uri in files)
+    return sum(math.ceil(size / _SMALLEST_SPLIT_BYTES) for size in sizes) < wanted

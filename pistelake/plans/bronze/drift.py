@@ -6,13 +6,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pistelake.functions.arrays import keep_last, let
+from pistelake.functions.arrays import keep_last, let, once
 from pistelake.functions.casts import to_date
 from pistelake.functions.documents import results_absent
 from pistelake.functions.json_values import json_type, parse_object
 from pistelake.functions.python_literal import dict_to_json
 from pistelake.functions.triage import succeeded
-from pistelake.session import shuffle_partitions
+from pistelake.operators.spreading import spread
+from pistelake.plans.ingest.responses import without_repeats
 
 _LINEAGE_COLUMNS = ("doc_id", "batch_file", "loaded_at")
 _SERVICE_SPELLING = {"availevents": "availEvents"}
@@ -33,7 +34,8 @@ def field_profile(log: DataFrame) -> DataFrame:
         return F.struct(_year(competition["comp_start"]).alias("year"), F.array_distinct(fields).alias("fields"))
 
     members = F.map_from_entries(keep_last(F.map_entries(parse_object(F.col("body"), "map<string, variant>")), "key"))
-    documents = log.where(succeeded()).select("request_id", F.inline(F.array(let(members, describe)))).distinct()
+    answers = spread(log.where(succeeded()))
+    documents = answers.select("request_id", F.inline(F.array(let(members, describe)))).distinct()
     return (
         documents.select("year", F.inline("fields"))
         .groupBy("path", "json_type")
@@ -47,8 +49,7 @@ def all_documents(log: DataFrame, bronze_tables: Mapping[str, DataFrame]) -> Dat
     The columns are ``source``, ``doc_id``, ``json``, the ``year`` of the competition, and ``unreadable``,
     which keeps the body or result text that could not be read.
     """
-    width = shuffle_partitions(log.sparkSession)
-    answers = log.where(succeeded()).select("request_id", "body").distinct().repartition(width, "request_id")
+    answers = spread(without_repeats(log.where(succeeded())))
     readable = parse_object(F.col("body"), "struct<>").isNotNull()
     fetched = answers.withColumn("readable", readable).select(
         F.lit("fetch_log").alias("source"),
@@ -56,7 +57,7 @@ def all_documents(log: DataFrame, bronze_tables: Mapping[str, DataFrame]) -> Dat
         F.when(F.col("readable"), F.col("body")).alias("json"),
         F.when(~F.col("readable"), F.col("body")).alias("unreadable"),
     )
-    landed = (_as_json(source, table.repartition(width, "doc_id")) for source, table in bronze_tables.items())
+    landed = (_as_json(source, spread(table)) for source, table in bronze_tables.items())
     documents = reduce(DataFrame.unionByName, landed, fetched)
     return documents.withColumn("year", _year(F.get_json_object("json", "$.cmp.comp_start")))
 
@@ -67,11 +68,12 @@ def _year(start: Column) -> Column:
 
 def _members(prefix: str, objects: Column) -> Column:
     """The ``path`` and ``value`` of every member of an array of objects."""
+
+    def with_path(member: Column) -> Column:
+        return F.struct(F.concat(F.lit(prefix), member["key"]).alias("path"), member["value"].alias("value"))
+
     members = F.flatten(F.transform(F.filter(objects, F.isnotnull), F.map_entries))
-    named = F.transform(
-        members, lambda member: F.struct(F.concat(F.lit(prefix), member["key"]).alias("path"), member["value"].alias("value"))
-    )
-    return F.coalesce(named, F.array())
+    return F.coalesce(F.transform(members, with_path), F.array())
 
 
 def _as_json(source: str, bronze: DataFrame) -> DataFrame:
@@ -79,7 +81,7 @@ def _as_json(source: str, bronze: DataFrame) -> DataFrame:
     document = F.struct(*(F.col(name).alias(_SERVICE_SPELLING.get(name, name)) for name in fields))
     other_members = F.substr(F.to_json(document, {"ignoreNullFields": "false"}), F.lit(2))
     results = F.col("results_json")
-    return bronze.withColumn("results_json", F.explode(F.array(dict_to_json(F.col("events"))["json"]))).select(
+    return bronze.withColumn("results_json", once(dict_to_json(F.col("events"))["json"])).select(
         F.lit(source).alias("source"),
         "doc_id",
         F.concat(F.lit('{"events":'), F.coalesce(results, F.lit("null")), F.lit(","), other_members).alias("json"),

@@ -30,9 +30,9 @@ def document_summaries(bronze: DataFrame) -> DataFrame:
 
 
 def preview(bronze: DataFrame, count: int = 50) -> DataFrame:
-    """The newest documents. Each task passes on only its own ``count`` newest, and only the overall ones are numbered."""
-    short = document_summaries(bronze).select("doc_id", "batch_file", "loaded_at", "cmp_id", "comp_name", "events_chars")
-    newest = short.orderBy(*newest_first()).limit(count)
+    """The newest documents. A task passes on only its own ``count`` newest, and only the overall ones are numbered."""
+    columns = ["doc_id", "batch_file", "loaded_at", "cmp_id", "comp_name", "events_chars"]
+    newest = document_summaries(bronze).select(*columns).orderBy(*newest_first()).limit(count)
     return newest.select(F.row_number().over(Window.orderBy(*newest_first())).alias("position"), "*")
 
 

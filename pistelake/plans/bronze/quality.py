@@ -1,28 +1,50 @@
 """What the silver tables cannot use in bronze, and why, so that nothing is lost silently."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pistelake.functions.arrays import let
 from pistelake.functions.casts import to_date, to_id, to_integer
-from pistelake.functions.documents import competition_id, delivered_events, has_event_key, placing_count, results_absent
-from pistelake.functions.python_literal import dict_keys, parse_dict
+from pistelake.functions.documents import (
+    competition_id,
+    delivered_events,
+    has_event_key,
+    placing_count,
+    result_entries,
+    results_absent,
+)
+from pistelake.operators.spreading import spread
 from pistelake.plans.silver.models import newest_documents
+from pistelake.sources.scratch import Scratch
 
 DOCUMENT_PARTS = ("cmp", "availevents", "events")
 
 
+class ParsedBronze(NamedTuple):
+    """All ``documents`` with their ``entries`` in place of their result text, and the ``quarantine`` among them."""
+
+    documents: DataFrame
+    quarantine: DataFrame
+
+
 def quarantine(bronze: DataFrame, parts: Collection[str] = DOCUMENT_PARTS) -> DataFrame:
     """Each faulty document, unchanged, once per ``reason`` and with the number of ``occurrences``.
 
     ``parts`` names the columns to check. The reasons are 'bad_comp_id' for ``cmp``, 'bad_listing' for
     ``availevents``, and 'unreadable_events' and 'bad_event_number' for ``events``.
     """
-    checks = {"cmp": _competition_faults, "availevents": _listing_faults, "events": _result_faults}
-    faults = F.concat(*(checks[part]() for part in parts))
-    return bronze.select("*", F.inline(F.filter(faults, lambda fault: fault["occurrences"] > 0)))
+    documents = _with_entries(bronze) if "events" in parts else bronze
+    return documents.select(*bronze.columns, F.inline(_faults(parts)))
+
+
+def parse_once(bronze: DataFrame, scratch: Scratch, parts: Collection[str] = DOCUMENT_PARTS) -> ParsedBronze:
+    """Read every result text a single time, for jobs that build both the results table and the quarantine."""
+    checked = _with_entries(bronze).withColumn("faults", _faults(parts))
+    stored = scratch.write(checked.withColumn("events", F.when(F.array_size("faults") > 0, F.col("events"))))
+    return ParsedBronze(stored.drop("events", "faults"), stored.select(*bronze.columns, F.inline("faults")))
 
 
 def cast_failures(bronze: DataFrame) -> DataFrame:
@@ -68,9 +90,11 @@ def listing_mismatches(bronze: DataFrame) -> DataFrame:
     def delivered(numbers: Column) -> Column:
         def mention(event: Column) -> Column:
             is_listed = F.array_contains(numbers, event["event_number"])
-            return _mention(event["event_number"], placings=F.when(is_listed, None).otherwise(placing_count(event["entry"])))
+            # Only the entries that will be reported are worth parsing.
+            placings = F.when(is_listed, None).otherwise(placing_count(event["entry"]))
+            return _mention(event["event_number"], placings=placings)
 
-        return F.transform(delivered_events(), mention)
+        return F.transform(delivered_events(result_entries()), mention)
 
     mentions = F.concat(F.coalesce(listed, F.array()), F.coalesce(let(listed_numbers, delivered), F.array()))
     is_listed, is_delivered = F.bool_or(F.col("list_pos").isNotNull()), F.bool_or(F.col("list_pos").isNull())
@@ -87,49 +111,48 @@ def listing_mismatches(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _fault(reason: str, occurrences: Column) -> Column:
-    return F.struct(F.lit(reason).alias("reason"), occurrences.cast("int").alias("occurrences"))
-
-
-def _competition_faults() -> Column:
-    return F.array(_fault("bad_comp_id", competition_id().isNull()))
-
-
-def _listing_faults() -> Column:
-    return F.array(_fault("bad_listing", F.array_size(F.filter("availevents", lambda event: ~has_event_key(event)))))
-
-
-def _result_faults() -> Column:
-    return let(
-        dict_keys(parse_dict(F.col("events"))),
-        lambda keys: F.array(
-            _fault("unreadable_events", keys.isNull() & ~results_absent()),
-            _fault("bad_event_number", F.array_size(F.filter(keys, lambda key: to_integer(key).isNull()))),
-        ),
+def _with_entries(bronze: DataFrame) -> DataFrame:
+    return spread(bronze).withColumn("entries", result_entries())
+
+
+def _faults(parts: Collection[str]) -> Column:
+    """The ``reason`` and ``occurrences`` of each fault that a document has in the given parts."""
+    unusable_listings = F.filter("availevents", lambda event: ~has_event_key(event))
+    unnumbered_entries = F.filter("entries", lambda entry: to_integer(entry["key"]).isNull())
+    checks = [
+        ("cmp", "bad_comp_id", competition_id().isNull()),
+        ("availevents", "bad_listing", F.array_size(unusable_listings)),
+        ("events", "unreadable_events", F.col("entries").isNull() & ~results_absent()),
+        ("events", "bad_event_number", F.array_size(unnumbered_entries)),
+    ]
+    faults = (
+        F.struct(F.lit(reason).alias("reason"), occurrences.cast("int").alias("occurrences"))
+        for part, reason, occurrences in checks
+        if part in parts
     )
+    return F.filter(F.array(*faults), lambda fault: fault["occurrences"] > 0)
 
 
-def _verdicts(field: str, texts: Column, cast) -> Column:
+def _verdicts(field: str, texts: Column, cast: Callable[[Column], Column]) -> Column:
     """Only invalid texts are kept, so that the valid ones collapse to a single count before the shuffle."""
 
-    def judge(text: Column) -> Column:
-        verdict = (
-            F.when(text.isNull(), "nulls")
-            .when(F.trim(text) == "", "blanks")
-            .when(cast(text).isNotNull(), "valid")
-            .otherwise("invalid")
-        )
-        return let(
-            verdict,
-            lambda found: F.struct(
-                F.lit(field).alias("field"), found.alias("verdict"), F.when(found == "invalid", text).alias("invalid_text")
-            ),
-        )
+    def classify(text: Column) -> Column:
+        def describe(verdict: Column) -> Column:
+            invalid_text = F.when(verdict == "invalid", text)
+            return F.struct(F.lit(field).alias("field"), verdict.alias("verdict"), invalid_text.alias("invalid_text"))
+
+        found = F.when(text.isNull(), "nulls").when(F.trim(text) == "", "blanks")
+        return let(found.when(cast(text).isNotNull(), "valid").otherwise("invalid"), describe)
 
-    return F.transform(texts, judge)
+    return F.transform(texts, classify)
 
 
-def _mention(event_number: Column, list_pos=None, short_desc=None, placings=None) -> Column:
+def _mention(
+    event_number: Column,
+    list_pos: Column | None = None,
+    short_desc: Column | None = None,
+    placings: Column | None = None,
+) -> Column:
     return F.struct(
         event_number.alias("event_number"),
         F.lit(list_pos).cast("int").alias("list_pos"),

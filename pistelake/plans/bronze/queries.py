@@ -63,7 +63,8 @@ def schema_drift_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unified_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive one schema from all documents of all years, store them in it, and list its fields."""
-    documents = materialize(drift.all_documents(read_table(spark, data_dir, "fetch_log"), _bronze_tables(spark, data_dir)))
+    log = read_table(spark, data_dir, "fetch_log")
+    documents = materialize(drift.all_documents(log, _bronze_tables(spark, data_dir)))
     fields = discover_fields(documents)
     scratch_table(spark, "documents").replace(normalise(documents, fields))
     return fields.withColumns({name: F.array_join(name, ", ") for name in ("kinds", "sources")}).drop("steps")
@@ -79,10 +80,15 @@ def events_repair_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.repaired_strictly(read_table(spark, data_dir, "results_bronze"))
 
 
+def legacy_repair_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents whose results the legacy repair loses or alters."""
+    return repair.legacy_damage(read_table(spark, data_dir, "results_bronze"))
+
+
 def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the faulty documents with their reasons, and list those reasons."""
-    stored = scratch_table(spark, "quarantine").replace(quality.quarantine(read_table(spark, data_dir, "results_bronze")))
-    return stored.select("doc_id", "reason", "occurrences", "batch_file")
+    faulty = quality.quarantine(read_table(spark, data_dir, "results_bronze"))
+    return scratch_table(spark, "quarantine").replace(faulty).select("doc_id", "reason", "occurrences", "batch_file")
 
 
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:

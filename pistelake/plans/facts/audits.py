@@ -13,7 +13,10 @@ _FINAL_SIZE = 2
 
 
 def recomputed_standings(results: DataFrame) -> DataFrame:
-    """Each fencer's position in their poule, by share of victories, then indicator, then touches, beside the recorded one."""
+    """Each fencer's position in their poule as the bouts give it, beside the recorded one.
+
+    Fencers are ranked by their share of victories, then by touches scored minus received, then by touches scored.
+    """
     fencer = ["event_key", "poule", "name"]
     records = (
         from_both_sides(poule_bouts(results), "event_key", "poule")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pistelake.functions.athletes import is_known_uid, place_number
 from pistelake.operators.groups import first_per_group
 from pistelake.operators.joins import lookup
+from pistelake.operators.spreading import spread
 from pistelake.plans.facts.flatten import placings
 from pistelake.sources.inputs import Silver
 
@@ -15,20 +16,29 @@ _CONTEXT = ["comp_id", "start_date", "season", "comp_category", "short_desc"]
 
 def entries(silver: Silver) -> DataFrame:
     """The entries in dated competitions. An athlete listed twice in an event keeps the better place."""
+    return _best_per_athlete(_registered_placings(silver))
+
+
+def entry_facts(silver: Silver) -> DataFrame:
+    """The entries, each with the number of entries in its event as ``field_size``."""
+    registered = _registered_placings(silver)
+    sizes = registered.groupBy("event_key").agg(F.count_distinct("uid").cast("int").alias("field_size"))
+    return lookup(_best_per_athlete(registered), sizes, ["event_key"])
+
+
+def _registered_placings(silver: Silver) -> DataFrame:
     dated = silver.competitions.where(F.col("start_date").isNotNull()).select(
         "comp_id", "start_date", F.year("start_date").alias("season"), F.col("category").alias("comp_category")
     )
-    results = silver.results.join(dated, "comp_id").join(silver.events.select("event_key", "short_desc"), "event_key")
-    registered = (
+    codes = silver.events.select("event_key", "short_desc")
+    results = spread(silver.results).join(dated, "comp_id").join(codes, "event_key")
+    return (
         placings(results, ["uid", "place", *_DETAILS], keep=["event_key", *_CONTEXT])
         .where(is_known_uid(F.col("uid")))
         .select("event_key", "uid", place_number(F.col("place")).alias("place_num"), *_DETAILS, *_CONTEXT)
     )
-    best_first = [F.asc_nulls_last(name) for name in ("place_num", *_DETAILS, "comp_id")]
-    return first_per_group(registered, ["event_key", "uid"], best_first)
 
 
-def with_field_size(entries: DataFrame) -> DataFrame:
-    """Add the number of entries in each entry's event."""
-    sizes = entries.groupBy("event_key").agg(F.count("*").cast("int").alias("field_size"))
-    return lookup(entries, sizes, ["event_key"])
+def _best_per_athlete(registered: DataFrame) -> DataFrame:
+    best_first = [F.asc_nulls_last(name) for name in ("place_num", *_DETAILS, "comp_id")]
+    return first_per_group(registered, ["event_key", "uid"], best_first)

@@ -29,8 +29,7 @@ def flatten_tableaux(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entry_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the table of entries: one row per registered athlete and event, with a numeric place."""
-    facts = entries.with_field_size(entries.entries(read_archive(spark, data_dir)))
-    return scratch_table(spark, "entry_facts").replace(facts)
+    return scratch_table(spark, "entry_facts").replace(entries.entry_facts(read_archive(spark, data_dir)))
 
 
 def poule_bouts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pistelake.functions.athletes import folded_name, is_known_uid
 from pistelake.operators.graphs import connected_components
 from pistelake.operators.joins import lookup
 from pistelake.operators.similarity import one_edit_pairs
+from pistelake.operators.spreading import spread
 from pistelake.plans.facts.flatten import placings
 from pistelake.sources.scratch import materialize
 
@@ -31,7 +32,7 @@ def conflicts(results: DataFrame) -> DataFrame:
 def variant_pairs(results: DataFrame) -> DataFrame:
     """All pairs of folded names that are one typing error apart, and whether some number occurs with both."""
     sightings = materialize(
-        placings(results, ["name", "uid"])
+        placings(spread(results), ["name", "uid"])
         .withColumns({"name": folded_name(F.col("name")), "uid": F.when(is_known_uid(F.col("uid")), F.col("uid"))})
         .where(F.col("name") != "")
     )
@@ -39,7 +40,8 @@ def variant_pairs(results: DataFrame) -> DataFrame:
     pairs = materialize(one_edit_pairs(names.select("name")).toDF("name_a", "name_b"))
 
     numbers = sightings.select("name", "uid").dropna().distinct()
-    sharing = lookup(lookup(pairs, numbers, {"name_a": "name"}), numbers, {"name_b": "name", "uid": "uid"}, "left_semi")
+    numbers_of_a = lookup(pairs, numbers, {"name_a": "name"})
+    sharing = lookup(numbers_of_a, numbers, {"name_b": "name", "uid": "uid"}, "left_semi")
     sharing = sharing.select(*pairs.columns).distinct().withColumn("shared_uid", F.lit(True))
     described = pairs
     for side in ("a", "b"):
@@ -51,10 +53,11 @@ def uid_clusters(results: DataFrame) -> DataFrame:
     """Group the numbers that are linked, directly or by a chain, through the same folded name in the same region."""
     registered = placings(results, ["uid", "name", "region"]).where(is_known_uid(F.col("uid")))
     personas = registered.where(F.col("region") != "").select("uid", "name", "region").distinct()
-    personas = personas.withColumn("name", folded_name(F.col("name"))).where(F.col("name") != "")
+    personas = materialize(personas.withColumn("name", folded_name(F.col("name")))).where(F.col("name") != "")
     # Linking each number to its persona's first connects them all without forming their pairs.
     anchors = personas.groupBy("name", "region").agg(F.min("uid").alias("b"))
-    components = connected_components(lookup(personas, anchors, ["name", "region"]).select(F.col("uid").alias("a"), "b"))
+    links = lookup(personas, anchors, ["name", "region"]).select(F.col("uid").alias("a"), "b")
+    components = connected_components(links)
 
     labelled = lookup(registered.select("uid", "event_key"), components, {"uid": "vertex"}, "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "uid"))

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pistelake.plans.identity import duplicates, names
-from pistelake.sources.inputs import read_table
+from pistelake.plans.reports import wins
+from pistelake.sources.inputs import read_archive, read_table
+from pistelake.sources.scratch import materialize
 
 
 def name_uid_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +23,12 @@ def athlete_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.uid_clusters(read_table(spark, data_dir, "archive_results"))
 
 
+def most_wins_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most wins with each person's registration numbers counted together."""
+    archive = read_archive(spark, data_dir)
+    return wins.most_wins_by_person(archive, materialize(names.uid_clusters(archive.results)))
+
+
 def near_duplicate_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of events whose placings are so alike that they were probably filed twice."""
     return duplicates.near_duplicates(read_table(spark, data_dir, "archive_results"))

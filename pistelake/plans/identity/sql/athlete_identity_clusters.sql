@@ -11,5 +11,6 @@ WITH RECURSIVE registered AS (
 ), clusters AS (
     SELECT uid, min(reached) AS cluster_id, count(*) AS cluster_size FROM reach GROUP BY uid
 )
-SELECT DISTINCT uid, cluster_id, cluster_size, count(DISTINCT event_key) OVER (PARTITION BY cluster_id) AS cluster_events
+SELECT DISTINCT uid, cluster_id, cluster_size,
+       count(DISTINCT event_key) OVER (PARTITION BY cluster_id) AS cluster_events
 FROM clusters JOIN registered USING (uid)

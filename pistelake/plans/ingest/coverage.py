@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pistelake.functions.batch_names import name_parts
-from pistelake.functions.documents import competition_id
+from pistelake.functions.documents import competition_id, recency
 from pistelake.operators import ranges
-from pistelake.plans.silver.models import newest_documents
+from pistelake.operators.joins import lookup
+from pistelake.plans.silver.models import identified_documents, newest_documents
 from pistelake.sources.ledger import id_lines
+from pistelake.sources.scratch import materialize
 
 
 def provenance(bronze: DataFrame) -> DataFrame:
     """Per batch: the range that its name claims, the documents that stray from it, and those still current."""
-    documents = bronze.select("batch_file", "loaded_at", competition_id().alias("comp_id"), *name_parts(F.col("batch_file")))
+    claim = name_parts(F.col("batch_file"))
+    documents = bronze.select("batch_file", "loaded_at", competition_id().alias("comp_id"), *claim)
     batches = documents.groupBy("batch_file", "prefix", "id_lo", "id_hi").agg(
         F.max("loaded_at").alias("last_loaded_at"),
         F.count("*").alias("documents"),
@@ -23,11 +26,42 @@ def provenance(bronze: DataFrame) -> DataFrame:
     return batches.join(current, "batch_file", "left").fillna(0, ["current_documents"])
 
 
+def redeliveries(bronze: DataFrame) -> DataFrame:
+    """Per batch: the documents that brought a ``new`` competition, a ``revised`` one, or ``repeated`` an earlier one.
+
+    Batches of repeats mark id ranges that need not be loaded so often. Documents are compared by a digest
+    of their content, so no text is shuffled.
+    """
+    content = F.concat(F.to_json(F.struct("cmp", "firstevent", "availevents")), F.coalesce(F.md5("events"), F.lit("")))
+    documents = materialize(
+        identified_documents(bronze).select(
+            "batch_file",
+            "comp_id",
+            recency().alias("recency"),
+            F.md5(content).alias("digest"),
+            F.zeroifnull(F.length("events")).alias("chars"),
+        )
+    )
+    versions = documents.groupBy("comp_id", "digest").agg(F.min("recency").alias("version_since"))
+    competitions = documents.groupBy("comp_id").agg(F.min("recency").alias("known_since"))
+    is_new, is_repeat = F.col("recency") == F.col("known_since"), F.col("recency") > F.col("version_since")
+    return (
+        lookup(lookup(documents, versions, ["comp_id", "digest"]), competitions, ["comp_id"])
+        .groupBy("batch_file")
+        .agg(
+            F.count_if(is_new).alias("new"),
+            F.count_if(~is_new & ~is_repeat).alias("revised"),
+            F.count_if(is_repeat).alias("repeated"),
+            F.sum(F.when(is_repeat, F.col("chars")).otherwise(0)).alias("repeated_chars"),
+        )
+    )
+
+
 def missing_ranges(bronze: DataFrame, bad_ids: DataFrame) -> DataFrame:
     """The ranges to load again: ids that a batch name claims, but that have neither landed nor are known to be bad."""
     claims = bronze.select("batch_file").distinct().select(*name_parts(F.col("batch_file")))
     gaps = ranges.gaps(claims, bronze.select(competition_id()).union(bad_ids))
-    return gaps.select(F.col("id_lo").alias("gap_lo"), F.col("id_hi").alias("gap_hi"), ranges.width().alias("missing_ids"))
+    return gaps.select("id_lo", "id_hi", ranges.width()).toDF("gap_lo", "gap_hi", "missing_ids")
 
 
 def false_alarms(ledger_lines: DataFrame, bronze: DataFrame, competitions: DataFrame) -> DataFrame:

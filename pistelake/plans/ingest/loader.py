@@ -5,6 +5,7 @@ for any number of runs at once.
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,10 @@ from pistelake.functions.triage import succeeded
 from pistelake.operators import ranges
 from pistelake.operators.groups import first_per_group
 from pistelake.operators.joins import lookup
-from pistelake.plans.ingest.outcomes import accounting, failed_ids, within_runs
-from pistelake.plans.ingest.responses import with_document
+from pistelake.plans.ingest.outcomes import accounting, failed_ids, within_runs, worklist
+from pistelake.plans.ingest.responses import ready_to_land
 from pistelake.session import run_together
+from pistelake.sources.files import AnyPath
 from pistelake.sources.lake import Lake
 from pistelake.sources.ledger import Ledger
 from pistelake.sources.scratch import Scratch
@@ -34,7 +36,7 @@ class Loader:
     summaries: StoredTable
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder) -> "Loader":
+    def in_folder(cls, spark: SparkSession, folder: AnyPath) -> Self:
         """A loader that keeps everything under one folder."""
         return cls(
             Lake(spark, f"{folder}/bronze"),
@@ -43,6 +45,11 @@ class Loader:
             StoredTable(spark, f"{folder}/run_summaries"),
         )
 
+    def plan_range(self, id_lo: int, id_hi: int) -> DataFrame:
+        """The ids from ``id_lo`` up to ``id_hi`` that the HTTP client should ask for, as ``cmp_id``."""
+        run = self.lake.spark.createDataFrame([(None, id_lo, id_hi)], "load_id bigint, id_lo bigint, id_hi bigint")
+        return worklist(run, self.ledger.ids()).select("cmp_id")
+
     def load_range(self, log: DataFrame, id_lo: int, id_hi: int, prefix: str) -> DataFrame:
         """Land the ids from ``id_lo`` up to ``id_hi`` as one batch, from the latest run that asked for any of them."""
         wanted = {"prefix": F.lit(prefix), "id_lo": F.lit(id_lo).cast("bigint"), "id_hi": F.lit(id_hi).cast("bigint")}
@@ -76,11 +83,10 @@ class Loader:
         stored = self.lake.read(schemas.LANDED)
         pending = scratch.write(_pending_runs(runs, stored))
         successes = within_runs(requests.where(succeeded()), pending)
-        answers = with_document(first_per_group(successes, ["load_id", "cmp_id"], ["request_id"]))
-        answers = scratch.write(answers.withColumn("body", F.when(~F.col("readable"), F.col("body"))))
+        answers = scratch.write(ready_to_land(first_per_group(successes, ["load_id", "cmp_id"], ["request_id"])))
 
         self.unreadable.insert_missing(answers.where("NOT readable").to(schemas.FETCH_LOG), ["request_id"])
-        replaced = [run.batch_file for run in pending.where("replaces").select("batch_file").collect()]
+        replaced = (run.batch_file for run in pending.where("replaces").select("batch_file").toLocalIterator())
         self.lake.land(as_landed(answers.where("readable"), _landing_time(runs, stored)), replaced)
 
 

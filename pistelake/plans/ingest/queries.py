@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pistelake import schemas
-from pistelake.functions.python_literal import dict_keys, parse_dict
 from pistelake.plans.ingest import coverage, outcomes, responses, staging
 from pistelake.plans.ingest.loader import Loader
 from pistelake.sources.inputs import read_table
@@ -25,7 +24,7 @@ def ingest_id_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
         "cmp.cmp_id",
         F.col("cmp.name").alias("comp_name"),
         F.array_size("availevents").alias("listed_events"),
-        F.array_size(dict_keys(parse_dict(F.col("events")))).alias("delivered_events"),
+        "delivered_events",
     )
 
 
@@ -83,6 +82,11 @@ def batch_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.provenance(read_table(spark, data_dir, "results_bronze"))
 
 
+def batch_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents of each batch were new, revised or mere repeats, and how much text the repeats take."""
+    return coverage.redeliveries(read_table(spark, data_dir, "results_bronze"))
+
+
 def id_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id ranges that batches claim but that neither landed nor are in the ledger."""
     return coverage.missing_ranges(read_table(spark, data_dir, "results_bronze"), _bad_ids(spark, data_dir))
@@ -99,4 +103,5 @@ def _bad_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _restored_ledger(spark: SparkSession, data_dir: str) -> Ledger:
-    return Ledger(spark, scratch_folder(spark, "ledger") / "bad_ids").restore(read_table(spark, data_dir, "bad_records"))
+    ledger = Ledger(spark, scratch_folder(spark, "ledger") / "bad_ids")
+    return ledger.restore(read_table(spark, data_dir, "bad_records"))

@@ -4,23 +4,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pistelake import schemas
+from pistelake.functions.arrays import once
 from pistelake.functions.json_values import STANDARD_JSON, conform, member_count, parse_object
 from pistelake.functions.python_literal import json_to_literal
 from pistelake.functions.triage import succeeded
+from pistelake.operators.groups import first_per_group
 from pistelake.operators.ordered import with_row_index
+from pistelake.operators.spreading import spread
 from pistelake.plans.bronze.inspection import competition_fields
 
 _BODY = "struct<cmp variant, firstevent variant, availEvents variant, events variant>"
 
 
+def without_repeats(log: DataFrame) -> DataFrame:
+    """One row per request. Rows with the same ``request_id`` are copies, so any will do and no body is compared."""
+    return first_per_group(log, ["request_id"], ["requested_at"])
+
+
 def with_document(answers: DataFrame) -> DataFrame:
     """Add the bronze fields of each ``body``, whether it is ``readable``, and its number of ``delivered_events``.
 
     A body is readable if it is one complete JSON object. Unknown keys are ignored, and a field of an
     unexpected shape is null without spoiling the others.
     """
-    # A generator keeps later filters on the parsed fields from being pushed down and parsing the body again.
-    parsed = answers.withColumn("_body", F.explode(F.array(parse_object(F.col("body"), _BODY))))
+    parsed = answers.withColumn("_body", once(parse_object(F.col("body"), _BODY)))
     body = F.col("_body")
     fields = {name: conform(body[name], schemas.BRONZE[name].dataType) for name in ("cmp", "firstevent", "availevents")}
     return parsed.withColumns(
@@ -33,10 +40,15 @@ def with_document(answers: DataFrame) -> DataFrame:
     ).drop("_body")
 
 
+def ready_to_land(answers: DataFrame) -> DataFrame:
+    """``with_document``, keeping only the bodies that could not be read."""
+    return with_document(answers).withColumn("body", F.when(~F.col("readable"), F.col("body")))
+
+
 def answer_summaries(log: DataFrame) -> DataFrame:
     """Every successful request with the flat fields of its document. Bodies are dropped before the shuffle."""
     return (
-        with_document(log.where(succeeded()))
+        with_document(spread(log.where(succeeded())))
         .select(
             "request_id",
             F.col("cmp_id").alias("requested_id"),

@@ -12,6 +12,7 @@ from pistelake.operators.joins import lookup
 from pistelake.operators.ordered import with_row_index
 from pistelake.sources.copying import copy_files
 from pistelake.sources.lake import Lake
+from pistelake.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -29,7 +30,7 @@ def import_batches(staging: Lake, lake: Lake, prefix: str = "initial") -> Import
     The executors copy all files at once. The batches then appear one by one in the numeric order of their
     ranges. Those that the lake already has are skipped, so a stopped import can simply be run again.
     """
-    files = _staged_files(staging).where(F.col("batch_file").startswith(prefix))
+    files = materialize(_staged_files(staging).where(F.col("batch_file").startswith(prefix)).hint("rebalance"))
     batches = files.select("entry", "batch_file", range_start(F.col("batch_file")).alias("range_start")).distinct()
     numbered = with_row_index(batches.dropna(subset="range_start"), ["range_start", "batch_file"], "import_order")
     unnumbered = batches.where(F.col("range_start").isNull()).select("batch_file")
@@ -57,4 +58,4 @@ def _staged_files(folder: Lake) -> DataFrame:
     relative_path = F.regexp_replace("path", rf"\A{re.escape(str(folder.root))}/", "")
     entry = F.substring_index(relative_path, "/", 1)
     name = F.coalesce(F.try_url_decode(F.replace(entry, F.lit("+"), F.lit("%2B"))), entry)
-    return folder.files().select("path", relative_path.alias("relative_path"), entry.alias("entry"), name.alias("batch_file"))
+    return folder.files().withColumns({"relative_path": relative_path, "entry": entry, "batch_file": name})

@@ -5,28 +5,32 @@ that already carry its own, so resuming after a stop and running twice both redo
 """
 
 import logging
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Mapping
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pistelake.plans.bronze.quality import quarantine
+from pistelake.plans.bronze.quality import parse_once
 from pistelake.plans.reports.recording import unrecorded_results
 from pistelake.plans.reports.wins import most_wins
 from pistelake.plans.silver import integrity, merges, models
-from pistelake.session import run_together
+from pistelake.session import prepare, run_together
+from pistelake.sources.files import AnyPath
 from pistelake.sources.inputs import Silver
 from pistelake.sources.lake import Lake
+from pistelake.sources.scratch import Scratch
 from pistelake.sources.tables import MergeCounts, StoredTable
 
 logger = logging.getLogger(__name__)
 
+_QUARANTINE_KEY = ["batch_file", "loaded_at", "doc_id", "reason"]
+
 
 class Lakehouse:
     """The silver tables, the quarantine and the reports under one folder."""
 
-    def __init__(self, spark: SparkSession, folder):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, folder: AnyPath):
+        self.spark = prepare(spark)
         self.competitions = StoredTable(spark, f"{folder}/competitions", models.COMPETITIONS_LAYOUT)
         self.events = StoredTable(spark, f"{folder}/events", models.EVENTS_LAYOUT)
         self.results = StoredTable(spark, f"{folder}/results", models.RESULT_HISTORY_LAYOUT)
@@ -37,33 +41,33 @@ class Lakehouse:
 
     def silver(self) -> Silver:
         """The current versions of the three silver tables."""
-        return Silver(*run_together(self.spark, self.competitions.read, self.events.read, self.results.read))
+        return Silver(self.competitions.read(), self.events.read(), self.results.read())
 
     def refresh(self, lake: Lake) -> None:
         """Rebuild everything from the lake alone. Each table's key is verified before it is published."""
         tag = f"refresh from {lake.fingerprint()}"
         bronze = lake.read()
         keyed_results = StoredTable(self.spark, self.results.root, models.RESULTS_LAYOUT)
+        with Scratch(self.spark) as scratch:
+            parsed = cache(partial(parse_once, bronze, scratch))
+            first_tables = {
+                self.quarantine: lambda: parsed().quarantine,
+                self.competitions: lambda: models.competitions(bronze),
+                self.events: lambda: models.events(bronze),
+            }
+            self._unless_done(_rebuild, tag, first_tables)
+            results = {keyed_results: lambda: models.clustered_results(parsed().documents, self.events.read())}
+            self._unless_done(_rebuild, tag, results)
+        self._unless_done(_rebuild, tag, self._reports(self.silver()))
 
-        def events_then_results() -> None:
-            _rebuild(self.events, tag, lambda: models.events(bronze))
-            _rebuild(keyed_results, tag, lambda: models.results(bronze, self.events.read()))
-
+    def adopt(self, history: Silver) -> None:
+        """Start from copies of existing silver tables. Tables that the folder already has are left alone."""
         run_together(
             self.spark,
-            events_then_results,
-            lambda: _rebuild(self.competitions, tag, lambda: models.competitions(bronze)),
-            lambda: _rebuild(self.quarantine, tag, lambda: quarantine(bronze)),
+            lambda: self.competitions.start_from(models.without_empty_category(history.competitions)),
+            lambda: self.events.start_from(models.without_empty_category(history.events)),
+            lambda: self.results.start_from(history.results),
         )
-        self._write_reports(tag, {self.most_wins: most_wins, self.unrecorded_results: unrecorded_results})
-
-    def adopt(self, history: Silver) -> None:
-        """Start from copies of existing silver tables. Tables that the folder already has are left alone."""
-
-        def copy(table: StoredTable, rows: DataFrame) -> Callable:
-            return lambda: table.exists() or table.replace(rows)
-
-        run_together(self.spark, *map(copy, (self.competitions, self.events, self.results), history))
 
     def update(self, lake: Lake) -> None:
         """Merge a folder of newly landed batches into the stored tables and rewrite the reports.
@@ -73,31 +77,41 @@ class Lakehouse:
         """
         tag = f"update from {lake.fingerprint()}"
         bronze = lake.read()
-        events = models.events(bronze)
-        fault = ["batch_file", "loaded_at", "doc_id", "reason"]
+        competitions, events = models.competitions(bronze), models.events(bronze)
+
+        def merge_results() -> MergeCounts:
+            with Scratch(self.spark) as scratch:
+                parsed = parse_once(bronze, scratch)
+                # The quarantine goes first, so that the results' tag stands for both.
+                self.quarantine.merge(parsed.quarantine, _QUARANTINE_KEY)
+                results = models.clustered_results(parsed.documents, events)
+                return merges.replace_competitions(self.results, results, tag)
+
         steps = {
-            self.results: lambda table: merges.replace_competitions(table, models.results(bronze, events), tag),
-            self.competitions: lambda table: merges.upsert(table, models.competitions(bronze), "comp_id", tag),
-            self.events: lambda table: merges.upsert(table, events, "event_key", tag),
-            self.quarantine: lambda table: table.merge(quarantine(bronze), fault, tag=tag),
+            self.results: merge_results,
+            self.competitions: lambda: merges.upsert(self.competitions, competitions, "comp_id", tag),
+            self.events: lambda: merges.upsert(self.events, events, "event_key", tag),
         }
-        run_together(self.spark, *(partial(_merge, table, tag, step) for table, step in steps.items()))
-        self._write_reports(
-            tag,
-            {self.most_wins: most_wins, self.unrecorded_results: unrecorded_results, self.key_report: integrity.key_report},
-        )
-
-    def _write_reports(self, tag: str, reports: dict[StoredTable, Callable[[Silver], DataFrame]]) -> None:
+        self._unless_done(_merge, tag, steps)
         silver = self.silver()
-        run_together(self.spark, *(partial(_rebuild, table, tag, partial(report, silver)) for table, report in reports.items()))
+        key_report = {self.key_report: lambda: integrity.audit_keys(silver).report}
+        self._unless_done(_rebuild, tag, self._reports(silver) | key_report)
+
+    def _reports(self, silver: Silver) -> dict[StoredTable, Callable[[], DataFrame]]:
+        return {self.most_wins: lambda: most_wins(silver), self.unrecorded_results: lambda: unrecorded_results(silver)}
+
+    def _unless_done(self, action: Callable, tag: str, steps: Mapping[StoredTable, Callable]) -> None:
+        """Take the steps side by side, but for those whose table carries ``tag`` already."""
+        pending = [partial(action, table, tag, step) for table, step in steps.items() if table.tag() != tag]
+        if pending:
+            run_together(self.spark, *pending)
 
 
 def _rebuild(table: StoredTable, tag: str, build: Callable[[], DataFrame]) -> None:
-    if table.tag() != tag:
-        table.replace(build(), tag)
-        logger.info("rebuilt %s", table.root)
+    table.replace(build(), tag)
+    logger.info("rebuilt %s (%s)", table.root, tag)
 
 
-def _merge(table: StoredTable, tag: str, step: Callable[[StoredTable], MergeCounts]) -> None:
-    if table.tag() != tag:
-        logger.info("merged into %s: %d rows removed, %d inserted", table.root, *step(table))
+def _merge(table: StoredTable, tag: str, merge: Callable[[], MergeCounts]) -> None:
+    counts = merge()
+    logger.info("merged into %s (%s): %d rows removed, %d inserted", table.root, tag, *counts)

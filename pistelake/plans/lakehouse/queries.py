@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pistelake.plans.ingest.loader import Loader
 from pistelake.plans.lakehouse.builds import Lakehouse
 from pistelake.plans.reports.wins import most_won_first
-from pistelake.session import prepare, run_together
+from pistelake.session import run_together
 from pistelake.sources.inputs import read_archive, read_table, table_path
 from pistelake.sources.lake import Lake
 from pistelake.sources.scratch import scratch_folder
@@ -13,7 +13,7 @@ from pistelake.sources.scratch import scratch_folder
 
 def lakehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the silver tables, the quarantine and both reports from bronze, and return the most-wins report."""
-    lakehouse = Lakehouse(prepare(spark), scratch_folder(spark, "lakehouse"))
+    lakehouse = Lakehouse(spark, scratch_folder(spark, "lakehouse"))
     lakehouse.refresh(Lake(spark, table_path(data_dir, "results_bronze")))
     return most_won_first(lakehouse.most_wins.read())
 
@@ -32,7 +32,7 @@ def responses_to_unrecorded_report(spark: SparkSession, data_dir: str) -> DataFr
     loader, lakehouse = Loader.in_folder(spark, folder), Lakehouse(spark, folder)
     run_together(
         spark,
-        lambda: read_table(spark, data_dir, "results_bronze").write.parquet(str(loader.lake.root / "history")),
+        lambda: loader.lake.add_batch("history", read_table(spark, data_dir, "results_bronze")),
         lambda: loader.ledger.restore(read_table(spark, data_dir, "bad_records")),
     )
     loader.load_runs(read_table(spark, data_dir, "load_runs"), read_table(spark, data_dir, "fetch_log"))

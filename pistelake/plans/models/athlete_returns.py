@@ -4,14 +4,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pistelake.plans.models import training
+from pistelake.plans.models.training import FIRST_HELD_OUT_SEASON, Scored
 from pistelake.plans.reports.careers import successes
 from pistelake.plans.reports.wins import OPEN_CATEGORY
+from pistelake.sources.files import AnyPath
 from pistelake.sources.scratch import materialize
 
-FEATURES = ("log_entries", "log_earlier_entries", "years_in", "is_newcomer", "regularity", "podium_share", "open_share", "last_day")
+FEATURES = (
+    "log_entries",
+    "log_earlier_entries",
+    "years_in",
+    "is_newcomer",
+    "regularity",
+    "podium_share",
+    "open_share",
+    "last_day",
+)
 
 
-def predict_returns(entries: DataFrame, folder, first_season: int = training.FIRST_HELD_OUT_SEASON) -> training.Scored:
+def predict_returns(entries: DataFrame, folder: AnyPath, first_season: int = FIRST_HELD_OUT_SEASON) -> Scored:
     """Learn from the seasons before ``first_season`` and give each later athlete and season a chance of returning.
 
     Features use nothing after the end of the row's season. ``returned`` is null in the latest season.

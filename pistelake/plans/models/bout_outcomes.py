@@ -9,13 +9,15 @@ from pistelake.operators.joins import lookup
 from pistelake.plans.facts.bouts import dated_bouts, from_both_sides
 from pistelake.plans.facts.flatten import placings
 from pistelake.plans.models import training
+from pistelake.plans.models.training import FIRST_HELD_OUT_SEASON, Scored
+from pistelake.sources.files import AnyPath
 from pistelake.sources.inputs import Silver
 from pistelake.sources.scratch import materialize
 
 FEATURES = ("win_odds", "touch_odds", "finish", "experience")
 
 
-def predict_bouts(silver: Silver, folder, first_season: int = training.FIRST_HELD_OUT_SEASON) -> training.Scored:
+def predict_bouts(silver: Silver, folder: AnyPath, first_season: int = FIRST_HELD_OUT_SEASON) -> Scored:
     """Learn from the bouts before ``first_season`` and give each later bout's chance that ``name_a`` wins.
 
     Every feature is a difference between the two fencers and the model has no intercept, so swapping them
@@ -35,11 +37,13 @@ def predict_bouts(silver: Silver, folder, first_season: int = training.FIRST_HEL
     for side in ("a", "b"):
         own_form = form.select("name", "start_date", F.struct(*FEATURES).alias(side))
         examples = lookup(examples, own_form, {f"name_{side}": "name", "start_date": "start_date"})
-    examples = examples.select(*columns, *((F.col("a")[name] - F.col("b")[name]).alias(name) for name in FEATURES))
+    differences = ((F.col("a")[name] - F.col("b")[name]).alias(name) for name in FEATURES)
+    examples = materialize(examples.select(*columns, *differences))
 
     held_out = F.year("start_date") >= first_season
-    model = training.fit_classifier(examples.where(~held_out).withColumnRenamed("a_won", "label"), FEATURES, folder, False)
-    scored = materialize(training.with_probability(model, examples.where(held_out)).drop(*FEATURES))
+    known = examples.where(~held_out).withColumnRenamed("a_won", "label")
+    model = training.fit_classifier(known, FEATURES, folder, intercept=False)
+    scored = training.with_probability(model, examples.where(held_out)).drop(*FEATURES)
     return training.report(scored, training.classifier_quality(scored, "a_won"), folder)
 
 

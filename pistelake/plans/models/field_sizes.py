@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pistelake.operators.groups import totals_before
 from pistelake.operators.joins import lookup
 from pistelake.plans.models import training
+from pistelake.plans.models.training import FIRST_HELD_OUT_SEASON, Scored
+from pistelake.sources.files import AnyPath
 from pistelake.sources.inputs import Silver
 from pistelake.sources.scratch import materialize
 
@@ -15,7 +17,7 @@ FEATURES = ("days", "events", *(f"usual_for_{trait}" for trait in _TRAITS))
 _UNKNOWN = -1
 
 
-def forecast_sizes(silver: Silver, folder, first_season: int = training.FIRST_HELD_OUT_SEASON) -> training.Scored:
+def forecast_sizes(silver: Silver, folder: AnyPath, first_season: int = FIRST_HELD_OUT_SEASON) -> Scored:
     """Learn from the events before ``first_season`` and forecast every later one, also those without results.
 
     The forest predicts the logarithm of the size, so a few huge championships do not pull up the rest.
@@ -23,7 +25,9 @@ def forecast_sizes(silver: Silver, folder, first_season: int = training.FIRST_HE
     examples = materialize(_with_features(materialize(_dated_events(silver))))
     held_out = F.year("start_date") >= first_season
     known = examples.where(~held_out).dropna(subset="actual_size")
-    forest = RandomForestRegressor(numTrees=20, maxDepth=6, featureSubsetStrategy="all", minInstancesPerNode=3, seed=training.SEED)
+    forest = RandomForestRegressor(
+        numTrees=20, maxDepth=6, featureSubsetStrategy="all", minInstancesPerNode=3, seed=training.SEED
+    )
     labelled = training.with_prior(known.withColumn("label", F.log("actual_size")), FEATURES, [0.0])
     model = training.fit_and_save(labelled, FEATURES, [forest], folder)
 

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from pistelake.functions.athletes import LAST_MEDAL_PLACE
 from pistelake.plans.models import training
 from pistelake.plans.reports.wins import OPEN_CATEGORY
+from pistelake.sources.files import AnyPath
 from pistelake.sources.scratch import materialize
 
 FEATURES = ("log_entries", "log_seasons", "podium_share", "open_share")
 
 
-def segment_athletes(entries: DataFrame, folder, segments: int = 5) -> DataFrame:
+def segment_athletes(entries: DataFrame, folder: AnyPath, segments: int = 5) -> DataFrame:
     """Cluster athletes by how much, how long, how successfully and at what level they compete.
 
     The saved model holds both the scaling and the centres, so it can place new athletes too.
@@ -30,6 +31,8 @@ def segment_athletes(entries: DataFrame, folder, segments: int = 5) -> DataFrame
         return athletes.withColumn("segment", F.lit(0))
     points = athletes.withColumns({"log_entries": F.log("entries"), "log_seasons": F.log("seasons")})
     scaler = StandardScaler(inputCol="features", outputCol="point", withMean=True)
-    k_means = KMeans(featuresCol="point", predictionCol="segment", k=segments, maxIter=200, tol=2e-3, seed=training.SEED)
+    k_means = KMeans(
+        featuresCol="point", predictionCol="segment", k=segments, maxIter=200, tol=2e-3, seed=training.SEED
+    )
     model = training.fit_and_save(points, FEATURES, [scaler, k_means], folder)
     return model.transform(points).select(*athletes.columns, "segment")

@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pistelake.sources.files import Location
+from pistelake.sources.files import AnyPath, Location
 
 logger = logging.getLogger(__name__)
 
@@ -31,7 +31,9 @@ class Scored(NamedTuple):
     quality: dict
 
 
-def fit_and_save(examples: DataFrame, features: Sequence[str], stages: Sequence[Estimator], folder) -> PipelineModel:
+def fit_and_save(
+    examples: DataFrame, features: Sequence[str], stages: Sequence[Estimator], folder: AnyPath
+) -> PipelineModel:
     """Fit on the named feature columns, save to ``{folder}/model``, which must be new, and return what was saved."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     Pipeline(stages=[assembler, *stages]).fit(examples).save(f"{folder}/model")
@@ -44,7 +46,9 @@ def with_prior(examples: DataFrame, features: Sequence[str], labels: Sequence[fl
     return examples.select(F.col("label").cast("double"), *features).union(neutral)
 
 
-def fit_classifier(examples: DataFrame, features: Sequence[str], folder, intercept: bool = True) -> PipelineModel:
+def fit_classifier(
+    examples: DataFrame, features: Sequence[str], folder: AnyPath, *, intercept: bool = True
+) -> PipelineModel:
     """A lightly regularised logistic regression for the boolean column ``label``."""
     regression = LogisticRegression(regParam=0.001, tol=1e-4, fitIntercept=intercept)
     return fit_and_save(with_prior(examples, features, [0.0, 1.0]), features, [regression], folder)
@@ -66,7 +70,7 @@ def classifier_quality(scored: DataFrame, truth: str) -> dict:
     return {"rows": rows, "auc": auc, "log_loss": log_loss}
 
 
-def report(predictions: DataFrame, quality: dict, folder) -> Scored:
+def report(predictions: DataFrame, quality: dict, folder: AnyPath) -> Scored:
     """Log the quality and keep it beside the model, as ``quality.json``."""
     Location(predictions.sparkSession, f"{folder}/quality.json").write_text(json.dumps(quality))
     logger.info("quality of %s: %s", folder, quality)

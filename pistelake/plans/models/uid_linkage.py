@@ -15,9 +15,11 @@ from pistelake.functions.athletes import club_key, is_known_uid
 from pistelake.operators.groups import first_per_group
 from pistelake.operators.joins import lookup
 from pistelake.operators.similarity import one_edit_pairs
+from pistelake.operators.spreading import spread
 from pistelake.plans.facts.flatten import placings
 from pistelake.plans.models import training
 from pistelake.session import run_together
+from pistelake.sources.files import AnyPath
 from pistelake.sources.inputs import Silver
 from pistelake.sources.scratch import materialize
 
@@ -38,7 +40,7 @@ _VALIDATION_ONE_IN = 10
 _PRACTICE_ONE_IN = 6
 
 
-def link_entrants(silver: Silver, folder) -> training.Scored:
+def link_entrants(silver: Silver, folder: AnyPath) -> training.Scored:
     """Suggest a number for every named entrant without one, and for those whose number is hidden for validation.
 
     Hidden numbers are only carried to the result, as ``hidden_uid``. Nothing is learned from them.
@@ -68,9 +70,10 @@ def link_entrants(silver: Silver, folder) -> training.Scored:
 
 
 def _entrants(silver: Silver) -> DataFrame:
-    results = silver.results.join(silver.competitions.select("comp_id", "start_date"), "comp_id", "left")
+    results = spread(silver.results).join(silver.competitions.select("comp_id", "start_date"), "comp_id", "left")
     results = results.join(silver.events.select("event_key", "short_desc"), "event_key", "left")
-    listed = placings(results, ["name", "uid", "club", "region"], keep=["event_key", "comp_id", "start_date", "short_desc"])
+    context = ["event_key", "comp_id", "start_date", "short_desc"]
+    listed = placings(results, ["name", "uid", "club", "region"], keep=context)
     uid = F.when(is_known_uid(F.col("uid")), F.col("uid"))
     hidden = F.col("comp_id") % _VALIDATION_ONE_IN == 0
     return listed.where(F.col("name") != "").withColumns(
@@ -116,7 +119,9 @@ def _votes(entrants: DataFrame, history: DataFrame, spellings: DataFrame) -> Dat
         .groupBy("seen", "uid")
         .agg(F.sum("weight").alias("support"))
     )
-    favourites = support.groupBy("seen").agg(F.max(F.struct("support", "uid")).alias("best"), F.sum("support").alias("all"))
+    favourites = support.groupBy("seen").agg(
+        F.max(F.struct("support", "uid")).alias("best"), F.sum("support").alias("all")
+    )
     cast = lookup(entrants.select(*_ENTRANT, "start_date", _clues("letters")), favourites, ["seen"])
     share = F.col("best.support") / F.col("all")
     votes = cast.groupBy(*_ENTRANT, "best.uid").agg(
@@ -126,4 +131,5 @@ def _votes(entrants: DataFrame, history: DataFrame, spellings: DataFrame) -> Dat
     )
     careers = history.groupBy("uid").agg(F.min("start_date").alias("first"), F.max("start_date").alias("last"))
     outside = F.greatest(F.datediff("first", "day"), F.datediff("day", "last"), F.lit(0))
-    return lookup(votes, careers, ["uid"]).withColumn("log_days_outside_career", F.log1p(outside)).select(*_ENTRANT, "uid", *FEATURES)
+    dated = lookup(votes, careers, ["uid"]).withColumn("log_days_outside_career", F.log1p(outside))
+    return dated.select(*_ENTRANT, "uid", *FEATURES)

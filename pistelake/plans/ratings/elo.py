@@ -2,12 +2,10 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pistelake.operators.joins import lookup
-from pistelake.plans.ratings.meetings import meetings
-from pistelake.sources.scratch import materialize
+from pistelake.sources.scratch import Scratch
 
 INITIAL_RATING = 1500.0
 _RATING_SCALE = 400
@@ -15,40 +13,52 @@ _RATING_SCALE = 400
 _MAX_K = 32
 _MAX_SEASON_SWING = 700
 
+_RATINGS = "name string, season int, bouts bigint, wins bigint, rating_before double, rating_after double"
+
 
 def season_ratings(dated_bouts: DataFrame) -> DataFrame:
     """Each fencer's rating before and after every season in which they fenced.
 
     A season depends on the one before, so seasons are rated in turn, each as one job over all its bouts.
+    Every job writes everyone's rating; the idle keep theirs and have a null ``season``.
     """
+    spark = dated_bouts.sparkSession
+    scratch = Scratch(spark)
     bouts = dated_bouts.withColumn("season", F.year("start_date")).dropna(subset="season")
-    # Sorted by season, so that each season's job skips the other seasons' row groups.
-    met = materialize(meetings(bouts, "season").orderBy("season", "name", "opponent"))
-    seasons = sorted(row.season for row in met.select("season").distinct().collect())
+    victories = bouts.groupBy("season", "winner", "loser").agg(F.count("*").alias("bouts"))
+    victories = scratch.write(victories.hint("rebalance", "season"), partition_by=["season"])
+    seasons = sorted(row.season for row in victories.select("season").distinct().collect())
 
-    ratings = met.limit(0).select("name", "season", "bouts", "wins", F.lit(0.0).alias("rating_before"), F.lit(0.0).alias("rating_after"))
-    history = [ratings]
+    both_sides, new_ratings = _both_sides(), _new_ratings()
+    history = [spark.createDataFrame([], _RATINGS).limit(0)]
     for season in seasons:
-        ratings = materialize(_rate(met.where(F.col("season") == season), ratings))
-        history.append(ratings)
+        ratings = history[-1].select("name", "rating_after")
+        sides = (
+            victories.where(F.col("season") == season)
+            .join(ratings.toDF("winner", "winner_rating"), "winner", "left")
+            .join(ratings.toDF("loser", "loser_rating"), "loser", "left")
+            .select("season", "bouts", both_sides)
+        )
+        everyone = sides.unionByName(ratings.toDF("name", "rating"), allowMissingColumns=True)
+        history.append(scratch.write(everyone.groupBy("name").agg(*new_ratings)))
     return reduce(DataFrame.unionByName, history).dropna(subset="season")
 
 
-def _rate(met: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Everyone's rating after one more season. The idle keep theirs and have a null ``season``."""
-    current = ratings.select("name", F.col("rating_after").alias("own"))
-    sides = lookup(lookup(met, current, ["name"], "left"), current.toDF("name", "opposing"), {"opponent": "name"}, "left")
-    sides = sides.fillna(INITIAL_RATING, ["own", "opposing"])
-    expected = F.col("bouts") / (1 + F.pow(10, (F.col("opposing") - F.col("own")) / _RATING_SCALE))
+def _both_sides() -> Column:
+    """A row for the winner and one for the loser. What one exceeds the expected score by, the other falls short."""
+    winner, loser = (F.coalesce(f"{side}_rating", F.lit(INITIAL_RATING)) for side in ("winner", "loser"))
+    surplus = F.col("bouts") * (1 - 1 / (1 + F.pow(10, (loser - winner) / _RATING_SCALE)))
+    no_wins = F.lit(0).cast("bigint")
+    sides = F.stack(F.lit(2), "winner", winner, "bouts", surplus, "loser", loser, no_wins, -surplus)
+    return sides.alias("name", "rating", "wins", "surplus")
+
+
+def _new_ratings() -> list[Column]:
     k = F.least(F.lit(_MAX_K), _MAX_SEASON_SWING / F.sum("bouts"))
-    return (
-        sides.unionByName(current, allowMissingColumns=True)
-        .groupBy("name")
-        .agg(
-            F.max("season").alias("season"),
-            F.sum("bouts").alias("bouts"),
-            F.sum("wins").alias("wins"),
-            F.max("own").alias("rating_before"),
-            (F.max("own") + F.zeroifnull(k * (F.sum("wins") - F.sum(expected)))).alias("rating_after"),
-        )
-    )
+    return [
+        F.max("season").alias("season"),
+        F.sum("bouts").alias("bouts"),
+        F.sum("wins").alias("wins"),
+        F.max("rating").alias("rating_before"),
+        (F.max("rating") + F.zeroifnull(k * F.sum("surplus"))).alias("rating_after"),
+    ]

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pistelake.operators.graphs import Graph
-from pistelake.operators.joins import lookup
-from pistelake.plans.ratings.meetings import NotConvergedError, meetings, records
-from pistelake.sources.scratch import LoopState, materialize
+from pistelake.plans.ratings.meetings import NotConvergedError, bout_graph
+from pistelake.sources.scratch import LoopState
 
 _STEPS_PER_PASS = 6
 
@@ -19,19 +18,18 @@ def pagerank(bouts: DataFrame, damping: float = 0.85, tolerance: float = 0.001,
     job without a global sum between them. Once no rank moves by more than a fraction of ``base``, none is
     further than that fraction from the solution, and normalising at most doubles the error.
     """
-    met = materialize(meetings(bouts))
-    fencers = materialize(records(met).select("name", "wins", (F.col("bouts") - F.col("wins")).alias("losses")))
-    defeats = lookup(met.where(F.col("wins") > 0), fencers.select("name", "losses"), {"opponent": "name"})
-    edges = defeats.select("opponent", "name", F.col("wins") / F.col("losses")).toDF("source", "target", "share")
+    fencers, meetings = bout_graph(bouts)
+    share = (F.col("wins") / F.col("source_losses")).alias("share")
+    defeats = meetings.where(F.col("wins") > 0).select("source", "target", share)
     # A loop without weight keeps the winless in the result and brings each fencer's previous rank along.
-    loops = fencers.select("name", "name", F.lit(0.0))
+    loops = fencers.select("vertex", "vertex", F.lit(0.0))
 
-    state = LoopState(fencers.select(F.col("name").alias("vertex"), F.lit(1.0).alias("rank")))
+    state = LoopState(fencers.select("vertex", F.lit(1.0).alias("rank")))
     inflow = damping * F.sum(F.col("share") * F.col("rank"))
     previous = F.max(F.when(F.col("source") == F.col("target"), F.col("rank"))).alias("previous")
     change = F.col("rank") - F.col("previous")
     base = 1 - damping
-    with Graph(edges.union(loops)) as graph:
+    with Graph(defeats.union(loops)) as graph:
         for _ in range(max_passes):
             ranks = state.rows
             for _ in range(_STEPS_PER_PASS):
@@ -39,8 +37,12 @@ def pagerank(bouts: DataFrame, damping: float = 0.85, tolerance: float = 0.001,
                 ranks = received.agg((base + inflow).alias("rank"), previous)
             seen = state.advance(ranks, total=F.sum("rank"), drift=F.avg(change), moved=F.max(F.abs(change)))
             if not seen["total"] or seen["moved"] <= base * tolerance / (2 + tolerance):
-                scores = state.rows.select(F.col("vertex").alias("name"), (F.col("rank") / (seen["total"] or 1)).alias("score"))
-                return fencers.join(scores, "name")
+                return _scores(fencers.join(state.rows, "vertex"), seen["total"] or 1.0)
             # Holding the total steady removes the slowest part of the error.
             base -= seen["drift"]
     raise NotConvergedError(f"PageRank is not within {tolerance} after {max_passes} passes")
+
+
+def _scores(ranked: DataFrame, total: float) -> DataFrame:
+    losses = F.col("bouts") - F.col("wins")
+    return ranked.select("name", "wins", losses.alias("losses"), (F.col("rank") / total).alias("score"))

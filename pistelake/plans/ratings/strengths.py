@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from pistelake.operators.graphs import Graph
 from pistelake.operators.joins import lookup
-from pistelake.plans.ratings.meetings import NotConvergedError, meetings, records
-from pistelake.sources.scratch import LoopState, materialize
+from pistelake.plans.ratings.meetings import NotConvergedError, bout_graph
+from pistelake.sources.scratch import LoopState
 
 # Updating everyone at once makes pairs who only meet each other overshoot in turn. Momentum damps that,
 # and it speeds up the slow drift of whole circuits.
@@ -20,28 +20,25 @@ def strengths(bouts: DataFrame, tolerance: float = 0.015, max_passes: int = 500)
     unbeaten and the winless finite. The update is that of Newman (2023): it scales a strength by the ratio
     of how surprising the fencer's wins were to how surprising the losses were.
     """
-    edges = meetings(bouts).withColumnsRenamed({"opponent": "source", "name": "target"})
+    fencers, edges = bout_graph(bouts)
     own, wins, losses = F.col("strength"), F.col("wins"), F.col("bouts") - F.col("wins")
     chance, imaginary_chance = own / (own + F.col("opposing")), own / (own + 1)
     correction = (F.sum(wins * (1 - chance)) + 1 - imaginary_chance) / (F.sum(losses * chance) + imaginary_chance)
-    with Graph(edges) as graph:
-        odds = (wins + 1) / (losses + 1)
-        fencers = records(graph.edges.withColumnRenamed("target", "name"))
-        state = LoopState(materialize(fencers.withColumns({"strength": odds, "next": odds})))
+    assessment = [
+        F.sum("wins").alias("wins"),
+        (F.sum(F.col("bouts") * chance) + 2 * imaginary_chance).alias("expected_wins"),
+        (own * correction * (own / F.col("before")) ** _MOMENTUM).alias("next"),
+    ]
+    misfit = F.zeroifnull(F.max(F.abs(F.col("expected_wins") / (wins + 1) - 1)))
+
+    odds = (wins + 1) / (losses + 1)
+    state = LoopState(fencers.withColumns({"strength": odds, "next": odds}))
+    with Graph(edges.drop("source_losses")) as graph:
         for _ in range(max_passes):
-            opposing = state.rows.select(F.col("name").alias("vertex"), F.col("next").alias("opposing"))
-            current = state.rows.select("name", F.col("strength").alias("before"), F.col("next").alias("strength"))
-            assessed = (
-                lookup(graph.send(opposing), current, {"target": "name"})
-                .groupBy(F.col("target").alias("name"), "strength", "before")
-                .agg(
-                    F.sum("bouts").alias("bouts"),
-                    F.sum("wins").alias("wins"),
-                    (F.sum(F.col("bouts") * chance) + 2 * imaginary_chance).alias("expected_wins"),
-                    (own * correction * (own / F.col("before")) ** _MOMENTUM).alias("next"),
-                )
-            )
-            misfit = F.zeroifnull(F.max(F.abs(F.col("expected_wins") / (wins + 1) - 1)))
+            opposing = state.rows.select("vertex", "next").toDF("vertex", "opposing")
+            current = state.rows.select("vertex", "strength", "next").toDF("target", "before", "strength")
+            meetings = lookup(graph.send(opposing), current, ["target"]).withColumnRenamed("target", "vertex")
+            assessed = meetings.groupBy("vertex", "strength", "before").agg(*assessment)
             if state.advance(assessed, misfit=misfit)["misfit"] <= tolerance:
-                return state.rows.select("name", "bouts", "wins", "strength", "expected_wins")
+                return fencers.join(state.rows.select("vertex", "strength", "expected_wins"), "vertex").drop("vertex")
     raise NotConvergedError(f"expected wins are not within {tolerance} after {max_passes} passes")

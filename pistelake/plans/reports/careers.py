@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pistelake.functions.athletes import LAST_MEDAL_PLACE, club_key
 from pistelake.operators.ordered import stretches, with_neighbour
+from pistelake.sources.scratch import materialize
 
 
 def profiles(entries: DataFrame) -> DataFrame:
@@ -16,17 +17,27 @@ def profiles(entries: DataFrame) -> DataFrame:
     def latest(name: str) -> Column:
         return F.max_by(name, F.when(F.col(name) != "", F.struct("start_date", "event_key"))).alias(name)
 
-    return entries.groupBy("uid").agg(
+    entries = materialize(entries)
+    # Counted apart: beside a distinct count, Spark would keep a median and a mode per athlete and competition.
+    distinct_counts = (
+        entries.select("uid", "comp_id", "season")
+        .distinct()
+        .groupBy("uid")
+        .agg(F.count("*").alias("competitions"), F.count_distinct("season").alias("seasons"))
+    )
+    careers = entries.groupBy("uid").agg(
         *map(latest, ("name", "club", "region")),
         F.min("start_date").alias("first_date"),
         F.max("start_date").alias("last_date"),
         F.count("*").alias("entries"),
-        F.count_distinct("comp_id").alias("competitions"),
-        F.array_size(F.collect_set("season")).cast("bigint").alias("seasons"),
         *successes(),
         F.median("place_num").alias("median_place"),
         F.mode("short_desc", deterministic=True).alias("main_event"),
     )
+    achievements = ["wins", "podiums", "median_place", "main_event"]
+    return careers.join(distinct_counts, "uid").select(
+        *careers.drop(*achievements).columns, "competitions", "seasons", *achievements
+    )
 
 
 def club_spells(entries: DataFrame) -> DataFrame:
@@ -38,6 +49,18 @@ def club_spells(entries: DataFrame) -> DataFrame:
     )
 
 
+def club_transfers(entries: DataFrame) -> DataFrame:
+    """For each pair of clubs that an athlete moved between, the moves in either direction."""
+    old, new = F.col("previous_club"), F.col("club_key")
+    moves = club_spells(entries).where(old.isNotNull())
+    return moves.groupBy(F.least(old, new).alias("club_a"), F.greatest(old, new).alias("club_b")).agg(
+        F.count_if(old < new).alias("a_to_b"),
+        F.count_if(old > new).alias("b_to_a"),
+        F.count_distinct("uid").alias("athletes"),
+        F.max("first_date").alias("last_move"),
+    )
+
+
 def rolling_form(entries: DataFrame, days: int = 365) -> DataFrame:
     """An athlete's results in one event type over the ``days`` that end on each day they competed.
 

@@ -64,6 +64,11 @@ def club_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return careers.club_spells(entries(read_archive(spark, data_dir)))
 
 
+def club_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flow of athletes between each pair of clubs."""
+    return careers.club_transfers(entries(read_archive(spark, data_dir)))
+
+
 def rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each athlete's results over the last 365 days, on every day they competed."""
     return careers.rolling_form(entries(read_archive(spark, data_dir)))

@@ -40,7 +40,8 @@ def completeness(silver: Silver) -> DataFrame:
         "detailed": F.count_if("has_details"),
     }
     finest = events.groupBy("host", "comp_year").agg(*(count.alias(name) for name, count in counts.items()))
-    totals = with_subtotals(finest, {"host": "host", "comp_year": "year"}, *(F.sum(name).alias(name) for name in counts))
+    sums = (F.sum(name).alias(name) for name in counts)
+    totals = with_subtotals(finest, {"host": "host", "comp_year": "year"}, *sums)
     return totals.withColumn("recorded_share", F.col("recorded") / F.col("events"))
 
 

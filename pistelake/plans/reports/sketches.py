@@ -41,25 +41,28 @@ def active_athletes(sketches: DataFrame) -> DataFrame:
 def latency_percentiles(log: DataFrame, percentiles: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Response times of the service at the given percentiles, for each status."""
     requests = log.where(F.col("elapsed_ms").isNotNull()).select("request_id", "status_code", "elapsed_ms").distinct()
-    estimates = F.percentile_approx("elapsed_ms", [percentile / 100 for percentile in percentiles], _PERCENTILE_ACCURACY)
+    shares = [percentile / 100 for percentile in percentiles]
+    estimates = F.percentile_approx("elapsed_ms", shares, _PERCENTILE_ACCURACY)
     statuses = requests.groupBy("status_code").agg(F.count("*").alias("requests"), estimates.alias("estimates"))
-    by_percentile = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "estimates")).alias("percentile", "elapsed_ms")
-    return statuses.select("*", by_percentile).select("status_code", "percentile", "requests", "elapsed_ms")
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
+    exploded = statuses.select("*", F.explode(by_percentile).alias("percentile", "elapsed_ms"))
+    return exploded.select("status_code", "percentile", "requests", "elapsed_ms")
 
 
 def frequent_values(results: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """The values that fill about ``min_share`` of the placings or more: placeholders and dominant clubs or regions."""
     entrants = placings(results, _ENTRANT_FIELDS, keep=[]).withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+    tracked = F.lit(_TRACKED_VALUES)
     sketches = entrants.groupBy("group").agg(
         F.count("*").alias("total"),
-        *(F.call_function("approx_top_k_accumulate", name, F.lit(_TRACKED_VALUES)).alias(name) for name in _ENTRANT_FIELDS),
+        *(F.call_function("approx_top_k_accumulate", name, tracked).alias(name) for name in _ENTRANT_FIELDS),
     )
     merged = (
         sketches.unpivot("total", _ENTRANT_FIELDS, "field", "sketch")
         .groupBy("field")
         .agg(F.sum("total").alias("total"), F.call_function("approx_top_k_combine", "sketch").alias("sketch"))
     )
-    estimates = F.call_function("approx_top_k_estimate", "sketch", F.lit(_TRACKED_VALUES))
+    estimates = F.call_function("approx_top_k_estimate", "sketch", tracked)
     return (
         merged.select("field", F.inline(estimates).alias("value", "occurrences"), "total")
         .where(F.col("value").isNotNull())

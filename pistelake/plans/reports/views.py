@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pistelake.plans.facts import bouts, flatten
-from pistelake.plans.facts.entries import entries, with_field_size
+from pistelake.plans.facts.entries import entry_facts
 from pistelake.plans.reports.recording import unrecorded_results
 from pistelake.plans.reports.wins import most_wins
 from pistelake.sources.inputs import Silver
@@ -42,7 +42,7 @@ def publish_views(silver: Silver) -> list[str]:
         "poule_cells": flatten.poule_cells(silver.results),
         "poule_standings": flatten.poule_standings(silver.results),
         "tableau_lines": flatten.tableau_lines(silver.results),
-        "entries": with_field_size(entries(silver)),
+        "entries": entry_facts(silver),
         "bouts": bouts.bout_facts(silver),
         "most_wins": most_wins(silver),
         "unrecorded_results": unrecorded_results(silver),

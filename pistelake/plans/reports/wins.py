@@ -61,14 +61,14 @@ def leaderboard(report: DataFrame, size: int = 20) -> DataFrame:
 
 def most_wins_by_uid(silver: Silver) -> DataFrame:
     """Most wins per registration number, category and event type over all years, under the name most often used."""
-    keys = ["uid", "category", "event"]
-    context = ["event_key", "category", "event", "comp_id", "start_date"]
-    appearances = placings(_in_context(silver), ["uid", "name", "place"], context).where(is_known_uid(F.col("uid")))
-    spellings = appearances.where(F.col("name") != "").groupBy(*keys, "name")
-    spellings = spellings.agg(F.count_distinct("event_key").alias("events"))
-    names = first_per_group(spellings, keys, [F.desc("events"), "name"])
-    tally = win_tally(appearances, keys)
-    return lookup(tally, names, keys, "left").select(*keys, "name", *tally.columns[len(keys) :])
+    return _named_tally(_registered_appearances(silver), ["uid", "category", "event"])
+
+
+def most_wins_by_person(silver: Silver, clusters: DataFrame) -> DataFrame:
+    """Like ``most_wins_by_uid``, but counting together the numbers that ``clusters`` gives one ``cluster_id``."""
+    person = ["cluster_id", "cluster_size"]
+    appearances = lookup(_registered_appearances(silver), clusters.select("uid", *person), ["uid"])
+    return _named_tally(appearances, [*person, "category", "event"])
 
 
 def title_streaks(entries: DataFrame, min_seasons: int = 2) -> DataFrame:
@@ -91,6 +91,20 @@ def title_streaks(entries: DataFrame, min_seasons: int = 2) -> DataFrame:
     )
 
 
+def _registered_appearances(silver: Silver) -> DataFrame:
+    context = ["event_key", "category", "event", "comp_id", "start_date"]
+    return placings(_in_context(silver), ["uid", "name", "place"], context).where(is_known_uid(F.col("uid")))
+
+
+def _named_tally(appearances: DataFrame, keys: list[str]) -> DataFrame:
+    """``win_tally``, with the name that each group shows in the most events."""
+    spellings = appearances.where(F.col("name") != "").groupBy(*keys, "name")
+    spellings = spellings.agg(F.count_distinct("event_key").alias("events"))
+    names = first_per_group(spellings, keys, [F.desc("events"), "name"])
+    tally = win_tally(appearances, keys)
+    return lookup(tally, names, keys, "left").select(*keys, "name", *tally.drop(*keys).columns)
+
+
 def _in_context(silver: Silver) -> DataFrame:
     """Results with their competition and event type, joined while there is still one row per event."""
     competitions = silver.competitions.select("comp_id", "start_date", "category")

@@ -1,18 +1,21 @@
 """What changed between deliveries of a competition, which the silver tables forget by keeping the newest."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pistelake.functions.arrays import once
 from pistelake.functions.athletes import is_known_uid
-from pistelake.functions.documents import final_placings, numbered_entries, recency
+from pistelake.functions.documents import final_placings, numbered_entries, recency, result_entries
+from pistelake.operators.joins import lookup
 from pistelake.operators.ordered import stretches, with_neighbour
+from pistelake.operators.spreading import spread
 from pistelake.plans.silver.models import identified_documents
 
 
 def competition_versions(bronze: DataFrame) -> DataFrame:
     """Each version of a competition's raw details and when it was valid. A return to earlier values is a new one."""
-    details = F.struct(F.col("cmp.name").alias("comp_name"), "cmp.comp_start", "cmp.comp_end", "cmp.host", "cmp.category")
-    documents = identified_documents(bronze).withColumn("details", details)
+    details = [F.col("cmp.name").alias("comp_name"), "cmp.comp_start", "cmp.comp_end", "cmp.host", "cmp.category"]
+    documents = identified_documents(bronze).withColumn("details", F.struct(*details))
     versions = stretches(documents, "comp_id", ["loaded_at", "doc_id"], "details")
     return with_neighbour(versions, "comp_id", +1, "first", "valid_to").select(
         "comp_id",
@@ -25,21 +28,23 @@ def competition_versions(bronze: DataFrame) -> DataFrame:
 
 
 def corrected_placings(bronze: DataFrame) -> DataFrame:
-    """The placings that were 'added', 'removed' or 'moved' between a competition's oldest and newest readable document."""
-    readable = identified_documents(bronze).select(
-        "comp_id", recency().alias("recency"), F.explode(F.array_compact(F.array(_registered_placings()))).alias("placings")
-    )
-    extremes = readable.groupBy("comp_id").agg(
-        F.min_by("placings", "recency").alias("oldest"), F.max_by("placings", "recency").alias("newest")
-    )
-    sides = extremes.where(F.col("oldest") != F.col("newest")).select(
-        "comp_id", F.stack(F.lit(2), F.lit(True), "oldest", F.lit(False), "newest").alias("is_old", "placings")
-    )
-    placings = sides.select("comp_id", "is_old", F.posexplode("placings").alias("position", "placing"))
+    """The placings 'added', 'removed' or 'moved' between a competition's oldest and newest readable document.
+
+    An athlete whom an event lists twice has the place that comes first in the text.
+    """
+    entries = _first_and_last_deliveries(bronze).select("*", F.posexplode("entries").alias("entry_no", "event"))
+    placings = entries.select(
+        "comp_id",
+        "is_old",
+        "entry_no",
+        "event.event_number",
+        F.posexplode(final_placings(F.col("event.entry"), "uid", "place")).alias("list_pos", "placing"),
+    ).where(is_known_uid(F.col("placing.uid")))
 
-    occurrence = F.struct("position", "placing.place")
-    compared = placings.groupBy("comp_id", "placing.event_number", "placing.uid").agg(
-        F.min(F.when(F.col("is_old"), occurrence)).alias("old"), F.min(F.when(~F.col("is_old"), occurrence)).alias("new")
+    occurrence = F.struct("entry_no", "list_pos", "placing.place")
+    compared = placings.groupBy("comp_id", "event_number", "placing.uid").agg(
+        F.min(F.when(F.col("is_old"), occurrence)).alias("old"),
+        F.min(F.when(~F.col("is_old"), occurrence)).alias("new"),
     )
     old_place, new_place = F.col("old.place"), F.col("new.place")
     change = (
@@ -47,17 +52,24 @@ def corrected_placings(bronze: DataFrame) -> DataFrame:
         .when(F.col("new").isNull(), "removed")
         .when(~old_place.eqNullSafe(new_place), "moved")
     )
-    return compared.select(
-        "comp_id", "event_number", "uid", change.alias("change"), old_place.alias("old_place"), new_place.alias("new_place")
-    ).dropna(subset="change")
-
+    changes = compared.withColumns({"change": change, "old_place": old_place, "new_place": new_place})
+    return changes.dropna(subset="change").drop("old", "new")
 
-def _registered_placings() -> Column:
-    """All of a document's placings with a known uid, in the order of its text. Null if the text is unreadable."""
 
-    def of_entry(entry: Column) -> Column:
-        placings = F.coalesce(final_placings(entry["entry"], "uid", "place"), F.array())
-        registered = F.filter(placings, lambda placing: is_known_uid(placing["uid"]))
-        return F.transform(registered, lambda placing: placing.withField("event_number", entry["event_number"]))
+def _first_and_last_deliveries(bronze: DataFrame) -> DataFrame:
+    """The ``entries`` of each competition's oldest and newest readable document, where the two differ.
 
-    return F.flatten(F.transform(numbered_entries(), of_entry))
+    Most competitions are delivered once, and their texts are never parsed.
+    """
+    documents = identified_documents(bronze)
+    redelivered = documents.groupBy("comp_id").count().where(F.col("count") > 1)
+    parsed = spread(lookup(documents, redelivered, ["comp_id"], "left_semi")).select(
+        "comp_id", recency().alias("recency"), once(numbered_entries(result_entries())).alias("entries")
+    )
+    extremes = (
+        parsed.where(F.col("entries").isNotNull())
+        .groupBy("comp_id")
+        .agg(F.min_by("entries", "recency").alias("oldest"), F.max_by("entries", "recency").alias("newest"))
+    )
+    sides = F.stack(F.lit(2), F.lit(True), "oldest", F.lit(False), "newest").alias("is_old", "entries")
+    return extremes.where(F.col("oldest") != F.col("newest")).select("comp_id", sides)

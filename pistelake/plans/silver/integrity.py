@@ -1,30 +1,32 @@
 """The keys of the silver tables and the links between them that the reports rely on."""
 
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from pistelake.operators.constraints import Check, foreign_key_check, primary_key_checks
+from pistelake.operators import constraints
 from pistelake.sources.inputs import Silver
+from pistelake.sources.scratch import materialize
 
 
-def key_report(silver: Silver, name_prefix: str = "") -> DataFrame:
-    """One row per table and rule, with the numbers of rows and values that break it."""
-    return reduce(DataFrame.union, (check.summary() for check in _checks(silver, name_prefix)))
+class KeyAudit(NamedTuple):
+    """A ``report`` with one row per table and rule, and the ``violations`` with one per offending row and rule."""
 
+    report: DataFrame
+    violations: DataFrame
 
-def key_violations(silver: Silver, name_prefix: str = "") -> DataFrame:
-    """Every offending row, once for each rule that it breaks."""
-    return reduce(DataFrame.union, (check.offenders() for check in _checks(silver, name_prefix)))
 
-
-def _checks(silver: Silver, name_prefix: str) -> list[Check]:
-    competitions, events, results = (name_prefix + name for name in Silver._fields)
-    return [
-        *primary_key_checks(competitions, silver.competitions, "comp_id"),
-        *primary_key_checks(events, silver.events, "event_key"),
-        *primary_key_checks(results, silver.results, "event_key"),
-        foreign_key_check(events, "competition_exists", silver.events, "comp_id", silver.competitions),
-        foreign_key_check(results, "competition_exists", silver.results, "comp_id", silver.competitions),
-        foreign_key_check(results, "event_exists", silver.results, "event_key", silver.events),
+def audit_keys(silver: Silver, name_prefix: str = "") -> KeyAudit:
+    """Check the three primary keys and the three links, reading only the key columns."""
+    tables = {name_prefix + name: table for name, table in silver._asdict().items()}
+    competitions, events, results = tables
+    rules = [
+        *constraints.primary_key(competitions, "comp_id"),
+        *constraints.primary_key(events, "event_key"),
+        *constraints.primary_key(results, "event_key"),
+        constraints.foreign_key(events, "competition_exists", "comp_id", competitions),
+        constraints.foreign_key(results, "competition_exists", "comp_id", competitions),
+        constraints.foreign_key(results, "event_exists", "event_key", events),
     ]
+    findings = materialize(constraints.check(tables, rules))
+    return KeyAudit(constraints.summary(findings), constraints.offenders(tables, rules, findings))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from pistelake import schemas
 from pistelake.functions.arrays import total
 from pistelake.operators.joins import lookup
-from pistelake.sources.files import literal_path
+from pistelake.operators.spreading import spread
+from pistelake.sources.files import AnyPath, literal_path
 
 
 def without_copies(results: DataFrame) -> DataFrame:
@@ -14,7 +15,7 @@ def without_copies(results: DataFrame) -> DataFrame:
 
     The order of map entries does not make rows differ: Spark sorts maps that it groups by.
     """
-    return results.groupBy(*schemas.RESULTS.names).agg(F.count("*").alias("copies"))
+    return spread(results).groupBy(*schemas.RESULTS.names).agg(F.count("*").alias("copies"))
 
 
 def version_summary(compacted: DataFrame) -> DataFrame:
@@ -25,9 +26,9 @@ def version_summary(compacted: DataFrame) -> DataFrame:
     return lookup(rows, versions, ["event_key"]).select(*rows.columns[:-1], "versions", "placings")
 
 
-def export_json(results: DataFrame, folder) -> DataFrame:
+def export_json(results: DataFrame, folder: AnyPath) -> DataFrame:
     """Write UTF-8 JSON lines to a new folder and return them as read back. Nulls are written, not left out."""
-    results.write.json(str(folder), ignoreNullFields=False)
+    spread(results).write.json(str(folder), ignoreNullFields=False)
     return results.sparkSession.read.json(literal_path(folder), schemas.RESULTS, mode="FAILFAST")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pistelake import schemas
 from pistelake.functions.casts import empty_to_null, to_date, to_id, to_integer
-from pistelake.functions.documents import competition_id, delivered_events, has_event_key, newest_first
+from pistelake.functions.documents import competition_id, delivered_events, has_event_key, newest_first, result_entries
 from pistelake.functions.json_values import parse_leniently
 from pistelake.operators.groups import first_per_group
 from pistelake.sources.tables import Layout
@@ -44,7 +44,6 @@ def competition_columns() -> list[Column]:
         start_date.alias("start_date"),
         to_date(F.col("cmp.comp_end")).alias("end_date"),
         F.col("cmp.host"),
-        # A partition folder cannot tell empty text from null.
         empty_to_null(F.col("cmp.category")).alias("category"),
         to_integer(F.col("firstevent"), "smallint").alias("first_event"),
         F.col("cmp.date").alias("comp_display_date"),
@@ -57,6 +56,11 @@ def competitions(bronze: DataFrame) -> DataFrame:
     return newest_documents(bronze).select(*competition_columns())
 
 
+def without_empty_category(history: DataFrame) -> DataFrame:
+    """Stored competitions or events with an empty category as null, which is how newly built ones have it."""
+    return history.withColumn("category", empty_to_null(F.col("category")))
+
+
 def listed_events(bronze: DataFrame) -> DataFrame:
     """Every usable element of every document's listing, typed, with where and when it was listed."""
     listings = identified_documents(bronze).select(
@@ -97,9 +101,26 @@ def results(bronze: DataFrame, events: DataFrame) -> DataFrame:
     Documents are deduplicated before their text is parsed, and entries are joined to their events while
     they are still compact text.
     """
-    entries = newest_documents(bronze).select("comp_id", F.inline(delivered_events()))
+    documents = newest_documents(bronze).withColumn("entries", result_entries())
+    return _typed(_entries_by_event(documents, events))
+
+
+def clustered_results(parsed_documents: DataFrame, events: DataFrame) -> DataFrame:
+    """Like ``results``, from documents that already have their ``entries``, and in ranges of event keys.
+
+    Choosing ranges takes a pass over the rows. Doing that before they are typed spares the writer from
+    typing them twice.
+    """
+    return _typed(_entries_by_event(newest_documents(parsed_documents), events).repartitionByRange("event_key"))
+
+
+def _entries_by_event(documents: DataFrame, events: DataFrame) -> DataFrame:
+    entries = documents.select("comp_id", F.inline(delivered_events(F.col("entries"))))
     keys = events.select("event_key", "event_id", "comp_id", F.col("event_num").alias("event_number"))
-    parsed = keys.join(entries, ["comp_id", "event_number"])
-    parsed = parsed.withColumn("parsed", parse_leniently(F.col("entry"), schemas.EVENT_RESULTS))
+    return keys.join(entries, ["comp_id", "event_number"])
+
+
+def _typed(entries: DataFrame) -> DataFrame:
+    parsed = entries.withColumn("parsed", parse_leniently(F.col("entry"), schemas.EVENT_RESULTS))
     fields = [F.col("parsed")[name].alias(name.lower()) for name in schemas.EVENT_RESULTS.names]
-    return parsed.select(*keys.columns, *fields)
+    return parsed.select("event_key", "event_id", "comp_id", "event_number", *fields)

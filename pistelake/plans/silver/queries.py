@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pistelake.operators.joins import lookup
-from pistelake.plans.bronze.quality import quarantine
+from pistelake.plans.bronze.quality import parse_once, quarantine
 from pistelake.plans.silver import history, integrity, maintenance, merges, models
 from pistelake.session import run_together
 from pistelake.sources.inputs import read_archive, read_table
-from pistelake.sources.scratch import materialize, scratch_folder
+from pistelake.sources.scratch import Scratch, materialize, scratch_folder
 from pistelake.sources.tables import Layout, scratch_table
 
 logger = logging.getLogger(__name__)
@@ -31,7 +31,10 @@ def events_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def results_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the nested results table, and give the sizes and the placed names of each row."""
     bronze = read_table(spark, data_dir, "results_bronze")
-    stored = _store(models.results(bronze, models.events(bronze)), models.RESULTS_LAYOUT, quarantine(bronze, ["events"]))
+    with Scratch(spark) as scratch:
+        parsed = parse_once(bronze, scratch, ["events"])
+        results = models.clustered_results(parsed.documents, models.events(bronze))
+        stored = _store(results, models.RESULTS_LAYOUT, parsed.quarantine)
     return stored.select(
         "event_key",
         "event_id",
@@ -48,17 +51,21 @@ def results_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the keys of the stored history and the links between its tables, and store the offending rows."""
-    archive = read_archive(spark, data_dir)
-    scratch_table(spark, "key_violations").replace(integrity.key_violations(archive, "archive_"))
-    return integrity.key_report(archive, "archive_")
+    audit = integrity.audit_keys(read_archive(spark, data_dir), name_prefix="archive_")
+    scratch_table(spark, "key_violations").replace(audit.violations)
+    return audit.report
 
 
 def competitions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the competitions of bronze into a copy of the stored ones, and tell what happened to each."""
     table = scratch_table(spark, "competitions", models.COMPETITIONS_LAYOUT)
     archived = read_table(spark, data_dir, "archive_competitions")
-    table.replace(archived)
-    delivered = models.competitions(read_table(spark, data_dir, "results_bronze"))
+    bronze = read_table(spark, data_dir, "results_bronze")
+    delivered, _ = run_together(
+        spark,
+        lambda: materialize(models.competitions(bronze)),
+        lambda: table.start_from(models.without_empty_category(archived)),
+    )
     merges.upsert(table, delivered, "comp_id")
     return merges.with_upsert_action(table.read(), archived, delivered, "comp_id")
 
@@ -70,9 +77,10 @@ def results_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered, _ = run_together(
         spark,
         lambda: materialize(models.results(bronze, models.events(bronze))),
-        lambda: table.replace(read_table(spark, data_dir, "archive_results")),
+        lambda: table.start_from(read_table(spark, data_dir, "archive_results")),
     )
-    logger.info("results merged: %d rows removed, %d inserted", *merges.replace_competitions(table, delivered))
+    counts = merges.replace_competitions(table, delivered)
+    logger.info("results merged: %d rows removed, %d inserted", *counts)
     origins = delivered.select("comp_id").distinct().withColumn("origin", F.lit("bronze"))
     return lookup(table.read(), origins, ["comp_id"], "left").select(
         "event_key",

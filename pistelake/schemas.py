@@ -76,8 +76,9 @@ BRONZE = record(
     events=TEXT,
 )
 
-# Documents landed from the request log also tell which request and run they came from.
-LANDED = StructType([*BRONZE, *record(load_id=ID, started_at=TIME, requested_id=ID)])
+# Documents landed from the request log also tell which request and run they came from, and how many
+# entries their results have, so that a load can be checked without reading the texts.
+LANDED = StructType([*BRONZE, *record(load_id=ID, started_at=TIME, requested_id=ID, delivered_events=INT)])
 
 COMPETITIONS = record(
     comp_id=ID,

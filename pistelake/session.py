@@ -15,6 +15,8 @@ JOB_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A micro-batch then saves only what it changed in that state.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 STARTUP_SETTINGS = {
@@ -33,7 +35,9 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply ``JOB_SETTINGS`` to an existing session, leaving alone whatever its owner has set."""
-    for key, value in JOB_SETTINGS.items():
+    # The lake has a folder per batch, and Spark would start a task for each just to list it.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark))}
+    for key, value in (JOB_SETTINGS | listing).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

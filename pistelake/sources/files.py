@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from os import PathLike
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -9,7 +11,7 @@ from pyspark.sql import SparkSession
 class Location:
     """A file or folder, reached through Hadoop with the session's credentials."""
 
-    def __init__(self, spark: SparkSession, path):
+    def __init__(self, spark: SparkSession, path: "AnyPath"):
         self.spark = spark
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         unqualified = self._path_class(str(path))
@@ -24,11 +26,17 @@ class Location:
         return Location(self.spark, f"{self}/{name}")
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._fs.exists(self._path)
 
     def is_file(self) -> bool:
+        """Whether there is a file here, as opposed to a folder or nothing."""
         return self._fs.isFile(self._path)
 
+    def size(self) -> int:
+        """The length of this file in bytes."""
+        return self._fs.getFileStatus(self._path).getLen()
+
     def children(self) -> list[str]:
         """The sorted names in this folder, without those that Spark hides. A missing folder has none."""
         if not self.exists():
@@ -37,6 +45,7 @@ class Location:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def make_folder(self) -> None:
+        """Create this folder and its parents, as far as they are missing."""
         if not self._fs.mkdirs(self._path):
             raise OSError(f"could not create {self}")
 
@@ -63,28 +72,32 @@ class Location:
             stream.close()
 
 
+AnyPath = str | PathLike | Location
+
+
 class TemporaryFolder(Location):
     """A folder with a fresh name that lasts until it is discarded or the application ends.
 
     These are the only folders that the library ever deletes.
     """
 
-    def __init__(self, spark: SparkSession, parent, label: str):
+    def __init__(self, spark: SparkSession, parent: AnyPath, label: str):
         super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
     def discard(self) -> None:
+        """Delete the folder with all that it holds."""
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
 
-    def __enter__(self) -> "TemporaryFolder":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
         self.discard()
 
 
-def literal_path(path) -> str:
+def literal_path(path: AnyPath) -> str:
     """A path for Spark's readers, which would otherwise take brackets and stars in it for a pattern."""
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", str(path))

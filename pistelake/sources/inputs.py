@@ -3,10 +3,11 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pistelake import schemas
 from pistelake.session import prepare
-from pistelake.sources.files import literal_path
+from pistelake.sources.files import AnyPath, literal_path
 
 TABLE_SCHEMAS = {
     "load_runs": schemas.LOAD_RUNS,
@@ -32,11 +33,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_parquet(spark: SparkSession, path: AnyPath, schema: StructType | None = None) -> DataFrame:
+    """A file, or all files below a folder, with the given schema or else the merged one of the files."""
+    reader = prepare(spark).read.option("recursiveFileLookup", True)
+    reader = reader.option("mergeSchema", True) if schema is None else reader.schema(schema)
+    return reader.parquet(literal_path(path))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema, or with the schema of its files if none is declared."""
-    reader = prepare(spark).read.option("recursiveFileLookup", True)
-    reader = reader.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else reader.option("mergeSchema", True)
-    return reader.parquet(literal_path(table_path(data_dir, name)))
+    return read_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS.get(name))
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> Silver:

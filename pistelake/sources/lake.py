@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pistelake import schemas
-from pistelake.sources.files import Location, TemporaryFolder, literal_path
+from pistelake.sources.files import AnyPath, Location, TemporaryFolder, literal_path
 
 
 class Lake:
     """Batches are prepared in a hidden folder and appear by one rename, so readers see them whole or not at all."""
 
-    def __init__(self, spark: SparkSession, path):
+    def __init__(self, spark: SparkSession, path: AnyPath):
         self.spark = spark
         self.root = Location(spark, path)
 
@@ -48,7 +48,12 @@ class Lake:
         return self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).drop("content")
 
     def fingerprint(self) -> str:
-        """A text that changes whenever a file is added, removed or rewritten."""
+        """A text that changes whenever a file is added, removed or rewritten.
+
+        A missing folder has none, so that a mistyped path cannot rebuild tables from nothing.
+        """
+        if not self.root.exists():
+            raise FileNotFoundError(f"there is no lake at {self.root}")
         files = self.files()
         count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
         return f"{count} files, digest {digest}"
@@ -69,6 +74,14 @@ class Lake:
         """A folder on the lake's file system that readers of the lake do not see."""
         return TemporaryFolder(self.spark, self.root, "_incoming")
 
+    def add_batch(self, name: str, documents: DataFrame) -> None:
+        """Write ``documents`` as one snappy batch, without a shuffle, unless the lake has a batch of that name."""
+        target = self.root / _visible(name)
+        if not target.exists():
+            with self.incoming() as incoming:
+                documents.write.parquet(str(incoming / "batch"), compression="snappy")
+                (incoming / "batch").move_to(target)
+
     def land(self, documents: DataFrame, replacing: Iterable[str] = ()) -> None:
         """Write one snappy batch per ``batch_file`` in a single job. A large batch is split over several files.
 

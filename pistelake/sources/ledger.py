@@ -1,10 +1,12 @@
 """The append-only ledger of competition ids that the loader must not ask for again."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pistelake.functions.casts import to_id
-from pistelake.sources.files import Location, literal_path
+from pistelake.sources.files import AnyPath, Location, literal_path
 
 
 def id_lines(lines: DataFrame) -> DataFrame:
@@ -24,7 +26,7 @@ class Ledger:
     ``{path}.d``. A ledger that does not exist yet is empty.
     """
 
-    def __init__(self, spark: SparkSession, path):
+    def __init__(self, spark: SparkSession, path: AnyPath):
         self._spark = spark
         main = Location(spark, path)
         self._parts = [main, Location(spark, f"{main}.d")] if main.is_file() else [main]
@@ -43,7 +45,7 @@ class Ledger:
         new_ids = ids.select("cmp_id").distinct().join(self.ids(), "cmp_id", "left_anti")
         self._write(new_ids.select(F.col("cmp_id").cast("string")))
 
-    def restore(self, lines: DataFrame) -> "Ledger":
+    def restore(self, lines: DataFrame) -> Self:
         """Fill a ledger that does not exist yet from a table of ``line_no`` and ``line_text``."""
         if not self._parts[0].exists():
             self._write(lines.orderBy("line_no").select(F.coalesce("line_text", F.lit(""))))

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -19,20 +21,21 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._folder = scratch_folder(spark, "scratch")
 
-    def write(self, rows: DataFrame) -> DataFrame:
+    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``rows`` now and return them as read back: without lineage, and with a true size.
 
         The size lets Spark decide soundly whether the table may be broadcast. ``DataFrame.checkpoint``
         would keep the estimate instead, which multiplies with every join of an iteration.
         """
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
         return self._folder.spark.read.schema(rows.schema).parquet(literal_path(path))
 
     def discard(self) -> None:
+        """Delete all the tables written here."""
         self._folder.discard()
 
-    def __enter__(self) -> "Scratch":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
@@ -50,7 +53,8 @@ class LoopState:
         """Write the next table and return the given aggregates over it, which are taken while it is written."""
         observation = Observation()
         scratch = Scratch(rows.sparkSession)
-        self.rows = scratch.write(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
+        named = (metric.alias(name) for name, metric in metrics.items())
+        self.rows = scratch.write(rows.observe(observation, *named))
         if self._scratch:
             self._scratch.discard()
         self._scratch = scratch

@@ -14,14 +14,19 @@ from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from pistelake.operators.constraints import verify_key
 from pistelake.operators.joins import lookup
 from pistelake.session import shuffle_partitions
-from pistelake.sources.files import Location, literal_path
+from pistelake.sources.files import AnyPath, Location, literal_path
 from pistelake.sources.scratch import Scratch, scratch_folder
 
+_SALT = "_salt"
+# Spark would put empty text into the partition folder for null.
+_EMPTY_PARTITION = "__EMPTY_TEXT__"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -32,33 +37,67 @@ class Layout:
     primary_key: str | None = None
 
 
+UNORDERED = Layout()
+
+
 class MergeCounts(NamedTuple):
+    """The numbers of rows that a merge took out and put in."""
+
     removed: int
     inserted: int
 
 
 class StoredTable:
-    def __init__(self, spark: SparkSession, path, layout: Layout = Layout()):
+    """A versioned table in a folder. A ``tag`` records what a version was built from, so restarts can skip it."""
+
+    def __init__(self, spark: SparkSession, path: AnyPath, layout: Layout = UNORDERED):
         self.spark = spark
         self.root = Location(spark, path)
         self.layout = layout
         self._versions = self.root / "versions"
+        self._listed_paths: list[str] | None = None
+        self._listed_rows: DataFrame | None = None
 
     def exists(self) -> bool:
+        """Whether any version has been published."""
         return bool(self._versions.children())
 
     def tag(self) -> str | None:
-        """What the writer of the current version said it was built from. Restarted jobs skip finished work by it."""
+        """The tag of the current version."""
         return self._current()["tag"] if self.exists() else None
 
     def read(self) -> DataFrame:
         """The current version. The DataFrame stays valid and unchanged when later versions are published."""
         version = self._current()
-        return self._scan(version["paths"], StructType.fromJson(version["schema"]))
+        return self._open(version["paths"], StructType.fromJson(version["schema"]))
+
+    def matching(self, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The stored rows that agree with some row of ``keys`` in the columns ``on``."""
+        return _matching(self.read(), keys, on)
+
+    def with_stored(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """``rows`` together with the stored rows that share their key ``on``, for merges that combine the two."""
+        return rows.unionByName(self.matching(rows, on)) if self.exists() else rows
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Publish ``rows`` as the whole table and return them as read back."""
-        return self._publish([self._write(rows)], rows.schema, tag)
+        return self._publish([self._write(self._arranged(rows))], rows.schema, tag)
+
+    def start_from(self, rows: DataFrame) -> None:
+        """Copy an existing table, unless this one has a version. Rows are shuffled only to partition them."""
+        if not self.exists():
+            copied = self._arranged(rows) if self.layout.partition_by else rows
+            self._publish([self._write(copied)], rows.schema, None)
+
+    def append(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Add ``rows`` without reading or rewriting any stored file. Repeating a tagged call adds nothing."""
+        if tag is None or tag != self.tag():
+            paths = self._current()["paths"] if self.exists() else []
+            self._publish([*paths, self._write(self._arranged(rows))], rows.schema, tag)
+
+    def insert_missing(self, rows: DataFrame, on: Sequence[str]) -> None:
+        """Add the rows whose key ``on`` is not stored yet, so that repeating the call adds nothing."""
+        self.append(lookup(rows, self.read().select(*on), on, "left_anti") if self.exists() else rows)
 
     def merge(
         self, rows: DataFrame, on: Sequence[str], keys: DataFrame | None = None, tag: str | None = None
@@ -74,29 +113,23 @@ class StoredTable:
         with Scratch(self.spark) as scratch:
             rows = scratch.write(rows)
             keys = rows.select(*on).distinct() if keys is None else scratch.write(keys.select(*on).distinct())
-            matches = lookup(stored.select(*on, "_metadata.file_path"), keys, on, "left_semi")
+            matches = _matching(stored.select(*on, "_metadata.file_path"), keys, on)
+            # One row per touched file: no more than the list of files that Spark itself holds for the scan.
             removed = {_relative(uri): count for uri, count in matches.groupBy("file_path").count().collect()}
             counts = MergeCounts(sum(removed.values()), rows.count())
             if any(counts):
-                survivors = lookup(self._scan(list(removed), stored.schema), keys, on, "left_anti")
+                rewritten = _salted(rows)
+                if removed:
+                    survivors = lookup(_salted(self._scan(list(removed), stored.schema)), keys, on, "left_anti")
+                    rewritten = survivors.unionByName(rewritten)
                 untouched = sorted({_relative(uri) for uri in stored.inputFiles()} - removed.keys())
-                self._publish([*untouched, self._write(survivors.unionByName(rows))], stored.schema, tag)
+                self._publish([*untouched, self._write(self._arranged(rewritten))], stored.schema, tag)
         return counts
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add ``rows`` without reading or rewriting any stored file."""
-        paths = self._current()["paths"] if self.exists() else []
-        self._publish([*paths, self._write(rows)], rows.schema, tag)
-
-    def insert_missing(self, rows: DataFrame, on: Sequence[str]) -> None:
-        """Add the rows whose key ``on`` is not stored yet, so that repeating the call adds nothing."""
-        self.append(lookup(rows, self.read().select(*on), on, "left_anti") if self.exists() else rows)
-
-    def with_stored(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-        """``rows`` together with the stored rows that share their key ``on``, for merges that combine the two."""
-        if not self.exists():
-            return rows
-        return rows.unionByName(lookup(self.read(), rows.select(*on).distinct(), on, "left_semi"))
+    def compact(self) -> None:
+        """Rewrite the table, which after many appends consists of many small files."""
+        rows = self.read()
+        self.replace(rows if self.layout.cluster_by else rows.hint("rebalance"), self.tag())
 
     def _current(self) -> dict:
         versions = self._versions.children()
@@ -104,25 +137,40 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been published at {self.root}")
         return json.loads((self._versions / versions[-1]).read_text())
 
-    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema)
-        if paths:
-            reader = reader.option("basePath", f"{self.root}/data")
-        return reader.parquet(*(literal_path(f"{self.root}/data/{path}") for path in paths)).select(*schema.names)
+    def _open(self, paths: list[str], schema: StructType) -> DataFrame:
+        """Written files never change, so a version is listed only once."""
+        if paths != self._listed_paths:
+            self._listed_rows, self._listed_paths = self._scan(paths, schema), paths
+        return self._listed_rows
 
-    def _write(self, rows: DataFrame) -> str:
-        """Write files with disjoint key ranges. Ranges also split a large partition over many tasks."""
+    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/data")
+        rows = reader.parquet(*(literal_path(f"{self.root}/data/{path}") for path in paths))
+        return self._with_partition_text(rows, _EMPTY_PARTITION, "").select(*schema.names)
+
+    def _with_partition_text(self, rows: DataFrame, old: str, new: str) -> DataFrame:
+        texts = [name for name in self.layout.partition_by if rows.schema[name].dataType == StringType()]
+        return rows.replace(old, new, texts) if texts else rows
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Sort ``rows`` into ranges of the layout's columns. Ranges also split a large partition over many tasks."""
         order = [*self.layout.partition_by, *self.layout.cluster_by]
+        if order and _SALT in rows.columns:
+            order.append(_SALT)
         if self.layout.partition_by:
+            rows = self._with_partition_text(rows, "", _EMPTY_PARTITION)
             rows = rows.repartitionByRange(shuffle_partitions(self.spark), *order).sortWithinPartitions(*order)
         elif order:
             rows = rows.orderBy(*order)
+        return rows.drop(_SALT)
+
+    def _write(self, rows: DataFrame) -> str:
         folder = f"write={uuid.uuid4()}"
         rows.write.parquet(f"{self.root}/data/{folder}", partitionBy=self.layout.partition_by, compression="snappy")
         return folder
 
     def _publish(self, paths: list[str], schema: StructType, tag: str | None) -> DataFrame:
-        table = self._scan(paths, schema)
+        table = self._open(paths, schema)
         if self.layout.primary_key:
             verify_key(table, self.layout.primary_key)
         draft = self._versions / f"_draft-{uuid.uuid4()}"
@@ -132,10 +180,24 @@ class StoredTable:
         return table
 
 
-def scratch_table(spark: SparkSession, name: str, layout: Layout = Layout()) -> StoredTable:
+def scratch_table(spark: SparkSession, name: str, layout: Layout = UNORDERED) -> StoredTable:
     """A new table that lasts as long as the application."""
     return StoredTable(spark, scratch_folder(spark, name), layout)
 
 
+def _matching(stored: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A semi-join that lets Parquet skip the row groups whose ids all lie outside those of ``keys``."""
+    if isinstance(stored.schema[on[0]].dataType, IntegralType):
+        leading = F.col(on[0])
+        lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
+        stored = stored.where(leading.between(lowest, highest) | leading.isNull())
+    return lookup(stored, keys.select(*on).distinct(), on, "left_semi")
+
+
+def _salted(scanned: DataFrame) -> DataFrame:
+    """Let the ranges of a sort split one key's rows. A row's place in its file stays the same when a task is redone."""
+    return scanned.withColumn(_SALT, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+
+
 def _relative(file_uri: str) -> str:
     return unquote(file_uri[file_uri.rindex("/data/write=") + len("/data/") :])

@@ -3,16 +3,17 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from pistelake.session import prepare
-from pistelake.sources.files import Location, literal_path
+from pistelake.sources.files import AnyPath, Location, literal_path
 from pistelake.sources.scratch import Scratch
 from pistelake.sources.tables import Layout, StoredTable
 
 
-def arriving(spark: SparkSession, path, schema: StructType, files_per_batch: int = 10_000) -> DataFrame:
+def arriving(spark: SparkSession, path: AnyPath, schema: StructType, files_per_batch: int = 10_000) -> DataFrame:
     """The rows of the Parquet files that appear at ``path``, which is a folder or a single file."""
     location = Location(spark, path)
     parent, _, name = literal_path(location).rpartition("/")
@@ -23,6 +24,17 @@ def arriving(spark: SparkSession, path, schema: StructType, files_per_batch: int
     return reader.option("maxFileAge", "36500d").parquet(source)
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the micro-batch that first brings it. Needs the update mode.
+
+    ``dropDuplicates`` would send every copy of a row to one task; an aggregate merges them before the shuffle.
+    In a stream, ``current_timestamp`` is the micro-batch's own time, which Spark keeps when it repeats one.
+    """
+    stamped = rows.withColumn("_batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*rows.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
+
+
 class StreamJob(ABC):
     """A stream whose checkpoint and tables lie together in one folder.
 
@@ -30,9 +42,10 @@ class StreamJob(ABC):
     tables when it is repeated, however far its first attempt got.
     """
 
+    source_schema: StructType
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder):
+    def __init__(self, spark: SparkSession, folder: AnyPath):
         self.spark = prepare(spark)
         self.folder = folder
 
@@ -40,6 +53,10 @@ class StreamJob(ABC):
         """The streaming part of the job, including any state that Spark keeps for it."""
         return rows
 
+    def condense(self, changes: DataFrame) -> DataFrame:
+        """Shrink one micro-batch before it is written down, by steps that a stream does not allow."""
+        return changes
+
     @abstractmethod
     def apply(self, changes: DataFrame, batch: str, scratch: Scratch) -> None:
         """Bring the stored tables up to date with one micro-batch, which ``batch`` names."""
@@ -60,9 +77,11 @@ class StreamJob(ABC):
         return self.result()
 
     def table(self, name: str, *cluster_by: str) -> StoredTable:
+        """One of the job's tables."""
         return StoredTable(self.spark, f"{self.folder}/{name}", Layout(cluster_by=cluster_by))
 
     def _process(self, changes: DataFrame, batch_id: int) -> None:
-        # Read back through the job's session: the stream's own turns off adaptive execution, and with it skew handling.
+        # The micro-batch is read back through the job's session. The stream's own session turns off adaptive
+        # execution, and with it the splitting of hot keys.
         with Scratch(self.spark) as scratch:
-            self.apply(scratch.write(changes), f"{batch_id:08d}", scratch)
+            self.apply(scratch.write(self.condense(changes)), f"{batch_id:08d}", scratch)

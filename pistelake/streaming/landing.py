@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pistelake import schemas
-from pistelake.functions.python_literal import dict_keys, parse_dict
 from pistelake.functions.triage import succeeded
 from pistelake.operators.joins import lookup
 from pistelake.plans.ingest.loader import as_landed
-from pistelake.plans.ingest.responses import with_document
+from pistelake.plans.ingest.responses import ready_to_land, without_repeats
+from pistelake.session import run_together
+from pistelake.sources.files import AnyPath
 from pistelake.sources.lake import Lake
 from pistelake.sources.scratch import Scratch
 from pistelake.streaming.jobs import StreamJob
@@ -18,27 +19,40 @@ class AnswerLanding(StreamJob):
     """Lands each successful request for an id outside ``bad_ids`` once: in the lake, or in quarantine if unreadable.
 
     Every micro-batch becomes one batch of the lake. Streams that share a lake need different prefixes.
+    The numbers of the requests seen so far are kept in a table. They rise with time, so a micro-batch
+    reads only the recent end of it.
     """
 
-    def __init__(self, spark: SparkSession, folder, bad_ids: DataFrame, lake: Lake | None = None, prefix: str = "stream"):
+    source_schema = schemas.FETCH_LOG
+
+    def __init__(
+        self, spark: SparkSession, folder: AnyPath, bad_ids: DataFrame, lake: Lake | None = None, prefix: str = "stream"
+    ):
         super().__init__(spark, folder)
         self.bad_ids = bad_ids
         self.lake = lake or Lake(spark, f"{folder}/bronze")
         self.prefix = prefix
         self.quarantine = self.table("quarantine")
+        self.seen = self.table("seen_requests")
 
     def changes(self, rows: DataFrame) -> DataFrame:
-        answers = with_document(rows.where(succeeded()).dropDuplicates(["request_id"]))
-        return answers.withColumn("body", F.when(~F.col("readable"), F.col("body")))
+        return rows.where(succeeded())
+
+    def condense(self, changes: DataFrame) -> DataFrame:
+        return ready_to_land(without_repeats(changes))
 
     def apply(self, changes: DataFrame, batch: str, scratch: Scratch) -> None:
-        answers = lookup(changes, self.bad_ids, ["cmp_id"], "left_anti")
-        if self.quarantine.tag() != batch:
-            self.quarantine.append(answers.where("NOT readable").to(schemas.FETCH_LOG), batch)
-        name = f"{self.prefix}-{batch}.parquet"
-        if not (self.lake.root / name).exists():
-            documents = answers.where("readable").withColumn("batch_file", F.lit(name))
-            self.lake.land(as_landed(documents, F.col("requested_at")))
+        # Working out the few unwanted requests first spares the documents a shuffle.
+        unwanted = lookup(changes, self.bad_ids, ["cmp_id"], "left_semi").select("request_id")
+        if self.seen.exists():
+            unwanted = unwanted.union(self.seen.matching(changes, ["request_id"]))
+        answers = changes.join(scratch.write(unwanted), "request_id", "left_anti")
+        run_together(
+            self.spark,
+            lambda: self._land(answers.where("readable"), f"{self.prefix}-{batch}.parquet"),
+            lambda: self.quarantine.append(answers.where("NOT readable").to(schemas.FETCH_LOG), batch),
+        )
+        self.seen.append(changes.select("request_id"), batch)
 
     def result(self) -> DataFrame:
         """Every request that was landed or set aside, as read back from both destinations."""
@@ -49,9 +63,15 @@ class AnswerLanding(StreamJob):
             "requested_id",
             F.col("loaded_at").alias("requested_at"),
             "cmp.cmp_id",
-            F.array_size(dict_keys(parse_dict(F.col("events")))).alias("delivered_events"),
+            "delivered_events",
         )
         set_aside = self.quarantine.read().select(
-            "request_id", F.lit("quarantine").alias("destination"), F.col("cmp_id").alias("requested_id"), "requested_at"
+            "request_id",
+            F.lit("quarantine").alias("destination"),
+            F.col("cmp_id").alias("requested_id"),
+            "requested_at",
         )
         return landed.unionByName(set_aside, allowMissingColumns=True)
+
+    def _land(self, answers: DataFrame, name: str) -> None:
+        self.lake.add_batch(name, as_landed(answers.withColumn("batch_file", F.lit(name)), F.col("requested_at")))

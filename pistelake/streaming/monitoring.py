@@ -1,32 +1,39 @@
 """Watching the results service and the running loads through the request log."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pistelake import schemas
 from pistelake.functions import triage
 from pistelake.functions.triage import Outcome
 from pistelake.operators import ranges
 from pistelake.operators.joins import lookup
 from pistelake.plans.ingest.outcomes import within_runs
+from pistelake.sources.files import AnyPath
 from pistelake.sources.scratch import Scratch
-from pistelake.streaming.jobs import StreamJob
+from pistelake.streaming.jobs import StreamJob, first_arrivals
+
+_LONGEST_WAIT = f"{triage.LONGEST_WAIT_SECONDS} seconds"
+_PROGRESS_COLUMNS = {outcome: "retrying" if outcome is Outcome.RETRY else outcome.name.lower() for outcome in Outcome}
 
 
 class FetchHealth(StreamJob):
-    """Successes, throttling, errors and response time for each hour."""
+    """Successes, throttling, errors and response time for each hour. Every micro-batch adds to the stored sums."""
 
+    source_schema = schemas.FETCH_LOG
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder):
+    def __init__(self, spark: SparkSession, folder: AnyPath):
         super().__init__(spark, folder)
         self.hours = self.table("hours", "hour_start")
 
     def changes(self, rows: DataFrame) -> DataFrame:
-        requests = rows.select("request_id", "requested_at", "status_code", "attempt", "elapsed_ms")
+        return first_arrivals(rows.select("request_id", "requested_at", "status_code", "attempt", "elapsed_ms"))
+
+    def condense(self, changes: DataFrame) -> DataFrame:
         status = F.col("status_code")
         retried, throttled = status.isin(*triage.RETRIED_STATUSES), status == triage.STATUS_THROTTLED
-        hours = requests.dropDuplicates(["request_id"]).groupBy(F.window("requested_at", "1 hour"))
-        figures = hours.agg(
+        return changes.groupBy(F.window("requested_at", "1 hour")["start"].alias("hour_start")).agg(
             F.count("*").alias("requests"),
             F.count_if(triage.succeeded()).alias("succeeded"),
             F.count_if(throttled).alias("throttled"),
@@ -34,38 +41,51 @@ class FetchHealth(StreamJob):
             F.count_if(status.isNull()).alias("unanswered"),
             F.count_if(~retried & ~triage.succeeded()).alias("rejected"),
             F.count_if(F.col("attempt") > 1).alias("retries"),
-            F.avg("elapsed_ms").alias("mean_elapsed_ms"),
+            F.count("elapsed_ms").alias("timed"),
+            F.sum("elapsed_ms").alias("total_ms"),
         )
-        return figures.select(F.col("window.start").alias("hour_start"), *figures.columns[1:])
 
     def apply(self, changes: DataFrame, batch: str, scratch: Scratch) -> None:
-        self.hours.merge(changes, ["hour_start"])
+        if self.hours.tag() != batch:
+            sums = (F.sum(name).alias(name) for name in changes.drop("hour_start").columns)
+            hours = self.hours.with_stored(changes, ["hour_start"]).groupBy("hour_start").agg(*sums)
+            self.hours.merge(hours, ["hour_start"], tag=batch)
 
     def result(self) -> DataFrame:
-        return self.hours.read()
+        hours = self.hours.read().withColumn("mean_elapsed_ms", F.try_divide("total_ms", "timed"))
+        return hours.drop("total_ms", "timed")
 
 
 class ThrottleEpisodes(StreamJob):
     """The bursts in which the service throttles a run.
 
     A late request may unite two episodes, and distinct ids cannot be added up. So the throttled requests are
-    kept, and the episodes of the runs that a micro-batch touches are worked out anew.
+    kept, and a run's episodes are worked out anew from the first one that a micro-batch can reach.
     """
 
-    def __init__(self, spark: SparkSession, folder):
+    source_schema = schemas.FETCH_LOG
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, folder: AnyPath):
         super().__init__(spark, folder)
         self.requests = self.table("throttled_requests")
         self.episodes = self.table("episodes", "load_id", "first_at")
 
     def changes(self, rows: DataFrame) -> DataFrame:
         throttled = rows.where(F.col("status_code") == triage.STATUS_THROTTLED)
-        return throttled.select("request_id", "load_id", "cmp_id", "requested_at").dropDuplicates(["request_id"])
+        return first_arrivals(throttled.select("request_id", "load_id", "cmp_id", "requested_at"))
 
     def apply(self, changes: DataFrame, batch: str, scratch: Scratch) -> None:
-        if self.requests.tag() != batch:
-            self.requests.append(changes, batch)
-        runs = changes.select("load_id").distinct()
-        self.episodes.merge(episodes(lookup(self.requests.read(), runs, ["load_id"], "left_semi")), ["load_id"])
+        self.requests.append(changes, batch)
+        if not self.episodes.exists():
+            self.episodes.replace(episodes(changes))
+            return
+        arrivals = changes.select("load_id", "requested_at")
+        within_reach = F.col("last_at") + _longest_wait() >= F.col("since")
+        reopened = scratch.write(lookup(self.episodes.read(), _earliest(arrivals), ["load_id"]).where(within_reach))
+        starts = scratch.write(_earliest(arrivals.union(reopened.select("load_id", "first_at"))))
+        recent = lookup(self.requests.read(), starts, ["load_id"]).where(F.col("requested_at") >= F.col("since"))
+        self.episodes.merge(episodes(scratch.write(recent)), ["load_id", "first_at"], keys=reopened)
 
     def result(self) -> DataFrame:
         return self.episodes.read()
@@ -74,10 +94,10 @@ class ThrottleEpisodes(StreamJob):
 class LoadProgress(StreamJob):
     """How many ids of each run's range are fetched, failed, waiting for a retry or not yet asked for."""
 
+    source_schema = schemas.FETCH_LOG
     output_mode = "update"
-    _COLUMNS = {outcome: "retrying" if outcome is Outcome.RETRY else outcome.name.lower() for outcome in Outcome}
 
-    def __init__(self, spark: SparkSession, folder, runs: DataFrame):
+    def __init__(self, spark: SparkSession, folder: AnyPath, runs: DataFrame):
         super().__init__(spark, folder)
         self.runs = runs.select("load_id", "id_lo", "id_hi")
         self.ids = self.table("ids", "load_id", "cmp_id")
@@ -90,18 +110,24 @@ class LoadProgress(StreamJob):
 
     def apply(self, changes: DataFrame, batch: str, scratch: Scratch) -> None:
         self.ids.merge(changes, ["load_id", "cmp_id"])
-        stale = self.runs
+        stale, ids = self.runs, self.ids.read()
         if self.progress.exists():
             current = self.progress.read().select("load_id").subtract(changes.select("load_id").distinct())
-            stale = stale.join(current, "load_id", "left_anti")
-        counts = within_runs(self.ids.read(), stale).groupBy("load_id").agg(
-            *(F.count_if(F.col("outcome") == outcome).alias(name) for outcome, name in self._COLUMNS.items()),
-            F.count("*").alias("asked"),
-            F.max("last_request_at").alias("last_request_at"),
+            stale = scratch.write(stale.join(current, "load_id", "left_anti"))
+            ids = self.ids.matching(stale, ["load_id"])
+        counts = (
+            within_runs(ids, stale)
+            .groupBy("load_id")
+            .agg(
+                *(F.count_if(F.col("outcome") == outcome).alias(name) for outcome, name in _PROGRESS_COLUMNS.items()),
+                F.count("*").alias("asked"),
+                F.max("last_request_at").alias("last_request_at"),
+            )
         )
-        progress = stale.join(counts, "load_id", "left").fillna(0)
         not_asked = (ranges.width() - F.col("asked")).alias("not_asked")
-        self.progress.merge(progress.select("load_id", *self._COLUMNS.values(), not_asked, "last_request_at"), ["load_id"])
+        progress = stale.join(counts, "load_id", "left").fillna(0)
+        progress = progress.select("load_id", *_PROGRESS_COLUMNS.values(), not_asked, "last_request_at")
+        self.progress.merge(progress, ["load_id"])
 
     def result(self) -> DataFrame:
         return self.progress.read()
@@ -113,20 +139,23 @@ def episodes(throttled: DataFrame) -> DataFrame:
     Requests within one time slot of that length always belong together. Only the slots are put in order, so
     a run's window holds one row per slot, however many requests it made.
     """
-    wait = f"{triage.LONGEST_WAIT_SECONDS} seconds"
-    slotted = throttled.withColumn("slot", F.window("requested_at", wait)["start"])
-    slots = slotted.groupBy("load_id", "slot").agg(F.min("requested_at").alias("first"), F.max("requested_at").alias("last"))
+    span = [F.min("requested_at").alias("first_at"), F.max("requested_at").alias("last_at")]
+    slotted = throttled.withColumn("slot", F.window("requested_at", _LONGEST_WAIT)["start"])
+    slots = slotted.groupBy("load_id", "slot").agg(*span)
     in_run = Window.partitionBy("load_id").orderBy("slot")
-    paused = slots.withColumn("paused", F.col("first") > F.lag("last").over(in_run) + F.expr(f"INTERVAL {wait}"))
+    paused = slots.withColumn("paused", F.col("first_at") > F.lag("last_at").over(in_run) + _longest_wait())
     numbered = paused.select("load_id", "slot", F.count_if("paused").over(in_run).alias("episode"))
     return (
         lookup(slotted, numbered, ["load_id", "slot"])
         .groupBy("load_id", "episode")
-        .agg(
-            F.min("requested_at").alias("first_at"),
-            F.max("requested_at").alias("last_at"),
-            F.count("*").alias("requests"),
-            F.count_distinct("cmp_id").alias("ids_affected"),
-        )
+        .agg(*span, F.count("*").alias("requests"), F.count_distinct("cmp_id").alias("ids_affected"))
         .drop("episode")
     )
+
+
+def _longest_wait() -> Column:
+    return F.expr(f"INTERVAL {_LONGEST_WAIT}")
+
+
+def _earliest(requests: DataFrame) -> DataFrame:
+    return requests.groupBy("load_id").agg(F.min("requested_at").alias("since"))

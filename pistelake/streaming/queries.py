@@ -7,8 +7,9 @@ from pistelake.sources.ledger import ledger_ids
 from pistelake.sources.scratch import scratch_folder
 from pistelake.streaming.jobs import arriving
 from pistelake.streaming.landing import AnswerLanding
+from pistelake.streaming.leaderboard import WinsLeaderboard
 from pistelake.streaming.monitoring import FetchHealth, LoadProgress, ThrottleEpisodes
-from pistelake.streaming.silver import CompetitionsUpsert, UnrecordedWatch, WinsLeaderboard
+from pistelake.streaming.silver import CompetitionsUpsert, UnrecordedWatch
 
 
 def stream_responses_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,12 +20,14 @@ def stream_responses_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service's successes, throttling, errors and response time, hour by hour."""
-    return FetchHealth(spark, scratch_folder(spark, "stream")).catch_up(_stream(spark, data_dir, "fetch_log"))
+    job = FetchHealth(spark, scratch_folder(spark, "stream"))
+    return job.catch_up(_stream(spark, data_dir, "fetch_log"))
 
 
 def stream_throttle_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts in which the service throttles a run."""
-    return ThrottleEpisodes(spark, scratch_folder(spark, "stream")).catch_up(_stream(spark, data_dir, "fetch_log"))
+    job = ThrottleEpisodes(spark, scratch_folder(spark, "stream"))
+    return job.catch_up(_stream(spark, data_dir, "fetch_log"))
 
 
 def stream_load_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,17 +38,20 @@ def stream_load_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_competitions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The competitions table, kept current as bronze batches arrive."""
-    return CompetitionsUpsert(spark, scratch_folder(spark, "stream")).catch_up(_stream(spark, data_dir, "results_bronze"))
+    job = CompetitionsUpsert(spark, scratch_folder(spark, "stream"))
+    return job.catch_up(_stream(spark, data_dir, "results_bronze"))
 
 
 def stream_unrecorded_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that arrived without final results, and when a later delivery filled them in."""
-    return UnrecordedWatch(spark, scratch_folder(spark, "stream")).catch_up(_stream(spark, data_dir, "results_bronze"))
+    job = UnrecordedWatch(spark, scratch_folder(spark, "stream"))
+    return job.catch_up(_stream(spark, data_dir, "results_bronze"))
 
 
 def stream_wins_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most-wins report, kept current as documents arrive and are corrected."""
-    return WinsLeaderboard(spark, scratch_folder(spark, "stream")).catch_up(_stream(spark, data_dir, "results_bronze"))
+    job = WinsLeaderboard(spark, scratch_folder(spark, "stream"))
+    return job.catch_up(_stream(spark, data_dir, "results_bronze"))
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

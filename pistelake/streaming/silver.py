@@ -1,32 +1,28 @@
-"""Keeping tables and reports current as bronze batches arrive."""
+"""Keeping the competitions and the list of unrecorded events current as bronze batches arrive."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pistelake import schemas
 from pistelake.functions.arrays import keep_last
-from pistelake.functions.documents import (
-    competition_id,
-    delivered_events,
-    final_placings,
-    newest_first,
-    numbered_entries,
-    placing_count,
-    recency,
-)
-from pistelake.operators.groups import first_per_group
+from pistelake.functions.documents import competition_id, numbered_entries, placing_count, recency, result_entries
 from pistelake.operators.joins import lookup
+from pistelake.operators.spreading import spread
 from pistelake.plans.bronze.quality import quarantine
-from pistelake.plans.reports import wins
 from pistelake.plans.silver import models
-from pistelake.session import run_together
+from pistelake.sources.files import AnyPath
 from pistelake.sources.scratch import Scratch
 from pistelake.streaming.jobs import StreamJob
 
+_EVENT = ["comp_id", "event_number"]
+
 
 class CompetitionsUpsert(StreamJob):
     """The competitions table, in which a late old batch counts as a delivery but overwrites nothing."""
 
-    def __init__(self, spark: SparkSession, folder):
+    source_schema = schemas.BRONZE
+
+    def __init__(self, spark: SparkSession, folder: AnyPath):
         super().__init__(spark, folder)
         self.competitions = self.table("competitions", "comp_id")
         self.quarantine = self.table("quarantine")
@@ -37,13 +33,14 @@ class CompetitionsUpsert(StreamJob):
         return rows.withColumns(bulky)
 
     def apply(self, changes: DataFrame, batch: str, scratch: Scratch) -> None:
-        if self.quarantine.tag() != batch:
-            self.quarantine.append(quarantine(changes, ["cmp"]), batch)
+        self.quarantine.append(quarantine(changes, ["cmp"]), batch)
         if self.competitions.tag() != batch:
-            delivered = models.identified_documents(changes).select(*models.competition_columns(), "doc_id", "loaded_at")
+            documents = models.identified_documents(changes)
+            delivered = documents.select(*models.competition_columns(), "doc_id", "loaded_at")
             versions = self.competitions.with_stored(delivered.withColumn("deliveries", F.lit(1)), ["comp_id"])
             merged = versions.groupBy("comp_id").agg(
-                F.max_by(F.struct(*delivered.columns), recency()).alias("newest"), F.sum("deliveries").alias("deliveries")
+                F.max_by(F.struct(*delivered.columns), recency()).alias("newest"),
+                F.sum("deliveries").alias("deliveries"),
             )
             self.competitions.merge(merged.select("newest.*", "deliveries"), ["comp_id"], tag=batch)
 
@@ -58,94 +55,38 @@ class UnrecordedWatch(StreamJob):
     sightings are kept, as one narrow row each.
     """
 
-    _EVENT = ["comp_id", "event_number"]
+    source_schema = schemas.BRONZE
 
-    def __init__(self, spark: SparkSession, folder):
+    def __init__(self, spark: SparkSession, folder: AnyPath):
         super().__init__(spark, folder)
         self.sightings = self.table("sightings")
-        self.watch_list = self.table("watch_list", *self._EVENT)
+        self.watch_list = self.table("watch_list", *_EVENT)
 
     def changes(self, rows: DataFrame) -> DataFrame:
         def sight(entry: Column) -> Column:
-            return F.struct(entry["event_number"].alias("event_number"), (placing_count(entry["entry"]) == 0).alias("empty"))
+            is_empty = placing_count(entry["entry"]) == 0
+            return F.struct(entry["event_number"].alias("event_number"), is_empty.alias("empty"))
 
-        sightings = F.filter(F.transform(numbered_entries(), sight), lambda sighting: sighting["empty"].isNotNull())
-        return models.identified_documents(rows).select("comp_id", "loaded_at", "doc_id", F.inline(keep_last(sightings, "event_number")))
+        entries = F.transform(numbered_entries(result_entries()), sight)
+        sightings = keep_last(F.filter(entries, lambda entry: entry["empty"].isNotNull()), "event_number")
+        return spread(models.identified_documents(rows)).select("comp_id", "loaded_at", "doc_id", F.inline(sightings))
 
     def apply(self, changes: DataFrame, batch: str, scratch: Scratch) -> None:
-        if self.sightings.tag() != batch:
-            self.sightings.append(changes, batch)
-        touched = lookup(self.sightings.read(), changes.select(*self._EVENT).distinct(), self._EVENT, "left_semi")
-        first_empty = touched.where("empty").groupBy(*self._EVENT).agg(F.min("loaded_at").alias("first_empty_at"))
+        self.sightings.append(changes, batch)
+        touched = self.sightings.matching(changes, _EVENT)
+        first_empty = touched.where("empty").groupBy(*_EVENT).agg(F.min("loaded_at").alias("first_empty_at"))
         fills = ~F.col("empty") & (F.col("loaded_at") > F.col("first_empty_at"))
-        watched = lookup(touched, first_empty, self._EVENT).groupBy(*self._EVENT).agg(
-            F.count_if("empty").alias("empty_sightings"),
-            F.min("first_empty_at").alias("first_empty_at"),
-            F.min(F.when(fills, F.col("loaded_at"))).alias("filled_at"),
-            F.max_by("empty", recency()).alias("still_empty"),
+        watched = (
+            lookup(touched, first_empty, _EVENT)
+            .groupBy(*_EVENT)
+            .agg(
+                F.count_if("empty").alias("empty_sightings"),
+                F.min("first_empty_at").alias("first_empty_at"),
+                F.min(F.when(fills, F.col("loaded_at"))).alias("filled_at"),
+                F.max_by("empty", recency()).alias("still_empty"),
+            )
         )
-        self.watch_list.merge(watched, self._EVENT)
+        self.watch_list.merge(watched, _EVENT)
 
     def result(self) -> DataFrame:
         return self.watch_list.read()
-
-
-class WinsLeaderboard(StreamJob):
-    """The most-wins report, from which a corrected document takes back what it no longer shows.
-
-    Three tables stand in for the earlier batch files: each competition's newest placings, every
-    competition's claim to each event it has listed, and the appearances that follow from the two. A
-    micro-batch recomputes the appearances of the competitions it affects, and the report rows of their names.
-    """
-
-    _CLAIM = (*models.EVENT_IDENTITY, "comp_id")
-    _REPORT_KEY = ["name", "event"]
-
-    def __init__(self, spark: SparkSession, folder):
-        super().__init__(spark, folder)
-        self.documents = self.table("documents", "comp_id")
-        self.claims = self.table("claims", "event_id", "comp_id")
-        self.appearances = self.table("appearances", "comp_id", "name")
-        self.report = self.table("report", *self._REPORT_KEY)
-
-    def apply(self, changes: DataFrame, batch: str, scratch: Scratch) -> None:
-        listings = models.listed_events(changes).select(*self._CLAIM, "event_id", "event_num", "loaded_at", "doc_id", "list_pos")
-        documents = first_per_group(self.documents.with_stored(_counting_placings(changes), ["comp_id"]), ["comp_id"], newest_first())
-        claims = models.newest_listings(self.claims.with_stored(listings, self._CLAIM), self._CLAIM)
-        run_together(self.spark, lambda: self.documents.merge(documents, ["comp_id"]), lambda: self.claims.merge(claims, self._CLAIM))
-
-        # A competition is also affected if one of these documents takes an event away from it.
-        rivals = self._claims_to(listings)
-        affected = scratch.write(models.identified_documents(changes).select("comp_id").union(rivals.select("comp_id")).distinct())
-        renewed = scratch.write(self._appearances_in(affected))
-        stored = self.appearances.read() if self.appearances.exists() else renewed.limit(0)
-        changed = lookup(stored, affected, ["comp_id"], "left_semi").union(renewed).select(*self._REPORT_KEY).distinct()
-        unaffected = lookup(lookup(stored, changed, self._REPORT_KEY, "left_semi"), affected, ["comp_id"], "left_anti")
-        # The report goes first: a repeat needs the old appearances to know whose wins to take back.
-        self.report.merge(wins.win_tally(unaffected.union(renewed), self._REPORT_KEY), self._REPORT_KEY, keys=changed)
-        self.appearances.merge(renewed, ["comp_id"], keys=affected)
-
-    def result(self) -> DataFrame:
-        return wins.most_won_first(self.report.read())
-
-    def _claims_to(self, events: DataFrame) -> DataFrame:
-        return lookup(self.claims.read(), events.select(*models.EVENT_IDENTITY).distinct(), models.EVENT_IDENTITY, "left_semi")
-
-    def _appearances_in(self, competitions: DataFrame) -> DataFrame:
-        claimed = lookup(self.claims.read(), competitions, ["comp_id"], "left_semi")
-        events = models.newest_listings(self._claims_to(claimed))
-        events = events.select("comp_id", F.col("event_num").alias("event_number"), F.col("short_desc").alias("event"))
-        delivered = self.documents.read().join(competitions, "comp_id", "left_semi").select("comp_id", "start_date", F.inline("results"))
-        return events.join(delivered, ["comp_id", "event_number"]).select("comp_id", "start_date", "event", F.inline("placings"))
-
-
-def _counting_placings(bronze: DataFrame) -> DataFrame:
-    """Each competition's newest document, reduced to its placings; null ones if the competition does not count."""
-
-    def reduce_entry(entry: Column) -> Column:
-        placings = final_placings(entry["entry"], "name", "place")
-        return F.struct(entry["event_number"].alias("event_number"), placings.alias("placings"))
-
-    typed = models.newest_documents(bronze).select(*models.competition_columns(), "loaded_at", "doc_id", "events")
-    results = F.when(wins.qualifies(), F.transform(delivered_events(), reduce_entry))
-    return typed.select("comp_id", "loaded_at", "doc_id", "start_date", results.alias("results"))

@@ -17,12 +17,33 @@ from tests.support import write_rows
 BIG = 2**40
 COMPETITIONS = [3, 3, 3, *range(4, 14), BIG, BIG + 1]
 NAMES = [
-    *("Ada Vik", "ada  vik", "Ada\xa0Vik ", "Ada Vki", "Ada Viik", "Bo Nonell", "Bo Nonel", "True O'Hale", 'Cy "Z" Dell'),
+    *(
+        "Ada Vik",
+        "ada  vik",
+        "Ada\xa0Vik ",
+        "Ada Vki",
+        "Ada Viik",
+        "Bo Nonell",
+        "Bo Nonel",
+        "True O'Hale",
+        'Cy "Z" Dell',
+    ),
     *("Zoë Ström", "Zoë Ström", "ZOË STRÖM", "\U0001f93a Ek", "～ Ek", "Ek\\", "Ek\t", "NoneNone", "[Ek]"),
 ]
 CODES = ["ME", "ME", "ME", "WF", "WF", "me", "ME ", "M/E", "", None]
 CATEGORIES = ["open"] * 8 + ["Open", "open ", "u17/u20", "007", "", None]
-DATES = ["2016-02-29", "2019-05-04", "2021-07-01T10:00:00", "2015-01-01 09:30", "2014-12-31", "2017-02-29", "2020", "01/02/2020", " ", None]
+DATES = [
+    "2016-02-29",
+    "2019-05-04",
+    "2021-07-01T10:00:00",
+    "2015-01-01 09:30",
+    "2014-12-31",
+    "2017-02-29",
+    "2020",
+    "01/02/2020",
+    " ",
+    None,
+]
 
 EARLY_BRONZE = record(
     doc_id=ID,
@@ -65,7 +86,9 @@ class _Tables(random.Random):
             yield load_id, prefix, id_lo, id_hi, self.moment(2, timedelta(days=1))
 
     def bad_records(self):
-        return enumerate(["5", " 5 ", "11\r", "+12", "-1", "", None, "# 4", "7.0", "6 7", str(BIG + 2), "9" * 20, "031"], 1)
+        return enumerate(
+            ["5", " 5 ", "11\r", "+12", "-1", "", None, "# 4", "7.0", "6 7", str(BIG + 2), "9" * 20, "031"], 1
+        )
 
     def fetch_log(self):
         for request_id in self.sample(range(1, 1000), 260):
@@ -75,7 +98,9 @@ class _Tables(random.Random):
                 self.randint(1, 10),
                 self.choice([*COMPETITIONS, 14, 15] if status != 200 else COMPETITIONS),
                 self.randint(1, 5),
-                self.moment(30, timedelta(seconds=5)) + self.mostly(timedelta(0), timedelta(microseconds=1), timedelta(hours=1)),
+                self.moment(30, timedelta(seconds=5)) + self.mostly(
+                    timedelta(0), timedelta(microseconds=1), timedelta(hours=1)
+                ),
                 self.mostly(self.randint(1, 900), None),
                 status,
                 None if status else self.choice(["network", "unexpected", "Unexpected", None]),
@@ -98,7 +123,9 @@ class _Tables(random.Random):
         }
         document.pop(self.mostly("nothing", *document), None)
         text = json.dumps(document, ensure_ascii=self.random() < 0.5, indent=self.mostly(None, 1)).replace("/", "\\/")
-        return self.mostly(text, text[: len(text) // 2], text[:-1], text + "x", f"{text},{text}", "", "[]", "<html>", "{'a': 1}", None)
+        return self.mostly(
+            text, text[: len(text) // 2], text[:-1], text + "x", f"{text},{text}", "", "[]", "<html>", "{'a': 1}", None
+        )
 
     def competition(self):
         number = self.choice(COMPETITIONS)
@@ -145,7 +172,9 @@ class _Tables(random.Random):
         slots = {str(slot): {"matches": {}, "name": name} for slot, name in enumerate(names, 1)}
         for one, other in ("12", "31", "14", "23", "42", "34", "11"):
             slots[one]["matches"][other] = self.mostly(self.choice(["V", "V5", "V4"]), "V100", "v5", "", None)
-            slots[other]["matches"][self.mostly(one, "9")] = self.mostly(self.choice(["D0", "D03"]), "D", "V5", "D3\n", None)
+            slots[other]["matches"][self.mostly(one, "9")] = self.mostly(
+                self.choice(["D0", "D03"]), "D", "V5", "D3\n", None
+            )
         standings = {
             self.mostly(str(rank), f"0{rank}", "x"): self.mostly(
                 {"name": name, "club": "A", "poule": "1", "poule_pos": self.choice(["1", "2", " 3", "4=", None])}, None
@@ -155,7 +184,9 @@ class _Tables(random.Random):
         tableaux = {"4": self.tableau(names, 4), self.mostly("2", "final"): self.tableau(names[::2], 2)}
         return {
             "detailedResults": self.choice([True, False, None]),
-            "drawPouleRound": self.mostly({"poules": {"1": slots | self.mostly({}, {"2": None}), "2": None}}, {"poules": None}, None),
+            "drawPouleRound": self.mostly(
+                {"poules": {"1": slots | self.mostly({}, {"2": None}), "2": None}}, {"poules": None}, None
+            ),
             "drawPouleResults": self.mostly(standings, {}, None),
             "drawTableaux": self.mostly(tableaux, {"4": tableaux["4"]}, {"4": None}, None),
             "drawTournResults": self.choice([self.placings(names)] * 6 + [[], [], None]),
@@ -173,7 +204,10 @@ class _Tables(random.Random):
             for pos, name in enumerate(names, 1)
         ]
         lines += self.mostly([], lines[:1], [lines[0] | {"points_against": "4"}], [None])
-        return {"tableau_data": self.mostly(self.sample(lines, len(lines)), None), "tab_size": self.mostly(size, 1, 3, None)}
+        return {
+            "tableau_data": self.mostly(self.sample(lines, len(lines)), None),
+            "tab_size": self.mostly(size, 1, 3, None),
+        }
 
     def placings(self, names):
         def placing(rank, name):
@@ -192,7 +226,12 @@ class _Tables(random.Random):
 
     def results_bronze(self):
         batches = [
-            *("initial_load_3_9.parquet", "initial_load_10_20.parquet", "initial2_load_3_1.parquet", "initial_load_007"),
+            *(
+                "initial_load_3_9.parquet",
+                "initial_load_10_20.parquet",
+                "initial2_load_3_1.parquet",
+                "initial_load_007",
+            ),
             *("initial_fix_load_18_40.parquet", "Initial_load_40_42.parquet", "initial_load_1_2 (50%) a+b.parquet"),
             *(f"x_load_1_2_load_{BIG - 2}_{BIG + 5}.parquet", "_load_50_60.parquet", "initial_load_4_a/b"),
         ]
@@ -200,11 +239,18 @@ class _Tables(random.Random):
             text = repr(self.entries())
             events = self.mostly(text, text[: len(text) // 2], text + "}", "", "{}", "[]", "None", " None", "[1]", None)
             first_event = self.mostly("1", " 2", "32767", "32768", "none", "", None)
-            yield doc_id, self.choice(batches), self.moment(5, timedelta(days=1)), self.competition(), first_event, self.listing(), events
+            yield doc_id, self.choice(batches), self.moment(
+                5, timedelta(days=1)
+            ), self.competition(), first_event, self.listing(), events
 
     def early_bronze(self):
         for doc_id in range(1, 9):
-            competition = {"cmp_id": self.choice([*COMPETITIONS, None]), "name": "Old Cup", "comp_start": "1999-01-02", "venue": "Hall"}
+            competition = {
+                "cmp_id": self.choice([*COMPETITIONS, None]),
+                "name": "Old Cup",
+                "comp_start": "1999-01-02",
+                "venue": "Hall",
+            }
             listing = [{"event": 1, "event_id": BIG, "short_desc": "ME"}, None]
             yield {
                 "doc_id": doc_id,
@@ -219,14 +265,20 @@ class _Tables(random.Random):
 
     def archive_competitions(self):
         for comp_id in [*range(6, 30), BIG]:
-            start = self.mostly(date(2016, 2, 29) + timedelta(days=self.choice([-730, 0, 364, 365, 730, 1100, 1500, 2200])), None)
+            start = self.mostly(
+                date(2016, 2, 29) + timedelta(days=self.choice([-730, 0, 364, 365, 730, 1100, 1500, 2200])), None
+            )
             year = self.mostly(start and start.year, None)
             host = self.choice(["Tāve", "tāve", "", None])
-            yield comp_id, self.mostly("Cup", None), start, self.mostly(start, None), host, self.choice(CATEGORIES), 1, "", year
+            yield comp_id, self.mostly(
+                "Cup", None
+            ), start, self.mostly(start, None), host, self.choice(CATEGORIES), 1, "", year
 
     def archive_events(self):
         for number in range(70):
-            yield f"{6 + number % 26}_{number}_ME", number, self.mostly(6 + number % 26, BIG, None), 1, "", self.choice(CODES), None
+            yield f"{6 + number % 26}_{number}_ME", number, self.mostly(
+                6 + number % 26, BIG, None
+            ), 1, "", self.choice(CODES), None
 
     def archive_results(self):
         for _ in range(90):
@@ -235,5 +287,7 @@ class _Tables(random.Random):
             results = self.results()
             yield *key, *results.values()
             if self.random() < 0.3:
-                results["drawPouleResults"] = results["drawPouleResults"] and dict(reversed(results["drawPouleResults"].items()))
+                results["drawPouleResults"] = results["drawPouleResults"] and dict(
+                    reversed(results["drawPouleResults"].items())
+                )
                 yield self.choice([key[0], f"7_{number}_copy"]), *key[1:], *results.values()

@@ -46,6 +46,17 @@ def json_object(text):
     return value if isinstance(value, dict) else None
 
 
+def defeats_legacy_repair(value, key=None) -> bool:
+    """Whether a value's literal has a boolean that the legacy repair misses, or an escape that JSON lacks."""
+    if isinstance(value, dict):
+        return any(defeats_legacy_repair(name) or defeats_legacy_repair(member, name) for name, member in value.items())
+    if isinstance(value, list):
+        return any(map(defeats_legacy_repair, value))
+    if isinstance(value, str):
+        return any(repr(character)[1:3] in (r"\x", r"\U") for character in value)
+    return isinstance(value, bool) and key != "detailedResults"
+
+
 def typed(value, data_type):
     match data_type, value:
         case StructType(), dict():

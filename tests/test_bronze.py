@@ -2,11 +2,13 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import VariantVal
 
 from pistelake import schemas
 from pistelake.operators.schema_discovery import discover_fields, normalise
 from pistelake.operators.schema_union import schema_differences, union_drifted
-from pistelake.plans.bronze import drift, inspection, quality, queries
+from pistelake.plans.bronze import drift, inspection, quality, queries, repair
 from pistelake.sources.inputs import read_table
 from pistelake.sources.lake import Lake
 from tests import brute_force
@@ -23,6 +25,33 @@ def test_strict_repair_keeps_every_value(spark, tables):
     assert_same_rows([(*row[:3], row.events_json and json.loads(row.events_json)) for row in repaired], expected)
 
 
+def test_legacy_damage_tells_lost_from_altered_documents(spark):
+    # Made-up result texts: sound, a name with 'None', an escape, a bare True, and one that nobody can read.
+    texts = [
+        repr({"1": {"detailedResults": True, "name": "O'Hale", "club": None}}),
+        repr({"1": {"name": "Bo Nonell"}, "2": {"name": "Ada"}}),
+        repr({"1": {"name": "Ada\xa0Vik"}, "2": None}),
+        repr({"1": {"isFinal": True}}),
+        "{'1': {'name': 'Bo Non",
+        None,
+    ]
+    documents = [{"doc_id": n, "cmp": {"cmp_id": "9"}, "events": text} for n, text in enumerate(texts)]
+    damaged = repair.legacy_damage(frame(spark, documents, schemas.BRONZE))
+    assert_same_rows(damaged, [(1, 9, "altered", 2, 1), (2, 9, "lost", 2, 2), (3, 9, "lost", 1, 1)])
+
+
+def test_legacy_damage_on_whole_tables(spark, tables):
+    expected = []
+    for document in read_rows(tables, "results_bronze"):
+        if entries := brute_force.dict_literal(document["events"]):
+            lost = brute_force.defeats_legacy_repair(entries)
+            damaged = [key for key, entry in entries.items() if lost or "None" in json.dumps([key, entry])]
+            found = ("lost" if lost else "altered", len(entries), len(damaged))
+            expected += [(document["doc_id"], brute_force.comp_id(document), *found)] if damaged else []
+    assert expected
+    assert_same_rows(queries.legacy_repair_damage(spark, tables), expected)
+
+
 def test_quarantine_names_every_fault(spark, tables):
     assert_same_rows(queries.bronze_quarantine(spark, tables), brute_force.faults(read_rows(tables, "results_bronze")))
 
@@ -43,7 +72,9 @@ def test_listing_reconciliation(spark, tables):
         for number in listed.keys() - delivered.keys() - {None}:
             expected.append((comp_id, number, "listed_only", listed[number], None))
         for number in delivered.keys() - listed.keys():
-            expected.append((comp_id, number, "delivered_only", None, brute_force.size(delivered[number]["drawTournResults"])))
+            expected.append(
+                (comp_id, number, "delivered_only", None, brute_force.size(delivered[number]["drawTournResults"]))
+            )
     assert_same_rows(queries.event_listing_reconciliation(spark, tables), expected)
 
 
@@ -72,15 +103,23 @@ def test_batch_files_without_lineage_get_it_from_the_file(spark, tmp_path):
 
 
 def test_schema_is_given_as_json(spark, awkward_dir):
-    assert json.loads(inspection.schema_json(read_table(spark, awkward_dir, "results_bronze"))) == schemas.BRONZE.jsonValue()
+    assert json.loads(
+        inspection.schema_json(read_table(spark, awkward_dir, "results_bronze"))
+    ) == schemas.BRONZE.jsonValue()
 
 
 def test_union_of_drifted_schemas_loses_nothing(spark):
     tables = {
         "old": frame(spark, [(1, {"k": {"n": 2}}, [1])], "id int, tags map<string, struct<n int>>, odd array<int>"),
-        "new": frame(spark, [(2**40, {"k": {"n": "x", "m": True}}, "y")], "ID bigint, tags map<string, struct<m boolean, n string>>, odd string"),
+        "new": frame(
+            spark,
+            [(2**40, {"k": {"n": "x", "m": True}}, "y")],
+            "ID bigint, tags map<string, struct<m boolean, n string>>, odd string",
+        ),
     }
-    assert_same_rows(union_drifted(tables), [("new", 2**40, {"k": (True, "x")}, "y"), ("old", 1, {"k": (None, "2")}, "[1]")])
+    assert_same_rows(
+        union_drifted(tables), [("new", 2**40, {"k": (True, "x")}, "y"), ("old", 1, {"k": (None, "2")}, "[1]")]
+    )
     assert dict(schema_differences(tables)) == {
         "id": {"old": "int", "new": "bigint"},
         "odd": {"old": None, "new": "string"},
@@ -96,19 +135,23 @@ def test_discovered_schema_resolves_each_kind_of_conflict(spark):
         {"n": "2", "code": "07", "mixed": 3, "by_number": [], "by_name": dict.fromkeys("fghij", False), "N": []},
         {"by_number": {"team": {"x": 2, "y": None}}},
     ]
-    documents = frame(spark, [(json.dumps(value), "log", 2000) for value in values], "json string, source string, year int")
+    documents = frame(
+        spark, [(json.dumps(value), "log", 2000) for value in values], "json string, source string, year int"
+    )
     rewritten = normalise(documents, discover_fields(documents, max_fields=8)).select("document.*")
     assert rewritten.schema.simpleString() == (
         "struct<N:array<string>,by_name:map<string,boolean>,by_number:map<string,struct<x:double,y:string>>,"
-        "code:string,mixed:string,n_:bigint>"
+        "code:string,mixed:variant,n_:bigint>"
     )
     assert_same_rows(
-        rewritten.select("n_", "code", "mixed", "by_number"),
+        rewritten.select("n_", "code", F.to_json("mixed"), "by_number"),
         [(1, "7", '{"a":1}', {"1": (1.5, None)}), (2, "07", "3", None), (None, None, None, {"team": (2.0, None)})],
     )
 
 
 def leaves(value, path=()):
+    if isinstance(value, VariantVal):
+        value = value.toPython()
     if isinstance(value, dict | list):
         members = value.items() if isinstance(value, dict) else enumerate(value)
         return {leaf for key, member in members for leaf in leaves(member, (*path, key))}

@@ -17,7 +17,11 @@ JUNE = datetime(2026, 6, 1)
 
 
 def answer(cmp_id: int, name: str = "Cup") -> dict:
-    return {"cmp_id": cmp_id, "status_code": 200, "body": json.dumps({"cmp": {"cmp_id": cmp_id, "name": name}, "events": {"1": None}})}
+    return {
+        "cmp_id": cmp_id,
+        "status_code": 200,
+        "body": json.dumps({"cmp": {"cmp_id": cmp_id, "name": name}, "events": {"1": None}}),
+    }
 
 
 def failure(cmp_id: int) -> dict:
@@ -26,7 +30,10 @@ def failure(cmp_id: int) -> dict:
 
 def log_of(spark, requests_by_run: dict[int, list[dict]]):
     requests = [request | {"load_id": load_id} for load_id, requests in requests_by_run.items() for request in requests]
-    rows = [row | {"request_id": n, "attempt": 1, "requested_at": JUNE + timedelta(minutes=n)} for n, row in enumerate(requests)]
+    rows = [
+        row | {"request_id": n, "attempt": 1, "requested_at": JUNE + timedelta(minutes=n)}
+        for n, row in enumerate(requests)
+    ]
     return frame(spark, rows, schemas.FETCH_LOG)
 
 
@@ -37,7 +44,9 @@ def landed(loader: Loader):
 def test_a_range_lands_as_one_snappy_batch(spark, tmp_path):
     (tmp_path / "bad_ids").write_text("2\n# note\n")
     loader = Loader.in_folder(spark, tmp_path)
-    log = log_of(spark, {1: [answer(1), answer(1, "Again"), answer(2), failure(3), answer(4) | {"body": "<html>"}, answer(9)]})
+    log = log_of(
+        spark, {1: [answer(1), answer(1, "Again"), answer(2), failure(3), answer(4) | {"body": "<html>"}, answer(9)]}
+    )
     summary = loader.load_range(log, 1, 6, "weekly")
 
     assert_same_rows(summary.select("total", "successful", "unsuccessful", "unaccounted"), [(4, 2, 2, 1)])

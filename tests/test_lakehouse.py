@@ -36,7 +36,9 @@ def test_full_refresh(spark, tables):
 
 
 def test_incremental_update(spark, data_dir):
-    assert_same_rows(queries.lakehouse_incremental_update(spark, data_dir), brute_force.most_wins(*merged_history(data_dir)))
+    assert_same_rows(
+        queries.lakehouse_incremental_update(spark, data_dir), brute_force.most_wins(*merged_history(data_dir))
+    )
 
 
 def test_answers_are_carried_through_to_the_unrecorded_report(spark, tables):
@@ -73,7 +75,10 @@ def test_a_stopped_refresh_resumes_and_a_new_batch_starts_it_over(spark, awkward
     write_rows(tmp_path / "lake/second.parquet", documents[40:], schemas.BRONZE)
     lakehouse.refresh(lake)
     assert_same_rows(lakehouse.unrecorded_results.read(), brute_force.unrecorded(*brute_force.silver(documents)))
-    assert_same_rows(lakehouse.quarantine.read().select("doc_id", "reason", "occurrences", "batch_file"), brute_force.faults(documents))
+    assert_same_rows(
+        lakehouse.quarantine.read().select("doc_id", "reason", "occurrences", "batch_file"),
+        brute_force.faults(documents),
+    )
 
 
 def test_a_stopped_update_resumes_without_loss_or_repeats(spark, awkward_dir, tmp_path):
@@ -94,4 +99,7 @@ def test_a_stopped_update_resumes_without_loss_or_repeats(spark, awkward_dir, tm
     assert_same_rows(lakehouse.most_wins.read(), brute_force.most_wins(*history))
     assert_same_rows(lakehouse.unrecorded_results.read(), brute_force.unrecorded(*history))
     assert lakehouse.quarantine.read().count() == len(brute_force.faults(read_rows(awkward_dir, "results_bronze")))
-    assert ("results", "key_unique") in lakehouse.key_report.read().where("NOT passed").select("table_name", "rule").collect()
+    assert (
+        "results",
+        "key_unique",
+    ) in lakehouse.key_report.read().where("NOT passed").select("table_name", "rule").collect()

@@ -50,7 +50,13 @@ def test_bout_outcomes(archive, data_dir, tmp_path):
     predictions, quality = predict_bouts(archive, tmp_path / "model")
     rows = predictions.collect()
     expected = [
-        (bout["event_key"], bout["stage"], bout["start_date"], *sorted([bout["winner"], bout["loser"]]), bout["winner"] < bout["loser"])
+        (
+            bout["event_key"],
+            bout["stage"],
+            bout["start_date"],
+            *sorted([bout["winner"], bout["loser"]]),
+            bout["winner"] < bout["loser"],
+        )
         for bout in run_sql(data_dir, "bout_facts").to_pylist()
         if (bout["start_date"] or date.min).year >= 2020
     ]
@@ -80,13 +86,17 @@ def test_athlete_returns(archive, data_dir, tmp_path):
 
     without_the_future = predict_returns(entries(archive).where("season <= 2021"), tmp_path / "earlier").predictions
     assert_same_predictions(
-        without_the_future.drop("returned").collect(), [(*row[:3], row.probability) for row in rows if row.season <= 2021]
+        without_the_future.drop("returned").collect(), [
+            (*row[:3], row.probability) for row in rows if row.season <= 2021
+        ]
     )
 
 
 def test_field_sizes(archive, data_dir, tmp_path):
     starts = {row["comp_id"]: row["start_date"] for row in read_rows(data_dir, "archive_competitions")}
-    sizes = dict(sorted((row["event_key"], len(row["drawtournresults"] or [])) for row in read_rows(data_dir, "archive_results")))
+    sizes = dict(
+        sorted((row["event_key"], len(row["drawtournresults"] or [])) for row in read_rows(data_dir, "archive_results"))
+    )
     events = [
         (event["event_key"], starts[event["comp_id"]], sizes.get(event["event_key"]) or None)
         for event in read_rows(data_dir, "archive_events")
@@ -98,7 +108,9 @@ def test_field_sizes(archive, data_dir, tmp_path):
 
     median = statistics.median(size for _, start, size in events if size and start.year < 2020)
     known = [row for row in rows if row.actual_size]
-    assert sum(abs(row.actual_size - row.predicted_size) for row in known) < 0.85 * sum(abs(row.actual_size - median) for row in known)
+    assert sum(
+        abs(row.actual_size - row.predicted_size) for row in known
+    ) < 0.85 * sum(abs(row.actual_size - median) for row in known)
 
 
 def test_uid_linkage(archive, data_dir, tmp_path):
@@ -113,7 +125,9 @@ def test_uid_linkage(archive, data_dir, tmp_path):
     rows = predictions.collect()
     assert_same_rows([row[:3] for row in rows], unknown)
     for row in rows:
-        assert (row.suggested_uid, row.confidence) == (None, None) or (row.suggested_uid in visible and 0 < row.confidence < 1)
+        assert (row.suggested_uid, row.confidence) == (None, None) or (
+            row.suggested_uid in visible and 0 < row.confidence < 1
+        )
     accuracy = statistics.mean(row.suggested_uid == row.hidden_uid for row in rows if row.hidden_uid in visible)
     assert accuracy == pytest.approx(quality["accuracy"])
     assert accuracy > 0.95
@@ -121,18 +135,26 @@ def test_uid_linkage(archive, data_dir, tmp_path):
     def renumber(placings):
         return F.transform(placings, lambda placing: placing.withField("uid", F.lit("1")))
 
-    tampered = link_entrants(with_placings_changed(archive, F.col("comp_id") % 10 == 0, renumber), tmp_path / "tampered")
-    assert_same_predictions(*(found.drop("hidden_uid").dropna().distinct().collect() for found in (predictions, tampered.predictions)))
+    tampered = link_entrants(
+        with_placings_changed(archive, F.col("comp_id") % 10 == 0, renumber), tmp_path / "tampered"
+    )
+    assert_same_predictions(
+        *(found.drop("hidden_uid").dropna().distinct().collect() for found in (predictions, tampered.predictions))
+    )
 
 
 def test_segments(archive, data_dir, tmp_path):
     athletes = segment_athletes(entries(archive), tmp_path).toPandas()
     facts = run_sql(data_dir, "entry_facts").to_pandas()
     facts = facts.assign(podium=facts.place_num <= 3, is_open=facts.comp_category == "open")
-    expected = facts.groupby("uid").agg({"event_key": "count", "season": "nunique", "podium": "mean", "is_open": "mean"})
+    expected = facts.groupby("uid").agg(
+        {"event_key": "count", "season": "nunique", "podium": "mean", "is_open": "mean"}
+    )
     assert_same_rows(athletes.drop(columns="segment").itertuples(index=False), expected.itertuples())
 
-    points = np.column_stack([np.log(athletes.entries), np.log(athletes.seasons), athletes.podium_share, athletes.open_share])
+    points = np.column_stack(
+        [np.log(athletes.entries), np.log(athletes.seasons), athletes.podium_share, athletes.open_share]
+    )
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(athletes.segment) == set(range(5))
     centres = np.array([points[athletes.segment == segment].mean(axis=0) for segment in range(5)])

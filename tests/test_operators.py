@@ -56,7 +56,9 @@ def test_stretches_continue_across_slices(spark, rng, values):
         times = [time for _, time, _ in stretch]
         numbers[key] += 1
         expected.append((key, numbers[key], value, times[0], times[-1], len(times)))
-    assert_same_rows(stretches(frame(spark, rows, "key int, time int, value string"), "key", ["time"], "value"), expected)
+    assert_same_rows(
+        stretches(frame(spark, rows, "key int, time int, value string"), "key", ["time"], "value"), expected
+    )
 
 
 def test_range_operators(spark, rng):
@@ -70,7 +72,9 @@ def test_range_operators(spark, rng):
     counts = [(lo, hi, sum(lo <= n < hi for n in ids)) for lo, hi in spans]
     assert_same_rows(ranges.with_count_inside(table, points, "inside"), counts)
     missing = covered.keys() - ids
-    starts, ends = sorted(n for n in missing if n - 1 not in missing), sorted(n + 1 for n in missing if n + 1 not in missing)
+    starts, ends = sorted(n for n in missing if n - 1 not in missing), sorted(
+        n + 1 for n in missing if n + 1 not in missing
+    )
     assert_same_rows(ranges.gaps(table, points), zip(starts, ends))
 
 
@@ -113,6 +117,15 @@ def test_communities_recover_planted_groups(spark, rng):
     assert sorted(members for _, members in found) == list(map(list, groups))
 
 
+def test_a_hub_does_not_merge_communities(spark):
+    groups = [range(start, start + 8) for start in range(0, 60, 10)]
+    edges = [(a, b, 1) for group in groups for a, b in combinations(group, 2)]
+    edges += [(99, member, 3) for group in groups for member in group]
+    labelled = communities(frame(spark, edges + [(b, a, n) for a, b, n in edges], "source int, target int, weight int"))
+    found = labelled.where("vertex != 99").groupBy("community").agg(F.sort_array(F.collect_list("vertex"))).collect()
+    assert sorted(members for _, members in found) == list(map(list, groups))
+
+
 def test_one_edit_pairs(spark):
     words = ["".join(letters) for length in range(1, 5) for letters in product("ab\U0001f93a", repeat=length)]
     expected = [pair for pair in combinations(sorted(words), 2) if one_edit_apart(*pair)]
@@ -129,5 +142,7 @@ def test_similar_sets(spark, rng, monkeypatch, threshold):
         for (a, one), (b, other) in combinations(enumerate(sets), 2)
         if min(len(one), len(other)) >= 4 and len(one & other) / len(one | other) >= threshold
     ]
-    members = frame(spark, [(owner, item) for owner, items in enumerate(sets) for item in items] * 2, "owner int, item int")
+    members = frame(
+        spark, [(owner, item) for owner, items in enumerate(sets) for item in items] * 2, "owner int, item int"
+    )
     assert_same_rows(similarity.similar_sets(members, threshold, min_size=4), expected)

@@ -13,7 +13,9 @@ from pistelake.functions.python_literal import dict_to_json, json_to_literal, le
 from tests.support import frame
 
 TEXTS = st.text(st.characters(codec="utf-8")) | st.lists(
-    st.sampled_from(["'", '"', "\\", "None", "True", "x41", "u0041", ",}", ":", "\xa0", "\n", "\U000e0001", "/", "null"])
+    st.sampled_from(
+        ["'", '"', "\\", "None", "True", "x41", "u0041", ",}", ":", "\xa0", "\n", "\U000e0001", "/", "null"]
+    )
 ).map("".join)
 SCALARS = st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | TEXTS
 VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner) | st.dictionaries(TEXTS, inner), max_leaves=12)
@@ -22,7 +24,10 @@ FEW_LARGE_EXAMPLES = settings(max_examples=12, deadline=None, derandomize=True,
 
 
 def evaluate(spark, expression, texts):
-    return [row[0] for row in frame(spark, [(text,) for text in texts], "text string").select(expression(F.col("text"))).collect()]
+    return [
+        row[0]
+        for row in frame(spark, [(text,) for text in texts], "text string").select(expression(F.col("text"))).collect()
+    ]
 
 
 def values_read(spark, texts):
@@ -63,8 +68,25 @@ def test_no_cut_off_text_is_readable(spark):
 def test_other_texts_are_unreadable(spark):
     texts = [
         *("None", "[]", "[{}]", "'{}'", "7", "{} x", "{}}", "{},", "{},{}", "{}]", "{1, 2}", "{,}", "{'a': [,]}"),
-        *("{'a': true}", "{'a': null}", "{'a': nan}", "{'a': NaN}", "{'a': -Infinity}", "{'a': 01}", "{a: 1}", "{1a: 1}"),
-        *("{'a': 5 ' }", "{'a': 'b\nc'}", r"{'a': '\xZZ'}", r"{'a': '\U00110000'}", "{'a': (1,)}", "{'a' 1}", "{'a': 1,,}"),
+        *(
+            "{'a': true}",
+            "{'a': null}",
+            "{'a': nan}",
+            "{'a': NaN}",
+            "{'a': -Infinity}",
+            "{'a': 01}",
+            "{a: 1}",
+            "{1a: 1}",
+        ),
+        *(
+            "{'a': 5 ' }",
+            "{'a': 'b\nc'}",
+            r"{'a': '\xZZ'}",
+            r"{'a': '\U00110000'}",
+            "{'a': (1,)}",
+            "{'a' 1}",
+            "{'a': 1,,}",
+        ),
         None,
     ]
     assert dict(zip(texts, values_read(spark, texts))) == dict.fromkeys(texts)

@@ -24,7 +24,9 @@ def bout_pairs(tables) -> list[tuple[str, str]]:
 
 
 def bout_frame(spark, pairs):
-    return frame(spark, [(*pair, 5, 0) for pair in pairs], "winner string, loser string, winner_touches int, loser_touches int")
+    return frame(
+        spark, [(*pair, 5, 0) for pair in pairs], "winner string, loser string, winner_touches int, loser_touches int"
+    )
 
 
 def assert_pagerank(ranked, pairs):
@@ -36,7 +38,9 @@ def assert_pagerank(ranked, pairs):
     flow[:, flow.sum(axis=0) == 0] = 1 / len(index)
     exact = np.linalg.solve(np.eye(len(index)) - 0.85 * flow, np.full(len(index), 0.15 / len(index)))
     rows = sorted(ranked.collect())
-    assert rows == [(name, wins[name], losses[name], pytest.approx(exact[index[name]], rel=0.001)) for name in sorted(index)]
+    assert rows == [
+        (name, wins[name], losses[name], pytest.approx(exact[index[name]], rel=0.001)) for name in sorted(index)
+    ]
     assert sum(row.score for row in rows) == pytest.approx(1)
 
 
@@ -48,7 +52,9 @@ def assert_strengths(fitted, pairs):
         for name in pair:
             expected[name] += strength[name] / sum(map(strength.get, pair))
     wins, losses = (Counter(side) for side in zip(*pairs))
-    assert [row[:3] for row in rows] == [(name, wins[name] + losses[name], wins[name]) for name in sorted(wins | losses)]
+    assert [row[:3] for row in rows] == [
+        (name, wins[name] + losses[name], wins[name]) for name in sorted(wins | losses)
+    ]
     for row in rows:
         assert row.expected_wins == pytest.approx(expected[row.name])
         assert row.expected_wins == pytest.approx(row.wins + 1, rel=0.02)

@@ -21,8 +21,12 @@ def test_most_wins_comes_sorted(spark, data_dir):
 
 def test_most_wins_for_another_division_and_period(spark, data_dir):
     appearances = run_sql(data_dir, "appearances").to_pylist()
-    counted = [row for row in appearances if row["won"] and row["category"] == "u20" and (row["comp_year"] or 0) >= 2005]
-    titles = Counter((name, event) for name, event, _ in {(row["name"], row["event"], row["comp_id"]) for row in counted})
+    counted = [
+        row for row in appearances if row["won"] and row["category"] == "u20" and (row["comp_year"] or 0) >= 2005
+    ]
+    titles = Counter(
+        (name, event) for name, event, _ in {(row["name"], row["event"], row["comp_id"]) for row in counted}
+    )
     report = wins.most_wins(read_archive(spark, data_dir), since_year=2005, category="u20")
     assert_same_rows(report.select("name", "event", "tourns_won"), [(*group, won) for group, won in titles.items()])
 
@@ -58,7 +62,12 @@ def test_active_athletes_are_within_five_percent(spark, tables):
     for placing in run_sql(tables, "placings").to_pylist():
         if placing["is_registered"] and placing["comp_id"] in years:
             region, year = placing["region"] or None, years[placing["comp_id"]]
-            for group in (("region_year", region, year), ("region", region, None), ("year", None, year), ("all", None, None)):
+            for group in (
+                ("region_year", region, year),
+                ("region", region, None),
+                ("year", None, year),
+                ("all", None, None),
+            ):
                 exact[group].add(placing["uid"])
     estimates = queries.approx_active_athletes(spark, tables).collect()
     assert_same_rows([row[:3] for row in estimates], exact.keys())
@@ -72,7 +81,9 @@ def test_latency_ranks_are_within_half_a_percent(spark, tables):
         if request["elapsed_ms"] is not None:
             times[request["status_code"]][request["request_id"]] = request["elapsed_ms"]
     estimates = queries.approx_fetch_latency(spark, tables).collect()
-    assert_same_rows([row[:3] for row in estimates], [(status, p, len(times[status])) for status in times for p in (50, 90, 99)])
+    assert_same_rows(
+        [row[:3] for row in estimates], [(status, p, len(times[status])) for status in times for p in (50, 90, 99)]
+    )
     for status, percentile, count, estimate in estimates:
         values = times[status].values()
         assert estimate in values
@@ -100,4 +111,6 @@ def test_frequent_values_among_more_values_than_the_sketch_tracks(spark):
     uid = "CASE WHEN id % 500 = 0 THEN 'frequent' WHEN id % 1100 = 1 THEN 'rare' ELSE string(id) END"
     others = ", ".join(f"'{field}', string(NULL)" for field in ("name", "club", "region", "country"))
     results = spark.range(0, total, 1, 6).selectExpr(f"array(named_struct('uid', {uid}, {others})) AS drawtournresults")
-    assert_frequent_values(sketches.frequent_values(results).collect(), Counter({("uid", "frequent"): total // 500}), total)
+    assert_frequent_values(
+        sketches.frequent_values(results).collect(), Counter({("uid", "frequent"): total // 500}), total
+    )

@@ -42,7 +42,12 @@ def test_tables_do_not_depend_on_how_bronze_is_split(spark, awkward_dir):
 def test_an_event_listed_by_two_competitions_can_be_kept_for_both(spark):
     listing = [{"event_id": "9", "short_desc": "ME"}]
     documents = [
-        {"doc_id": n, "loaded_at": datetime(2026, 1, 1), "cmp": {"cmp_id": str(n)}, "availevents": listing} for n in (1, 2)
+        {
+            "doc_id": n,
+            "loaded_at": datetime(2026, 1, 1),
+            "cmp": {"cmp_id": str(n)},
+            "availevents": listing,
+        } for n in (1, 2)
     ]
     bronze = frame(spark, documents, schemas.BRONZE)
     assert_same_rows(models.events(bronze).select("event_key"), [("2_9_ME",)])
@@ -59,7 +64,9 @@ def test_placing_corrections(spark, tables):
                     found.setdefault((number, placing["uid"]), placing["place"])
         return found
 
-    readable = [row for row in read_rows(tables, "results_bronze") if brute_force.dict_literal(row["events"]) is not None]
+    readable = [
+        row for row in read_rows(tables, "results_bronze") if brute_force.dict_literal(row["events"]) is not None
+    ]
     expected = []
     for comp_id, documents in brute_force.by_competition(readable).items():
         old, new = places(documents[0]), places(documents[-1])
@@ -71,7 +78,10 @@ def test_placing_corrections(spark, tables):
 
 def test_upsert_moves_rows_between_partitions_and_leaves_the_others_alone(spark, tmp_path):
     def competitions(*rows):
-        named = [{"comp_id": key, "comp_year": year, "category": category, "start_date": date(year, 1, 1)} for key, year, category in rows]
+        named = [
+            {"comp_id": key, "comp_year": year, "category": category, "start_date": date(year, 1, 1)}
+            for key, year, category in rows
+        ]
         return frame(spark, named, schemas.COMPETITIONS)
 
     table = StoredTable(spark, tmp_path, models.COMPETITIONS_LAYOUT)
@@ -94,12 +104,24 @@ def test_results_merge(spark, tables):
         placings = row["drawtournresults"]
         top_name = placings[0]["name"] if placings and placings[0] else None
         origin = "bronze" if any(row is new for new in delivered) else "archive"
-        expected.append((row["event_key"], row["comp_id"], row["event_number"], row["detailedresults"], size(placings), top_name, origin))
+        expected.append(
+            (
+                row["event_key"],
+                row["comp_id"],
+                row["event_number"],
+                row["detailedresults"],
+                size(placings),
+                top_name,
+                origin,
+            )
+        )
     assert_same_rows(queries.results_incremental_merge(spark, tables), expected)
 
 
 def test_merging_results_twice_changes_nothing(spark, awkward_dir, tmp_path):
-    stored, delivered = read_rows(awkward_dir, "archive_results"), brute_force.results(read_rows(awkward_dir, "results_bronze"))
+    stored, delivered = read_rows(awkward_dir, "archive_results"), brute_force.results(
+        read_rows(awkward_dir, "results_bronze")
+    )
     merged = brute_force.merged_results(stored, delivered)
     table = StoredTable(spark, tmp_path, models.RESULT_HISTORY_LAYOUT)
     table.replace(frame(spark, stored, schemas.RESULTS))
@@ -114,7 +136,14 @@ def test_compaction_counts_copies_and_versions(spark, tables):
     kept = {frozen(row): row for row in rows}
     versions = Counter(row["event_key"] for row in kept.values())
     expected = [
-        (row["event_key"], row["comp_id"], row["event_number"], copies[key], versions[row["event_key"]], size(row["drawtournresults"]))
+        (
+            row["event_key"],
+            row["comp_id"],
+            row["event_number"],
+            copies[key],
+            versions[row["event_key"]],
+            size(row["drawtournresults"]),
+        )
         for key, row in kept.items()
     ]
     assert_same_rows(queries.results_compact_and_cluster(spark, tables), expected)
@@ -124,9 +153,14 @@ def test_compaction_counts_copies_and_versions(spark, tables):
 def test_compacted_files_are_sorted_and_do_not_overlap(spark, awkward_dir, tmp_path):
     table = StoredTable(spark, tmp_path, models.RESULT_HISTORY_LAYOUT)
     compacted = table.replace(maintenance.without_copies(read_table(spark, awkward_dir, "archive_results")))
-    assert set(map(frozen, dicts(compacted.drop("copies")))) == set(map(frozen, read_rows(awkward_dir, "archive_results")))
-
-    files = sorted([row["event_key"] for row in read_rows(file.parent, file.stem)] for file in tmp_path.rglob("part-*.snappy.parquet"))
+    assert set(map(frozen, dicts(compacted.drop("copies")))) == set(
+        map(frozen, read_rows(awkward_dir, "archive_results"))
+    )
+
+    files = sorted(
+        [row["event_key"] for row in read_rows(file.parent, file.stem)]
+        for file in tmp_path.rglob("part-*.snappy.parquet")
+    )
     assert len(files) > 1
     assert all(keys == sorted(keys) for keys in files)
     assert all(earlier[-1] < later[0] for earlier, later in pairwise(files))
@@ -142,6 +176,7 @@ def test_every_counted_violation_is_listed(spark, awkward_dir):
     archive = read_archive(spark, awkward_dir)
     nameless = frame(spark, [{"comp_id": 7}, {"comp_id": 7}], schemas.EVENTS)
     archive = archive._replace(events=archive.events.union(nameless))
-    counted = integrity.key_report(archive).where("NOT passed").select("table_name", "rule", "bad_rows").collect()
+    audit = integrity.audit_keys(archive)
+    counted = audit.report.where("NOT passed").select("table_name", "rule", "bad_rows").collect()
     assert ("events", "key_not_null", 2) in counted
-    assert_same_rows(integrity.key_violations(archive).groupBy("table_name", "rule").count(), counted)
+    assert_same_rows(audit.violations.groupBy("table_name", "rule").count(), counted)

@@ -15,8 +15,9 @@ from pistelake.sources.ledger import ledger_ids
 from pistelake.streaming import queries
 from pistelake.streaming.jobs import arriving
 from pistelake.streaming.landing import AnswerLanding
+from pistelake.streaming.leaderboard import WinsLeaderboard
 from pistelake.streaming.monitoring import FetchHealth, LoadProgress, ThrottleEpisodes
-from pistelake.streaming.silver import CompetitionsUpsert, UnrecordedWatch, WinsLeaderboard
+from pistelake.streaming.silver import CompetitionsUpsert, UnrecordedWatch
 from tests import brute_force
 from tests.support import Stop, assert_same_rows, read_rows, run_sql, stopped_at, write_rows
 
@@ -89,6 +90,20 @@ def test_watch_list_on_the_sample_tables(spark, data_dir):
     assert_same_rows(queries.stream_unrecorded_watch(spark, data_dir), watch_list(data_dir))
 
 
+def test_a_late_request_unites_episodes_and_earlier_ones_stay(spark, tmp_path):
+    def throttled(second):
+        moment = datetime(2026, 6, 1, 0, second // 60, second % 60)
+        return {"request_id": second, "load_id": 1, "cmp_id": second % 20, "requested_at": moment, "status_code": 429}
+
+    # The seconds at which the arriving requests were sent, and the sizes of the episodes afterwards.
+    story = [([0, 100, 120, 200], [1, 1, 1, 1]), ([110, 120], [1, 3, 1]), ([110], [1, 3, 1]), ([210], [1, 3, 2])]
+    job = ThrottleEpisodes(spark, tmp_path / "state")
+    for number, (seconds, sizes) in enumerate(story):
+        write_rows(tmp_path / f"arrivals/{number}.parquet", map(throttled, seconds), schemas.FETCH_LOG)
+        episodes = job.catch_up(arriving(spark, tmp_path / "arrivals", schemas.FETCH_LOG))
+        assert [episode.requests for episode in sorted(episodes.collect())] == sizes
+
+
 def test_leaderboard_takes_wins_back(spark, tmp_path):
     def document(day, comp_id, winner):
         return {
@@ -109,4 +124,6 @@ def test_leaderboard_takes_wins_back(spark, tmp_path):
     job = WinsLeaderboard(spark, tmp_path / "state")
     for number, (delivery, winners) in enumerate(story):
         write_rows(tmp_path / f"arrivals/{number}.parquet", [delivery], schemas.BRONZE)
-        assert [row.name for row in job.catch_up(arriving(spark, tmp_path / "arrivals", schemas.BRONZE)).collect()] == winners
+        assert [
+            row.name for row in job.catch_up(arriving(spark, tmp_path / "arrivals", schemas.BRONZE)).collect()
+        ] == winners

@@ -33,6 +33,13 @@ def test_a_version_with_a_broken_key_is_never_published(spark, tmp_path, broken)
     assert table.read().collect() == [(5, "a")]
 
 
+def test_partitions_keep_empty_text_apart_from_null(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, LAYOUT)
+    table.replace(frame(spark, [(1, ""), (2, None), (3, " "), (4, "")], SCHEMA))
+    table.merge(frame(spark, [(4, "a"), (5, "")], SCHEMA), ["key"])
+    assert_same_rows(table.read(), [(1, ""), (2, None), (3, " "), (4, "a"), (5, "")])
+
+
 def test_merge_replaces_inserts_and_removes(spark, tmp_path):
     table = StoredTable(spark, tmp_path / "odd [name] 100%", LAYOUT)
     assert table.merge(frame(spark, [(1, "é%41"), (2, "é%41"), (3, None), (4, "a+b c")], SCHEMA), ["key"]) == (0, 4)
@@ -43,6 +50,34 @@ def test_merge_replaces_inserts_and_removes(spark, tmp_path):
     assert table.read().isEmpty()
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_merge_splits_a_dominant_key_over_files(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, Layout(cluster_by=("key",)))
+    table.start_from(frame(spark, [(7, "copy")] * 900 + [(key, "a") for key in range(100, 200)], SCHEMA))
+    assert table.merge(frame(spark, [(100, "b")], SCHEMA), ["key"]) == (1, 1)
+    sizes = [size for _, size in table.read().groupBy("_metadata.file_name").count().collect()]
+    assert sum(sizes) == 1000
+    assert max(sizes) < 250
+
+
+def test_tagged_appends_happen_once_and_survive_compaction(spark, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    for key, tag in [(1, "first"), (2, "second"), (2, "second")]:
+        table.append(frame(spark, [(key, "a")], SCHEMA), tag)
+    table.compact()
+    table.append(frame(spark, [(2, "a")], SCHEMA), "second")
+    assert_same_rows(table.read(), [(1, "a"), (2, "a")])
+    assert len(table.read().inputFiles()) == 1
+
+
+def test_matching_finds_null_keys_too(spark, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    table.replace(frame(spark, [(1, "a"), (2, "b"), (3, "c"), (None, "d")], SCHEMA))
+    for keys, parts in [([1, 3, 3, 9], "ac"), ([None], "d"), ([], "")]:
+        found = table.matching(frame(spark, [(key,) for key in keys], "key int"), ["key"])
+        assert "".join(sorted(row.part for row in found.collect())) == parts
+
+
 def test_scratch_lies_in_the_checkpoint_folder(spark):
     files = materialize(spark.range(1)).inputFiles()
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
