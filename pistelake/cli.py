@@ -10,11 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pistelake import schemas
 from pistelake.catalog import all_queries
 from pistelake.plans.bronze.inspection import schema_json
+from pistelake.plans.facts.entries import entries
 from pistelake.plans.ingest.loader import Loader
 from pistelake.plans.ingest.staging import import_batches
 from pistelake.plans.lakehouse.builds import Lakehouse
+from pistelake.plans.models import athlete_returns, bout_outcomes, field_sizes, segments, uid_linkage
 from pistelake.plans.reports import views
+from pistelake.plans.silver.maintenance import control_totals, export_json
 from pistelake.session import build_session
+from pistelake.sources.drifted import read_drifted
 from pistelake.sources.inputs import read_archive, read_parquet
 from pistelake.sources.lake import Lake
 from pistelake.streaming.jobs import StreamJob, arriving
@@ -32,6 +36,13 @@ _STREAMS: dict[str, type[StreamJob]] = {
     "unrecorded-watch": UnrecordedWatch,
     "wins-leaderboard": WinsLeaderboard,
 }
+_MODELS = {
+    "bout-outcomes": lambda silver, folder: bout_outcomes.predict_bouts(silver, folder).predictions,
+    "athlete-returns": lambda silver, folder: athlete_returns.predict_returns(entries(silver), folder).predictions,
+    "field-sizes": lambda silver, folder: field_sizes.forecast_sizes(silver, folder).predictions,
+    "uid-linkage": lambda silver, folder: uid_linkage.link_entrants(silver, folder).predictions,
+    "segments": lambda silver, folder: segments.segment_athletes(entries(silver), folder),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -49,7 +60,7 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _query(args: argparse.Namespace) -> None:
-    """Run one query over a folder of input tables."""
+    """Run one query over a folder of input tables or a lakehouse."""
     _deliver(all_queries()[args.name](build_session(), args.tables), args)
 
 
@@ -81,6 +92,12 @@ def _import(args: argparse.Namespace) -> None:
     _deliver(import_batches(Lake(spark, args.staging), lake, args.prefix).imported.orderBy("import_order"), args)
 
 
+def _convert(args: argparse.Namespace) -> None:
+    """Rewrite batches of older schemas into the lake as one batch, keeping every field."""
+    spark = build_session()
+    Loader.in_folder(spark, args.folder).lake.add_batch(args.name, read_drifted(Lake(spark, args.batches)))
+
+
 def _refresh(args: argparse.Namespace) -> None:
     """Rebuild the silver tables, the quarantine and both reports from bronze."""
     spark = build_session()
@@ -97,6 +114,22 @@ def _update(args: argparse.Namespace) -> None:
     lakehouse.update(Lake(spark, args.bronze))
 
 
+def _compact(args: argparse.Namespace) -> None:
+    """Rewrite the silver tables in the order of their keys, and the results without exact copies."""
+    Lakehouse(build_session(), args.folder).compact()
+
+
+def _export(args: argparse.Namespace) -> None:
+    """Write the results as JSON lines, and count what reads back for each competition."""
+    results = Lakehouse(build_session(), args.folder).results.read()
+    _deliver(control_totals(export_json(results, args.target)), args)
+
+
+def _train(args: argparse.Namespace) -> None:
+    """Fit a model to the silver tables, save it, and give its predictions."""
+    _deliver(_MODELS[args.name](read_archive(build_session(), args.folder), args.target), args)
+
+
 def _sql(args: argparse.Namespace) -> None:
     """Run a SQL query against the silver tables, their flat forms and both reports."""
     spark = build_session()
@@ -152,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     command("list", _list)
     query = command("query", _query, result)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="as shown by 'list'")
-    query.add_argument("tables", help="the folder of input tables")
+    query.add_argument("tables", help="the folder of input tables, or a lakehouse folder")
 
     inspecting = command("inspect", _inspect, result)
     inspecting.add_argument("path", help="a Parquet file or folder")
@@ -167,12 +200,23 @@ def _parser() -> argparse.ArgumentParser:
     importing.add_argument("staging", help="the folder of staged batches")
     importing.add_argument("--prefix", default="initial", help="import the batches whose name starts with this")
 
+    convert = command("convert", _convert, folder)
+    convert.add_argument("batches", help="the folder of old batches")
+    convert.add_argument("name", help="the name of the new batch")
+
     refresh = command("refresh", _refresh, folder)
     refresh.add_argument("--bronze", help="build from these batches instead of the lakehouse's own")
     update = command("update", _update, folder)
     update.add_argument("bronze", help="the folder of new batches")
     update.add_argument("--history", help="a folder with the archive tables, to start from if there are no tables yet")
 
+    command("compact", _compact, folder)
+    command("export", _export, folder, result).add_argument("target", help="a new folder for the JSON files")
+
+    train = command("train", _train, folder, result)
+    train.add_argument("name", choices=list(_MODELS))
+    train.add_argument("target", help="a new folder for the model")
+
     command("sql", _sql, folder, result).add_argument("statement", help="a SELECT statement")
 
     stream = command("stream", _stream, folder, result)

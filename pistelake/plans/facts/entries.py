@@ -31,7 +31,8 @@ def _registered_placings(silver: Silver) -> DataFrame:
         "comp_id", "start_date", F.year("start_date").alias("season"), F.col("category").alias("comp_category")
     )
     codes = silver.events.select("event_key", "short_desc")
-    results = spread(silver.results).join(dated, "comp_id").join(codes, "event_key")
+    # Rows left partitioned by event would keep Spark from reducing an athlete's repeats before the next shuffle.
+    results = spread(silver.results).join(codes, "event_key").join(dated, "comp_id")
     return (
         placings(results, ["uid", "place", *_DETAILS], keep=["event_key", *_CONTEXT])
         .where(is_known_uid(F.col("uid")))

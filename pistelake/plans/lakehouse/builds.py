@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pistelake.plans.bronze.quality import parse_once
 from pistelake.plans.reports.recording import unrecorded_results
 from pistelake.plans.reports.wins import most_wins
-from pistelake.plans.silver import integrity, merges, models
+from pistelake.plans.silver import integrity, maintenance, merges, models
 from pistelake.session import prepare, run_together
 from pistelake.sources.files import AnyPath
 from pistelake.sources.inputs import Silver
@@ -97,6 +97,16 @@ class Lakehouse:
         key_report = {self.key_report: lambda: integrity.audit_keys(silver).report}
         self._unless_done(_rebuild, tag, self._reports(silver) | key_report)
 
+    def compact(self) -> None:
+        """Drop exact copies from the results, and undo the scattering of keys over files that merges leave behind."""
+        results = maintenance.without_copies(self.results.read()).drop("copies")
+        run_together(
+            self.spark,
+            self.competitions.compact,
+            self.events.compact,
+            lambda: self.results.replace(results, self.results.tag()),
+        )
+
     def _reports(self, silver: Silver) -> dict[StoredTable, Callable[[], DataFrame]]:
         return {self.most_wins: lambda: most_wins(silver), self.unrecorded_results: lambda: unrecorded_results(silver)}
 

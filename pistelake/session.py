@@ -11,6 +11,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A document that repeats a key is still readable; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A batch in which a field is always null may leave its type open. Spark would take that for an integer.
+    "spark.sql.parquet.reader.respectUnknownTypeAnnotation.enabled": "true",
     # The streams remember every request they have seen, which outgrows the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

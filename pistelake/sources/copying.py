@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pistelake.session import shuffle_partitions
+from pistelake.sources.files import arrow_uri
 
 
 def copy_files(files: DataFrame) -> int:
@@ -17,26 +18,21 @@ def copy_files(files: DataFrame) -> int:
     # Self-contained, so that executors need only pyarrow and not this package.
     def copy(batches):
         import posixpath
-        import re
         import shutil
-        from urllib.parse import quote
 
-        import pyarrow
         from pyarrow.fs import FileSystem
 
-        def resolve(path):
-            return FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", path), safe=":/@"))
-
         for batch in batches:
             for file in batch.to_pylist():
-                (source_fs, source), (target_fs, target) = resolve(file["source"]), resolve(file["target"])
+                source_fs, source = FileSystem.from_uri(file["source"])
+                target_fs, target = FileSystem.from_uri(file["target"])
                 target_fs.create_dir(posixpath.dirname(target))
                 with (
                     source_fs.open_input_stream(source, compression=None) as reader,
                     target_fs.open_output_stream(target, compression=None) as writer,
                 ):
                     shutil.copyfileobj(reader, writer, 8 << 20)
-            yield pyarrow.record_batch({"copied": [batch.num_rows]})
+            yield batch
 
-    spread = files.repartition(shuffle_partitions(files.sparkSession), "source")
-    return spread.mapInArrow(copy, "copied bigint").agg(F.zeroifnull(F.sum("copied"))).first()[0]
+    uris = files.select(*(arrow_uri(F.col(end)).alias(end) for end in ("source", "target")))
+    return uris.repartition(shuffle_partitions(files.sparkSession)).mapInArrow(copy, uris.schema).count()

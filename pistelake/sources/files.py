@@ -5,7 +5,8 @@ import uuid
 from os import PathLike
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
@@ -98,6 +99,15 @@ class TemporaryFolder(Location):
         self.discard()
 
 
+def arrow_uri(path: Column) -> Column:
+    """A path that Spark has listed as the URI under which Arrow's file systems find it."""
+    uri = F.url_encode(F.regexp_replace(path, r"\As3[an]:", "s3:"))
+    # ``url_encode`` follows the rules for forms, not those for paths.
+    for encoded, wanted in {"+": "%20", "%2F": "/", "%3A": ":", "%40": "@"}.items():
+        uri = F.replace(uri, F.lit(encoded), F.lit(wanted))
+    return uri
+
+
 def literal_path(path: AnyPath) -> str:
     """A path for Spark's readers, which would otherwise take brackets and stars in it for a pattern."""
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", str(path))

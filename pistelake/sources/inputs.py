@@ -7,7 +7,9 @@ from pyspark.sql.types import StructType
 
 from pistelake import schemas
 from pistelake.session import prepare
-from pistelake.sources.files import AnyPath, literal_path
+from pistelake.sources.files import AnyPath, Location, literal_path
+from pistelake.sources.lake import Lake
+from pistelake.sources.tables import StoredTable
 
 TABLE_SCHEMAS = {
     "load_runs": schemas.LOAD_RUNS,
@@ -41,8 +43,17 @@ def read_parquet(spark: SparkSession, path: AnyPath, schema: StructType | None =
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with its declared schema, or with the schema of its files if none is declared."""
-    return read_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS.get(name))
+    """A table with its declared schema, or with the schema of its files if none is declared.
+
+    ``data_dir`` may also be a lakehouse, whose lake then stands for bronze and whose silver tables for the archive.
+    """
+    path = table_path(data_dir, name)
+    if not Location(prepare(spark), path).exists():
+        if name == "results_bronze" and (lake := Lake(spark, f"{data_dir}/bronze")).root.exists():
+            return lake.read()
+        if (stored := StoredTable(spark, f"{data_dir}/{name.removeprefix('archive_')}")).exists():
+            return stored.read()
+    return read_parquet(spark, path, TABLE_SCHEMAS.get(name))
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> Silver:

@@ -25,22 +25,9 @@ class Lake:
         return {unquote(entry): entry for entry in self.root.children()}
 
     def read(self, schema: StructType = schemas.BRONZE) -> DataFrame:
-        """All documents as of now.
-
-        Files that hold nothing but the service's fields get their ``batch_file``, ``loaded_at`` and
-        ``doc_id`` from the file's name, its modification time and the row's position in it.
-        """
+        """All documents as of now."""
         paths = [literal_path(self.root)] if self.root.exists() else []
-        documents = self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
-        name = F.col("_metadata.file_name")
-        modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-        return documents.withColumns(
-            {
-                "batch_file": F.coalesce("batch_file", name),
-                "loaded_at": F.coalesce("loaded_at", F.convert_timezone(None, F.lit("UTC"), modified)),
-                "doc_id": F.coalesce("doc_id", F.shiftleft(F.crc32(name), 31) + F.col("_metadata.row_index")),
-            }
-        )
+        return with_lineage(self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths))
 
     def files(self) -> DataFrame:
         """One row per data file: ``path``, ``modificationTime`` and ``length``. No content is read."""
@@ -99,6 +86,22 @@ class Lake:
                 (written / partition).move_to(self.root / _visible(partition.removeprefix("batch=")))
 
 
+def with_lineage(scanned: DataFrame) -> DataFrame:
+    """Fill in ``batch_file``, ``loaded_at`` and ``doc_id`` for files that hold nothing but the service's fields.
+
+    They come from the file's name, its modification time and the row's position in it.
+    """
+    name = F.col("_metadata.file_name")
+    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    lineage = {
+        "batch_file": name,
+        "loaded_at": F.convert_timezone(None, F.lit("UTC"), modified),
+        "doc_id": F.shiftleft(F.crc32(name), 31) + F.col("_metadata.row_index"),
+    }
+    stored = {column: F.coalesce(column, value) for column, value in lineage.items() if column in scanned.columns}
+    return scanned.withColumns(lineage | stored)
+
+
 def _visible(entry: str) -> str:
     """Escape a first character that would make Spark skip the batch."""
     return re.sub(r"\A[_.]", lambda first: f"%{ord(first[0]):02X}", entry)

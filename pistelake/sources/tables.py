@@ -6,7 +6,6 @@ small file, ``versions/<n>.json``, names the paths that make up the table. Nothi
 A table takes one writer at a time.
 """
 
-import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -22,6 +21,7 @@ from pistelake.operators.joins import lookup
 from pistelake.session import shuffle_partitions
 from pistelake.sources.files import AnyPath, Location, literal_path
 from pistelake.sources.scratch import Scratch, scratch_folder
+from pistelake.sources.versions import Version, Versions
 
 _SALT = "_salt"
 # Spark would put empty text into the partition folder for null.
@@ -54,22 +54,22 @@ class StoredTable:
         self.spark = spark
         self.root = Location(spark, path)
         self.layout = layout
-        self._versions = self.root / "versions"
+        self._versions = Versions(self.root / "versions")
         self._listed_paths: list[str] | None = None
         self._listed_rows: DataFrame | None = None
 
     def exists(self) -> bool:
         """Whether any version has been published."""
-        return bool(self._versions.children())
+        return self._versions.latest() is not None
 
     def tag(self) -> str | None:
         """The tag of the current version."""
-        return self._current()["tag"] if self.exists() else None
+        version = self._versions.latest()
+        return version and version.tag
 
     def read(self) -> DataFrame:
         """The current version. The DataFrame stays valid and unchanged when later versions are published."""
-        version = self._current()
-        return self._open(version["paths"], StructType.fromJson(version["schema"]))
+        return self._open(self._current())
 
     def matching(self, keys: DataFrame, on: Sequence[str]) -> DataFrame:
         """The stored rows that agree with some row of ``keys`` in the columns ``on``."""
@@ -92,7 +92,7 @@ class StoredTable:
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add ``rows`` without reading or rewriting any stored file. Repeating a tagged call adds nothing."""
         if tag is None or tag != self.tag():
-            paths = self._current()["paths"] if self.exists() else []
+            paths = self._current().paths if self.exists() else []
             self._publish([*paths, self._write(self._arranged(rows))], rows.schema, tag)
 
     def insert_missing(self, rows: DataFrame, on: Sequence[str]) -> None:
@@ -120,8 +120,8 @@ class StoredTable:
             if any(counts):
                 rewritten = _salted(rows)
                 if removed:
-                    survivors = lookup(_salted(self._scan(list(removed), stored.schema)), keys, on, "left_anti")
-                    rewritten = survivors.unionByName(rewritten)
+                    touched = self._scan(self._current()._replace(paths=list(removed)))
+                    rewritten = lookup(_salted(touched), keys, on, "left_anti").unionByName(rewritten)
                 untouched = sorted({_relative(uri) for uri in stored.inputFiles()} - removed.keys())
                 self._publish([*untouched, self._write(self._arranged(rewritten))], stored.schema, tag)
         return counts
@@ -131,26 +131,22 @@ class StoredTable:
         rows = self.read()
         self.replace(rows if self.layout.cluster_by else rows.hint("rebalance"), self.tag())
 
-    def _current(self) -> dict:
-        versions = self._versions.children()
-        if not versions:
+    def _current(self) -> Version:
+        version = self._versions.latest()
+        if version is None:
             raise FileNotFoundError(f"no table has been published at {self.root}")
-        return json.loads((self._versions / versions[-1]).read_text())
+        return version
 
-    def _open(self, paths: list[str], schema: StructType) -> DataFrame:
+    def _open(self, version: Version) -> DataFrame:
         """Written files never change, so a version is listed only once."""
-        if paths != self._listed_paths:
-            self._listed_rows, self._listed_paths = self._scan(paths, schema), paths
+        if version.paths != self._listed_paths:
+            self._listed_rows, self._listed_paths = self._scan(version), version.paths
         return self._listed_rows
 
-    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/data")
-        rows = reader.parquet(*(literal_path(f"{self.root}/data/{path}") for path in paths))
-        return self._with_partition_text(rows, _EMPTY_PARTITION, "").select(*schema.names)
-
-    def _with_partition_text(self, rows: DataFrame, old: str, new: str) -> DataFrame:
-        texts = [name for name in self.layout.partition_by if rows.schema[name].dataType == StringType()]
-        return rows.replace(old, new, texts) if texts else rows
+    def _scan(self, version: Version) -> DataFrame:
+        reader = self.spark.read.schema(version.schema).option("basePath", f"{self.root}/data")
+        rows = reader.parquet(*(literal_path(f"{self.root}/data/{path}") for path in version.paths))
+        return _with_text_replaced(rows, version.partition_by, _EMPTY_PARTITION, "").select(*version.schema.names)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Sort ``rows`` into ranges of the layout's columns. Ranges also split a large partition over many tasks."""
@@ -158,7 +154,7 @@ class StoredTable:
         if order and _SALT in rows.columns:
             order.append(_SALT)
         if self.layout.partition_by:
-            rows = self._with_partition_text(rows, "", _EMPTY_PARTITION)
+            rows = _with_text_replaced(rows, self.layout.partition_by, "", _EMPTY_PARTITION)
             rows = rows.repartitionByRange(shuffle_partitions(self.spark), *order).sortWithinPartitions(*order)
         elif order:
             rows = rows.orderBy(*order)
@@ -170,13 +166,11 @@ class StoredTable:
         return folder
 
     def _publish(self, paths: list[str], schema: StructType, tag: str | None) -> DataFrame:
-        table = self._open(paths, schema)
+        version = Version(paths, schema, list(self.layout.partition_by), tag)
+        table = self._open(version)
         if self.layout.primary_key:
             verify_key(table, self.layout.primary_key)
-        draft = self._versions / f"_draft-{uuid.uuid4()}"
-        draft.write_text(json.dumps({"tag": tag, "paths": paths, "schema": schema.jsonValue()}))
-        number = max((int(name.removesuffix(".json")) for name in self._versions.children()), default=0) + 1
-        draft.move_to(self._versions / f"{number:010d}.json")
+        self._versions.add(version)
         return table
 
 
@@ -194,6 +188,11 @@ def _matching(stored: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFram
     return lookup(stored, keys.select(*on).distinct(), on, "left_semi")
 
 
+def _with_text_replaced(rows: DataFrame, columns: Sequence[str], old: str, new: str) -> DataFrame:
+    texts = [name for name in columns if rows.schema[name].dataType == StringType()]
+    return rows.replace(old, new, texts) if texts else rows
+
+
 def _salted(scanned: DataFrame) -> DataFrame:
     """Let the ranges of a sort split one key's rows. A row's place in its file stays the same when a task is redone."""
     return scanned.withColumn(_SALT, F.xxhash64("_metadata.file_name", "_metadata.row_index"))

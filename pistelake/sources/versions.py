@@ -1,0 +1,51 @@
+"""The numbered files that say which Parquet paths make up a stored table."""
+
+import json
+import uuid
+from typing import NamedTuple
+
+from pyspark.sql.types import StructType
+
+from pistelake.sources.files import Location
+
+
+class Version(NamedTuple):
+    """One state of a table. The ``tag`` is its writer's note on what it was built from."""
+
+    paths: list[str]
+    schema: StructType
+    partition_by: list[str]
+    tag: str | None
+
+
+class Versions:
+    """A folder of versions, numbered from 1 without gaps."""
+
+    def __init__(self, folder: Location):
+        self._folder = folder
+        self._last_seen = 0
+
+    def latest(self) -> Version | None:
+        """The newest version, if there is any."""
+        number = self._latest_number()
+        if not number:
+            return None
+        fields = json.loads(self._file(number).read_text())
+        return Version(**fields | {"schema": StructType.fromJson(fields["schema"])})
+
+    def add(self, version: Version) -> None:
+        """Publish the next version by a rename, so that no reader sees it half written."""
+        draft = self._folder / f"_draft-{uuid.uuid4()}"
+        draft.write_text(json.dumps(version._asdict() | {"schema": version.schema.jsonValue()}))
+        draft.move_to(self._file(self._latest_number() + 1))
+
+    def _latest_number(self) -> int:
+        """A stream adds versions all day, so the folder is listed once and then only asked for the next one."""
+        if not self._last_seen:
+            self._last_seen = max((int(name.removesuffix(".json")) for name in self._folder.children()), default=0)
+        while self._file(self._last_seen + 1).exists():
+            self._last_seen += 1
+        return self._last_seen
+
+    def _file(self, number: int) -> Location:
+        return self._folder / f"{number:010d}.json"

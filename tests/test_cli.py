@@ -3,11 +3,13 @@
 import json
 from datetime import datetime
 
+import pyarrow.parquet
 import pytest
 
 from pistelake import cli, schemas
 from pistelake.catalog import all_queries
-from tests.support import read_rows, write_rows
+from pistelake.sources.lake import Lake
+from tests.support import assert_same_rows, read_rows, write_rows
 
 
 def answer(cmp_id: int, winner: str) -> dict:
@@ -45,6 +47,46 @@ def test_load_refresh_and_query(run, log, tmp_path):
     run("sql", folder, "SELECT name, tourns_won FROM most_wins", "--output", tmp_path / "wins.parquet")
     assert read_rows(tmp_path, "wins") == [{"name": "Ada Nonell", "tourns_won": 2}]
 
+    run("compact", folder)
+    for name, column in [("top_winners_per_event", "tourns_won"), ("batch_provenance", "documents")]:
+        run("query", name, folder, "--output", tmp_path / f"{name}.parquet")
+        assert [row[column] for row in read_rows(tmp_path, name)] == [2]
+    run("export", folder, tmp_path / "export")
+    assert sum(len(file.read_text().splitlines()) for file in tmp_path.glob("export/part-*")) == 2
+
+
+def test_batches_of_conflicting_schemas_are_converted_into_the_lake(run, spark, tmp_path):
+    batches = {
+        "old_load_1_2.parquet": {"cmp": {"cmp_id": 1, "venue": "Hall"}, "firstevent": 4, "availEvents": []},
+        "old load+2 (50%).parquet": {"cmp": {"cmp_id": "02"}, "firstevent": None, "availEvents": [{"event": 7}]},
+        "old_load_3_4.parquet": {"cmp": None, "firstevent": "x", "availEvents": None},
+    }
+    (tmp_path / "old").mkdir()
+    for name, document in batches.items():
+        pyarrow.parquet.write_table(pyarrow.Table.from_pylist([document]), tmp_path / "old" / name)
+    for _ in range(2):
+        run("convert", tmp_path, tmp_path / "old", "converted")
+
+    documents = Lake(spark, tmp_path / "bronze").read()
+    assert_same_rows(
+        documents.select("batch_file", "cmp.cmp_id", "firstevent", "availevents.event"),
+        zip(batches, ["1", "02", None], ["4", None, "x"], [[], ["7"], None]),
+    )
+    assert "Hall" in [row["cmp"]["venue"] for row in spark.read.parquet(*documents.inputFiles()).collect() if row.cmp]
+
+
+def test_a_batch_of_another_shape_stays_out_of_the_lake(run, tmp_path):
+    write_rows(tmp_path / "old/odd.parquet", [("Cup",)], schemas.record(cmp=schemas.TEXT))
+    with pytest.raises(ValueError, match="cmp.cmp_id"):
+        run("convert", tmp_path, tmp_path / "old", "converted")
+    assert not (tmp_path / "bronze").exists()
+
+
+def test_train_saves_the_model(run, awkward_dir, tmp_path):
+    run("train", awkward_dir, "athlete-returns", tmp_path / "returns")
+    assert (tmp_path / "returns/model/metadata").is_dir()
+    assert json.loads((tmp_path / "returns/quality.json").read_text())["rows"] > 0
+
 
 def test_stream_then_update_the_history(run, log, awkward_dir, tmp_path, capsys):
     folder = tmp_path / "lakehouse"

@@ -7,6 +7,7 @@ import pytest
 from pistelake.catalog import all_queries
 from pistelake.operators.spreading import spread
 from pistelake.plans.bronze import quality
+from pistelake.plans.facts.entries import entries
 from pistelake.plans.reports.wins import most_wins
 from pistelake.plans.silver import models
 from pistelake.sources.inputs import read_archive, read_table
@@ -64,9 +65,10 @@ def test_the_quarantine_tokenises_result_texts_once(spark, awkward_dir):
     assert final_plan(quality.quarantine(read_table(spark, awkward_dir, "results_bronze"))).count(TOKENISER) == 1
 
 
-def test_repeated_documents_are_reduced_before_the_shuffle(spark, awkward_dir):
-    plan = final_plan(models.competitions(read_table(spark, awkward_dir, "results_bronze")))
-    assert re.search(r"WindowGroupLimit .* Partial", plan)
+def test_repeats_are_reduced_before_the_shuffle(spark, awkward_dir):
+    bronze = read_table(spark, awkward_dir, "results_bronze")
+    for rows in (models.competitions(bronze), models.events(bronze), entries(read_archive(spark, awkward_dir))):
+        assert re.search(r"WindowGroupLimit .* Partial", final_plan(rows))
 
 
 def test_sorting_clustered_results_takes_no_further_shuffle(spark, awkward_dir):
