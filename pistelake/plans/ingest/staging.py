@@ -11,6 +11,7 @@ from pistelake.functions.batch_names import range_start
 from pistelake.operators.joins import lookup
 from pistelake.operators.ordered import with_row_index
 from pistelake.sources.copying import copy_files
+from pistelake.sources.files import unescaped
 from pistelake.sources.lake import Lake
 from pistelake.sources.scratch import materialize
 
@@ -57,5 +58,4 @@ def _staged_files(folder: Lake) -> DataFrame:
     """Each file with its path below the folder, the top-level ``entry`` that holds it, and that batch's name."""
     relative_path = F.regexp_replace("path", rf"\A{re.escape(str(folder.root))}/", "")
     entry = F.substring_index(relative_path, "/", 1)
-    name = F.coalesce(F.try_url_decode(F.replace(entry, F.lit("+"), F.lit("%2B"))), entry)
-    return folder.files().withColumns({"relative_path": relative_path, "entry": entry, "batch_file": name})
+    return folder.files().withColumns({"relative_path": relative_path, "entry": entry, "batch_file": unescaped(entry)})

@@ -108,6 +108,11 @@ def arrow_uri(path: Column) -> Column:
     return uri
 
 
+def unescaped(name: Column) -> Column:
+    """A file name with its percent escapes resolved. One that has a stray percent sign stays as it is."""
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+
+
 def literal_path(path: AnyPath) -> str:
     """A path for Spark's readers, which would otherwise take brackets and stars in it for a pattern."""
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", str(path))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pistelake import schemas
-from pistelake.sources.files import AnyPath, Location, TemporaryFolder, literal_path
+from pistelake.sources.files import AnyPath, Location, TemporaryFolder, literal_path, unescaped
 
 
 class Lake:
@@ -91,7 +91,7 @@ def with_lineage(scanned: DataFrame) -> DataFrame:
 
     They come from the file's name, its modification time and the row's position in it.
     """
-    name = F.col("_metadata.file_name")
+    name = unescaped(F.col("_metadata.file_name"))
     modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     lineage = {
         "batch_file": name,
