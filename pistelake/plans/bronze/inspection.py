@@ -30,9 +30,11 @@ def document_summaries(bronze: DataFrame) -> DataFrame:
 
 
 def preview(bronze: DataFrame, count: int = 50) -> DataFrame:
-    """The newest documents. A task passes on only its own ``count`` newest, and only the overall ones are numbered."""
+    """The ``count`` newest documents. They are picked first, so that only their row groups' texts are read."""
+    picked = bronze.select("doc_id", "loaded_at").orderBy(*newest_first()).take(count)
+    documents = bronze.where(F.col("doc_id").isin([document.doc_id for document in picked]))
     columns = ["doc_id", "batch_file", "loaded_at", "cmp_id", "comp_name", "events_chars"]
-    newest = document_summaries(bronze).select(*columns).orderBy(*newest_first()).limit(count)
+    newest = document_summaries(documents).select(*columns).orderBy(*newest_first()).limit(count)
     return newest.select(F.row_number().over(Window.orderBy(*newest_first())).alias("position"), "*")
 
 

@@ -1,6 +1,6 @@
 """What the silver tables cannot use in bronze, and why, so that nothing is lost silently."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +20,6 @@ from pistelake.operators.spreading import spread
 from pistelake.plans.silver.models import newest_documents
 from pistelake.sources.scratch import Scratch
 
-DOCUMENT_PARTS = ("cmp", "availevents", "events")
-
 
 class ParsedBronze(NamedTuple):
     """All ``documents`` with their ``entries`` in place of their result text, and the ``quarantine`` among them."""
@@ -30,19 +28,32 @@ class ParsedBronze(NamedTuple):
     quarantine: DataFrame
 
 
-def quarantine(bronze: DataFrame, parts: Collection[str] = DOCUMENT_PARTS) -> DataFrame:
+def quarantine(bronze: DataFrame) -> DataFrame:
     """Each faulty document, unchanged, once per ``reason`` and with the number of ``occurrences``.
 
-    ``parts`` names the columns to check. The reasons are 'bad_comp_id' for ``cmp``, 'bad_listing' for
-    ``availevents``, and 'unreadable_events' and 'bad_event_number' for ``events``.
+    The reasons are 'bad_comp_id', 'bad_listing', 'unreadable_events' and 'bad_event_number'.
+    """
+    return _with_entries(bronze).select(*bronze.columns, F.inline(_faults()))
+
+
+def unidentified_documents(bronze: DataFrame) -> DataFrame:
+    """The quarantine of the competitions table: the documents that name no competition.
+
+    Their result texts stay behind in bronze, under their ``doc_id``. Taking a few along would mean reading all.
     """
-    documents = _with_entries(bronze) if "events" in parts else bronze
-    return documents.select(*bronze.columns, F.inline(_faults(parts)))
+    return bronze.where(competition_id().isNull()).drop("events").withColumn("reason", F.lit("bad_comp_id"))
+
 
+def unkeyed_listings(bronze: DataFrame) -> DataFrame:
+    """The quarantine of the events table: each ``listed`` element that lacks a part of its key, with the reason."""
+    elements = bronze.select("doc_id", "batch_file", "cmp.cmp_id", F.posexplode("availevents").alias("index", "listed"))
+    reason = F.when(to_id(F.col("cmp_id")).isNull(), "bad_comp_id").when(~has_event_key(F.col("listed")), "bad_listing")
+    return elements.withColumn("reason", reason).dropna(subset="reason")
 
-def parse_once(bronze: DataFrame, scratch: Scratch, parts: Collection[str] = DOCUMENT_PARTS) -> ParsedBronze:
+
+def parse_once(bronze: DataFrame, scratch: Scratch) -> ParsedBronze:
     """Read every result text a single time, for jobs that build both the results table and the quarantine."""
-    checked = _with_entries(bronze).withColumn("faults", _faults(parts))
+    checked = _with_entries(bronze).withColumn("faults", _faults())
     stored = scratch.write(checked.withColumn("events", F.when(F.array_size("faults") > 0, F.col("events"))))
     return ParsedBronze(stored.drop("events", "faults"), stored.select(*bronze.columns, F.inline("faults")))
 
@@ -115,20 +126,19 @@ def _with_entries(bronze: DataFrame) -> DataFrame:
     return spread(bronze).withColumn("entries", result_entries())
 
 
-def _faults(parts: Collection[str]) -> Column:
-    """The ``reason`` and ``occurrences`` of each fault that a document has in the given parts."""
+def _faults() -> Column:
+    """The ``reason`` and ``occurrences`` of each fault of a document that has its ``entries``."""
     unusable_listings = F.filter("availevents", lambda event: ~has_event_key(event))
     unnumbered_entries = F.filter("entries", lambda entry: to_integer(entry["key"]).isNull())
-    checks = [
-        ("cmp", "bad_comp_id", competition_id().isNull()),
-        ("availevents", "bad_listing", F.array_size(unusable_listings)),
-        ("events", "unreadable_events", F.col("entries").isNull() & ~results_absent()),
-        ("events", "bad_event_number", F.array_size(unnumbered_entries)),
-    ]
+    checks = {
+        "bad_comp_id": competition_id().isNull(),
+        "bad_listing": F.array_size(unusable_listings),
+        "unreadable_events": F.col("entries").isNull() & ~results_absent(),
+        "bad_event_number": F.array_size(unnumbered_entries),
+    }
     faults = (
         F.struct(F.lit(reason).alias("reason"), occurrences.cast("int").alias("occurrences"))
-        for part, reason, occurrences in checks
-        if part in parts
+        for reason, occurrences in checks.items()
     )
     return F.filter(F.array(*faults), lambda fault: fault["occurrences"] > 0)
 

@@ -19,6 +19,11 @@ def entries(silver: Silver) -> DataFrame:
     return _best_per_athlete(_registered_placings(silver))
 
 
+def winning_entries(silver: Silver) -> DataFrame:
+    """The entries in first place. No other listing can displace such a one, so the others are never shuffled."""
+    return _best_per_athlete(_registered_placings(silver).where(F.col("place_num") == 1))
+
+
 def entry_facts(silver: Silver) -> DataFrame:
     """The entries, each with the number of entries in its event as ``field_size``."""
     registered = _registered_placings(silver)

@@ -10,6 +10,7 @@ from pistelake.sources.inputs import read_table
 from pistelake.sources.lake import Lake
 from pistelake.sources.ledger import Ledger, id_lines, ledger_ids
 from pistelake.sources.scratch import scratch_folder
+from pistelake.sources.tables import scratch_table
 
 
 def ingest_id_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,9 @@ def import_initial_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "import")
     staged, lake = Lake(spark, folder / "staging"), Lake(spark, folder / "bronze")
     staged.land(read_table(spark, data_dir, "results_bronze"))
-    return staging.batch_sizes(staging.import_batches(staged, lake).imported, lake)
+    report = staging.import_batches(staged, lake)
+    scratch_table(spark, "unnumbered_batches").replace(report.unnumbered)
+    return staging.batch_sizes(report.imported, lake)
 
 
 def load_worklist(spark: SparkSession, data_dir: str) -> DataFrame:

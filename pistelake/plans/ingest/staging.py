@@ -35,8 +35,9 @@ def import_batches(staging: Lake, lake: Lake, prefix: str = "initial") -> Import
     batches = files.select("entry", "batch_file", range_start(F.col("batch_file")).alias("range_start")).distinct()
     numbered = with_row_index(batches.dropna(subset="range_start"), ["range_start", "batch_file"], "import_order")
     unnumbered = batches.where(F.col("range_start").isNull()).select("batch_file")
-    for batch in unnumbered.toLocalIterator():
-        logger.warning("%s stays in staging: its name has no range start", batch.batch_file)
+    left_behind, example = unnumbered.agg(F.count("*"), F.min("batch_file")).first()
+    if left_behind:
+        logger.warning("%d batches stay in staging as their names have no range start, e.g. %s", left_behind, example)
 
     missing = numbered.join(_staged_files(lake).select("entry").distinct(), "entry", "left_anti")
     with lake.incoming() as incoming:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pistelake.plans.facts.bouts import dated_bouts
-from pistelake.plans.facts.entries import entries
+from pistelake.plans.facts.entries import entries, winning_entries
 from pistelake.plans.reports import careers, participation, recording, rivalries, sketches, views, wins
 from pistelake.sources.inputs import read_archive, read_table
 from pistelake.sources.tables import scratch_table
@@ -31,7 +31,7 @@ def top_winners_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consecutive years in which an athlete won an open competition in one event type."""
-    return wins.title_streaks(entries(read_archive(spark, data_dir)))
+    return wins.title_streaks(winning_entries(read_archive(spark, data_dir)))
 
 
 def recording_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

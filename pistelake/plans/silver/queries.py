@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pistelake.operators.joins import lookup
-from pistelake.plans.bronze.quality import parse_once, quarantine
+from pistelake.plans.bronze import quality
 from pistelake.plans.silver import history, integrity, maintenance, merges, models
 from pistelake.session import run_together
 from pistelake.sources.inputs import read_archive, read_table
@@ -19,22 +19,25 @@ logger = logging.getLogger(__name__)
 def competitions_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the competitions table: each competition typed from its newest document."""
     bronze = read_table(spark, data_dir, "results_bronze")
-    return _store(models.competitions(bronze), models.COMPETITIONS_LAYOUT, quarantine(bronze, ["cmp"]))
+    return _store(models.competitions(bronze), models.COMPETITIONS_LAYOUT, quality.unidentified_documents(bronze))
 
 
 def events_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the events table: every listed event once, under a surrogate key."""
     bronze = read_table(spark, data_dir, "results_bronze")
-    return _store(models.events(bronze), models.EVENTS_LAYOUT, quarantine(bronze, ["cmp", "availevents"]))
+    return _store(models.events(bronze), models.EVENTS_LAYOUT, quality.unkeyed_listings(bronze))
 
 
 def results_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the nested results table, and give the sizes and the placed names of each row."""
     bronze = read_table(spark, data_dir, "results_bronze")
     with Scratch(spark) as scratch:
-        parsed = parse_once(bronze, scratch, ["events"])
-        results = models.clustered_results(parsed.documents, models.events(bronze))
-        stored = _store(results, models.RESULTS_LAYOUT, parsed.quarantine)
+        parsed, events = run_together(
+            spark,
+            lambda: quality.parse_once(bronze, scratch),
+            lambda: scratch.write(models.events(bronze)),
+        )
+        stored = _store(models.clustered_results(parsed.documents, events), models.RESULTS_LAYOUT, parsed.quarantine)
     return stored.select(
         "event_key",
         "event_id",

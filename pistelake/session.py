@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 JOB_SETTINGS = {
     # Split the hot key of a join even where that costs the next step an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A result text can have several hundred kilobytes, so the default of 4,096 rows could take gigabytes per task.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A document that repeats a key is still readable; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A batch in which a field is always null may leave its type open. Spark would take that for an integer.

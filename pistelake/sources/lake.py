@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from pyspark.sql.types import StructType
 from pistelake import schemas
 from pistelake.sources.files import AnyPath, Location, TemporaryFolder, literal_path, unescaped
 
+# Publishing a batch is one call to the file system, which is mostly waiting.
+_CONCURRENT_RENAMES = 16
+
 
 class Lake:
     """Batches are prepared in a hidden folder and appear by one rename, so readers see them whole or not at all."""
@@ -82,9 +86,13 @@ class Lake:
             stored = self.batches()
             for name in replacing:
                 (self.root / stored[name]).move_to(self.root / f"_superseded/{uuid.uuid4().hex}/{stored[name]}")
-            for partition in written.children():
+
+            def publish(partition: str) -> None:
                 (written / partition).move_to(self.root / _visible(partition.removeprefix("batch=")))
 
+            with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
+                list(pool.map(publish, written.children()))
+
 
 def with_lineage(scanned: DataFrame) -> DataFrame:
     """Fill in ``batch_file``, ``loaded_at`` and ``doc_id`` for files that hold nothing but the service's fields.

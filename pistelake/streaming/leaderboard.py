@@ -15,7 +15,9 @@ from pistelake.sources.scratch import Scratch
 from pistelake.streaming.jobs import StreamJob
 
 _COMPETITION = ["comp_id"]
-_CLAIM = (*models.EVENT_IDENTITY, "comp_id")
+# The numeric id adds nothing to an event's identity, but lets a lookup skip files.
+_EVENT = ("event_id", *models.EVENT_IDENTITY)
+_CLAIM = (*_EVENT, "comp_id")
 _REPORT_ROW = ["name", "event"]
 
 
@@ -43,12 +45,11 @@ class WinsLeaderboard(StreamJob):
         return typed.select("comp_id", "start_date", *needed, F.when(wins.qualifies(), F.col("events")).alias("events"))
 
     def apply(self, changes: DataFrame, batch: str, scratch: Scratch) -> None:
-        claimed = [*_CLAIM, "event_id", "event_num", "loaded_at", "doc_id", "list_pos"]
-        listings = models.listed_events(changes).select(*claimed)
-        run_together(self.spark, lambda: self._merge_documents(changes), lambda: self._merge_claims(listings))
+        listings = models.listed_events(changes).select(*_CLAIM, "event_num", "loaded_at", "doc_id", "list_pos")
+        run_together(self.spark, lambda: self._merge_documents(changes, scratch), lambda: self._merge_claims(listings))
 
         # A competition is also affected if one of these documents takes an event away from it.
-        rivals = self.claims.matching(listings, models.EVENT_IDENTITY)
+        rivals = self.claims.matching(listings, _EVENT)
         affected = scratch.write(changes.select("comp_id").union(rivals.select("comp_id")).distinct())
         renewed = scratch.write(self._appearances_in(affected))
         # The report goes first: a repeat needs the old appearances to know whose wins to take back.
@@ -58,13 +59,13 @@ class WinsLeaderboard(StreamJob):
     def result(self) -> DataFrame:
         return wins.most_won_first(self.report.read())
 
-    def _merge_documents(self, changes: DataFrame) -> None:
+    def _merge_documents(self, changes: DataFrame, scratch: Scratch) -> None:
         def with_placings(entry: Column) -> Column:
             placings = final_placings(entry["entry"], "name", "place")
             return F.struct(entry["event_number"].alias("event_number"), placings.alias("placings"))
 
         results = F.transform(delivered_events(result_entries()), with_placings).alias("results")
-        delivered = _newest(changes).select("comp_id", "loaded_at", "doc_id", "start_date", results)
+        delivered = scratch.write(_newest(changes).select("comp_id", "loaded_at", "doc_id", "start_date", results))
         self.documents.merge(_newest(self.documents.with_stored(delivered, _COMPETITION)), _COMPETITION)
 
     def _merge_claims(self, listings: DataFrame) -> None:
@@ -79,7 +80,7 @@ class WinsLeaderboard(StreamJob):
 
     def _appearances_in(self, competitions: DataFrame) -> DataFrame:
         claimed = lookup(self.claims.read(), competitions, _COMPETITION, "left_semi")
-        events = models.newest_listings(self.claims.matching(claimed, models.EVENT_IDENTITY))
+        events = models.newest_listings(self.claims.matching(claimed, _EVENT))
         events = events.select("comp_id", F.col("event_num").alias("event_number"), F.col("short_desc").alias("event"))
         documents = self.documents.matching(competitions, _COMPETITION)
         delivered = documents.select("comp_id", "start_date", F.inline("results"))

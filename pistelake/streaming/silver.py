@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from pistelake import schemas
 from pistelake.functions.arrays import keep_last
-from pistelake.functions.documents import competition_id, numbered_entries, placing_count, recency, result_entries
+from pistelake.functions.documents import numbered_entries, placing_count, recency, result_entries
 from pistelake.operators.joins import lookup
 from pistelake.operators.spreading import spread
-from pistelake.plans.bronze.quality import quarantine
+from pistelake.plans.bronze.quality import unidentified_documents
 from pistelake.plans.silver import models
 from pistelake.sources.files import AnyPath
 from pistelake.sources.scratch import Scratch
@@ -28,12 +28,10 @@ class CompetitionsUpsert(StreamJob):
         self.quarantine = self.table("quarantine")
 
     def changes(self, rows: DataFrame) -> DataFrame:
-        # Only the documents bound for quarantine need their bulky columns.
-        bulky = {name: F.when(competition_id().isNull(), F.col(name)) for name in ("availevents", "events")}
-        return rows.withColumns(bulky)
+        return rows.drop("availevents", "events")
 
     def apply(self, changes: DataFrame, batch: str, scratch: Scratch) -> None:
-        self.quarantine.append(quarantine(changes, ["cmp"]), batch)
+        self.quarantine.append(unidentified_documents(changes), batch)
         if self.competitions.tag() != batch:
             documents = models.identified_documents(changes)
             delivered = documents.select(*models.competition_columns(), "doc_id", "loaded_at")

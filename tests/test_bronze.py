@@ -63,6 +63,21 @@ def test_quarantine_keeps_documents_unchanged(spark, awkward_dir):
     assert kept.subtract(bronze).isEmpty()
 
 
+def test_what_the_competitions_and_events_tables_leave_out_is_set_aside(spark, awkward_dir):
+    bronze, documents = read_table(spark, awkward_dir, "results_bronze"), read_rows(awkward_dir, "results_bronze")
+    nameless = {document["doc_id"] for document in documents if brute_force.comp_id(document) is None}
+    assert_same_rows(quality.unidentified_documents(bronze).select("doc_id"), zip(nameless))
+
+    unkeyed = [
+        (document["doc_id"], index, "bad_comp_id" if document["doc_id"] in nameless else "bad_listing")
+        for document in documents
+        for index, element in enumerate(document["availevents"] or [])
+        if document["doc_id"] in nameless or not brute_force.is_usable(element)
+    ]
+    assert {reason for *_, reason in unkeyed} == {"bad_comp_id", "bad_listing"}
+    assert_same_rows(quality.unkeyed_listings(bronze).select("doc_id", "index", "reason"), unkeyed)
+
+
 def test_listing_reconciliation(spark, tables):
     expected = []
     for comp_id, documents in brute_force.by_competition(read_rows(tables, "results_bronze")).items():

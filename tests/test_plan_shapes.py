@@ -49,6 +49,17 @@ def test_bulky_fields_are_not_read(spark, awkward_dir, name, unread):
     assert not fields & unread
 
 
+@pytest.mark.parametrize(
+    "step", [models.competitions, models.events, quality.unidentified_documents, quality.unkeyed_listings]
+)
+def test_competitions_and_events_are_built_without_reading_result_texts(spark, awkward_dir, step):
+    assert "events" not in read_fields(final_plan(step(read_table(spark, awkward_dir, "results_bronze"))))
+
+
+def test_the_preview_looks_its_documents_up(spark, awkward_dir):
+    assert "PushedFilters: [In(doc_id" in final_plan(all_queries()["bronze_preview"](spark, awkward_dir))
+
+
 @pytest.mark.parametrize("name", [name for name in all_queries() if name.startswith("flatten_")])
 def test_flattening_does_not_shuffle(spark, awkward_dir, name):
     assert "Exchange" not in final_plan(all_queries()[name](spark, awkward_dir))
