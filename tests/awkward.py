@@ -17,17 +17,8 @@ from tests.support import write_rows
 BIG = 2**40
 COMPETITIONS = [3, 3, 3, *range(4, 14), BIG, BIG + 1]
 NAMES = [
-    *(
-        "Ada Vik",
-        "ada  vik",
-        "Ada\xa0Vik ",
-        "Ada Vki",
-        "Ada Viik",
-        "Bo Nonell",
-        "Bo Nonel",
-        "True O'Hale",
-        'Cy "Z" Dell',
-    ),
+    *("Ada Vik", "ada  vik", "Ada\xa0Vik ", "Ada Vki", "Ada Viik"),
+    *("Bo Nonell", "Bo Nonel", "True O'Hale", 'Cy "Z" Dell'),
     *("Zoë Ström", "Zoë Ström", "ZOË STRÖM", "\U0001f93a Ek", "～ Ek", "Ek\\", "Ek\t", "NoneNone", "[Ek]"),
 ]
 CODES = ["ME", "ME", "ME", "WF", "WF", "me", "ME ", "M/E", "", None]
@@ -44,6 +35,7 @@ DATES = [
     " ",
     None,
 ]
+DELAYS = [timedelta(0), timedelta(microseconds=1), timedelta(hours=1)]
 
 EARLY_BRONZE = record(
     doc_id=ID,
@@ -86,9 +78,8 @@ class _Tables(random.Random):
             yield load_id, prefix, id_lo, id_hi, self.moment(2, timedelta(days=1))
 
     def bad_records(self):
-        return enumerate(
-            ["5", " 5 ", "11\r", "+12", "-1", "", None, "# 4", "7.0", "6 7", str(BIG + 2), "9" * 20, "031"], 1
-        )
+        lines = ["5", " 5 ", "11\r", "+12", "-1", "", None, "# 4", "7.0", "6 7", str(BIG + 2), "9" * 20, "031"]
+        return enumerate(lines, 1)
 
     def fetch_log(self):
         for request_id in self.sample(range(1, 1000), 260):
@@ -98,9 +89,7 @@ class _Tables(random.Random):
                 self.randint(1, 10),
                 self.choice([*COMPETITIONS, 14, 15] if status != 200 else COMPETITIONS),
                 self.randint(1, 5),
-                self.moment(30, timedelta(seconds=5)) + self.mostly(
-                    timedelta(0), timedelta(microseconds=1), timedelta(hours=1)
-                ),
+                self.moment(30, timedelta(seconds=5)) + self.mostly(*DELAYS),
                 self.mostly(self.randint(1, 900), None),
                 status,
                 None if status else self.choice(["network", "unexpected", "Unexpected", None]),
@@ -226,12 +215,8 @@ class _Tables(random.Random):
 
     def results_bronze(self):
         batches = [
-            *(
-                "initial_load_3_9.parquet",
-                "initial_load_10_20.parquet",
-                "initial2_load_3_1.parquet",
-                "initial_load_007",
-            ),
+            *("initial_load_3_9.parquet", "initial_load_10_20.parquet"),
+            *("initial2_load_3_1.parquet", "initial_load_007"),
             *("initial_fix_load_18_40.parquet", "Initial_load_40_42.parquet", "initial_load_1_2 (50%) a+b.parquet"),
             *(f"x_load_1_2_load_{BIG - 2}_{BIG + 5}.parquet", "_load_50_60.parquet", "initial_load_4_a/b"),
         ]
@@ -239,9 +224,8 @@ class _Tables(random.Random):
             text = repr(self.entries())
             events = self.mostly(text, text[: len(text) // 2], text + "}", "", "{}", "[]", "None", " None", "[1]", None)
             first_event = self.mostly("1", " 2", "32767", "32768", "none", "", None)
-            yield doc_id, self.choice(batches), self.moment(
-                5, timedelta(days=1)
-            ), self.competition(), first_event, self.listing(), events
+            batch, loaded_at = self.choice(batches), self.moment(5, timedelta(days=1))
+            yield doc_id, batch, loaded_at, self.competition(), first_event, self.listing(), events
 
     def early_bronze(self):
         for doc_id in range(1, 9):
@@ -265,20 +249,17 @@ class _Tables(random.Random):
 
     def archive_competitions(self):
         for comp_id in [*range(6, 30), BIG]:
-            start = self.mostly(
-                date(2016, 2, 29) + timedelta(days=self.choice([-730, 0, 364, 365, 730, 1100, 1500, 2200])), None
-            )
+            days = self.choice([-730, 0, 364, 365, 730, 1100, 1500, 2200])
+            start = self.mostly(date(2016, 2, 29) + timedelta(days=days), None)
             year = self.mostly(start and start.year, None)
             host = self.choice(["Tāve", "tāve", "", None])
-            yield comp_id, self.mostly(
-                "Cup", None
-            ), start, self.mostly(start, None), host, self.choice(CATEGORIES), 1, "", year
+            name, end = self.mostly("Cup", None), self.mostly(start, None)
+            yield comp_id, name, start, end, host, self.choice(CATEGORIES), 1, "", year
 
     def archive_events(self):
         for number in range(70):
-            yield f"{6 + number % 26}_{number}_ME", number, self.mostly(
-                6 + number % 26, BIG, None
-            ), 1, "", self.choice(CODES), None
+            comp_id = 6 + number % 26
+            yield f"{comp_id}_{number}_ME", number, self.mostly(comp_id, BIG, None), 1, "", self.choice(CODES), None
 
     def archive_results(self):
         for _ in range(90):
@@ -287,7 +268,6 @@ class _Tables(random.Random):
             results = self.results()
             yield *key, *results.values()
             if self.random() < 0.3:
-                results["drawPouleResults"] = results["drawPouleResults"] and dict(
-                    reversed(results["drawPouleResults"].items())
-                )
+                if standings := results["drawPouleResults"]:
+                    results["drawPouleResults"] = dict(reversed(standings.items()))
                 yield self.choice([key[0], f"7_{number}_copy"]), *key[1:], *results.values()

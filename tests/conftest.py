@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            # Stored times have no zone, and no result may depend on the session's.
+            "spark.sql.session.timeZone": "Europe/Berlin",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         }
     )

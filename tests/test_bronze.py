@@ -118,9 +118,8 @@ def test_batch_files_without_lineage_get_it_from_the_file(spark, tmp_path):
 
 
 def test_schema_is_given_as_json(spark, awkward_dir):
-    assert json.loads(
-        inspection.schema_json(read_table(spark, awkward_dir, "results_bronze"))
-    ) == schemas.BRONZE.jsonValue()
+    text = inspection.schema_json(read_table(spark, awkward_dir, "results_bronze"))
+    assert json.loads(text) == schemas.BRONZE.jsonValue()
 
 
 def test_union_of_drifted_schemas_loses_nothing(spark):

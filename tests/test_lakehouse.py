@@ -99,7 +99,5 @@ def test_a_stopped_update_resumes_without_loss_or_repeats(spark, awkward_dir, tm
     assert_same_rows(lakehouse.most_wins.read(), brute_force.most_wins(*history))
     assert_same_rows(lakehouse.unrecorded_results.read(), brute_force.unrecorded(*history))
     assert lakehouse.quarantine.read().count() == len(brute_force.faults(read_rows(awkward_dir, "results_bronze")))
-    assert (
-        "results",
-        "key_unique",
-    ) in lakehouse.key_report.read().where("NOT passed").select("table_name", "rule").collect()
+    broken = lakehouse.key_report.read().where("NOT passed").select("table_name", "rule").collect()
+    assert ("results", "key_unique") in broken

@@ -85,11 +85,8 @@ def test_athlete_returns(archive, data_dir, tmp_path):
     assert auc(*zip(*(row[-2:] for row in rows if row.returned is not None))) > 0.65
 
     without_the_future = predict_returns(entries(archive).where("season <= 2021"), tmp_path / "earlier").predictions
-    assert_same_predictions(
-        without_the_future.drop("returned").collect(), [
-            (*row[:3], row.probability) for row in rows if row.season <= 2021
-        ]
-    )
+    until_then = [(*row[:3], row.probability) for row in rows if row.season <= 2021]
+    assert_same_predictions(without_the_future.drop("returned").collect(), until_then)
 
 
 def test_field_sizes(archive, data_dir, tmp_path):
@@ -108,9 +105,8 @@ def test_field_sizes(archive, data_dir, tmp_path):
 
     median = statistics.median(size for _, start, size in events if size and start.year < 2020)
     known = [row for row in rows if row.actual_size]
-    assert sum(
-        abs(row.actual_size - row.predicted_size) for row in known
-    ) < 0.85 * sum(abs(row.actual_size - median) for row in known)
+    error = sum(abs(row.actual_size - row.predicted_size) for row in known)
+    assert error < 0.85 * sum(abs(row.actual_size - median) for row in known)
 
 
 def test_uid_linkage(archive, data_dir, tmp_path):
@@ -125,9 +121,8 @@ def test_uid_linkage(archive, data_dir, tmp_path):
     rows = predictions.collect()
     assert_same_rows([row[:3] for row in rows], unknown)
     for row in rows:
-        assert (row.suggested_uid, row.confidence) == (None, None) or (
-            row.suggested_uid in visible and 0 < row.confidence < 1
-        )
+        unmatched = (row.suggested_uid, row.confidence) == (None, None)
+        assert unmatched or (row.suggested_uid in visible and 0 < row.confidence < 1)
     accuracy = statistics.mean(row.suggested_uid == row.hidden_uid for row in rows if row.hidden_uid in visible)
     assert accuracy == pytest.approx(quality["accuracy"])
     assert accuracy > 0.95

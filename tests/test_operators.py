@@ -72,9 +72,8 @@ def test_range_operators(spark, rng):
     counts = [(lo, hi, sum(lo <= n < hi for n in ids)) for lo, hi in spans]
     assert_same_rows(ranges.with_count_inside(table, points, "inside"), counts)
     missing = covered.keys() - ids
-    starts, ends = sorted(n for n in missing if n - 1 not in missing), sorted(
-        n + 1 for n in missing if n + 1 not in missing
-    )
+    starts = sorted(n for n in missing if n - 1 not in missing)
+    ends = sorted(n + 1 for n in missing if n + 1 not in missing)
     assert_same_rows(ranges.gaps(table, points), zip(starts, ends))
 
 

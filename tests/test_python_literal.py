@@ -24,10 +24,8 @@ FEW_LARGE_EXAMPLES = settings(max_examples=12, deadline=None, derandomize=True,
 
 
 def evaluate(spark, expression, texts):
-    return [
-        row[0]
-        for row in frame(spark, [(text,) for text in texts], "text string").select(expression(F.col("text"))).collect()
-    ]
+    rows = frame(spark, [(text,) for text in texts], "text string")
+    return [value for (value,) in rows.select(expression(F.col("text"))).collect()]
 
 
 def values_read(spark, texts):
@@ -68,25 +66,10 @@ def test_no_cut_off_text_is_readable(spark):
 def test_other_texts_are_unreadable(spark):
     texts = [
         *("None", "[]", "[{}]", "'{}'", "7", "{} x", "{}}", "{},", "{},{}", "{}]", "{1, 2}", "{,}", "{'a': [,]}"),
-        *(
-            "{'a': true}",
-            "{'a': null}",
-            "{'a': nan}",
-            "{'a': NaN}",
-            "{'a': -Infinity}",
-            "{'a': 01}",
-            "{a: 1}",
-            "{1a: 1}",
-        ),
-        *(
-            "{'a': 5 ' }",
-            "{'a': 'b\nc'}",
-            r"{'a': '\xZZ'}",
-            r"{'a': '\U00110000'}",
-            "{'a': (1,)}",
-            "{'a' 1}",
-            "{'a': 1,,}",
-        ),
+        *("{'a': true}", "{'a': null}", "{'a': nan}", "{'a': NaN}"),
+        *("{'a': -Infinity}", "{'a': 01}", "{a: 1}", "{1a: 1}"),
+        *("{'a': 5 ' }", "{'a': 'b\nc'}", r"{'a': '\xZZ'}", r"{'a': '\U00110000'}"),
+        *("{'a': (1,)}", "{'a' 1}", "{'a': 1,,}"),
         None,
     ]
     assert dict(zip(texts, values_read(spark, texts))) == dict.fromkeys(texts)

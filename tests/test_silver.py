@@ -1,6 +1,7 @@
 from collections import Counter
 from datetime import date, datetime
 from itertools import pairwise
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from tests import brute_force
 from tests.brute_force import size
 from tests.support import assert_same_rows, dicts, frame, frozen, read_rows
 
+event_of = itemgetter("event_key", "comp_id", "event_number")
+
 
 def test_results_hold_every_nested_value(spark, tables):
     bronze = read_table(spark, tables, "results_bronze")
@@ -42,12 +45,8 @@ def test_tables_do_not_depend_on_how_bronze_is_split(spark, awkward_dir):
 def test_an_event_listed_by_two_competitions_can_be_kept_for_both(spark):
     listing = [{"event_id": "9", "short_desc": "ME"}]
     documents = [
-        {
-            "doc_id": n,
-            "loaded_at": datetime(2026, 1, 1),
-            "cmp": {"cmp_id": str(n)},
-            "availevents": listing,
-        } for n in (1, 2)
+        {"doc_id": n, "loaded_at": datetime(2026, 1, 1), "cmp": {"cmp_id": str(n)}, "availevents": listing}
+        for n in (1, 2)
     ]
     bronze = frame(spark, documents, schemas.BRONZE)
     assert_same_rows(models.events(bronze).select("event_key"), [("2_9_ME",)])
@@ -104,24 +103,13 @@ def test_results_merge(spark, tables):
         placings = row["drawtournresults"]
         top_name = placings[0]["name"] if placings and placings[0] else None
         origin = "bronze" if any(row is new for new in delivered) else "archive"
-        expected.append(
-            (
-                row["event_key"],
-                row["comp_id"],
-                row["event_number"],
-                row["detailedresults"],
-                size(placings),
-                top_name,
-                origin,
-            )
-        )
+        expected.append((*event_of(row), row["detailedresults"], size(placings), top_name, origin))
     assert_same_rows(queries.results_incremental_merge(spark, tables), expected)
 
 
 def test_merging_results_twice_changes_nothing(spark, awkward_dir, tmp_path):
-    stored, delivered = read_rows(awkward_dir, "archive_results"), brute_force.results(
-        read_rows(awkward_dir, "results_bronze")
-    )
+    stored = read_rows(awkward_dir, "archive_results")
+    delivered = brute_force.results(read_rows(awkward_dir, "results_bronze"))
     merged = brute_force.merged_results(stored, delivered)
     table = StoredTable(spark, tmp_path, models.RESULT_HISTORY_LAYOUT)
     table.replace(frame(spark, stored, schemas.RESULTS))
@@ -136,14 +124,7 @@ def test_compaction_counts_copies_and_versions(spark, tables):
     kept = {frozen(row): row for row in rows}
     versions = Counter(row["event_key"] for row in kept.values())
     expected = [
-        (
-            row["event_key"],
-            row["comp_id"],
-            row["event_number"],
-            copies[key],
-            versions[row["event_key"]],
-            size(row["drawtournresults"]),
-        )
+        (*event_of(row), copies[key], versions[row["event_key"]], size(row["drawtournresults"]))
         for key, row in kept.items()
     ]
     assert_same_rows(queries.results_compact_and_cluster(spark, tables), expected)
@@ -153,9 +134,8 @@ def test_compaction_counts_copies_and_versions(spark, tables):
 def test_compacted_files_are_sorted_and_do_not_overlap(spark, awkward_dir, tmp_path):
     table = StoredTable(spark, tmp_path, models.RESULT_HISTORY_LAYOUT)
     compacted = table.replace(maintenance.without_copies(read_table(spark, awkward_dir, "archive_results")))
-    assert set(map(frozen, dicts(compacted.drop("copies")))) == set(
-        map(frozen, read_rows(awkward_dir, "archive_results"))
-    )
+    originals = read_rows(awkward_dir, "archive_results")
+    assert set(map(frozen, dicts(compacted.drop("copies")))) == set(map(frozen, originals))
 
     files = sorted(
         [row["event_key"] for row in read_rows(file.parent, file.stem)]

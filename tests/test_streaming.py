@@ -124,6 +124,5 @@ def test_leaderboard_takes_wins_back(spark, tmp_path):
     job = WinsLeaderboard(spark, tmp_path / "state")
     for number, (delivery, winners) in enumerate(story):
         write_rows(tmp_path / f"arrivals/{number}.parquet", [delivery], schemas.BRONZE)
-        assert [
-            row.name for row in job.catch_up(arriving(spark, tmp_path / "arrivals", schemas.BRONZE)).collect()
-        ] == winners
+        report = job.catch_up(arriving(spark, tmp_path / "arrivals", schemas.BRONZE))
+        assert [row.name for row in report.collect()] == winners

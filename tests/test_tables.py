@@ -1,3 +1,4 @@
+import random
 from types import SimpleNamespace
 
 import pytest
@@ -5,7 +6,7 @@ import pytest
 from pistelake.operators.constraints import BrokenKeyError
 from pistelake.sources.scratch import Scratch, materialize, scratch_folder
 from pistelake.sources.tables import Layout, StoredTable
-from tests.support import assert_same_rows, data_files, frame
+from tests.support import assert_same_rows, data_files, frame, read_rows
 
 SCHEMA = "key int, part string"
 LAYOUT = Layout(partition_by=("part",), cluster_by=("key",), primary_key="key")
@@ -33,6 +34,18 @@ def test_a_version_with_a_broken_key_is_never_published(spark, tmp_path, broken)
     assert table.read().collect() == [(5, "a")]
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_large_partition_is_split_into_sorted_files(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, LAYOUT)
+    rows = [(key, "large" if key % 5 else "small") for key in random.Random(1).sample(range(5000), 2000)]
+    table.replace(frame(spark, rows[:1500], SCHEMA))
+    assert len(list(tmp_path.rglob("part=large/part-*.parquet"))) > 4
+    table.merge(frame(spark, rows[1000:], SCHEMA), ["key"])
+    for file in tmp_path.rglob("part-*.parquet"):
+        keys = [row["key"] for row in read_rows(file.parent, file.stem)]
+        assert keys == sorted(keys)
+
+
 def test_partitions_keep_empty_text_apart_from_null(spark, tmp_path):
     table = StoredTable(spark, tmp_path, LAYOUT)
     table.replace(frame(spark, [(1, ""), (2, None), (3, " "), (4, "")], SCHEMA))
