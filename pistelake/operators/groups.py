@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pistelake.operators.joins import lookup
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``position`` from 1.
@@ -20,6 +22,16 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_per_group(rows, keys, order, 1).drop("position")
 
 
+def with_position(rows: DataFrame, keys: Sequence[str], scores: Sequence[str]) -> DataFrame:
+    """Add each row's ``position`` in its group: 1 plus the number of rows with higher ``scores``.
+
+    Scores are small counts that many rows share, so the window ranks the distinct scores rather than the rows.
+    """
+    higher = Window.partitionBy(*keys).orderBy(*map(F.desc, scores)).rowsBetween(Window.unboundedPreceding, -1)
+    position = (F.zeroifnull(F.sum(F.count("*")).over(higher)) + 1).cast("int")
+    return lookup(rows, rows.groupBy(*keys, *scores).agg(position.alias("position")), [*keys, *scores])
+
+
 def undisputed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row for each group whose rows are all equal. Groups whose rows contradict each other give none."""
     values = F.struct(*(name for name in rows.columns if name not in keys))

@@ -7,9 +7,7 @@ from pistelake.functions.athletes import FIRST_PLACE
 from pistelake.functions.casts import to_integer
 from pistelake.operators.joins import lookup
 from pistelake.plans.facts import flatten
-from pistelake.plans.facts.bouts import from_both_sides, poule_bouts, tableau_bouts
-
-_FINAL_SIZE = 2
+from pistelake.plans.facts.bouts import FINAL_SIZE, from_both_sides, poule_bouts, tableau_bouts
 
 
 def recomputed_standings(results: DataFrame) -> DataFrame:
@@ -47,18 +45,18 @@ def broken_brackets(results: DataFrame) -> DataFrame:
     """
     size = F.col("tab_size").cast("bigint")
     feeding_size = (size * 2).alias("tab_size")
-    after_final = F.lit(_FINAL_SIZE).alias("tab_size")
+    after_final = F.lit(FINAL_SIZE).alias("tab_size")
     stages = flatten.tableau_rounds(results).where(size > 1).select("event_key", feeding_size)
     stages = stages.union(results.where(F.array_size("drawtournresults.place") > 0).select("event_key", after_final))
     arrivals = flatten.tableau_lines(results).where(size > 1).select("event_key", feeding_size, "pos", "name")
     champions = flatten.placings(results, ["name", "place"]).where(F.col("place") == FIRST_PLACE)
     arrivals = arrivals.union(champions.select("event_key", after_final, F.lit(1), "name"))
 
-    bouts = tableau_bouts(results).where(size >= _FINAL_SIZE)
+    bouts = tableau_bouts(results).where(size >= FINAL_SIZE)
     arrived_as = {"event_key": "event_key", "tab_size": "tab_size", "bout_no": "pos", "winner": "name"}
     stranded = lookup(bouts, arrivals.distinct(), arrived_as, "left_anti")
     stranded = lookup(stranded, stages.distinct().withColumn("goes_on", F.lit(True)), ["event_key", "tab_size"], "left")
-    is_final, goes_on = size == _FINAL_SIZE, F.col("goes_on").isNotNull()
+    is_final, goes_on = size == FINAL_SIZE, F.col("goes_on").isNotNull()
     problem = (
         F.when(is_final & goes_on, "champion_not_first")
         .when(is_final, "placings_missing")

@@ -1,14 +1,9 @@
-"""How regions, clubs and generations of athletes take part. All functions read the table of entries."""
+"""How regions and generations of athletes take part. All functions read the table of entries."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pistelake.functions.athletes import LAST_MEDAL_PLACE, club_key
 from pistelake.functions.casts import empty_to_null
-from pistelake.operators.joins import lookup
-from pistelake.sources.scratch import materialize
-
-_MEDALS = {"gold": 1, "silver": 2, "bronze": 3}
 
 
 def regional_trends(entries: DataFrame) -> DataFrame:
@@ -36,27 +31,6 @@ def regional_trends(entries: DataFrame) -> DataFrame:
     )
 
 
-def medal_table(entries: DataFrame) -> DataFrame:
-    """Each season's clubs with a medal, ranked by gold, then silver, then bronze. Full ties share a position."""
-    medals = {name: F.count_if(F.col("place_num") == place) for name, place in _MEDALS.items()}
-    clubs = materialize(
-        entries.withColumn("club_key", club_key(F.col("club")))
-        .where(F.col("club_key") != "")
-        .groupBy("season", "club_key")
-        .agg(
-            *(count.alias(name) for name, count in medals.items()),
-            F.count("*").alias("entries"),
-            F.count_distinct(F.when(F.col("place_num") <= LAST_MEDAL_PLACE, F.col("uid"))).alias("medallists"),
-        )
-        .where(F.col("medallists") > 0)
-    )
-    # Most clubs share their haul with many others, so the hauls are ranked rather than the clubs.
-    hauls = clubs.groupBy("season", *medals).count()
-    better = Window.partitionBy("season").orderBy(*map(F.desc, medals)).rowsBetween(Window.unboundedPreceding, -1)
-    positions = hauls.withColumn("position", (F.zeroifnull(F.sum("count").over(better)) + 1).cast("int"))
-    return lookup(clubs, positions.drop("count"), ["season", *medals])
-
-
 def retention(entries: DataFrame) -> DataFrame:
     """For each starting year, how many of its athletes are active, or still to come back, in each later year."""
     careers = entries.groupBy("uid").agg(F.collect_set("season").alias("seasons"))

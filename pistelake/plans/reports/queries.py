@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pistelake.plans.facts.bouts import dated_bouts
-from pistelake.plans.facts.entries import entries, winning_entries
-from pistelake.plans.reports import careers, participation, recording, rivalries, sketches, views, wins
+from pistelake.plans.facts.entries import entries, entry_facts, winning_entries
+from pistelake.plans.reports import careers, participation, rankings, recording, rivalries, sketches, views, wins
 from pistelake.sources.inputs import read_archive, read_table
 from pistelake.sources.tables import scratch_table
 
@@ -39,6 +39,11 @@ def recording_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return recording.completeness(read_archive(spark, data_dir))
 
 
+def recovered_placings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places in events without recorded results, as far as their elimination bouts tell them."""
+    return recording.recovered_placings(read_table(spark, data_dir, "archive_results"))
+
+
 def regional_participation_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries, athletes, newcomers and growth in each region from year to year."""
     return participation.regional_trends(entries(read_archive(spark, data_dir)))
@@ -46,7 +51,12 @@ def regional_participation_trends(spark: SparkSession, data_dir: str) -> DataFra
 
 def club_medal_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clubs of each season, ranked by their athletes' medals."""
-    return participation.medal_table(entries(read_archive(spark, data_dir)))
+    return rankings.medal_table(entries(read_archive(spark, data_dir)))
+
+
+def season_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The athletes of each season and event type, ranked by the points of their five best results."""
+    return rankings.athlete_rankings(entry_facts(read_archive(spark, data_dir)))
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ An empty list of placings says that the results are missing. A null list says no
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pistelake.operators.groups import with_subtotals
+from pistelake.operators.groups import undisputed, with_subtotals
+from pistelake.operators.joins import lookup
+from pistelake.plans.facts.bouts import FINAL_SIZE, tableau_bouts
 from pistelake.sources.inputs import Silver
 
 
@@ -22,6 +24,25 @@ def unrecorded_results(silver: Silver, include_unknown: bool = False) -> DataFra
     )
 
 
+def recovered_placings(results: DataFrame) -> DataFrame:
+    """For the events without recorded results, the places that follow from their elimination bouts.
+
+    Whoever wins the final is first, and whoever loses in the round of 16 is between ninth and sixteenth.
+    A name for which the bouts give two different answers is left out.
+    """
+    longest_lists = results.groupBy("event_key").agg(F.max(_placing_count()).alias("placings"))
+    unrecorded = lookup(results, longest_lists.where(F.col("placings") == 0), ["event_key"], "left_semi")
+    size = F.col("tab_size")
+    eliminated = ["loser", (size / 2).cast("int") + 1, size]
+    champion = [F.when(size == FINAL_SIZE, F.col("winner")), F.lit(1), F.lit(1)]
+    finishes = (
+        tableau_bouts(unrecorded)
+        .where(size >= FINAL_SIZE)
+        .select("event_key", F.stack(F.lit(2), *eliminated, *champion).alias("name", "best_place", "worst_place"))
+    )
+    return undisputed(finishes.dropna(subset="name"), ["event_key", "name"])
+
+
 def completeness(silver: Silver) -> DataFrame:
     """How many events have their results on record, by host and year, with subtotals and a grand total."""
     on_record = silver.results.groupBy("event_key").agg(
