@@ -11,6 +11,7 @@ from pistelake.session import shuffle_partitions
 from pistelake.sources.scratch import LoopState, Scratch, materialize
 
 MIN_HUB_DEGREE = 100_000
+_MIN_EDGES_PER_TASK = 250_000
 
 
 class Graph:
@@ -21,20 +22,27 @@ class Graph:
     """
 
     def __init__(self, edges: DataFrame, min_hub_degree: int = MIN_HUB_DEGREE):
-        self._scratch = Scratch(edges.sparkSession)
+        spark = edges.sparkSession
+        self._scratch = Scratch(spark)
         edges = self._scratch.write(edges)
-        partitions = shuffle_partitions(edges.sparkSession)
-        shard_size = max(min_hub_degree, edges.count() // partitions)
+        size = edges.count()
+        # Every pass pays for every task, so a small graph gets no more of them than there are cores.
+        worthwhile = max(size // _MIN_EDGES_PER_TASK, spark.sparkContext.defaultParallelism)
+        self._partitions = min(worthwhile, shuffle_partitions(spark))
+        shard_size = max(min_hub_degree, size // self._partitions)
         shards = edges.groupBy("source").agg(F.ceil(F.count("*") / shard_size).alias("_shards"))
         self._hubs = self._scratch.write(shards.where(F.col("_shards") > 1))
         self._keys = ["source"] if self._hubs.isEmpty() else ["source", "_shard"]
         sharded = self._with_shard(edges, lambda shards: F.pmod(F.xxhash64("target"), shards))
-        self.edges = sharded.repartition(partitions, *self._keys).sortWithinPartitions(*self._keys).persist()
+        self.edges = sharded.repartition(self._partitions, *self._keys).sortWithinPartitions(*self._keys).persist()
 
     def send(self, vertices: DataFrame) -> DataFrame:
         """The edges, each with the columns that ``vertices`` holds for its source, which is named ``vertex`` there."""
         values = vertices.withColumnRenamed("vertex", "source")
         copies = self._with_shard(values, lambda shards: F.explode(F.sequence(F.lit(0), shards - 1)))
+        if self._partitions < shuffle_partitions(vertices.sparkSession):
+            # Otherwise Spark would widen the edges to the partitioning of the values.
+            copies = copies.repartition(self._partitions, *self._keys)
         return self.edges.join(copies.hint("merge"), self._keys)
 
     def _with_shard(self, rows: DataFrame, shard_of: Callable[[Column], Column]) -> DataFrame:

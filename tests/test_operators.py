@@ -107,6 +107,14 @@ def test_a_hubs_edges_are_sharded_and_all_get_its_value(spark):
         assert_same_rows(graph.send(values).select("source", "target", "value"), [(a, b, 2 * a) for a, b in edges])
 
 
+@pytest.mark.parametrize("width", ["2", "200"])
+def test_a_pass_does_not_shuffle_the_edges(spark, width):
+    ring = frame(spark, [(n, (n + 1) % 50) for n in range(50)], "source int, target int")
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": width}), Graph(ring) as graph:
+        plan = final_plan(graph.send(ring.groupBy(F.col("target").alias("vertex")).count()))
+    assert "Exchange" not in plan[plan.index("SortMergeJoin") : plan.index("InMemoryTableScan")]
+
+
 def test_communities_recover_planted_groups(spark, rng):
     groups = [range(start, start + 12) for start in (0, 100, 200)] + [range(300, 302)]
     inside = [(a, b, rng.randint(1, 3)) for group in groups for a, b in combinations(group, 2)]
