@@ -9,6 +9,7 @@ from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -80,48 +81,55 @@ def normalise(documents: DataFrame, fields: DataFrame) -> DataFrame:
 def _walk(documents: DataFrame) -> DataFrame:
     """Count the kinds of value at each path. Column expressions cannot recurse, so this step is Python."""
     element, any_key = _ELEMENT, _ANY_KEY
+    schema = StructType.fromDDL("steps array<string>, kind string, source string, year int, values bigint")
+    arrow_schema = to_arrow_schema(schema)
 
     # Self-contained, so that executors need only pyarrow and not this package.
     def count_kinds(batches):
         import json
         import re
-        from collections import Counter
+        from collections import defaultdict
 
         import pyarrow
 
         plain_integer = re.compile(r"0|-?[1-9][0-9]{0,17}").fullmatch
 
-        def visit(value, steps, seen):
+        def new_node():
+            """A node of the tree of paths: its values counted by kind, and the nodes one step further."""
+            return defaultdict(int), defaultdict(new_node)
+
+        def visit(value, node):
+            counts, children = node
             if isinstance(value, str):
                 kind = "quoted integer" if plain_integer(value) else "string"
             elif isinstance(value, dict):
-                kind, numbered = "object", 2 * sum(key.isdigit() for key in value) >= len(value)
+                kind, numbered = "object", 2 * sum(map(str.isdigit, value)) >= len(value)
                 for key, member in value.items():
-                    visit(member, (*steps, any_key if numbered else f".{key}"), seen)
+                    visit(member, children[any_key if numbered else f".{key}"])
             elif isinstance(value, list):
                 kind = "array" if value else "empty array"
                 for member in value:
-                    visit(member, (*steps, element), seen)
+                    visit(member, children[element])
             elif type(value) is int:
                 kind = "integer" if abs(value) < 2**63 else "huge integer"
             else:
                 kind = {bool: "boolean", float: "fraction"}.get(type(value), "null")
-            seen[steps, kind] += 1
+            counts[kind] += 1
+
+        def tallies(children, steps):
+            for step, (counts, below) in children.items():
+                yield from ({"steps": [*steps, step], "kind": kind, "values": n} for kind, n in counts.items())
+                yield from tallies(below, [*steps, step])
 
         for batch in batches:
-            groups = {}
+            roots = defaultdict(new_node)
             for row in batch.to_pylist():
-                seen = groups.setdefault((row["source"], row["year"]), Counter())
-                visit(json.loads(row["json"] or "null"), (), seen)
-            rows = [(*key, *group, count) for group, seen in groups.items() for key, count in seen.items() if key[0]]
-            types = (pyarrow.list_(pyarrow.string()), "string", "string", "int32", "int64")
-            if rows:
-                columns = [pyarrow.array(values, data_type) for values, data_type in zip(zip(*rows), types)]
-                yield pyarrow.record_batch(columns, names=["steps", "kind", "source", "year", "values"])
-
-    counts = documents.select("json", "source", "year").mapInArrow(
-        count_kinds, "steps array<string>, kind string, source string, year int, values bigint"
-    )
+                visit(json.loads(row["json"] or "null"), roots[row["source"], row["year"]])
+            for (source, year), (_, children) in roots.items():
+                rows = [tally | {"source": source, "year": year} for tally in tallies(children, [])]
+                yield pyarrow.RecordBatch.from_pylist(rows, arrow_schema)
+
+    counts = documents.select("json", "source", "year").mapInArrow(count_kinds, schema)
     return counts.withColumns({"first_year": F.col("year"), "last_year": F.col("year")})
 
 

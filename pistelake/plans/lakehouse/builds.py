@@ -58,7 +58,7 @@ class Lakehouse:
             self._unless_done(_rebuild, tag, first_tables)
             results = {keyed_results: lambda: models.clustered_results(parsed().documents, self.events.read())}
             self._unless_done(_rebuild, tag, results)
-        self._unless_done(_rebuild, tag, self._reports(self.silver()))
+        self._write_reports(tag, audit_keys=False)
 
     def adopt(self, history: Silver) -> None:
         """Start from copies of existing silver tables. Tables that the folder already has are left alone."""
@@ -93,9 +93,7 @@ class Lakehouse:
             self.events: lambda: merges.upsert(self.events, events, "event_key", tag),
         }
         self._unless_done(_merge, tag, steps)
-        silver = self.silver()
-        key_report = {self.key_report: lambda: integrity.audit_keys(silver).report}
-        self._unless_done(_rebuild, tag, self._reports(silver) | key_report)
+        self._write_reports(tag, audit_keys=True)
 
     def compact(self) -> None:
         """Drop exact copies from the results, and undo the scattering of keys over files that merges leave behind."""
@@ -106,9 +104,18 @@ class Lakehouse:
             self.events.compact,
             lambda: self.results.replace(results, self.results.tag()),
         )
+        self._write_reports(f"compaction after {self.most_wins.tag()}", audit_keys=True)
 
-    def _reports(self, silver: Silver) -> dict[StoredTable, Callable[[], DataFrame]]:
-        return {self.most_wins: lambda: most_wins(silver), self.unrecorded_results: lambda: unrecorded_results(silver)}
+    def _write_reports(self, tag: str, *, audit_keys: bool) -> None:
+        """Freshly built tables need no audit, but an earlier one must not be left standing."""
+        silver = self.silver()
+        reports = {
+            self.most_wins: lambda: most_wins(silver),
+            self.unrecorded_results: lambda: unrecorded_results(silver),
+        }
+        if audit_keys or self.key_report.exists():
+            reports[self.key_report] = lambda: integrity.audit_keys(silver).report
+        self._unless_done(_rebuild, tag, reports)
 
     def _unless_done(self, action: Callable, tag: str, steps: Mapping[StoredTable, Callable]) -> None:
         """Take the steps side by side, but for those whose table carries ``tag`` already."""
