@@ -1,13 +1,14 @@
 """Forecasting how many entrants an event draws."""
 
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pistelake.operators.groups import totals_before
 from pistelake.operators.joins import lookup
 from pistelake.plans.models import training
 from pistelake.plans.models.training import FIRST_HELD_OUT_SEASON, Scored
+from pistelake.session import shuffle_partitions
 from pistelake.sources.files import AnyPath
 from pistelake.sources.inputs import Silver
 from pistelake.sources.scratch import materialize
@@ -28,7 +29,9 @@ def forecast_sizes(silver: Silver, folder: AnyPath, first_season: int = FIRST_HE
     forest = RandomForestRegressor(
         numTrees=20, maxDepth=6, featureSubsetStrategy="all", minInstancesPerNode=3, seed=training.SEED
     )
-    labelled = training.with_prior(known.withColumn("label", F.log("actual_size")), FEATURES, [0.0])
+    # The forest draws its samples by position, so a fixed order keeps it from depending on the layout of the input.
+    in_order = known.repartition(shuffle_partitions(known.sparkSession), "event_key").sortWithinPartitions("event_key")
+    labelled = training.with_prior(in_order.withColumn("label", _log_size()), FEATURES, [0.0])
     model = training.fit_and_save(labelled, FEATURES, [forest], folder)
 
     scored = model.transform(examples.where(held_out))
@@ -42,6 +45,11 @@ def forecast_sizes(silver: Silver, folder: AnyPath, first_season: int = FIRST_HE
     return training.report(scored, quality.first().asDict(), folder)
 
 
+def _log_size() -> Column:
+    """In steps of 1/1024, which add up to the same sum in any order."""
+    return F.rint(F.log("actual_size") * 1024) / 1024
+
+
 def _dated_events(silver: Silver) -> DataFrame:
     longest = F.nullifzero(F.max(F.array_size("drawtournresults.place")))
     sizes = silver.results.groupBy("event_key").agg(longest.alias("actual_size"))
@@ -63,9 +71,9 @@ def _dated_events(silver: Silver) -> DataFrame:
 def _with_features(events: DataFrame) -> DataFrame:
     """Add, for each trait, the mean log size of the events with the same trait that started on earlier days."""
     described = events
+    amounts = {"logs": _log_size(), "sized": F.col("actual_size").isNotNull().cast("int")}
     for trait in _TRAITS:
-        size = F.col("actual_size")
-        totals = totals_before(events, [trait], "start_date", logs=F.log(size), sized=size.isNotNull().cast("int"))
+        totals = totals_before(events, [trait], "start_date", **amounts)
         usual = F.coalesce(F.try_divide("logs", "sized"), F.lit(_UNKNOWN)).alias(f"usual_for_{trait}")
         described = lookup(described, totals.select(trait, "start_date", usual), [trait, "start_date"])
     return described

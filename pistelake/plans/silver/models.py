@@ -13,6 +13,7 @@ from pistelake.functions.casts import empty_to_null, to_date, to_id, to_integer
 from pistelake.functions.documents import competition_id, delivered_events, has_event_key, newest_first, result_entries
 from pistelake.functions.json_values import parse_leniently
 from pistelake.operators.groups import first_per_group
+from pistelake.session import shuffle_partitions
 from pistelake.sources.tables import Layout
 
 COMPETITIONS_LAYOUT = Layout(partition_by=("comp_year", "category"), cluster_by=("comp_id",), primary_key="comp_id")
@@ -111,7 +112,8 @@ def clustered_results(parsed_documents: DataFrame, events: DataFrame) -> DataFra
     Choosing ranges takes a pass over the rows. Doing that before they are typed spares the writer from
     typing them twice.
     """
-    return _typed(_entries_by_event(newest_documents(parsed_documents), events).repartitionByRange("event_key"))
+    entries = _entries_by_event(newest_documents(parsed_documents), events)
+    return _typed(entries.repartitionByRange(shuffle_partitions(events.sparkSession), "event_key"))
 
 
 def _entries_by_event(documents: DataFrame, events: DataFrame) -> DataFrame:

@@ -108,6 +108,12 @@ def test_field_sizes(archive, data_dir, tmp_path):
     error = sum(abs(row.actual_size - row.predicted_size) for row in known)
     assert error < 0.85 * sum(abs(row.actual_size - median) for row in known)
 
+    day = statistics.median_low(row.start_date for row in rows)
+    tampered = with_placings_changed(archive, F.col("start_date") >= day, lambda placings: F.slice(placings, 1, 2))
+    reordered = tampered._replace(events=tampered.events.repartition(3))
+    again = forecast_sizes(reordered, tmp_path / "tampered").predictions.where(F.col("start_date") <= day)
+    assert_same_predictions(again.collect(), [row for row in rows if row.start_date <= day])
+
 
 def test_uid_linkage(archive, data_dir, tmp_path):
     named = [placing for placing in run_sql(data_dir, "placings").to_pylist() if placing["name"]]
