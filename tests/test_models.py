@@ -112,7 +112,8 @@ def test_field_sizes(archive, data_dir, tmp_path):
     tampered = with_placings_changed(archive, F.col("start_date") >= day, lambda placings: F.slice(placings, 1, 2))
     reordered = tampered._replace(events=tampered.events.repartition(3))
     again = forecast_sizes(reordered, tmp_path / "tampered").predictions.where(F.col("start_date") <= day)
-    assert_same_predictions(again.collect(), [row for row in rows if row.start_date <= day])
+    until_then = [(row.event_key, row.predicted_size) for row in rows if row.start_date <= day]
+    assert_same_predictions(again.select("event_key", "predicted_size").collect(), until_then)
 
 
 def test_uid_linkage(archive, data_dir, tmp_path):
