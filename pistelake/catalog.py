@@ -1,4 +1,4 @@
-"""Finding the queries, and the plain SQL that restates them, by name."""
+"""Finding the lakehouse's queries, and the plain SQL that restates them, by name."""
 
 import inspect
 import re
@@ -15,7 +15,7 @@ _PACKAGE = Path(__file__).parent
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of all ``queries`` modules. Each takes a session and a folder of input tables."""
     found = {}
-    for file in sorted(_PACKAGE.rglob("queries.py")):
+    for file in _files("queries.py"):
         module = import_module(".".join(file.relative_to(_PACKAGE.parent).with_suffix("").parts))
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if function.__module__ == module.__name__ and not name.startswith("_"):
@@ -26,9 +26,13 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 @cache
 def sql_files() -> dict[str, Path]:
     """The files of all ``sql`` folders, by the name of what they compute."""
-    return {file.stem: file for file in sorted(_PACKAGE.rglob("sql/*.sql"))}
+    return {file.stem: file for file in _files("sql/*.sql")}
 
 
 def plain_sql(name: str) -> str:
     """A DuckDB statement over the input tables. In its file, ``${other}`` stands for the result of another file."""
     return re.sub(r"\$\{(\w+)\}", lambda other: f"(\n{plain_sql(other[1])})", sql_files()[name].read_text("utf-8"))
+
+
+def _files(pattern: str) -> list[Path]:
+    return sorted(file for folder in ("plans", "streaming") for file in (_PACKAGE / folder).rglob(pattern))

@@ -65,10 +65,14 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Create a small text file, which must not exist yet."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file, which must not exist yet."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
