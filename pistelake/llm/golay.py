@@ -39,7 +39,7 @@ def bucket_keys(fingerprints: np.ndarray, max_distance: int) -> tuple[np.ndarray
 
     The differing bits fall into three segments. Up to four bits, either no segment has more than two, and the
     fingerprints share an index in all three; or one has more, which leaves another equal and the third with a shared
-    index. These keys have 33 bits or more, so a pair of unrelated fingerprints meets less than once in a million.
+    index. These keys have 33 bits or more, so only about two in a million pairs of unrelated fingerprints meet.
     Five bits only promise shared indices in two segments, which is far less selective.
     """
     segments = [fingerprints >> low & (1 << width) - 1 for low, width in _SEGMENTS]

@@ -85,8 +85,8 @@ def by_rejections_per_cost(costs: Sequence[float], failures: Mapping[frozenset[i
     """
     order, waiting = [], sorted(range(len(costs)), key=costs.__getitem__)
     while waiting:
-        yields = [sum(n for failed, n in failures.items() if rule in failed) / (costs[rule] or 1e-9) for rule in waiting]
-        order.append(waiting.pop(np.argmax(yields)))
+        rejections = {rule: sum(count for failed, count in failures.items() if rule in failed) for rule in waiting}
+        order.append(waiting.pop(np.argmax([rejections[rule] / (costs[rule] or 1e-9) for rule in waiting])))
         failures = {failed: count for failed, count in failures.items() if order[-1] not in failed}
     return order
 

@@ -85,7 +85,7 @@ class WebArchive:
         return self._read(wanted.select(_page_prefix(_target_uri(F.col("url"))).alias("prefix")))
 
     def search(self, wanted: DataFrame, below: bool = False) -> DataFrame:
-        """All records, as ``fetch`` gives them, whose URL has the key of a ``url``, or with ``below`` starts with it."""
+        """Like ``fetch``, for all records whose URL has the key of a ``url``, or with ``below`` starts with it."""
         key = url_key(_target_uri(F.col("url")))
         return self._read(wanted.select((key if below else F.concat(key, F.lit(" "))).alias("prefix")))
 
