@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 # Spark's own casts are more generous: they take '2020' for a date and skip control characters.
 _INTEGER = r"\A\s*[+-]?\d+\s*\z"
-_DAY_AND_OPTIONAL_TIME = r"\A\d{4}-\d\d-\d\d(?:\z|[ T]\d\d?:\d\d)"
+_TIME = r"(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:[.,]\d+)?)?"
+_ZONE = r" ?(?:Z|UTC|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)"
+_DAY_AND_OPTIONAL_TIME = rf"\A\d\d\d\d-\d\d-\d\d(?:[ T]{_TIME}(?:{_ZONE})?)?\z"
 
 
 def to_integer(text: Column, sql_type: str = "int") -> Column:
@@ -19,7 +21,7 @@ def to_id(text: Column) -> Column:
 
 
 def to_date(text: Column) -> Column:
-    """A real ``yyyy-MM-dd`` day; a time after it is ignored."""
+    """A real ``yyyy-MM-dd`` day; a real time of day after it, with or without a zone, is ignored."""
     return F.when(text.rlike(_DAY_AND_OPTIONAL_TIME), text.substr(1, 10).try_cast("date"))
 
 

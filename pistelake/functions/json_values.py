@@ -1,6 +1,8 @@
 """Reading JSON whose syntax must be whole but whose shape cannot be trusted."""
 
+import operator
 from collections.abc import Iterator, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
 
 _DAMAGE = "_damage"
 _REPORT_DAMAGE = {"columnNameOfCorruptRecord": _DAMAGE}
+# A member that is a number with a fraction, an exponent or more digits than a decimal holds.
+_UNUSUAL_NUMBER = r":-?(?:\d++[.eE]|\d{39})"
 
 
 def parse_object(text: Column, object_type: str, syntax: Mapping[str, str] = STANDARD_JSON) -> Column:
@@ -64,7 +68,8 @@ def json_type(value: Column) -> Column:
 def conform(value: Column, data_type: DataType) -> Column:
     """Convert a variant to ``data_type``. A part of the wrong shape becomes null and its siblings survive.
 
-    Numbers in text fields become their digits, and quoted integers in integer fields become numbers.
+    A number in a text field becomes its shortest digits, so 1, 1.0 and 1e0 are all '1'. A quoted integer in an integer
+    field becomes a number. Of repeated keys, the last counts.
     """
     return let(value.try_cast(_with_variant_leaves(data_type)), lambda shaped: _type_leaves(shaped, data_type))
 
@@ -72,14 +77,15 @@ def conform(value: Column, data_type: DataType) -> Column:
 def parse_leniently(text: Column, schema: StructType) -> Column:
     """Parse compact JSON by the rules of ``conform``.
 
-    Going through a variant is several times slower than a typed parse, so only the texts that the typed
-    parse stumbles over take that way. So do those with a list or object in a text field, which the typed
-    parse would keep as text without complaint.
+    Going through a variant is several times slower than a typed parse, so that is used wherever it gives the same.
+    It does not if it stumbles, nor for three things that it would keep without complaint: a list or object in a
+    text field, the spelling of a number, and a map key that comes twice.
     """
     typed = F.from_json(text, StructType([*schema, StructField(_DAMAGE, StringType())]), _REPORT_DAMAGE)
 
     def choose(parsed: Column) -> Column:
-        regular = parsed[_DAMAGE].isNull() & ~text.rlike(_container_in_text_field(schema))
+        unusual = text.rlike(_container_in_text_field(schema)) | text.rlike(_UNUSUAL_NUMBER)
+        regular = parsed[_DAMAGE].isNull() & ~unusual & ~_repeats_a_key(parsed, schema).eqNullSafe(True)
         return F.when(regular, parsed.dropFields(_DAMAGE)).otherwise(conform(F.try_parse_json(text), schema))
 
     return let(typed, choose)
@@ -114,12 +120,35 @@ def _type_leaves(value: Column, data_type: DataType) -> Column:
         case ArrayType():
             return F.transform(value, lambda element: _type_leaves(element, data_type.elementType))
         case StringType():
-            return F.when(~(_is_object(value) | _is_array(value)), value.try_cast("string"))
+            return F.when(~(_is_object(value) | _is_array(value)), _scalar_text(value))
         case BooleanType():
             return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
     return to_integer(F.btrim(F.to_json(value), F.lit('"')), data_type.simpleString())
 
 
+def _scalar_text(value: Column) -> Column:
+    """A variant already drops the zeros that end a decimal, but it writes a double with a point or an exponent."""
+
+    def in_digits(text: Column) -> Column:
+        is_whole = text.contains(".") & (F.schema_of_variant(value) == "DOUBLE") & (text.try_cast("double") % 1 == 0)
+        return F.coalesce(F.when(is_whole, text.try_cast("decimal(38, 0)").cast("string")), text)
+
+    return let(value.try_cast("string"), in_digits)
+
+
+def _repeats_a_key(value: Column, data_type: DataType) -> Column:
+    """Whether some map within a value has a key twice. Null means no."""
+    match data_type:
+        case _ if "map<" not in data_type.simpleString():
+            return F.lit(False)
+        case StructType():
+            return reduce(operator.or_, (_repeats_a_key(value[field.name], field.dataType) for field in data_type))
+        case ArrayType():
+            return F.exists(value, lambda element: _repeats_a_key(element, data_type.elementType))
+    repeats = F.array_size(F.array_distinct(F.map_keys(value))) < F.array_size(F.map_keys(value))
+    return repeats | _repeats_a_key(F.map_values(value), ArrayType(data_type.valueType))
+
+
 def _nested_fields(data_type: DataType) -> Iterator[StructField]:
     match data_type:
         case StructType():

@@ -11,7 +11,7 @@ WITH fields(field, bits) AS (
 ), judged AS (
     SELECT field, text,
            try_cast(regexp_extract(text, '^[\s\v]*([+-]?\d+)[\s\v]*$', 1) AS HUGEINT) AS as_integer,
-           try_cast(regexp_extract(text, '^(\d{4}-\d\d-\d\d)($|[ T]\d\d?:\d\d)', 1) AS DATE) AS as_date,
+           try_cast(regexp_extract(text, ${day_pattern}, 1) AS DATE) AS as_date,
            1::HUGEINT << (bits - 1) AS bound,
            CASE WHEN text IS NULL THEN 'null'
                 WHEN regexp_full_match(text, ' *') THEN 'blank'

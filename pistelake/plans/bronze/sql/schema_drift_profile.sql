@@ -10,7 +10,7 @@ WITH answers AS (
     FROM objects WHERE json_type(object) = 'OBJECT'
 ), years AS (
     SELECT request_id,
-           year(try_cast(regexp_extract(comp_start, '^(\d{4}-\d\d-\d\d)($|[ T]\d\d?:\d\d)', 1) AS DATE))::INT AS held_in
+           year(try_cast(regexp_extract(comp_start, ${day_pattern}, 1) AS DATE))::INT AS held_in
     FROM answers
 )
 SELECT path,

@@ -5,7 +5,7 @@ FROM (
     SELECT *,
            try_cast(regexp_extract(cmp.cmp_id, '^[\s\v]*([+-]?\d+)[\s\v]*$', 1) AS BIGINT) AS comp_id,
            try_cast(regexp_extract(firstevent, '^[\s\v]*([+-]?\d+)[\s\v]*$', 1) AS SMALLINT) AS first_event,
-           try_cast(regexp_extract(cmp.comp_start, '^(\d{4}-\d\d-\d\d)($|[ T]\d\d?:\d\d)', 1) AS DATE) AS start_date,
-           try_cast(regexp_extract(cmp.comp_end, '^(\d{4}-\d\d-\d\d)($|[ T]\d\d?:\d\d)', 1) AS DATE) AS end_date
+           try_cast(regexp_extract(cmp.comp_start, ${day_pattern}, 1) AS DATE) AS start_date,
+           try_cast(regexp_extract(cmp.comp_end, ${day_pattern}, 1) AS DATE) AS end_date
     FROM results_bronze
 )

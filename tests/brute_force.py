@@ -5,7 +5,7 @@ import json
 import os
 import re
 from collections import defaultdict
-from datetime import date
+from datetime import date, time
 
 from pyspark.sql.types import ArrayType, BooleanType, MapType, StringType, StructType
 
@@ -19,9 +19,11 @@ def integer(text, bits=64):
 
 
 def day(text):
-    match = re.fullmatch(r"(\d{4})-(\d\d)-(\d\d)([ T]\d\d?:\d\d.*)?", text or "")
+    match = re.fullmatch(r"(\d{4}-\d\d-\d\d)(?:[ T](\d\d?)(:.*))?", text or "")
     try:
-        return match and date(*map(int, match.groups()[:3]))
+        if match and match[2]:
+            time.fromisoformat(match[2].zfill(2) + match[3])
+        return match and date.fromisoformat(match[1])
     except ValueError:
         return None
 
@@ -67,7 +69,11 @@ def typed(value, data_type):
             return [typed(member, data_type.elementType) for member in value]
         case BooleanType(), bool():
             return value
-        case StringType(), str() | int():
+        case _, float() if value.is_integer():
+            return typed(int(value), data_type)
+        case StringType(), bool():
+            return str(value).lower()
+        case StringType(), str() | int() | float():
             return str(value)
         case schemas.INT, str() | int():
             return integer(str(value), 32)
