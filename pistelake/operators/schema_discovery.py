@@ -1,11 +1,11 @@
 """Deriving one schema, to full depth, from JSON documents that disagree.
 
 Spark's own inference makes a struct field of every key it meets and gives up on a field that is ``[]`` in
-one document and an object in the next. Here objects whose keys are data become maps, an empty list is
+one document and an object in the next. Here keys that are data, or rare, go into maps, an empty list is
 read as "nothing", and a field whose kind differs between documents gets a type that holds them all.
 """
 
-from collections import defaultdict
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +23,15 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from pistelake.functions.arrays import let
 from pistelake.operators.joins import lookup
 from pistelake.sources.scratch import materialize
 
 # A path is a list of steps: one of these two, or a dot and the name of a field.
 _ELEMENT = "[]"
 _ANY_KEY = "{}"
+# The field of a struct that holds the members which have no field of their own.
+OVERFLOW = "other_keys"
 
 _LEAF_TYPES = {
     "string": StringType(),
@@ -39,16 +42,19 @@ _LEAF_TYPES = {
 }
 
 
-def discover_fields(documents: DataFrame, max_fields: int = 100) -> DataFrame:
+def discover_fields(documents: DataFrame, min_support: float = 0.001) -> DataFrame:
     """One row per field of the unified schema of ``documents``, which have ``json``, ``source`` and ``year``.
 
-    An object is a map if its keys are mostly numbers in some document, or if it shows more than
-    ``max_fields`` distinct keys. So the number of fields does not grow with the number of documents.
+    Each key is judged over all documents. It is a field if it is no number and at least ``min_support`` of the objects
+    at its path have it. All other keys of a path share one type, as the values of a map. So a path has at most
+    ``1 / min_support`` times as many fields as its average object, however many documents there are.
+
+    Below the top level, a path whose objects are mostly keyed by numbers is only a map.
     """
     sightings = materialize(_tally(_walk(documents)))
-    while (folded := _fold_outermost_maps(sightings, max_fields)) is not None:
+    while (folded := _fold_outermost_strays(sightings, min_support)) is not None:
         sightings = materialize(_tally(folded))
-    fields = sightings.groupBy("steps").agg(
+    fields = sightings.where(F.array_size("steps") > 0).groupBy("steps").agg(
         F.array_sort(F.collect_set("kind")).alias("kinds"),
         F.array_sort(F.collect_set("source")).alias("sources"),
         *_extent(),
@@ -58,24 +64,57 @@ def discover_fields(documents: DataFrame, max_fields: int = 100) -> DataFrame:
 
 
 def normalise(documents: DataFrame, fields: DataFrame) -> DataFrame:
-    """Replace the column ``json`` by the struct ``document``, typed by what ``discover_fields`` found."""
-    children = defaultdict(list)
-    for steps, data_type in sorted(fields.select("steps", "data_type").collect()):
-        children[tuple(steps[:-1])].append((steps[-1], data_type))
+    """Replace the column ``json`` by the struct ``document``, typed by what ``discover_fields`` found.
 
-    def type_at(path: tuple, data_type: str, distinct_names: bool) -> DataType:
-        if data_type in _LEAF_TYPES:
-            return _LEAF_TYPES[data_type]
-        below = {step: type_at((*path, step), child, distinct_names) for step, child in children[path]}
-        if data_type == "array":
+    An object that has both fields and other keys keeps the latter in a map named ``OVERFLOW``.
+    """
+    nodes = {(): _Node("object")}
+    for steps, data_type in sorted(fields.select("steps", "data_type").collect()):
+        nodes[tuple(steps)] = nodes[tuple(steps[:-1])].below[steps[-1]] = _Node(data_type)
+    return documents.withColumn("document", nodes[()].typed(F.try_parse_json("json"))).drop("json")
+
+
+@dataclass
+class _Node:
+    """A path of the unified schema, with the paths one step ``below`` it."""
+
+    data_type: str
+    below: dict[str, "_Node"] = field(default_factory=dict)
+
+    def typed(self, value: Column) -> Column:
+        """A variant from this path in its discovered type."""
+        if (plain := self._plain_type()) is not None:
+            return value.try_cast(plain)
+        if self.data_type == "array":
+            return F.transform(value.try_cast("array<variant>"), self.below[_ELEMENT].typed)
+        return let(value.try_cast("map<string, variant>"), self._typed_members)
+
+    def _typed_members(self, members: Column) -> Column:
+        names = list(self._fields())
+        values = [node.typed(members[name]) for name, node in self._fields().items()]
+        if _ANY_KEY in self.below:
+            strays = F.map_filter(members, lambda key, _: ~key.isin(names))
+            values.append(F.transform_values(strays, lambda _, member: self.below[_ANY_KEY].typed(member)))
+        if not names:
+            return values[0]
+        named = (value.alias(name) for value, name in zip(values, _distinct([*names, OVERFLOW]), strict=False))
+        return F.when(members.isNotNull(), F.struct(*named))
+
+    def _plain_type(self) -> DataType | None:
+        """The type, if a cast alone can give it: with no overflow and no renamed field at any depth."""
+        if self.data_type in _LEAF_TYPES:
+            return _LEAF_TYPES[self.data_type]
+        below, names = {step: node._plain_type() for step, node in self.below.items()}, list(self._fields())
+        if None in below.values() or (names and _ANY_KEY in below) or names != _distinct(names):
+            return None
+        if self.data_type == "array":
             return ArrayType(below.get(_ELEMENT, StringType()))
-        if _ANY_KEY in below or not below:
+        if not names:
             return MapType(StringType(), below.get(_ANY_KEY, StringType()))
-        names = [step[1:] for step in below]
-        return StructType(list(map(StructField, _distinct(names) if distinct_names else names, below.values())))
+        return StructType(list(map(StructField, names, below.values())))
 
-    document = F.try_parse_json("json").try_cast(type_at((), "object", False)).cast(type_at((), "object", True))
-    return documents.withColumn("document", document).drop("json")
+    def _fields(self) -> dict[str, "_Node"]:
+        return {step[1:]: node for step, node in self.below.items() if step.startswith(".")}
 
 
 def _walk(documents: DataFrame) -> DataFrame:
@@ -103,9 +142,10 @@ def _walk(documents: DataFrame) -> DataFrame:
             if isinstance(value, str):
                 kind = "quoted integer" if plain_integer(value) else "string"
             elif isinstance(value, dict):
-                kind, numbered = "object", 2 * sum(map(str.isdigit, value)) >= len(value)
+                is_numbered = 2 * sum(map(str.isdigit, value)) >= len(value)
+                kind = "empty object" if not value else "numbered object" if is_numbered else "object"
                 for key, member in value.items():
-                    visit(member, children[any_key if numbered else f".{key}"])
+                    visit(member, children[any_key if key.isdigit() else f".{key}"])
             elif isinstance(value, list):
                 kind = "array" if value else "empty array"
                 for member in value:
@@ -116,17 +156,18 @@ def _walk(documents: DataFrame) -> DataFrame:
                 kind = {bool: "boolean", float: "fraction"}.get(type(value), "null")
             counts[kind] += 1
 
-        def tallies(children, steps):
-            for step, (counts, below) in children.items():
-                yield from ({"steps": [*steps, step], "kind": kind, "values": n} for kind, n in counts.items())
-                yield from tallies(below, [*steps, step])
+        def tallies(node, steps):
+            counts, children = node
+            yield from ({"steps": steps, "kind": kind, "values": n} for kind, n in counts.items())
+            for step, child in children.items():
+                yield from tallies(child, [*steps, step])
 
         for batch in batches:
             roots = defaultdict(new_node)
             for row in batch.to_pylist():
                 visit(json.loads(row["json"] or "null"), roots[row["source"], row["year"]])
-            for (source, year), (_, children) in roots.items():
-                rows = [tally | {"source": source, "year": year} for tally in tallies(children, [])]
+            for (source, year), root in roots.items():
+                rows = [tally | {"source": source, "year": year} for tally in tallies(root, [])]
                 yield pyarrow.RecordBatch.from_pylist(rows, arrow_schema)
 
     counts = documents.select("json", "source", "year").mapInArrow(count_kinds, schema)
@@ -145,28 +186,36 @@ def _tally(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy("steps", "kind", "source").agg(*_extent())
 
 
-def _fold_outermost_maps(sightings: DataFrame, max_fields: int) -> DataFrame | None:
-    """Merge the named members of the outermost objects that turn out to be maps. None if there are none."""
-    steps = F.col("steps")
-    parent = F.slice(steps, 1, F.array_size(steps) - 1)
-    members = sightings.select(parent.alias("parent"), F.element_at(steps, -1).alias("step"))
-    keys = members.where(F.col("step") != _ELEMENT).distinct().groupBy("parent")
-    keys = keys.agg(F.count("*").alias("keys"), F.bool_or(F.col("step") == _ANY_KEY).alias("numbered"))
-    maps = keys.where(F.col("keys") > F.when(F.col("numbered"), 1).otherwise(max_fields))
-    depth = maps.agg(F.min(F.array_size("parent"))).first()[0]
+def _fold_outermost_strays(sightings: DataFrame, min_support: float) -> DataFrame | None:
+    """Merge the outermost keys that are no fields, which pools what lies below them. None if there are none."""
+    steps, kind, values = F.col("steps"), F.col("kind"), F.col("values")
+    objects = sightings.where(kind.isin("object", "numbered object")).groupBy(steps.alias("parent"))
+    numbered = F.sum(F.when(kind == "numbered object", values).otherwise(0))
+    objects = objects.agg(F.sum(values).alias("objects"), (2 * numbered > F.sum(values)).alias("is_numbered"))
+    keys = sightings.where(F.try_element_at(steps, F.lit(-1)).startswith(".")).groupBy("steps")
+    keys = keys.agg(F.sum(values).alias("support")).withColumn("parent", _without_last(steps))
+    in_map = F.col("is_numbered") & (F.array_size(steps) > 1)
+    strays = lookup(keys, objects, ["parent"]).where(in_map | (F.col("support") < min_support * F.col("objects")))
+    depth = strays.agg(F.min(F.array_size(steps))).first()[0]
     if depth is None:
         return None
-    marked = lookup(sightings.withColumn("parent", F.slice(steps, 1, depth)), maps, ["parent"], "left")
+    strays = strays.select(steps.alias("start"), F.lit(True).alias("is_stray"))
+    marked = lookup(sightings.withColumn("start", F.slice(steps, 1, depth)), strays, ["start"], "left")
 
     def fold(step: Column, index: Column) -> Column:
-        return F.when(F.col("keys").isNotNull() & (index == depth) & (step != _ELEMENT), _ANY_KEY).otherwise(step)
+        return F.when(F.col("is_stray") & (index == depth - 1), _ANY_KEY).otherwise(step)
 
     return marked.withColumn("steps", F.transform(steps, fold))
 
 
+def _without_last(steps: Column) -> Column:
+    return F.filter(steps, lambda _, index: index < F.array_size(steps) - 1)
+
+
 def _data_type(kinds: Column) -> Column:
     """The narrowest type that loses none of the values. Only a variant holds both scalars and nested ones."""
     telling = F.array_except(kinds, F.lit(["null", "empty array"]))
+    telling = F.transform(telling, lambda kind: F.when(kind.endswith("object"), "object").otherwise(kind))
 
     def only(main: str, *others: str) -> Column:
         return F.array_contains(telling, main) & F.forall(telling, lambda kind: kind.isin(main, *others))
