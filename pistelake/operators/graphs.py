@@ -12,6 +12,13 @@ from pistelake.sources.scratch import LoopState, Scratch, materialize
 
 MIN_HUB_DEGREE = 100_000
 _MIN_EDGES_PER_TASK = 250_000
+# Moves made at the same time can undo each other's gain, so one pass without a gain proves nothing.
+_PASSES_WITHOUT_GAIN = 3
+_ROUNDING_SLACK = 1e-9
+
+
+class NotConvergedError(RuntimeError):
+    """An iteration used up its passes before it reached the accuracy asked for."""
 
 
 class Graph:
@@ -86,15 +93,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize(labels)
 
 
-def communities(edges: DataFrame, max_passes: int = 30, settled_share: float = 0.98) -> DataFrame:
+def communities(edges: DataFrame, max_passes: int = 200) -> DataFrame:
     """Label every ``vertex`` with its ``community`` by label propagation under modularity (Barber and Clark, 2009).
 
     ``edges`` has ``source``, ``target`` and ``weight`` and lists each edge in both directions. A vertex joins
     the community to which its ties most exceed what chance would give. Going by the ties alone would let a
     single hub draw the whole graph into its community.
 
-    In each pass one vertex in six sits out, which keeps neighbours from swapping labels for ever. Hashes make
-    that choice, so the result is reproducible. The passes end once ``settled_share`` of the vertices stay put.
+    Moves go up a hashed order of the communities in one pass and down it in the next, which keeps neighbours from
+    swapping labels for ever and makes the result reproducible. The passes end when no vertex wants to move or the
+    modularity has stopped rising, with the best labels seen. Reaching ``max_passes`` before that is an error.
     """
     degrees = materialize(edges.groupBy("target").agg(F.sum("weight").alias("degree")))
     total_weight = degrees.agg(F.sum("degree")).first()[0] or 1
@@ -105,17 +113,24 @@ def communities(edges: DataFrame, max_passes: int = 30, settled_share: float = 0
     gain = F.col("weight") - F.col("degree") * (volume_of_others / total_weight)
     best = F.max_by("community", F.struct(gain, "is_own", F.xxhash64("community"))).alias("best")
     own = F.max(F.when(F.col("is_own"), F.col("community"))).alias("own")
-    settled = F.coalesce(F.avg((F.col("best") == F.col("own")).cast("int")), F.lit(1.0))
+    surplus = F.col("weight") - F.col("degree") * (F.col("volume") / total_weight)
+    share = F.sum(F.when(F.col("is_own"), surplus / total_weight)).alias("modularity")
+    metrics = {"modularity": F.zeroifnull(F.sum("modularity")), "restless": F.count_if(F.col("best") != F.col("own"))}
 
     state = LoopState(degrees.select("target", "degree", "target").toDF("vertex", "degree", "community"))
+    highest, highest_at = -1.0, 0
     with Graph(lookup(edges, degrees, ["target"]).unionByName(loops)) as graph:
         for number in range(max_passes):
             volumes = state.rows.groupBy("community").agg(F.sum("degree").alias("volume"))
             offers = graph.send(lookup(state.rows.select("vertex", "community"), volumes, ["community"]))
             votes = offers.groupBy("target", "degree", "community", "volume").agg(*tallies)
-            choices = votes.groupBy(F.col("target").alias("vertex"), "degree").agg(best, own)
-            sits_out = F.pmod(F.xxhash64("vertex", F.lit(f"pass {number}")), F.lit(6)) == 0
-            moved = choices.withColumn("community", F.when(sits_out, F.col("own")).otherwise(F.col("best")))
-            if state.advance(moved, settled=settled)["settled"] >= settled_share:
-                break
-    return state.rows.select("vertex", "community")
+            choices = votes.groupBy(F.col("target").alias("vertex"), "degree").agg(best, own, share)
+            has_turn = (F.xxhash64("best") > F.xxhash64("own")) == F.lit(number % 2 == 0)
+            moved = choices.withColumn("community", F.when(has_turn, F.col("best")).otherwise(F.col("own")))
+            seen = state.advance(moved, **metrics)
+            if seen["modularity"] > highest + _ROUNDING_SLACK:
+                highest, highest_at = seen["modularity"], number
+                state.keep()
+            if not seen["restless"] or number - highest_at >= _PASSES_WITHOUT_GAIN:
+                return state.kept.select("vertex", F.col("own").alias("community"))
+    raise NotConvergedError(f"the modularity is still rising after {max_passes} passes")

@@ -14,10 +14,11 @@ from pistelake.sources.scratch import materialize
 FEATURES = ("log_entries", "log_seasons", "podium_share", "open_share")
 
 
-def segment_athletes(entries: DataFrame, folder: AnyPath, segments: int = 5) -> DataFrame:
+def segment_athletes(entries: DataFrame, folder: AnyPath, segments: int = 5, max_passes: int = 200) -> DataFrame:
     """Cluster athletes by how much, how long, how successfully and at what level they compete.
 
-    The saved model holds both the scaling and the centres, so it can place new athletes too.
+    The saved model holds both the scaling and the centres, so it can place new athletes too. Centres that have not
+    settled within ``max_passes`` are an error.
     """
     athletes = materialize(
         entries.groupBy("uid").agg(
@@ -32,7 +33,7 @@ def segment_athletes(entries: DataFrame, folder: AnyPath, segments: int = 5) ->
     points = athletes.withColumns({"log_entries": F.log("entries"), "log_seasons": F.log("seasons")})
     scaler = StandardScaler(inputCol="features", outputCol="point", withMean=True)
     k_means = KMeans(
-        featuresCol="point", predictionCol="segment", k=segments, maxIter=200, tol=2e-3, seed=training.SEED
+        featuresCol="point", predictionCol="segment", k=segments, maxIter=max_passes, tol=2e-3, seed=training.SEED
     )
     model = training.fit_and_save(points, FEATURES, [scaler, k_means], folder)
     return model.transform(points).select(*athletes.columns, "segment")

@@ -7,12 +7,14 @@ from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pistelake.operators.graphs import NotConvergedError
 from pistelake.sources.files import AnyPath, Location
 
 logger = logging.getLogger(__name__)
@@ -36,7 +38,11 @@ def fit_and_save(
 ) -> PipelineModel:
     """Fit on the named feature columns, save to ``{folder}/model``, which must be new, and return what was saved."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    Pipeline(stages=[assembler, *stages]).fit(examples).save(f"{folder}/model")
+    model = Pipeline(stages=[assembler, *stages]).fit(examples)
+    last = model.stages[-1]
+    if isinstance(last, KMeansModel) and last.summary.numIter >= last.getMaxIter():
+        raise NotConvergedError(f"the centres are still moving after {last.getMaxIter()} passes")
+    model.save(f"{folder}/model")
     return PipelineModel.load(f"{folder}/model")
 
 

@@ -1,9 +1,8 @@
 """Suggesting the registration number of entrants who were recorded without one.
 
 An entrant offers several clues: the name alone, and the name together with club, region or season. Each
-clue votes for the number that it has most often been seen with, counting spellings one typing error away.
-A classifier weighs the votes. As votes come from aggregates, a name with thousands of numbers costs no more
-than any other.
+clue splits its vote among the numbers that it has been seen with, counting spellings one typing error away.
+A classifier weighs the votes.
 """
 
 import unicodedata
@@ -15,7 +14,6 @@ from pistelake.functions.athletes import club_key, is_known_uid
 from pistelake.operators.groups import first_per_group
 from pistelake.operators.joins import lookup
 from pistelake.operators.similarity import one_edit_pairs
-from pistelake.operators.spreading import spread
 from pistelake.plans.facts.flatten import placings
 from pistelake.plans.models import training
 from pistelake.session import run_together
@@ -35,29 +33,34 @@ FEATURES = (*(f"{clue}_vote" for clue in _CLUES), "log_support", "log_days_outsi
 
 _ENTRANT = ["event_key", "name"]
 _MISSPELLING_WEIGHT = 0.25
-# One competition in this many has its numbers hidden for validation; of the rest, one in this many is practised on.
+# One competition in this many has its numbers hidden for validation.
 _VALIDATION_ONE_IN = 10
-_PRACTICE_ONE_IN = 6
 
 
-def link_entrants(silver: Silver, folder: AnyPath) -> training.Scored:
+def link_entrants(silver: Silver, folder: AnyPath, practice_one_in: int = 6, min_vote: float = 0.02) -> training.Scored:
     """Suggest a number for every named entrant without one, and for those whose number is hidden for validation.
 
     Hidden numbers are only carried to the result, as ``hidden_uid``. Nothing is learned from them.
+
+    The votes are counted over all entrants with a visible number. The classifier that weighs them has nine
+    coefficients, and practises on one competition in ``practice_one_in`` with the votes of the others.
+
+    A number is a candidate if it leads on some clue or has ``min_vote`` of a clue's vote. With 0 every namesake is
+    scored, but a placeholder name that thousands share then pairs all their entries with all their numbers.
     """
     spark = silver.results.sparkSession
     entrants = materialize(_entrants(silver))
     visible, unknown = entrants.where(F.col("uid").isNotNull()), entrants.where(F.col("uid").isNull())
     spellings = materialize(_spellings(entrants))
 
-    practised = F.pmod(F.xxhash64("comp_id"), F.lit(_PRACTICE_ONE_IN)) == 0
+    practised = F.pmod(F.xxhash64("comp_id"), F.lit(practice_one_in)) == 0
     truth = visible.where(practised).select(*_ENTRANT, "uid").distinct().withColumn("label", F.lit(True))
-    practice = _votes(visible.where(practised), visible.where(~practised), spellings)
+    practice = _votes(visible.where(practised), visible.where(~practised), spellings, min_vote)
     examples = practice.join(truth, [*_ENTRANT, "uid"], "left").fillna(False, ["label"])
     model, votes = run_together(
         spark,
         lambda: training.fit_classifier(materialize(examples), FEATURES, folder),
-        lambda: materialize(_votes(unknown, visible, spellings)),
+        lambda: materialize(_votes(unknown, visible, spellings, min_vote)),
     )
 
     best = first_per_group(training.with_probability(model, votes), _ENTRANT, [F.desc("probability"), "uid"])
@@ -70,7 +73,7 @@ def link_entrants(silver: Silver, folder: AnyPath) -> training.Scored:
 
 
 def _entrants(silver: Silver) -> DataFrame:
-    results = spread(silver.results).join(silver.competitions.select("comp_id", "start_date"), "comp_id", "left")
+    results = silver.results.join(silver.competitions.select("comp_id", "start_date"), "comp_id", "left")
     results = results.join(silver.events.select("event_key", "short_desc"), "event_key", "left")
     context = ["event_key", "comp_id", "start_date", "short_desc"]
     listed = placings(results, ["name", "uid", "club", "region"], keep=context)
@@ -111,7 +114,7 @@ def _clues(letters: str) -> Column:
     return F.inline(F.array(*clues))
 
 
-def _votes(entrants: DataFrame, history: DataFrame, spellings: DataFrame) -> DataFrame:
+def _votes(entrants: DataFrame, history: DataFrame, spellings: DataFrame, min_vote: float) -> DataFrame:
     """One row with the ``FEATURES`` per entrant and ``uid`` that one of the entrant's clues votes for."""
     support = (
         lookup(history, spellings, ["letters"])
@@ -119,14 +122,13 @@ def _votes(entrants: DataFrame, history: DataFrame, spellings: DataFrame) -> Dat
         .groupBy("seen", "uid")
         .agg(F.sum("weight").alias("support"))
     )
-    favourites = support.groupBy("seen").agg(
-        F.max(F.struct("support", "uid")).alias("best"), F.sum("support").alias("all")
-    )
-    cast = lookup(entrants.select(*_ENTRANT, "start_date", _clues("letters")), favourites, ["seen"])
-    share = F.col("best.support") / F.col("all")
-    votes = cast.groupBy(*_ENTRANT, "best.uid").agg(
+    totals = support.groupBy("seen").agg(F.max(F.struct("support", "uid")).alias("best"), F.sum("support").alias("all"))
+    share = F.col("support") / F.col("all")
+    candidates = lookup(support, totals, ["seen"]).where((share >= min_vote) | (F.col("uid") == F.col("best.uid")))
+    cast = lookup(entrants.select(*_ENTRANT, "start_date", _clues("letters")), materialize(candidates), ["seen"])
+    votes = cast.groupBy(*_ENTRANT, "uid").agg(
         *(F.max(F.when(F.col("clue") == clue, share).otherwise(0)).alias(f"{clue}_vote") for clue in _CLUES),
-        F.log(F.max("best.support")).alias("log_support"),
+        F.log(F.max("support")).alias("log_support"),
         F.min("start_date").alias("day"),
     )
     careers = history.groupBy("uid").agg(F.min("start_date").alias("first"), F.max("start_date").alias("last"))

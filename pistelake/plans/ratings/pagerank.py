@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pistelake.operators.graphs import Graph
-from pistelake.plans.ratings.meetings import NotConvergedError, bout_graph
+from pistelake.operators.graphs import Graph, NotConvergedError
+from pistelake.plans.ratings.meetings import bout_graph
 from pistelake.sources.scratch import LoopState
 
 _STEPS_PER_PASS = 6

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pistelake.operators.graphs import Graph
+from pistelake.operators.graphs import Graph, NotConvergedError
 from pistelake.operators.joins import lookup
-from pistelake.plans.ratings.meetings import NotConvergedError, bout_graph
+from pistelake.plans.ratings.meetings import bout_graph
 from pistelake.sources.scratch import LoopState
 
 # Updating everyone at once makes pairs who only meet each other overshoot in turn. Momentum damps that,

@@ -43,11 +43,17 @@ class Scratch:
 
 
 class LoopState:
-    """The table that an iteration carries from pass to pass. Only the latest is kept on disk."""
+    """The table that an iteration carries from pass to pass. Only the latest stays on disk, and one ``kept``."""
 
     def __init__(self, rows: DataFrame):
-        self.rows = rows
-        self._scratch = None
+        self.rows = self.kept = rows
+        self._scratch = self._kept_scratch = None
+
+    def keep(self) -> None:
+        """Let the latest table outlast the passes to come, in place of the one kept so far."""
+        if self._kept_scratch:
+            self._kept_scratch.discard()
+        self.kept, self._kept_scratch, self._scratch = self.rows, self._scratch, None
 
     def advance(self, rows: DataFrame, **metrics: Column) -> dict:
         """Write the next table and return the given aggregates over it, which are taken while it is written."""

@@ -3,8 +3,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from pistelake.operators.graphs import NotConvergedError
 from pistelake.plans.ratings import queries
-from pistelake.plans.ratings.meetings import NotConvergedError
 from pistelake.plans.ratings.pagerank import pagerank
 from pistelake.plans.ratings.strengths import strengths
 from tests.support import frame, run_sql
