@@ -1,6 +1,8 @@
-"""Exact similarity joins whose work follows the number of matches rather than the number of pairs."""
+"""Similarity joins whose work follows the number of matches rather than the number of pairs."""
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pistelake.operators.joins import lookup
@@ -8,7 +10,8 @@ from pistelake.session import shuffle_partitions
 from pistelake.sources.scratch import materialize
 
 _COPIES_PER_BLOCK = 1_000
-_ROUNDING_SLACK = 1e-9
+# A band is as wide as it can be while two sets at the threshold still agree in it this often.
+_BAND_AGREEMENT = 0.07
 
 
 def one_edit_pairs(words: DataFrame) -> DataFrame:
@@ -38,11 +41,14 @@ def one_edit_pairs(words: DataFrame) -> DataFrame:
     return pairs.where(F.levenshtein("a", "b", threshold=2) > 0).select("a", "b").distinct()
 
 
-def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
-    """All pairs of owners ``a`` < ``b`` whose sets have a Jaccard ``similarity`` of at least ``threshold``.
+def similar_sets(members: DataFrame, threshold: float, min_size: int = 1, miss_rate: float = 0.01) -> DataFrame:
+    """The pairs of owners ``a`` < ``b`` whose sets have a Jaccard ``similarity`` of at least ``threshold``.
 
     ``members`` has the columns ``owner`` and ``item``; ``shared`` counts a pair's common items. Equal sets
     are compared only once, under a 128-bit fingerprint, and no set is ever gathered into an array.
+
+    The figures are exact and equal sets are always found. A pair right at the threshold is missed with a chance of
+    ``miss_rate``, and more similar ones far less often.
     """
     members = materialize(members.select("owner", "item").distinct())
     hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "item")).alias(f"hash{seed}") for seed in (1, 2)]
@@ -51,40 +57,37 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     sets = owners.groupBy("set").agg(F.min("owner").alias("id"), F.count("*").alias("copies"))
 
     items = lookup(members, sets.select("id", "set.size"), {"owner": "id"}).withColumnRenamed("owner", "id")
+    similar = _overlaps(candidate_pairs(items, threshold, miss_rate), members.toDF("id", "item"), threshold)
     copied = sets.where(F.col("copies") > 1).select("id", "id", "set.size", F.lit(1.0))
-    return _owner_pairs(_overlaps(items, threshold).union(copied), lookup(owners, sets, ["set"]))
+    return _owner_pairs(similar.union(copied), lookup(owners, sets, ["set"]))
 
 
-def _overlaps(items: DataFrame, threshold: float) -> DataFrame:
-    """The similar pairs among distinct sets, by prefix and positional filtering (Xiao et al., 2008).
+def candidate_pairs(items: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
+    """The pairs ``set_a``, ``set_b`` among ``items`` (``id``, ``size``, ``item``) that agree in a band of MinHashes.
 
-    Order the items from rare to common. At the first item that two sets share, their overlap is at most the
-    number of items that each has ``left``. So sets only need to meet on items that leave enough, and a
-    common item, which comes last, pairs nobody.
+    A band stands for several members at once. Sets that merely draw on the same few items, so that any single one
+    is common, therefore hardly ever meet. There are enough bands to miss a pair at the threshold with ``miss_rate``.
     """
-    frequencies = items.groupBy("item").agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1)
-    items = materialize(lookup(items, frequencies, ["item"]))
-    common_first = Window.partitionBy("id").orderBy(F.desc("frequency"))
-    left = items.groupBy("id", "frequency").agg(F.sum(F.count("*")).over(common_first).alias("left"))
-    placed = lookup(items, left, ["id", "frequency"])
-
-    def may_reach(overlap: Column, size_sum: Column) -> Column:
-        return overlap >= (size_sum - overlap) * (threshold - _ROUNDING_SLACK)
-
-    # The smaller set of a pair must do so against a partner of its own size, the larger against a subset.
-    smaller = placed.where(may_reach(F.col("left"), 2 * F.col("size"))).alias("a")
-    larger = placed.where(may_reach(F.col("left"), F.col("size") + F.col("left"))).alias("b")
-    size_sum = F.col("a.size") + F.col("b.size")
-    candidates = (
-        smaller.join(larger, "item")
-        .where(F.struct("a.size", "a.id") < F.struct("b.size", "b.id"))
-        .where(may_reach(F.least("a.left", "b.left"), size_sum))
-        .select(F.col("a.id").alias("set_a"), F.col("b.id").alias("set_b"), size_sum.alias("size_sum"))
+    width = int(math.log(_BAND_AGREEMENT, min(threshold, 0.9))) or 1
+    bands = math.ceil(math.log(miss_rate, 1 - threshold**width)) if threshold < 1 else 1
+    lowest = (F.expr(f"min(xxhash64({number}, hash)) AS lowest{number}") for number in range(bands * width))
+    signatures = items.select("id", "size", F.xxhash64("item").alias("hash")).groupBy("id", "size").agg(*lowest)
+    keys = (F.xxhash64(*signatures.columns[2 + band :: bands]) for band in range(bands))
+    banded = materialize(signatures.select("id", "size", F.explode(F.array(*keys)).alias("band")))
+    return (
+        banded.toDF("set_a", "size_a", "band")
+        .join(banded.toDF("set_b", "size_b", "band"), "band")
+        .where(F.col("set_a") < F.col("set_b"))
+        .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold)
+        .select("set_a", "set_b", (F.col("size_a") + F.col("size_b")).alias("size_sum"))
         .distinct()
     )
-    contents = items.select("id", "item")
-    items_of_a = lookup(candidates, contents, {"set_a": "id"})
-    common = lookup(items_of_a, contents, {"set_b": "id", "item": "item"}, "left_semi")
+
+
+def _overlaps(candidates: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    """The candidates that are similar, with their exact figures."""
+    items_of_a = lookup(candidates, items, {"set_a": "id"})
+    common = lookup(items_of_a, items, {"set_b": "id", "item": "item"}, "left_semi")
     similarity = F.col("shared") / (F.col("size_sum") - F.col("shared"))
     return (
         common.groupBy("set_a", "set_b", "size_sum")

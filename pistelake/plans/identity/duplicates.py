@@ -9,7 +9,7 @@ from pistelake.plans.facts.flatten import placings
 
 
 def near_duplicates(results: DataFrame, threshold: float = 0.6, min_placings: int = 5) -> DataFrame:
-    """All pairs of events in which mostly the same athletes took the same places. Tiny events agree by chance."""
+    """The pairs of events in which mostly the same athletes took the same places. Tiny events agree by chance."""
     members = (
         placings(results, ["uid", "place"])
         .where(is_known_uid(F.col("uid")) & F.col("place").isNotNull())

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pistelake.operators import ranges, similarity
-from pistelake.operators.graphs import Graph, communities, connected_components
+from pistelake.operators.graphs import Graph, NotConvergedError, communities, connected_components
 from pistelake.operators.joins import lookup
 from pistelake.operators.ordered import stretches, with_row_index
 from tests.brute_force import one_edit_apart
@@ -133,6 +133,12 @@ def test_a_hub_does_not_merge_communities(spark):
     assert sorted(members for _, members in found) == list(map(list, groups))
 
 
+def test_communities_that_are_still_forming_are_an_error(spark):
+    ring = [(n, (n + step) % 40, 1) for n in range(40) for step in (-1, 1)]
+    with pytest.raises(NotConvergedError):
+        communities(frame(spark, ring, "source int, target int, weight int"), max_passes=1)
+
+
 def test_one_edit_pairs(spark):
     words = ["".join(letters) for length in range(1, 5) for letters in product("ab\U0001f93a", repeat=length)]
     expected = [pair for pair in combinations(sorted(words), 2) if one_edit_apart(*pair)]
@@ -152,4 +158,18 @@ def test_similar_sets(spark, rng, monkeypatch, threshold):
     members = frame(
         spark, [(owner, item) for owner, items in enumerate(sets) for item in items] * 2, "owner int, item int"
     )
-    assert_same_rows(similarity.similar_sets(members, threshold, min_size=4), expected)
+    assert_same_rows(similarity.similar_sets(members, threshold, min_size=4, miss_rate=1e-6), expected)
+
+
+def test_a_league_of_twelve_gives_few_candidates_and_its_copies_are_found(spark, rng):
+    nights = [rng.sample(range(12), 12) for _ in range(1_000)]
+    # Three athletes trade places, which leaves 9 of 15 placings in common: just the threshold.
+    nights += [[*night[1:3], night[0], *night[3:]] for night in nights[:300]] + nights[300:400]
+    placings = [(night, 100 * uid + place) for night, uids in enumerate(nights) for place, uid in enumerate(uids)]
+    members = frame(spark, placings, "owner int, item int")
+    candidates = similarity.candidate_pairs(members.toDF("id", "item").withColumn("size", F.lit(12)), 0.6, 0.01)
+    assert candidates.count() < 0.003 * len(nights) ** 2 / 2
+
+    found = {(row.a, row.b): row.similarity for row in similarity.similar_sets(members, 0.6).collect()}
+    assert sum(found.get((night, night + 1_000)) == 0.6 for night in range(300)) >= 0.95 * 300
+    assert all(found[night, night + 1_000] == 1 for night in range(300, 400))
