@@ -12,7 +12,6 @@ from pistelake.functions.documents import results_absent
 from pistelake.functions.json_values import json_type, parse_object
 from pistelake.functions.python_literal import dict_to_json
 from pistelake.functions.triage import succeeded
-from pistelake.operators.spreading import spread
 from pistelake.plans.ingest.responses import without_repeats
 
 _LINEAGE_COLUMNS = ("doc_id", "batch_file", "loaded_at")
@@ -34,7 +33,7 @@ def field_profile(log: DataFrame) -> DataFrame:
         return F.struct(_year(competition["comp_start"]).alias("year"), F.array_distinct(fields).alias("fields"))
 
     members = F.map_from_entries(keep_last(F.map_entries(parse_object(F.col("body"), "map<string, variant>")), "key"))
-    answers = spread(log.where(succeeded()))
+    answers = log.where(succeeded())
     documents = answers.select("request_id", F.inline(F.array(let(members, describe)))).distinct()
     return (
         documents.select("year", F.inline("fields"))
@@ -49,7 +48,7 @@ def all_documents(log: DataFrame, bronze_tables: Mapping[str, DataFrame]) -> Dat
     The columns are ``source``, ``doc_id``, ``json``, the ``year`` of the competition, and ``unreadable``,
     which keeps the body or result text that could not be read.
     """
-    answers = spread(without_repeats(log.where(succeeded())))
+    answers = without_repeats(log.where(succeeded()))
     readable = parse_object(F.col("body"), "struct<>").isNotNull()
     fetched = answers.withColumn("readable", readable).select(
         F.lit("fetch_log").alias("source"),
@@ -57,7 +56,7 @@ def all_documents(log: DataFrame, bronze_tables: Mapping[str, DataFrame]) -> Dat
         F.when(F.col("readable"), F.col("body")).alias("json"),
         F.when(~F.col("readable"), F.col("body")).alias("unreadable"),
     )
-    landed = (_as_json(source, spread(table)) for source, table in bronze_tables.items())
+    landed = (_as_json(source, table) for source, table in bronze_tables.items())
     documents = reduce(DataFrame.unionByName, landed, fetched)
     return documents.withColumn("year", _year(F.get_json_object("json", "$.cmp.comp_start")))
 

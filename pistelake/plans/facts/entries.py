@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from pistelake.functions.athletes import is_known_uid, place_number
 from pistelake.operators.groups import first_per_group
 from pistelake.operators.joins import lookup
-from pistelake.operators.spreading import spread
 from pistelake.plans.facts.flatten import placings
 from pistelake.sources.inputs import Silver
 
@@ -37,7 +36,7 @@ def _registered_placings(silver: Silver) -> DataFrame:
     )
     codes = silver.events.select("event_key", "short_desc")
     # Rows left partitioned by event would keep Spark from reducing an athlete's repeats before the next shuffle.
-    results = spread(silver.results).join(codes, "event_key").join(dated, "comp_id")
+    results = silver.results.join(codes, "event_key").join(dated, "comp_id")
     return (
         placings(results, ["uid", "place", *_DETAILS], keep=["event_key", *_CONTEXT])
         .where(is_known_uid(F.col("uid")))

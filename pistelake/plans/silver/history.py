@@ -8,7 +8,6 @@ from pistelake.functions.athletes import is_known_uid
 from pistelake.functions.documents import final_placings, numbered_entries, recency, result_entries
 from pistelake.operators.joins import lookup
 from pistelake.operators.ordered import stretches, with_neighbour
-from pistelake.operators.spreading import spread
 from pistelake.plans.silver.models import identified_documents
 
 
@@ -63,7 +62,7 @@ def _first_and_last_deliveries(bronze: DataFrame) -> DataFrame:
     """
     documents = identified_documents(bronze)
     redelivered = documents.groupBy("comp_id").count().where(F.col("count") > 1)
-    parsed = spread(lookup(documents, redelivered, ["comp_id"], "left_semi")).select(
+    parsed = lookup(documents, redelivered, ["comp_id"], "left_semi").select(
         "comp_id", recency().alias("recency"), once(numbered_entries(result_entries())).alias("entries")
     )
     extremes = (

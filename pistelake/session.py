@@ -11,6 +11,8 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A result text can have several hundred kilobytes, so the default of 4,096 rows could take gigabytes per task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Results compress tenfold, so even a fraction of a megabyte is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "256k",
     # A document that repeats a key is still readable; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A batch in which a field is always null may leave its type open. Spark would take that for an integer.
