@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pistelake import schemas
 from pistelake.catalog import all_queries
+from pistelake.operators.confined_sql import run_confined
 from pistelake.plans.bronze.inspection import schema_json
 from pistelake.plans.facts.entries import entries
 from pistelake.plans.ingest.loader import Loader
@@ -18,7 +19,6 @@ from pistelake.plans.models import athlete_returns, bout_outcomes, field_sizes,
 from pistelake.plans.reports import views
 from pistelake.plans.silver.maintenance import control_totals, export_json
 from pistelake.session import build_session
-from pistelake.sources.drifted import read_drifted
 from pistelake.sources.inputs import read_archive, read_parquet
 from pistelake.sources.lake import Lake
 from pistelake.streaming.jobs import StreamJob, arriving
@@ -89,13 +89,14 @@ def _import(args: argparse.Namespace) -> None:
     """Copy staged batches into the lake in the order of their id ranges."""
     spark = build_session()
     lake = Loader.in_folder(spark, args.folder).lake
-    _deliver(import_batches(Lake(spark, args.staging), lake, args.prefix).imported.orderBy("import_order"), args)
+    report = import_batches(Lake(spark, args.staging), lake, args.prefix, others=args.all, into=args.into)
+    _deliver(report.imported.orderBy("import_order"), args)
 
 
 def _convert(args: argparse.Namespace) -> None:
     """Rewrite batches of older schemas into the lake as one batch, keeping every field."""
     spark = build_session()
-    Loader.in_folder(spark, args.folder).lake.add_batch(args.name, read_drifted(Lake(spark, args.batches)))
+    Loader.in_folder(spark, args.folder).lake.add_batch(args.name, Lake(spark, args.batches).read_every_field())
 
 
 def _refresh(args: argparse.Namespace) -> None:
@@ -115,7 +116,7 @@ def _update(args: argparse.Namespace) -> None:
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Rewrite the silver tables in the order of their keys, and the results without exact copies."""
+    """Rewrite the results without exact copies."""
     Lakehouse(build_session(), args.folder).compact()
 
 
@@ -131,10 +132,10 @@ def _train(args: argparse.Namespace) -> None:
 
 
 def _sql(args: argparse.Namespace) -> None:
-    """Run a SQL query against the silver tables, their flat forms and both reports."""
+    """Run a SQL query against bronze, the silver tables, their flat forms and both reports."""
     spark = build_session()
-    views.publish_views(Lakehouse(spark, args.folder).silver())
-    _deliver(views.run_query(spark, args.statement), args)
+    published = views.publish_views(Lakehouse(spark, args.folder).silver(), Loader.in_folder(spark, args.folder).lake)
+    _deliver(run_confined(spark, args.statement, published), args)
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -199,6 +200,8 @@ def _parser() -> argparse.ArgumentParser:
     importing = command("import", _import, folder, result)
     importing.add_argument("staging", help="the folder of staged batches")
     importing.add_argument("--prefix", default="initial", help="import the batches whose name starts with this")
+    importing.add_argument("--all", action="store_true", help="import all other batches too, after these and by name")
+    importing.add_argument("--into", help="a folder of the lake for these batches, if others have the same names")
 
     convert = command("convert", _convert, folder)
     convert.add_argument("batches", help="the folder of old batches")

@@ -8,7 +8,7 @@ from pistelake import schemas
 from pistelake.functions.arrays import keep_last
 from pistelake.functions.casts import to_id, to_integer
 from pistelake.functions.json_values import parse_leniently
-from pistelake.functions.python_literal import parse_dict
+from pistelake.functions.python_literal import parse_dict, parse_dict_the_legacy_way
 
 
 def competition_id() -> Column:
@@ -44,6 +44,11 @@ def result_entries() -> Column:
     return keep_last(F.map_entries(parse_dict(F.col("events"))), "key")
 
 
+def legacy_entries() -> Column:
+    """Like ``result_entries``, but as older tables read them, with the damage that the legacy repair does."""
+    return keep_last(F.map_entries(parse_dict_the_legacy_way(F.col("events"))), "key")
+
+
 def numbered_entries(entries: Column) -> Column:
     """The ``result_entries`` whose key is an integer, as ``event_number`` and JSON ``entry``.
 

@@ -34,13 +34,15 @@ def union_drifted(tables: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of the named tables, with the name as ``source``. Fields are matched by name at every depth."""
     names = sorted(tables)
     schema = reduce(common_type, (tables[name].schema for name in names))
-    widened = (
-        tables[name].select(F.lit(name).alias("source"), *_widen_fields(_column_named, tables[name].schema, schema))
-        for name in names
-    )
+    widened = (in_schema(tables[name], schema).select(F.lit(name).alias("source"), "*") for name in names)
     return reduce(DataFrame.union, widened)
 
 
+def in_schema(rows: DataFrame, schema: StructType) -> DataFrame:
+    """``rows`` with exactly the fields of ``schema``. Missing ones are null, and its types must hold the values."""
+    return rows.select(*_widen_fields(_column_named, rows.schema, schema))
+
+
 def schema_differences(tables: Mapping[str, DataFrame]) -> list[Difference]:
     """The fields that some table lacks or types differently."""
     leaves = {name: dict(leaf_types(table.schema)) for name, table in tables.items()}

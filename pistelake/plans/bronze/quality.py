@@ -16,7 +16,6 @@ from pistelake.functions.documents import (
     result_entries,
     results_absent,
 )
-from pistelake.operators.spreading import spread
 from pistelake.plans.silver.models import newest_documents
 from pistelake.sources.scratch import Scratch
 
@@ -37,11 +36,8 @@ def quarantine(bronze: DataFrame) -> DataFrame:
 
 
 def unidentified_documents(bronze: DataFrame) -> DataFrame:
-    """The quarantine of the competitions table: the documents that name no competition.
-
-    Their result texts stay behind in bronze, under their ``doc_id``. Taking a few along would mean reading all.
-    """
-    return bronze.where(competition_id().isNull()).drop("events").withColumn("reason", F.lit("bad_comp_id"))
+    """The quarantine of the competitions table: the whole documents that name no competition."""
+    return bronze.where(competition_id().isNull()).withColumn("reason", F.lit("bad_comp_id"))
 
 
 def unkeyed_listings(bronze: DataFrame) -> DataFrame:
@@ -123,7 +119,7 @@ def listing_mismatches(bronze: DataFrame) -> DataFrame:
 
 
 def _with_entries(bronze: DataFrame) -> DataFrame:
-    return spread(bronze).withColumn("entries", result_entries())
+    return bronze.withColumn("entries", result_entries())
 
 
 def _faults() -> Column:

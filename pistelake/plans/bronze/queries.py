@@ -1,6 +1,5 @@
 """The bronze jobs, run over a folder of input tables. What they write goes to scratch."""
 
-import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +17,8 @@ logger = logging.getLogger(__name__)
 
 
 def register_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the bronze files as a catalog table where they lie, and read every document through its name."""
-    lake = Lake(spark, table_path(data_dir, "results_bronze"))
-    name_of_this_lake = f"results_bronze_{hashlib.sha256(str(lake.root).encode()).hexdigest()[:12]}"
-    return inspection.document_summaries(lake.register(name_of_this_lake))
+    """Register the bronze files as a named table where they lie, and read every document through its name."""
+    return inspection.document_summaries(Lake(spark, table_path(data_dir, "results_bronze")).register())
 
 
 def bronze_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pistelake.functions.arrays import keep_last, once
-from pistelake.functions.documents import competition_id, result_entries, results_absent
-from pistelake.functions.python_literal import dict_to_json, legacy_repair, parse_dict_the_legacy_way
-from pistelake.operators.spreading import spread
+from pistelake.functions.arrays import once
+from pistelake.functions.documents import competition_id, legacy_entries, result_entries, results_absent
+from pistelake.functions.python_literal import dict_to_json, legacy_repair
 
 _NONE_INSIDE_A_WORD = r"None(?:(?=[A-Za-z])|(?<=[A-Za-z]None))"
 
 
 def repaired_strictly(bronze: DataFrame) -> DataFrame:
     """Each document's results as standard JSON of exactly the same value, or the reason why there is none."""
-    converted = spread(bronze).withColumn("converted", dict_to_json(F.col("events")))
+    converted = bronze.withColumn("converted", dict_to_json(F.col("events")))
     state = F.when(results_absent(), "absent").when(F.col("converted").isNull(), "unreadable").otherwise("ok")
     return converted.select(
         "doc_id", state.alias("state"), "converted.entries", F.col("converted.json").alias("events_json")
@@ -22,7 +21,7 @@ def repaired_strictly(bronze: DataFrame) -> DataFrame:
 
 def repaired_the_legacy_way(bronze: DataFrame) -> DataFrame:
     """Each document's results after the legacy repair, with how often it replaced 'None', and inside a word."""
-    return spread(bronze).select(
+    return bronze.select(
         "doc_id",
         legacy_repair(F.col("events")).alias("events_cleaned"),
         F.regexp_count("events", F.lit("None")).alias("nones_replaced"),
@@ -36,8 +35,7 @@ def legacy_damage(bronze: DataFrame) -> DataFrame:
     The ``effect`` is 'lost' if the repaired text cannot be parsed, so that all its events vanish, and
     'altered' if some of its entries come out with other values, such as a name without its 'None'.
     """
-    legacy_entries = keep_last(F.map_entries(parse_dict_the_legacy_way(F.col("events"))), "key")
-    readings = spread(bronze).withColumn("faithful", once(result_entries())).withColumn("legacy", once(legacy_entries))
+    readings = bronze.withColumn("faithful", once(result_entries())).withColumn("legacy", once(legacy_entries()))
     damaged = F.array_except("faithful", F.coalesce("legacy", F.array()))
     return readings.select(
         "doc_id",

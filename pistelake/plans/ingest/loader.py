@@ -17,23 +17,27 @@ from pistelake.operators import ranges
 from pistelake.operators.groups import first_per_group
 from pistelake.operators.joins import lookup
 from pistelake.plans.ingest.outcomes import accounting, failed_ids, within_runs, worklist
-from pistelake.plans.ingest.responses import ready_to_land
+from pistelake.plans.ingest.responses import ready_to_land, without_repeats
 from pistelake.session import run_together
 from pistelake.sources.files import AnyPath
+from pistelake.sources.journals import Journal
 from pistelake.sources.lake import Lake
 from pistelake.sources.ledger import Ledger
 from pistelake.sources.scratch import Scratch
-from pistelake.sources.tables import StoredTable
 
 
 @dataclass(frozen=True)
 class Loader:
-    """Lands runs in ``lake``. Bodies it cannot read go to ``unreadable``, each run's counts to ``summaries``."""
+    """Lands runs in ``lake``. Bodies it cannot read go to ``unreadable``, each run's counts to ``summaries``.
+
+    ``landed_runs`` remembers which run a batch name stands for, also if that run landed no document.
+    """
 
     lake: Lake
     ledger: Ledger
-    unreadable: StoredTable
-    summaries: StoredTable
+    unreadable: Journal
+    summaries: Journal
+    landed_runs: Journal
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: AnyPath) -> Self:
@@ -41,8 +45,9 @@ class Loader:
         return cls(
             Lake(spark, f"{folder}/bronze"),
             Ledger(spark, f"{folder}/bad_ids"),
-            StoredTable(spark, f"{folder}/unreadable_answers"),
-            StoredTable(spark, f"{folder}/run_summaries"),
+            Journal(spark, f"{folder}/unreadable_answers", schemas.FETCH_LOG),
+            Journal(spark, f"{folder}/run_summaries", schemas.RUN_SUMMARIES),
+            Journal(spark, f"{folder}/landed_runs", schemas.LANDED_RUNS),
         )
 
     def plan_range(self, id_lo: int, id_hi: int) -> DataFrame:
@@ -69,25 +74,34 @@ class Loader:
         batches = runs.select("load_id", "batch_file")
         with Scratch(spark) as scratch:
             bad_ids = self.ledger.ids()
-            requests = lookup(log, bad_ids, ["cmp_id"], "left_anti")
             summaries = batches.join(accounting(runs, log, bad_ids), "load_id")
             run_together(
                 spark,
-                lambda: self._land(runs, requests, scratch),
+                lambda: self._land(runs, log, bad_ids, scratch),
                 lambda: self.summaries.insert_missing(summaries, batches.columns),
             )
             self.ledger.append(failed_ids(within_runs(log, runs)))
         return self.summaries.read().join(batches, batches.columns, "left_semi")
 
-    def _land(self, runs: DataFrame, requests: DataFrame, scratch: Scratch) -> None:
+    def _land(self, runs: DataFrame, log: DataFrame, bad_ids: DataFrame, scratch: Scratch) -> None:
         stored = self.lake.read(schemas.LANDED)
-        pending = scratch.write(_pending_runs(runs, stored))
-        successes = within_runs(requests.where(succeeded()), pending)
-        answers = scratch.write(ready_to_land(first_per_group(successes, ["load_id", "cmp_id"], ["request_id"])))
+        pending = scratch.write(_pending_runs(runs, stored, self.landed_runs.read()))
+        answers = scratch.write(ready_to_land(first_answers(log, pending, bad_ids)))
+
+        self.unreadable.insert_missing(answers.where("NOT readable"), ["request_id"])
+        self.lake.land(as_landed(answers.where("readable"), _landing_time(runs, stored)), replacing=pending)
+        self.landed_runs.append(pending)
+
 
-        self.unreadable.insert_missing(answers.where("NOT readable").to(schemas.FETCH_LOG), ["request_id"])
-        replaced = (run.batch_file for run in pending.where("replaces").select("batch_file").toLocalIterator())
-        self.lake.land(as_landed(answers.where("readable"), _landing_time(runs, stored)), replaced)
+def first_answers(log: DataFrame, runs: DataFrame, bad_ids: DataFrame) -> DataFrame:
+    """Each run's first successful request for each id of its range that is not bad, with the run's columns.
+
+    The winners are chosen on narrow columns, so the bodies are shuffled once, by their ``request_id``.
+    """
+    successes = log.where(succeeded())
+    wanted = within_runs(lookup(successes.drop("body"), bad_ids, ["cmp_id"], "left_anti"), runs)
+    winners = first_per_group(wanted, ["load_id", "cmp_id"], ["request_id"])
+    return without_repeats(successes.select("request_id", "body").join(winners, "request_id"))
 
 
 def as_landed(answers: DataFrame, loaded_at: Column) -> DataFrame:
@@ -100,16 +114,15 @@ def _run_order() -> Column:
     return F.struct("started_at", "load_id")
 
 
-def _pending_runs(runs: DataFrame, stored: DataFrame) -> DataFrame:
-    """The latest run of each batch name, unless the lake has that batch from this run or a later one."""
+def _pending_runs(runs: DataFrame, stored: DataFrame, recorded: DataFrame) -> DataFrame:
+    """The latest run of each batch name, unless that run or a later one has been landed.
+
+    The lake's own documents vouch for a run that was stopped after landing and before being recorded.
+    """
     latest = first_per_group(runs, ["batch_file"], [_run_order().desc()])
-    landed = stored.groupBy("batch_file").agg(F.max(_run_order()).alias("landed_run"))
-    return (
-        latest.join(landed, "batch_file", "left")
-        .withColumn("replaces", F.col("landed_run").isNotNull())
-        .where(~F.col("replaces") | (_run_order() > F.col("landed_run")))
-        .drop("landed_run")
-    )
+    landed = recorded.union(stored.select(*recorded.columns)).groupBy("batch_file")
+    compared = latest.join(landed.agg(F.max(_run_order()).alias("landed_run")), "batch_file", "left")
+    return compared.where(F.col("landed_run").isNull() | (_run_order() > F.col("landed_run"))).drop("landed_run")
 
 
 def _landing_time(runs: DataFrame, stored: DataFrame) -> Column:

@@ -1,17 +1,13 @@
 """Importing the batches of the first, historical load from a staging folder into the lake."""
 
 import logging
-import re
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pistelake.functions.batch_names import range_start
-from pistelake.operators.joins import lookup
 from pistelake.operators.ordered import with_row_index
-from pistelake.sources.copying import copy_files
-from pistelake.sources.files import unescaped
 from pistelake.sources.lake import Lake
 from pistelake.sources.scratch import materialize
 
@@ -19,33 +15,35 @@ logger = logging.getLogger(__name__)
 
 
 class ImportReport(NamedTuple):
-    """The batches that are in the lake now, in their order, and those whose name has no range start."""
+    """Of the staged batches with the prefix: those with a range start, in their order, and those without."""
 
     imported: DataFrame
     unnumbered: DataFrame
 
 
-def import_batches(staging: Lake, lake: Lake, prefix: str = "initial") -> ImportReport:
+def import_batches(
+    staging: Lake, lake: Lake, prefix: str = "initial", *, others: bool = False, into: str | None = None
+) -> ImportReport:
     """Copy the staged batches whose name starts with ``prefix``, byte for byte, whatever their schemas.
 
-    The executors copy all files at once. The batches then appear one by one in the numeric order of their
-    ranges. Those that the lake already has are skipped, so a stopped import can simply be run again.
+    They count as loaded in the numeric order of their ranges, after those of earlier imports. With ``others``, all
+    remaining batches follow by name. ``into`` names a folder of the lake, for stagings whose batches share names.
+    A stopped import can simply be run again.
     """
-    files = materialize(_staged_files(staging).where(F.col("batch_file").startswith(prefix)).hint("rebalance"))
-    batches = files.select("entry", "batch_file", range_start(F.col("batch_file")).alias("range_start")).distinct()
-    numbered = with_row_index(batches.dropna(subset="range_start"), ["range_start", "batch_file"], "import_order")
+    has_prefix = F.col("batch_file").startswith(prefix)
+    files = staging.files().withColumn("range_start", F.when(has_prefix, range_start(F.col("batch_file"))))
+    files = materialize(files.where(has_prefix | F.lit(others)).hint("rebalance"))
+    batches = files.where(has_prefix).select("batch_file", "range_start").distinct()
     unnumbered = batches.where(F.col("range_start").isNull()).select("batch_file")
     left_behind, example = unnumbered.agg(F.count("*"), F.min("batch_file")).first()
-    if left_behind:
+    if left_behind and not others:
         logger.warning("%d batches stay in staging as their names have no range start, e.g. %s", left_behind, example)
 
-    missing = numbered.join(_staged_files(lake).select("entry").distinct(), "entry", "left_anti")
-    with lake.incoming() as incoming:
-        target = F.concat(F.lit(f"{incoming}/"), "relative_path").alias("target")
-        copy_files(lookup(files, missing, ["entry"], "left_semi").select(F.col("path").alias("source"), target))
-        for batch in missing.orderBy("import_order").toLocalIterator():
-            (incoming / batch.entry).move_to(lake.root / batch.entry)
-    return ImportReport(numbered.drop("entry"), unnumbered)
+    picked = files.withColumn("is_other", F.col("range_start").isNull()).where(~F.col("is_other") | F.lit(others))
+    picked = picked.withColumn("relative_path", F.concat_ws("/", F.lit(into), "relative_path"))
+    lake.copy_in(picked, ["is_other", "range_start", "batch_file", "relative_path"])
+    numbered = with_row_index(batches.dropna(subset="range_start"), ["range_start", "batch_file"], "import_order")
+    return ImportReport(numbered, unnumbered)
 
 
 def batch_sizes(batches: DataFrame, lake: Lake) -> DataFrame:
@@ -53,10 +51,3 @@ def batch_sizes(batches: DataFrame, lake: Lake) -> DataFrame:
     sizes = lake.read().groupBy("batch_file")
     sizes = sizes.agg(F.count("*").alias("documents"), F.sum(F.length("events")).alias("events_chars"))
     return batches.join(sizes, "batch_file", "left").fillna(0, ["documents", "events_chars"])
-
-
-def _staged_files(folder: Lake) -> DataFrame:
-    """Each file with its path below the folder, the top-level ``entry`` that holds it, and that batch's name."""
-    relative_path = F.regexp_replace("path", rf"\A{re.escape(str(folder.root))}/", "")
-    entry = F.substring_index(relative_path, "/", 1)
-    return folder.files().withColumns({"relative_path": relative_path, "entry": entry, "batch_file": unescaped(entry)})

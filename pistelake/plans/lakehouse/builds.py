@@ -10,7 +10,11 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pistelake import schemas
+from pistelake.operators.schema_union import in_schema
 from pistelake.plans.bronze.quality import parse_once
+from pistelake.plans.ingest.staging import import_batches
+from pistelake.plans.lakehouse.audits import competition_overview
 from pistelake.plans.reports.recording import unrecorded_results
 from pistelake.plans.reports.wins import most_wins
 from pistelake.plans.silver import integrity, maintenance, merges, models
@@ -18,6 +22,7 @@ from pistelake.session import prepare, run_together
 from pistelake.sources.files import AnyPath
 from pistelake.sources.inputs import Silver
 from pistelake.sources.lake import Lake
+from pistelake.sources.layouts import Buckets, Layout
 from pistelake.sources.scratch import Scratch
 from pistelake.sources.tables import MergeCounts, StoredTable
 
@@ -34,20 +39,20 @@ class Lakehouse:
         self.competitions = StoredTable(spark, f"{folder}/competitions", models.COMPETITIONS_LAYOUT)
         self.events = StoredTable(spark, f"{folder}/events", models.EVENTS_LAYOUT)
         self.results = StoredTable(spark, f"{folder}/results", models.RESULT_HISTORY_LAYOUT)
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine")
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine", Layout(buckets=Buckets("doc_id")))
         self.key_report = StoredTable(spark, f"{folder}/key_report")
         self.most_wins = StoredTable(spark, f"{folder}/most_wins")
         self.unrecorded_results = StoredTable(spark, f"{folder}/unrecorded_results")
 
     def silver(self) -> Silver:
-        """The current versions of the three silver tables."""
+        """The three silver tables as they are now."""
         return Silver(self.competitions.read(), self.events.read(), self.results.read())
 
     def refresh(self, lake: Lake) -> None:
         """Rebuild everything from the lake alone. Each table's key is verified before it is published."""
         tag = f"refresh from {lake.fingerprint()}"
-        bronze = lake.read()
-        keyed_results = StoredTable(self.spark, self.results.root, models.RESULTS_LAYOUT)
+        bronze = _bronze(lake)
+        keyed = StoredTable(self.spark, self.results.root, self.results.layout._replace(primary_key="event_key"))
         with Scratch(self.spark) as scratch:
             parsed = cache(partial(parse_once, bronze, scratch))
             first_tables = {
@@ -56,8 +61,8 @@ class Lakehouse:
                 self.events: lambda: models.events(bronze),
             }
             self._unless_done(_rebuild, tag, first_tables)
-            results = {keyed_results: lambda: models.clustered_results(parsed().documents, self.events.read())}
-            self._unless_done(_rebuild, tag, results)
+            results = {keyed: lambda: models.clustered_results(parsed().documents, self.events.read(), keyed.layout)}
+            self._unless_done(partial(_rebuild, distributed=True), tag, results)
         self._write_reports(tag, audit_keys=False)
 
     def adopt(self, history: Silver) -> None:
@@ -76,7 +81,7 @@ class Lakehouse:
         results loses all its stored ones. Broken keys in the merged tables show in ``key_report``.
         """
         tag = f"update from {lake.fingerprint()}"
-        bronze = lake.read()
+        bronze = _bronze(lake)
         competitions, events = models.competitions(bronze), models.events(bronze)
 
         def merge_results() -> MergeCounts:
@@ -96,14 +101,8 @@ class Lakehouse:
         self._write_reports(tag, audit_keys=True)
 
     def compact(self) -> None:
-        """Drop exact copies from the results, and undo the scattering of keys over files that merges leave behind."""
-        results = maintenance.without_copies(self.results.read()).drop("copies")
-        run_together(
-            self.spark,
-            self.competitions.compact,
-            self.events.compact,
-            lambda: self.results.replace(results, self.results.tag()),
-        )
+        """Drop exact copies from the results."""
+        self.results.replace(maintenance.without_copies(self.results.read()).drop("copies"), self.results.tag())
         self._write_reports(f"compaction after {self.most_wins.tag()}", audit_keys=True)
 
     def _write_reports(self, tag: str, *, audit_keys: bool) -> None:
@@ -124,8 +123,22 @@ class Lakehouse:
             run_together(self.spark, *pending)
 
 
-def _rebuild(table: StoredTable, tag: str, build: Callable[[], DataFrame]) -> None:
-    table.replace(build(), tag)
+def import_and_refresh(spark: SparkSession, stagings: Mapping[str, Lake], folder: AnyPath) -> DataFrame:
+    """Import all batches of the named stagings, the oldest staging first, rebuild, and sum up each competition."""
+    lake, lakehouse = Lake(spark, f"{folder}/bronze"), Lakehouse(spark, folder)
+    for name, staging in stagings.items():
+        import_batches(staging, lake, others=True, into=name)
+    lakehouse.refresh(lake)
+    return competition_overview(_bronze(lake), lakehouse.silver())
+
+
+def _bronze(lake: Lake) -> DataFrame:
+    """The declared fields of the named bronze table. Any others stay in the lake."""
+    return in_schema(lake.register(), schemas.BRONZE)
+
+
+def _rebuild(table: StoredTable, tag: str, build: Callable[[], DataFrame], *, distributed: bool = False) -> None:
+    table.replace(build(), tag, distributed=distributed)
     logger.info("rebuilt %s (%s)", table.root, tag)
 
 

@@ -1,14 +1,24 @@
 """The end-to-end runs, over a folder of input tables. What they write goes to scratch."""
 
+import logging
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pistelake.plans.ingest.loader import Loader
+from pistelake.plans.lakehouse import audits
 from pistelake.plans.lakehouse.builds import Lakehouse
-from pistelake.plans.reports.wins import most_won_first
+from pistelake.plans.reports.wins import most_wins, most_won_first
+from pistelake.plans.silver import models
 from pistelake.session import run_together
-from pistelake.sources.inputs import read_archive, read_table, table_path
+from pistelake.sources.inputs import Silver, read_archive, read_table, table_path
 from pistelake.sources.lake import Lake
-from pistelake.sources.scratch import scratch_folder
+from pistelake.sources.scratch import materialize, scratch_folder
+from pistelake.sources.tables import scratch_table
+
+logger = logging.getLogger(__name__)
+
+AUDIT_DATE = datetime(2026, 2, 1)
 
 
 def lakehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +48,20 @@ def responses_to_unrecorded_report(spark: SparkSession, data_dir: str) -> DataFr
     loader.load_runs(read_table(spark, data_dir, "load_runs"), read_table(spark, data_dir, "fetch_log"))
     lakehouse.refresh(loader.lake)
     return lakehouse.unrecorded_results.read()
+
+
+def most_wins_as_of(spark: SparkSession, data_dir: str, as_of: datetime = AUDIT_DATE) -> DataFrame:
+    """The most-wins report as bronze stood at a given time."""
+    return audits.most_wins_at(read_table(spark, data_dir, "results_bronze"), as_of)
+
+
+def legacy_build_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the results table as the legacy build made it, and show which most-wins figures change without it."""
+    bronze = read_table(spark, data_dir, "results_bronze")
+    events = materialize(models.events(bronze))
+    legacy = scratch_table(spark, "legacy_results").replace(models.legacy_results(bronze, events))
+    repeated = scratch_table(spark, "repeated_event_keys")
+    if count := repeated.replace(audits.repeated_event_keys(legacy)).count():
+        logger.warning("the legacy results repeat %d event keys, which are listed in %s", count, repeated.root)
+    old_report = most_wins(Silver(models.competitions(bronze), events, legacy))
+    return audits.compare_reports(old_report, audits.most_wins_from_bronze(bronze))

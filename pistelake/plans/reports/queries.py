@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pistelake.operators.confined_sql import run_confined
 from pistelake.plans.facts.bouts import dated_bouts
 from pistelake.plans.facts.entries import entries, entry_facts, winning_entries
 from pistelake.plans.reports import careers, participation, rankings, recording, rivalries, sketches, views, wins
+from pistelake.plans.reports.publication import publish_results
 from pistelake.sources.inputs import read_archive, read_table
+from pistelake.sources.scratch import scratch_folder
 from pistelake.sources.tables import scratch_table
 
 
@@ -112,5 +115,9 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exploratory_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored history as views, and run a member's overview of the event types against them."""
-    views.publish_views(read_archive(spark, data_dir))
-    return views.run_query(spark, views.EVENT_TYPE_OVERVIEW)
+    return run_confined(spark, views.EVENT_TYPE_OVERVIEW, views.publish_views(read_archive(spark, data_dir)))
+
+
+def publish_competition_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release all final placings, and return the index of competitions with their first event and its winners."""
+    return publish_results(read_archive(spark, data_dir), scratch_folder(spark, "release"))

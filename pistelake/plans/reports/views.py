@@ -1,12 +1,11 @@
 """An environment in which members explore the results with SQL of their own."""
 
-from pyspark.sql import DataFrame, SparkSession
-
 from pistelake.plans.facts import bouts, flatten
 from pistelake.plans.facts.entries import entry_facts
 from pistelake.plans.reports.recording import unrecorded_results
 from pistelake.plans.reports.wins import most_wins
 from pistelake.sources.inputs import Silver
+from pistelake.sources.lake import BRONZE_TABLE, Lake
 
 # An example of a member's query: each event type's size, its gaps in the record, and its most decorated name.
 EVENT_TYPE_OVERVIEW = """
@@ -29,8 +28,8 @@ FROM figures GROUP BY event ORDER BY events DESC, event
 """
 
 
-def publish_views(silver: Silver) -> list[str]:
-    """Register the silver tables, their flat forms and both reports as views of the session, and list their names.
+def publish_views(silver: Silver, lake: Lake | None = None) -> list[str]:
+    """Register the silver tables, their flat forms, both reports and any ``lake`` as views, and list their names.
 
     The views hold no data. A query's filters and columns reach the files through them.
     """
@@ -49,9 +48,6 @@ def publish_views(silver: Silver) -> list[str]:
     }
     for name, view in views.items():
         view.createOrReplaceTempView(name)
+    if lake is not None:
+        views[BRONZE_TABLE] = lake.register()
     return list(views)
-
-
-def run_query(spark: SparkSession, sql: str) -> DataFrame:
-    """Run a member's query. Statements that would change anything fail to parse, as only a query fits in brackets."""
-    return spark.sql(f"SELECT * FROM (\n{sql.strip().removesuffix(';')}\n)")

@@ -1,6 +1,6 @@
 """Merging newly built silver rows into stored tables instead of rebuilding them.
 
-Each merge publishes one new version or none, so it can be stopped at any point and run again.
+A merge takes effect wholly or not at all, so it can be stopped at any point and run again.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pistelake.sources.tables import MergeCounts, StoredTable
 
 
 def upsert(table: StoredTable, rows: DataFrame, key: str, tag: str | None = None) -> MergeCounts:
-    """Replace or insert ``rows`` by ``key``. A row that is already stored as it is causes no file to be rewritten."""
+    """Replace or insert ``rows`` by ``key``. A row that is already stored as it is touches no partition."""
     if table.exists():
         rows = rows.subtract(table.read().select(*rows.columns))
     return table.merge(rows, [key], tag=tag)

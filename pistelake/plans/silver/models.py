@@ -10,17 +10,26 @@ from pyspark.sql import functions as F
 
 from pistelake import schemas
 from pistelake.functions.casts import empty_to_null, to_date, to_id, to_integer
-from pistelake.functions.documents import competition_id, delivered_events, has_event_key, newest_first, result_entries
+from pistelake.functions.documents import (
+    competition_id,
+    delivered_events,
+    has_event_key,
+    legacy_entries,
+    newest_first,
+    numbered_entries,
+    result_entries,
+)
 from pistelake.functions.json_values import parse_leniently
 from pistelake.operators.groups import first_per_group
-from pistelake.session import shuffle_partitions
-from pistelake.sources.tables import Layout
+from pistelake.operators.joins import lookup
+from pistelake.sources.layouts import Buckets, Layout
 
 COMPETITIONS_LAYOUT = Layout(partition_by=("comp_year", "category"), cluster_by=("comp_id",), primary_key="comp_id")
 EVENTS_LAYOUT = Layout(partition_by=("short_desc", "category"), cluster_by=("event_id",), primary_key="event_key")
 RESULTS_LAYOUT = Layout(cluster_by=("event_key",), primary_key="event_key")
 # The stored history repeats event keys, and nothing tells which version is right. They are reported, not refused.
-RESULT_HISTORY_LAYOUT = Layout(cluster_by=("event_key",))
+# Merges replace whole competitions, which the buckets keep together.
+RESULT_HISTORY_LAYOUT = Layout(cluster_by=("event_key",), buckets=Buckets("comp_id"))
 
 # The service numbers events across competitions, so an event that moves keeps this identity.
 EVENT_IDENTITY = ("event_id_text", "short_desc")
@@ -102,24 +111,33 @@ def results(bronze: DataFrame, events: DataFrame) -> DataFrame:
     Documents are deduplicated before their text is parsed, and entries are joined to their events while
     they are still compact text.
     """
-    documents = newest_documents(bronze).withColumn("entries", result_entries())
-    return _typed(_entries_by_event(documents, events))
+    entries = newest_documents(bronze).select("comp_id", F.inline(delivered_events(result_entries())))
+    return _typed(_event_keys(events).join(entries, ["comp_id", "event_number"]))
 
 
-def clustered_results(parsed_documents: DataFrame, events: DataFrame) -> DataFrame:
-    """Like ``results``, from documents that already have their ``entries``, and in ranges of event keys.
+def clustered_results(parsed_documents: DataFrame, events: DataFrame, layout: Layout = RESULTS_LAYOUT) -> DataFrame:
+    """Like ``results``, from documents that already have their ``entries``, and distributed for ``layout``.
 
-    Choosing ranges takes a pass over the rows. Doing that before they are typed spares the writer from
-    typing them twice.
+    Each event learns its competition's newest document from narrow columns, so the entries are shuffled only for
+    one join and for the ranges. Choosing those takes a pass over the rows, which is why they are typed last.
     """
-    entries = _entries_by_event(newest_documents(parsed_documents), events)
-    return _typed(entries.repartitionByRange(shuffle_partitions(events.sparkSession), "event_key"))
+    documents, version = identified_documents(parsed_documents), ["comp_id", "loaded_at", "doc_id"]
+    newest = first_per_group(documents.select(*version), ["comp_id"], newest_first())
+    entries = documents.select(*version, F.inline(delivered_events(F.col("entries"))))
+    joined = lookup(_event_keys(events), newest, ["comp_id"]).join(entries, [*version, "event_number"])
+    # A batch that has been copied under another name repeats its documents, numbers and all.
+    joined = first_per_group(joined, [*version, "event_number", "event_key"], ["event_id"])
+    return _typed(layout.distributed(joined, costly=True))
 
 
-def _entries_by_event(documents: DataFrame, events: DataFrame) -> DataFrame:
-    entries = documents.select("comp_id", F.inline(delivered_events(F.col("entries"))))
-    keys = events.select("event_key", "event_id", "comp_id", F.col("event_num").alias("event_number"))
-    return keys.join(entries, ["comp_id", "event_number"])
+def legacy_results(bronze: DataFrame, events: DataFrame) -> DataFrame:
+    """The results table as older builds made it: after the legacy repair, and from every document, not the newest."""
+    entries = identified_documents(bronze).select("comp_id", F.inline(numbered_entries(legacy_entries())))
+    return _typed(_event_keys(events).join(entries, ["comp_id", "event_number"]))
+
+
+def _event_keys(events: DataFrame) -> DataFrame:
+    return events.select("event_key", "event_id", "comp_id", F.col("event_num").alias("event_number"))
 
 
 def _typed(entries: DataFrame) -> DataFrame:

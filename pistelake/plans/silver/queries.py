@@ -10,8 +10,9 @@ from pistelake.plans.bronze import quality
 from pistelake.plans.silver import history, integrity, maintenance, merges, models
 from pistelake.session import run_together
 from pistelake.sources.inputs import read_archive, read_table
+from pistelake.sources.layouts import Layout
 from pistelake.sources.scratch import Scratch, materialize, scratch_folder
-from pistelake.sources.tables import Layout, scratch_table
+from pistelake.sources.tables import scratch_table
 
 logger = logging.getLogger(__name__)
 
@@ -37,7 +38,8 @@ def results_silver(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda: quality.parse_once(bronze, scratch),
             lambda: scratch.write(models.events(bronze)),
         )
-        stored = _store(models.clustered_results(parsed.documents, events), models.RESULTS_LAYOUT, parsed.quarantine)
+        results = models.clustered_results(parsed.documents, events)
+        stored = _store(results, models.RESULTS_LAYOUT, parsed.quarantine, distributed=True)
     return stored.select(
         "event_key",
         "event_id",
@@ -108,7 +110,7 @@ def placing_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def results_compact_and_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the stored results without exact copies, in files with disjoint ranges of event keys."""
-    table = scratch_table(spark, "results", models.RESULT_HISTORY_LAYOUT)
+    table = scratch_table(spark, "results", Layout(cluster_by=("event_key",)))
     compacted = table.replace(maintenance.without_copies(read_table(spark, data_dir, "archive_results")))
     return maintenance.version_summary(compacted)
 
@@ -119,7 +121,8 @@ def results_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.control_totals(maintenance.export_json(read_table(spark, data_dir, "archive_results"), folder))
 
 
-def _store(rows: DataFrame, layout: Layout, set_aside: DataFrame) -> DataFrame:
+def _store(rows: DataFrame, layout: Layout, set_aside: DataFrame, *, distributed: bool = False) -> DataFrame:
     spark = rows.sparkSession
     table, quarantined = scratch_table(spark, "silver", layout), scratch_table(spark, "quarantine")
-    return run_together(spark, lambda: table.replace(rows), lambda: quarantined.replace(set_aside))[0]
+    steps = lambda: table.replace(rows, distributed=distributed), lambda: quarantined.replace(set_aside)
+    return run_together(spark, *steps)[0]

@@ -65,6 +65,14 @@ FETCH_LOG = record(
     body=TEXT,
 )
 
+# What the loader keeps: the ids that each run accounts for, and the run that each batch name stands for.
+RUN_SUMMARIES = record(
+    load_id=ID,
+    batch_file=TEXT,
+    **dict.fromkeys(["range_ids", "known_bad", "successful", "new_bad", "unsuccessful", "total", "unaccounted"], ID),
+)
+LANDED_RUNS = record(batch_file=TEXT, started_at=TIME, load_id=ID)
+
 # One landed document. ``events`` is a Python dict literal from event number to EVENT_RESULTS.
 BRONZE = record(
     doc_id=ID,
@@ -79,6 +87,7 @@ BRONZE = record(
 # Documents landed from the request log also tell which request and run they came from, and how many
 # entries their results have, so that a load can be checked without reading the texts.
 LANDED = StructType([*BRONZE, *record(load_id=ID, started_at=TIME, requested_id=ID, delivered_events=INT)])
+SET_ASIDE = StructType([*BRONZE, *record(reason=TEXT)])
 
 COMPETITIONS = record(
     comp_id=ID,

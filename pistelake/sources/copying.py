@@ -11,14 +11,14 @@ def copy_files(files: DataFrame) -> int:
     """Copy each row's ``source`` to its ``target`` and return the number of files. A failed copy fails the job.
 
     Files are streamed through Arrow's file systems, which take their credentials from the executor's
-    environment. A retried task writes the same bytes again, so targets should lie in a folder that is
-    published only afterwards.
+    environment. A target appears only when it is complete, and one that exists is left alone.
     """
 
     # Self-contained, so that executors need only pyarrow and not this package.
     def copy(batches):
         import posixpath
         import shutil
+        import uuid
 
         from pyarrow.fs import FileSystem
 
@@ -26,12 +26,18 @@ def copy_files(files: DataFrame) -> int:
             for file in batch.to_pylist():
                 source_fs, source = FileSystem.from_uri(file["source"])
                 target_fs, target = FileSystem.from_uri(file["target"])
-                target_fs.create_dir(posixpath.dirname(target))
+                if target_fs.get_file_info(target).is_file:
+                    continue
+                target_fs.create_dir(folder := posixpath.dirname(target))
+                # An object store shows an upload only once it is closed, and would copy it again for a rename.
+                pending = target if target_fs.type_name in ("s3", "gcs") else f"{folder}/.{uuid.uuid4().hex}.pending"
                 with (
                     source_fs.open_input_stream(source, compression=None) as reader,
-                    target_fs.open_output_stream(target, compression=None) as writer,
+                    target_fs.open_output_stream(pending, compression=None) as writer,
                 ):
                     shutil.copyfileobj(reader, writer, 8 << 20)
+                if pending != target:
+                    target_fs.move(pending, target)
             yield batch
 
     uris = files.select(*(arrow_uri(F.col(end)).alias(end) for end in ("source", "target")))

@@ -1,30 +1,48 @@
-"""Reading a folder of Parquet batches whose writers each chose their own schema."""
+"""Reading Parquet files whose writers each chose their own schema."""
 
+from collections import defaultdict
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pistelake import schemas
-from pistelake.operators.schema_union import leaf_types, union_drifted
-from pistelake.session import prepare
-from pistelake.sources.files import arrow_uri, literal_path
-from pistelake.sources.lake import Lake, with_lineage
+from pistelake.sources.files import Location, arrow_uri, literal_path
 
 
-def read_drifted(batches: Lake) -> DataFrame:
-    """All documents of the folder in the bronze schema, widened by whatever other fields they have.
+def scans(folder: Location) -> list[DataFrame]:
+    """Scans that together read every field of every file below a folder.
 
-    One scan cannot read a field that is a number in some files and text in others. So the executors read
-    the files' footers, and the files of each schema get a scan of their own.
+    That is a single scan if the files only differ in which fields they have. But one scan cannot read a field that
+    is a number in some files and text in others. Then the files of each schema get a scan of their own.
     """
-    spark = prepare(batches.spark)
-    tables = {"bronze": spark.read.schema(schemas.BRONZE).parquet()}
-    # Only paths are collected, which Spark has to hold for the scans anyway.
-    for digest, paths in _schema_digests(batches.files()).groupBy("digest").agg(F.collect_list("path")).collect():
-        tables[f"schema {digest}"] = with_lineage(spark.read.parquet(*map(literal_path, paths)))
-    documents = union_drifted(tables).drop("source")
-    if misfits := sorted(set(leaf_types(schemas.BRONZE)) - set(leaf_types(documents.schema))):
-        raise ValueError(f"some batches in {batches.root} cannot be given the bronze fields {misfits}")
-    return documents
+    try:
+        return [folder.spark.read.options(recursiveFileLookup=True, mergeSchema=True).parquet(literal_path(folder))]
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return []
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    # Only paths are fetched, a partition at a time. Spark has to hold them for the scans in any case.
+    paths = defaultdict(list)
+    for path, digest in _schema_digests(listing(folder)).toLocalIterator():
+        paths[digest].append(literal_path(path))
+    return [folder.spark.read.parquet(*paths[digest]) for digest in sorted(paths)]
+
+
+def listing(folder: Location) -> DataFrame:
+    """One row per data file below a folder: ``path``, ``modificationTime`` and ``length``. No content is read."""
+    paths = [literal_path(folder)] if folder.exists() else []
+    return folder.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).drop("content")
+
+
+def distinct_schemas(files: DataFrame) -> list[StructType]:
+    """The schemas that occur among the files in the column ``path``. The executors read the footers."""
+    examples = _schema_digests(files).groupBy("digest").agg(F.min("path")).collect()
+    return [files.sparkSession.read.parquet(literal_path(path)).schema for _, path in examples]
 
 
 def _schema_digests(files: DataFrame) -> DataFrame:

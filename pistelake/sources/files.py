@@ -2,12 +2,17 @@
 
 import re
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from os import PathLike
 from typing import Self
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# A call to the file system is mostly waiting.
+_CONCURRENT_CALLS = 16
+
 
 class Location:
     """A file or folder, reached through Hadoop with the session's credentials."""
@@ -34,16 +39,10 @@ class Location:
         """Whether there is a file here, as opposed to a folder or nothing."""
         return self._fs.isFile(self._path)
 
-    def size(self) -> int:
-        """The length of this file in bytes."""
-        return self._fs.getFileStatus(self._path).getLen()
-
-    def children(self) -> list[str]:
-        """The sorted names in this folder, without those that Spark hides. A missing folder has none."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def glob(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a pattern, relative to it. A missing folder has none."""
+        found = self._fs.globStatus(self._path_class(f"{literal_path(self)}/{pattern}")) or []
+        return [status.getPath().toString().removeprefix(f"{self}/") for status in found]
 
     def make_folder(self) -> None:
         """Create this folder and its parents, as far as they are missing."""
@@ -76,6 +75,16 @@ class Location:
         finally:
             stream.close()
 
+    def replace_text(self, text: str) -> None:
+        """Give a small file new content in one step, so that no reader sees it half written."""
+        draft = Location(self.spark, f"{self}.{uuid.uuid4().hex}.draft")
+        draft.write_text(text)
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(draft._path, self._path, options)
+
 
 AnyPath = str | PathLike | Location
 
@@ -103,6 +112,12 @@ class TemporaryFolder(Location):
         self.discard()
 
 
+def for_each(action: Callable[[str], None], paths: Iterable[str]) -> None:
+    """Make the file system calls for many paths side by side. If one fails, so does the call."""
+    with ThreadPoolExecutor(_CONCURRENT_CALLS) as pool:
+        list(pool.map(action, paths))
+
+
 def arrow_uri(path: Column) -> Column:
     """A path that Spark has listed as the URI under which Arrow's file systems find it."""
     uri = F.url_encode(F.regexp_replace(path, r"\As3[an]:", "s3:"))

@@ -1,115 +1,178 @@
-"""The bronze lake: a folder of named Parquet batches, each a file or a folder of files."""
+"""The bronze lake: a folder of named Parquet batches.
+
+A batch is a file or folder at the top of the lake, or a folder ``batch=<name>`` further down, as Spark writes them.
+"""
 
 import re
 import uuid
-from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from pistelake import schemas
-from pistelake.sources.files import AnyPath, Location, TemporaryFolder, literal_path, unescaped
-
-# Publishing a batch is one call to the file system, which is mostly waiting.
-_CONCURRENT_RENAMES = 16
+from pistelake.operators.ordered import with_row_index
+from pistelake.operators.schema_union import common_type, in_schema, leaf_types
+from pistelake.session import prepare
+from pistelake.sources import drifted
+from pistelake.sources.copying import copy_files
+from pistelake.sources.files import AnyPath, Location, TemporaryFolder, for_each, unescaped
+from pistelake.sources.journals import Journal, write_once
+from pistelake.sources.scratch import Scratch
+
+BRONZE_TABLE = "results_bronze"
+
+# An imported file is entered twice: with its place in the load order before it is copied, and as finished afterwards.
+_IMPORTS = schemas.record(
+    relative_path=schemas.TEXT, batch_file=schemas.TEXT, load_order=schemas.ID, finished=BooleanType()
+)
+# About 100 MB. The list of a lake with more imported files is joined by a shuffle.
+_MAX_BROADCAST_IMPORTS = 2_000_000
+_SCHEME_AND_HOST = r"\A[\w+.-]+:(?://[^/]*)?"
 
 
 class Lake:
-    """Batches are prepared in a hidden folder and appear by one rename, so readers see them whole or not at all."""
+    """Readers see a batch whole or not at all, whatever its schema."""
 
     def __init__(self, spark: SparkSession, path: AnyPath):
-        self.spark = spark
+        self.spark = prepare(spark)
         self.root = Location(spark, path)
-
-    def batches(self) -> dict[str, str]:
-        """The name of every batch, with the file or folder name that it is stored under."""
-        return {unquote(entry): entry for entry in self.root.children()}
+        self._imports = Journal(spark, self.root / "_imports/files", _IMPORTS)
 
     def read(self, schema: StructType = schemas.BRONZE) -> DataFrame:
-        """All documents as of now."""
-        paths = [literal_path(self.root)] if self.root.exists() else []
-        return with_lineage(self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths))
+        """All documents as of now, with just the fields of ``schema``."""
+        return in_schema(self.read_every_field(schema), schema)
+
+    def read_every_field(self, declared: StructType = schemas.BRONZE) -> DataFrame:
+        """All documents as of now, with the ``declared`` fields and whatever others any batch has."""
+        scans = [self._with_lineage(scan) for scan in drifted.scans(self.root)]
+        schema = _widened(declared, (scan.schema for scan in scans))
+        if not scans:
+            return self.spark.read.schema(schema).parquet()
+        return reduce(DataFrame.union, (in_schema(scan, schema) for scan in scans))
+
+    def register(self, table: str = BRONZE_TABLE) -> DataFrame:
+        """Let the session's SQL name ``read_every_field``. Calling it again picks up new batches."""
+        catalog = self.spark.catalog
+        if catalog.tableExists(table) and not catalog.getTable(table).isTemporary:
+            raise ValueError(f"the name {table} is taken by a table of the catalog")
+        self.read_every_field().createOrReplaceTempView(table)
+        return self.spark.table(table)
 
     def files(self) -> DataFrame:
-        """One row per data file: ``path``, ``modificationTime`` and ``length``. No content is read."""
-        paths = [literal_path(self.root)] if self.root.exists() else []
-        return self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).drop("content")
+        """Each data file's ``path`` and ``relative_path``, and its batch's ``batch_path`` and name, ``batch_file``."""
+        relative_path = self._relative(F.col("path"))
+        places = {"relative_path": relative_path, "batch_path": _batch_path(relative_path)}
+        return drifted.listing(self.root).withColumns(places | {"batch_file": _batch_name(relative_path)})
 
     def fingerprint(self) -> str:
-        """A text that changes whenever a file is added, removed or rewritten.
+        """A text that changes whenever a file is added, removed or rewritten, or an import finishes.
 
         A missing folder has none, so that a mistyped path cannot rebuild tables from nothing.
         """
         if not self.root.exists():
             raise FileNotFoundError(f"there is no lake at {self.root}")
-        files = self.files()
+        files = drifted.listing(self.root).union(drifted.listing(self._imports.root))
         count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
         return f"{count} files, digest {digest}"
 
-    def register(self, table: str) -> DataFrame:
-        """Make the lake an external catalog table. No file is rewritten; calling it again picks up new batches."""
-        catalog = self.spark.catalog
-        if not catalog.tableExists(table):
-            catalog.createTable(table, str(self.root), "parquet", schemas.BRONZE, recursiveFileLookup="true")
-        details = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)", {"table": table})
-        location = details.where(F.col("col_name") == "Location").first()
-        if location is None or str(Location(self.spark, location.data_type)) != str(self.root):
-            raise ValueError(f"the name {table} is taken by something other than {self.root}")
-        catalog.refreshTable(table)
-        return self.spark.table(table)
-
-    def incoming(self) -> TemporaryFolder:
-        """A folder on the lake's file system that readers of the lake do not see."""
-        return TemporaryFolder(self.spark, self.root, "_incoming")
-
     def add_batch(self, name: str, documents: DataFrame) -> None:
         """Write ``documents`` as one snappy batch, without a shuffle, unless the lake has a batch of that name."""
-        target = self.root / _visible(name)
-        if not target.exists():
-            with self.incoming() as incoming:
-                documents.write.parquet(str(incoming / "batch"), compression="snappy")
-                (incoming / "batch").move_to(target)
+        visible = re.sub(r"\A[_.]", lambda first: f"%{ord(first[0]):02X}", name)
+        write_once(documents, self.root, visible)
 
-    def land(self, documents: DataFrame, replacing: Iterable[str] = ()) -> None:
-        """Write one snappy batch per ``batch_file`` in a single job. A large batch is split over several files.
+    def land(self, documents: DataFrame, replacing: DataFrame | None = None) -> None:
+        """Write one snappy batch per ``batch_file``. A large batch is split over files, and all appear by one rename.
 
-        The batches named in ``replacing`` are kept under ``_superseded`` once the new ones are written.
-        Any other batch that is in the way is an error.
+        The batches whose ``batch_file`` is in ``replacing`` are kept under ``_superseded`` once the new are written.
         """
-        with self.incoming() as incoming:
-            written = incoming / "batches"
+        landing = uuid.uuid4().hex
+        with TemporaryFolder(self.spark, self.root, "_incoming") as incoming:
             by_batch = documents.withColumn("batch", F.col("batch_file")).hint("rebalance", "batch")
-            by_batch.write.parquet(str(written), partitionBy="batch", compression="snappy")
-            stored = self.batches()
-            for name in replacing:
-                (self.root / stored[name]).move_to(self.root / f"_superseded/{uuid.uuid4().hex}/{stored[name]}")
-
-            def publish(partition: str) -> None:
-                (written / partition).move_to(self.root / _visible(partition.removeprefix("batch=")))
-
-            with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
-                list(pool.map(publish, written.children()))
-
-
-def with_lineage(scanned: DataFrame) -> DataFrame:
-    """Fill in ``batch_file``, ``loaded_at`` and ``doc_id`` for files that hold nothing but the service's fields.
-
-    They come from the file's name, its modification time and the row's position in it.
-    """
-    name = unescaped(F.col("_metadata.file_name"))
-    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    lineage = {
-        "batch_file": name,
-        "loaded_at": F.convert_timezone(None, F.lit("UTC"), modified),
-        "doc_id": F.shiftleft(F.crc32(name), 31) + F.col("_metadata.row_index"),
-    }
-    stored = {column: F.coalesce(column, value) for column, value in lineage.items() if column in scanned.columns}
-    return scanned.withColumns(lineage | stored)
-
-
-def _visible(entry: str) -> str:
-    """Escape a first character that would make Spark skip the batch."""
-    return re.sub(r"\A[_.]", lambda first: f"%{ord(first[0]):02X}", entry)
+            by_batch.write.parquet(str(incoming / "batches"), partitionBy="batch", compression="snappy")
+            if replacing is not None:
+                replaced = self.files().join(replacing, "batch_file", "left_semi").select("batch_path").distinct()
+                paths = (row.batch_path for row in replaced.toLocalIterator())
+                for_each(lambda path: (self.root / path).move_to(self.root / f"_superseded/{landing}/{path}"), paths)
+            (incoming / "batches").move_to(self.root / f"landed-{landing}")
+
+    def copy_in(self, files: DataFrame, order: Sequence[str]) -> None:
+        """Copy another lake's ``files`` to their ``relative_path`` here, as loaded in the given ``order``.
+
+        The executors write to the final names. The order is recorded before and the end after, and readers skip
+        the files in between. Files that have been imported, and batches that came in another way, are left out.
+        """
+        self.root.make_folder()
+        with Scratch(self.spark) as scratch:
+            known = self._imported()
+            pending = files.join(known.where("finished"), "relative_path", "left_anti")
+            present = self.files().join(known, "relative_path", "left_anti").select("batch_file").distinct()
+            pending = scratch.write(pending.join(present, "batch_file", "left_anti"))
+            if not (found := drifted.distinct_schemas(pending)):
+                return
+            _widened(schemas.BRONZE, found)
+
+            numbered = with_row_index(pending.join(known, "relative_path", "left_anti"), order, "load_order")
+            load_order = F.col("load_order") + known.agg(F.zeroifnull(F.max("load_order"))).scalar()
+            self._imports.add_batch(uuid.uuid4().hex, numbered.withColumn("load_order", load_order))
+            target = F.concat(F.lit(f"{self.root}/"), "relative_path")
+            copy_files(pending.select(F.col("path").alias("source"), target.alias("target")))
+            self._imports.add_batch(uuid.uuid4().hex, pending.withColumn("finished", F.lit(True)))
+
+    def _imported(self) -> DataFrame:
+        entries = self._imports.read().fillna(False).groupBy("relative_path")
+        return entries.agg(*(F.max(name).alias(name) for name in _IMPORTS.names[1:]))
+
+    def _with_lineage(self, scanned: DataFrame) -> DataFrame:
+        """Fill in ``batch_file``, ``loaded_at`` and ``doc_id`` for files that hold nothing but the service's fields.
+
+        Nobody knows when an imported file was fetched. It counts as loaded at the start of 1970, and its documents are
+        numbered in load order. A file that was just put into the lake has only its modification time to go by.
+        """
+        path, row = self._relative(unescaped(F.col("_metadata.file_path"))), F.col("_metadata.row_index")
+        modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+        lineage = {
+            "batch_file": _batch_name(path),
+            "loaded_at": F.convert_timezone(None, F.lit("UTC"), modified),
+            "doc_id": F.shiftleft(F.crc32(path), 31) + row,
+        }
+        rows = scanned.select("*", "_metadata")
+        if self._imports.root.exists():
+            imports, imported = self._imported().select(F.struct("*").alias("_import")), F.col("_import")
+            if self._imports.read().count() <= _MAX_BROADCAST_IMPORTS:
+                imports = F.broadcast(imports)
+            rows = rows.join(imports, path == imported.relative_path, "left")
+            rows = rows.where(imported.isNull() | imported.finished)
+            recorded = {
+                "batch_file": imported.batch_file,
+                "loaded_at": F.when(imported.isNotNull(), F.lit("1970-01-01").cast("timestamp_ntz")),
+                "doc_id": F.shiftleft(imported.load_order, 32) + row,
+            }
+            lineage = {name: F.coalesce(recorded[name], value) for name, value in lineage.items()}
+        stored = {name: F.coalesce(name, value) for name, value in lineage.items() if name in scanned.columns}
+        return rows.withColumns(lineage | stored).drop("_metadata", "_import")
+
+    def _relative(self, path: Column) -> Column:
+        """A file's path below the lake, or its name if the lake is that one file."""
+        root = re.sub(_SCHEME_AND_HOST, "", str(self.root))
+        below = F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), F.lit(len(root.rstrip("/")) + 2))
+        return F.when(below != "", below).otherwise(root.rpartition("/")[2])
+
+
+def _batch_path(relative_path: Column) -> Column:
+    return F.regexp_extract(relative_path, r"\A(?:(?:[^/]*/)*?batch=)?[^/]*", 0)
+
+
+def _batch_name(relative_path: Column) -> Column:
+    folders = r"\A(?:[^/]*/)*batch=(?:__HIVE_DEFAULT_PARTITION__\z)?"
+    return unescaped(F.regexp_replace(_batch_path(relative_path), folders, ""))
+
+
+def _widened(declared: StructType, found: Iterable[StructType]) -> StructType:
+    """The declared schema with all further fields that were found. A declared field of another shape is an error."""
+    schema = reduce(common_type, found, declared)
+    if misfits := sorted(set(leaf_types(declared)) - set(leaf_types(schema))):
+        raise ValueError(f"some batches cannot be given the bronze fields {misfits}")
+    return schema

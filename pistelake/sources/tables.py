@@ -1,177 +1,182 @@
-"""Parquet tables that change in one step.
+"""Parquet tables that are replaced whole or partition by partition.
 
-Spark's overwrite modes delete old files before the new ones are in place, so a reader may see half a
-table and a crash may lose rows. Here every write goes to a new folder, ``data/write=<id>``, and then a
-small file, ``versions/<n>.json``, names the paths that make up the table. Nothing is ever deleted.
-A table takes one writer at a time.
+Spark's overwrite modes delete old files before the new ones are in place, so a crash may lose rows. Here a whole
+table goes to a new folder under ``data``, to which ``current.json`` then points. A merge stages the partitions that
+it touches and then swaps them in, setting the old ones aside under ``superseded``. A table takes one writer at a time.
 """
 
+import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from pistelake.operators.constraints import verify_key
 from pistelake.operators.joins import lookup
-from pistelake.session import shuffle_partitions
-from pistelake.sources.files import AnyPath, Location, literal_path
+from pistelake.sources.files import AnyPath, Location, TemporaryFolder, for_each
+from pistelake.sources.layouts import UNORDERED, Buckets, Layout
 from pistelake.sources.scratch import Scratch, scratch_folder
-from pistelake.sources.versions import Version, Versions
 
-_SALT = "_salt"
-# Spark would put empty text into the partition folder for null.
-_EMPTY_PARTITION = "__EMPTY_TEXT__"
+_STAGED = "_staged"
 
 
-@dataclass(frozen=True)
-class Layout:
-    """How a table's rows are arranged in files, and the key that is verified before a version is published."""
+class MergeCounts(NamedTuple):
+    """The numbers of rows that a merge took out and put in."""
 
-    partition_by: tuple[str, ...] = ()
-    cluster_by: tuple[str, ...] = ()
-    primary_key: str | None = None
+    removed: int
+    inserted: int
 
 
-UNORDERED = Layout()
+class _Current(NamedTuple):
+    """What a table's pointer says."""
 
+    folder: Location
+    schema: StructType
+    layout: Layout
+    tag: str | None
 
-class MergeCounts(NamedTuple):
-    """The numbers of rows that a merge took out and put in."""
+    def read(self) -> DataFrame:
+        if staged := self.partitions(self.folder / _STAGED):
+            return self.read_partitions({*staged, *self.partitions(self.folder)})
+        return self.layout.read(self.folder, self.schema)
 
-    removed: int
-    inserted: int
+    def read_partitions(self, partitions: Iterable[str]) -> DataFrame:
+        """A staged partition counts from the moment that all of its merge are staged, wherever the swap has got to."""
+        staged = set(self.partitions(self.folder / _STAGED))
+        paths = (f"{_STAGED}/{path}" if path in staged else path for path in partitions)
+        return self.layout.read_partitions(self.folder, [p for p in paths if (self.folder / p).exists()], self.schema)
+
+    def partitions(self, folder: Location) -> list[str]:
+        levels = self.layout.folders(self.schema)
+        return folder.glob("/".join(f"{level}=*" for level in levels)) if levels else []
 
 
 class StoredTable:
-    """A versioned table in a folder. A ``tag`` records what a version was built from, so restarts can skip it."""
+    """A table in a folder. Its ``tag`` notes what it was last built from, so that a restart can skip it.
+
+    ``layout`` applies when the whole table is written. Reads and merges follow the layout that it was written with.
+    """
 
     def __init__(self, spark: SparkSession, path: AnyPath, layout: Layout = UNORDERED):
         self.spark = spark
         self.root = Location(spark, path)
         self.layout = layout
-        self._versions = Versions(self.root / "versions")
-        self._listed_paths: list[str] | None = None
-        self._listed_rows: DataFrame | None = None
+        self._pointer = self.root / "current.json"
 
     def exists(self) -> bool:
-        """Whether any version has been published."""
-        return self._versions.latest() is not None
+        """Whether the table has been published."""
+        return self._pointer.exists()
 
     def tag(self) -> str | None:
-        """The tag of the current version."""
-        version = self._versions.latest()
-        return version and version.tag
+        """The tag of the last write."""
+        return self._current().tag if self.exists() else None
 
     def read(self) -> DataFrame:
-        """The current version. The DataFrame stays valid and unchanged when later versions are published."""
-        return self._open(self._current())
+        """The table as it is now. The DataFrame outlasts a ``replace``, but must be read before the next ``merge``."""
+        return self._current().read()
 
     def matching(self, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The stored rows that agree with some row of ``keys`` in the columns ``on``."""
-        return _matching(self.read(), keys, on)
+        """The stored rows that agree with some row of ``keys`` in the columns ``on``, from just their buckets."""
+        current = self._current()
+        layout, keys = current.layout, keys.select(*on).distinct()
+        if layout.buckets and layout.buckets.column in on and not layout.partition_by:
+            buckets = keys.select(layout.partition(current.schema)).distinct().collect()
+            return lookup(current.read_partitions(row.partition for row in buckets), keys, on, "left_semi")
+        return lookup(current.read(), keys, on, "left_semi")
 
     def with_stored(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """``rows`` together with the stored rows that share their key ``on``, for merges that combine the two."""
         return rows.unionByName(self.matching(rows, on)) if self.exists() else rows
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Publish ``rows`` as the whole table and return them as read back."""
-        return self._publish([self._write(self._arranged(rows))], rows.schema, tag)
+    def replace(self, rows: DataFrame, tag: str | None = None, *, distributed: bool = False) -> DataFrame:
+        """Publish ``rows`` as the whole table and return them as read back. ``distributed`` ones need no shuffle."""
+        written = _Current(self.root / f"data/{uuid.uuid4().hex}", rows.schema, self.layout, tag)
+        self.layout.write(rows if distributed else self.layout.distributed(rows), written.folder)
+        table = written.read()
+        if self.layout.primary_key:
+            verify_key(table, self.layout.primary_key)
+        self._publish(written)
+        return table
 
     def start_from(self, rows: DataFrame) -> None:
-        """Copy an existing table, unless this one has a version. Rows are shuffled only to partition them."""
+        """Copy an existing table, unless this one has been published."""
         if not self.exists():
-            copied = self._arranged(rows) if self.layout.partition_by else rows
-            self._publish([self._write(copied)], rows.schema, None)
-
-    def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add ``rows`` without reading or rewriting any stored file. Repeating a tagged call adds nothing."""
-        if tag is None or tag != self.tag():
-            paths = self._current().paths if self.exists() else []
-            self._publish([*paths, self._write(self._arranged(rows))], rows.schema, tag)
-
-    def insert_missing(self, rows: DataFrame, on: Sequence[str]) -> None:
-        """Add the rows whose key ``on`` is not stored yet, so that repeating the call adds nothing."""
-        self.append(lookup(rows, self.read().select(*on), on, "left_anti") if self.exists() else rows)
+            self.replace(rows)
 
     def merge(
         self, rows: DataFrame, on: Sequence[str], keys: DataFrame | None = None, tag: str | None = None
     ) -> MergeCounts:
         """Remove the stored rows that match ``keys`` in the columns ``on``, and insert ``rows``.
 
-        ``keys`` defaults to those of ``rows``. Only files that hold a removed row are rewritten, and as
-        tables are clustered by key, neighbouring keys touch few files.
+        ``keys`` defaults to those of ``rows``. Only partitions that lose or gain a row are rewritten.
         """
         if not self.exists():
             return MergeCounts(0, self.replace(rows, tag).count())
-        stored = self.read()
+        current = self._current()
+        if not current.layout.folders(current.schema):
+            raise ValueError(f"{self.root} has no partitions to merge into")
         with Scratch(self.spark) as scratch:
-            rows = scratch.write(rows)
+            # Both may stem from this table, whose files are about to move.
+            rows = scratch.write(rows.select(*current.schema.names))
             keys = rows.select(*on).distinct() if keys is None else scratch.write(keys.select(*on).distinct())
-            matches = _matching(stored.select(*on, "_metadata.file_path"), keys, on)
-            # One row per touched file: no more than the list of files that Spark itself holds for the scan.
-            removed = {_relative(uri): count for uri, count in matches.groupBy("file_path").count().collect()}
-            counts = MergeCounts(sum(removed.values()), rows.count())
-            if any(counts):
-                rewritten = _salted(rows)
-                if removed:
-                    touched = self._scan(self._current()._replace(paths=list(removed)))
-                    rewritten = lookup(_salted(touched), keys, on, "left_anti").unionByName(rewritten)
-                untouched = sorted({_relative(uri) for uri in stored.inputFiles()} - removed.keys())
-                self._publish([*untouched, self._write(self._arranged(rewritten))], stored.schema, tag)
-        return counts
-
-    def compact(self) -> None:
-        """Rewrite the table, which after many appends consists of many small files."""
-        rows = self.read()
-        self.replace(rows if self.layout.cluster_by else rows.hint("rebalance"), self.tag())
-
-    def _current(self) -> Version:
-        version = self._versions.latest()
-        if version is None:
+            self._swap_in(current)
+
+            partition = current.layout.partition(current.schema)
+            changes = rows.select(partition, F.lit(True).alias("is_new"))
+            changes = changes.union(self.matching(keys, on).select(partition, F.lit(False))).groupBy("partition")
+            counts = F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new")
+            touched = changes.agg(*counts).collect()
+            if touched:
+                if key := current.layout.primary_key:
+                    verify_key(lookup(current.read(), keys, on, "left_anti").union(rows), key)
+                stored = current.read_partitions(row.partition for row in touched)
+                merged = lookup(_salted(stored), keys, on, "left_anti").union(_salted(rows))
+                self._stage(current, merged, [row.partition for row in touched if not row.new])
+                self._swap_in(current)
+        if tag != current.tag:
+            self._publish(current._replace(tag=tag))
+        return MergeCounts(sum(row.old for row in touched), sum(row.new for row in touched))
+
+    def _stage(self, current: _Current, rows: DataFrame, may_be_empty: Sequence[str]) -> None:
+        with TemporaryFolder(self.spark, self.root, "_draft") as draft:
+            written = draft / "partitions"
+            current.layout.write(current.layout.distributed(rows, "_salt").drop("_salt"), written)
+            for partition in may_be_empty:
+                (written / partition).make_folder()
+            written.move_to(current.folder / _STAGED)
+
+    def _swap_in(self, current: _Current) -> None:
+        """Put the staged partitions in place. After a stop, the next merge goes on where this has left off."""
+        staged, superseded = current.folder / _STAGED, self.root / f"superseded/{uuid.uuid4().hex}"
+
+        def swap(partition: str) -> None:
+            if (place := current.folder / partition).exists():
+                place.move_to(superseded / partition)
+            (staged / partition).move_to(place)
+
+        if staged.exists():
+            for_each(swap, current.partitions(staged))
+            staged.move_to(superseded / _STAGED)
+
+    def _current(self) -> _Current:
+        if not self.exists():
             raise FileNotFoundError(f"no table has been published at {self.root}")
-        return version
-
-    def _open(self, version: Version) -> DataFrame:
-        """Written files never change, so a version is listed only once."""
-        if version.paths != self._listed_paths:
-            self._listed_rows, self._listed_paths = self._scan(version), version.paths
-        return self._listed_rows
-
-    def _scan(self, version: Version) -> DataFrame:
-        reader = self.spark.read.schema(version.schema).option("basePath", f"{self.root}/data")
-        rows = reader.parquet(*(literal_path(f"{self.root}/data/{path}") for path in version.paths))
-        return _with_text_replaced(rows, version.partition_by, _EMPTY_PARTITION, "").select(*version.schema.names)
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Sort ``rows`` into ranges of the layout's columns. Ranges also split a large partition over many tasks."""
-        order = [*self.layout.partition_by, *self.layout.cluster_by]
-        if order and _SALT in rows.columns:
-            order.append(_SALT)
-        if self.layout.partition_by:
-            rows = _with_text_replaced(rows, self.layout.partition_by, "", _EMPTY_PARTITION)
-            rows = rows.repartitionByRange(shuffle_partitions(self.spark), *order).sortWithinPartitions(*order)
-        elif order:
-            rows = rows.orderBy(*order)
-        return rows.drop(_SALT)
-
-    def _write(self, rows: DataFrame) -> str:
-        folder = f"write={uuid.uuid4()}"
-        rows.write.parquet(f"{self.root}/data/{folder}", partitionBy=self.layout.partition_by, compression="snappy")
-        return folder
-
-    def _publish(self, paths: list[str], schema: StructType, tag: str | None) -> DataFrame:
-        version = Version(paths, schema, list(self.layout.partition_by), tag)
-        table = self._open(version)
-        if self.layout.primary_key:
-            verify_key(table, self.layout.primary_key)
-        self._versions.add(version)
-        return table
+        said = json.loads(self._pointer.read_text())
+        layout = Layout(**said["layout"])
+        layout = layout._replace(buckets=layout.buckets and Buckets(*layout.buckets))
+        return _Current(self.root / said["folder"], StructType.fromJson(said["schema"]), layout, said["tag"])
+
+    def _publish(self, current: _Current) -> None:
+        said = {
+            "folder": str(current.folder).removeprefix(f"{self.root}/"),
+            "tag": current.tag,
+            "layout": current.layout._asdict(),
+            "schema": current.schema.jsonValue(),
+        }
+        self._pointer.replace_text(json.dumps(said))
 
 
 def scratch_table(spark: SparkSession, name: str, layout: Layout = UNORDERED) -> StoredTable:
@@ -179,24 +184,6 @@ def scratch_table(spark: SparkSession, name: str, layout: Layout = UNORDERED) ->
     return StoredTable(spark, scratch_folder(spark, name), layout)
 
 
-def _matching(stored: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A semi-join that lets Parquet skip the row groups whose ids all lie outside those of ``keys``."""
-    if isinstance(stored.schema[on[0]].dataType, IntegralType):
-        leading = F.col(on[0])
-        lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
-        stored = stored.where(leading.between(lowest, highest) | leading.isNull())
-    return lookup(stored, keys.select(*on).distinct(), on, "left_semi")
-
-
-def _with_text_replaced(rows: DataFrame, columns: Sequence[str], old: str, new: str) -> DataFrame:
-    texts = [name for name in columns if rows.schema[name].dataType == StringType()]
-    return rows.replace(old, new, texts) if texts else rows
-
-
 def _salted(scanned: DataFrame) -> DataFrame:
     """Let the ranges of a sort split one key's rows. A row's place in its file stays the same when a task is redone."""
-    return scanned.withColumn(_SALT, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-
-
-def _relative(file_uri: str) -> str:
-    return unquote(file_uri[file_uri.rindex("/data/write=") + len("/data/") :])
+    return scanned.withColumn("_salt", F.xxhash64("_metadata.file_name", "_metadata.row_index"))

@@ -2,15 +2,16 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from pistelake.session import prepare
 from pistelake.sources.files import AnyPath, Location, literal_path
+from pistelake.sources.layouts import Buckets, Layout
 from pistelake.sources.scratch import Scratch
-from pistelake.sources.tables import Layout, StoredTable
+from pistelake.sources.tables import StoredTable
 
 
 def arriving(spark: SparkSession, path: AnyPath, schema: StructType, files_per_batch: int = 10_000) -> DataFrame:
@@ -35,6 +36,15 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     return seen.where("_is_new").drop("_is_new")
 
 
+def total_once(name: str, batch: str) -> Column:
+    """The sum of an amount over a key's stored row and its rows from a micro-batch, whose ``last_batch`` is null.
+
+    A stored row names the last micro-batch that was added to it, so a repeat of that one adds nothing.
+    """
+    last_batch = F.col("last_batch")
+    return F.when(F.max(last_batch) == batch, F.max_by(name, last_batch)).otherwise(F.sum(name)).alias(name)
+
+
 class StreamJob(ABC):
     """A stream whose checkpoint and tables lie together in one folder.
 
@@ -76,9 +86,10 @@ class StreamJob(ABC):
         self.start(rows).awaitTermination()
         return self.result()
 
-    def table(self, name: str, *cluster_by: str) -> StoredTable:
-        """One of the job's tables."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", Layout(cluster_by=cluster_by))
+    def table(self, name: str, buckets: Buckets, *then_by: str) -> StoredTable:
+        """One of the job's tables. A micro-batch reads and rewrites only the ``buckets`` of its own keys."""
+        layout = Layout(buckets=buckets, cluster_by=(buckets.column, *then_by))
+        return StoredTable(self.spark, f"{self.folder}/{name}", layout)
 
     def _process(self, changes: DataFrame, batch_id: int) -> None:
         # The micro-batch is read back through the job's session. The stream's own session turns off adaptive

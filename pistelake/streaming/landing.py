@@ -10,7 +10,9 @@ from pistelake.plans.ingest.loader import as_landed
 from pistelake.plans.ingest.responses import ready_to_land, without_repeats
 from pistelake.session import run_together
 from pistelake.sources.files import AnyPath
+from pistelake.sources.journals import Journal
 from pistelake.sources.lake import Lake
+from pistelake.sources.layouts import Buckets
 from pistelake.sources.scratch import Scratch
 from pistelake.streaming.jobs import StreamJob
 
@@ -20,7 +22,7 @@ class AnswerLanding(StreamJob):
 
     Every micro-batch becomes one batch of the lake. Streams that share a lake need different prefixes.
     The numbers of the requests seen so far are kept in a table. They rise with time, so a micro-batch
-    reads only the recent end of it.
+    reads only a few of its buckets.
     """
 
     source_schema = schemas.FETCH_LOG
@@ -32,8 +34,8 @@ class AnswerLanding(StreamJob):
         self.bad_ids = bad_ids
         self.lake = lake or Lake(spark, f"{folder}/bronze")
         self.prefix = prefix
-        self.quarantine = self.table("quarantine")
-        self.seen = self.table("seen_requests")
+        self.quarantine = Journal(spark, f"{folder}/quarantine", schemas.FETCH_LOG)
+        self.seen = self.table("seen_requests", Buckets("request_id", neighbours=1 << 20))
 
     def changes(self, rows: DataFrame) -> DataFrame:
         return rows.where(succeeded())
@@ -50,9 +52,9 @@ class AnswerLanding(StreamJob):
         run_together(
             self.spark,
             lambda: self._land(answers.where("readable"), f"{self.prefix}-{batch}.parquet"),
-            lambda: self.quarantine.append(answers.where("NOT readable").to(schemas.FETCH_LOG), batch),
+            lambda: self.quarantine.add_batch(batch, answers.where("NOT readable")),
         )
-        self.seen.append(changes.select("request_id"), batch)
+        self.seen.merge(changes.select("request_id"), ["request_id"])
 
     def result(self) -> DataFrame:
         """Every request that was landed or set aside, as read back from both destinations."""

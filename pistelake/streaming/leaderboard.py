@@ -6,19 +6,20 @@ from pyspark.sql import functions as F
 from pistelake import schemas
 from pistelake.functions.documents import delivered_events, final_placings, newest_first, result_entries
 from pistelake.operators.groups import first_per_group
-from pistelake.operators.joins import lookup
 from pistelake.plans.reports import wins
 from pistelake.plans.silver import models
 from pistelake.session import run_together
 from pistelake.sources.files import AnyPath
+from pistelake.sources.layouts import Buckets
 from pistelake.sources.scratch import Scratch
 from pistelake.streaming.jobs import StreamJob
 
 _COMPETITION = ["comp_id"]
-# The numeric id adds nothing to an event's identity, but lets a lookup skip files.
+# The numeric id adds nothing to an event's identity, but tells its bucket.
 _EVENT = ("event_id", *models.EVENT_IDENTITY)
 _CLAIM = (*_EVENT, "comp_id")
 _REPORT_ROW = ["name", "event"]
+_ENTRY = [*_REPORT_ROW, "comp_id"]
 
 
 class WinsLeaderboard(StreamJob):
@@ -27,16 +28,23 @@ class WinsLeaderboard(StreamJob):
     Three tables stand in for the earlier batch files: each competition's newest placings, every
     competition's claim to each event it has listed, and the appearances that follow from the two. A
     micro-batch recomputes the appearances of the competitions it affects, and the report rows of their names.
+    Claims are stored by event and appearances by name; two narrow tables tell which of them a competition has.
+
+    Names have no order to keep together, so a micro-batch touches as many of the ``name_buckets`` as it has names.
+    A large history needs many more buckets than that. The number is fixed when the stream first runs.
     """
 
     source_schema = schemas.BRONZE
 
-    def __init__(self, spark: SparkSession, folder: AnyPath):
+    def __init__(self, spark: SparkSession, folder: AnyPath, name_buckets: int = 16):
         super().__init__(spark, folder)
-        self.documents = self.table("documents", "comp_id")
-        self.claims = self.table("claims", "event_id", "comp_id")
-        self.appearances = self.table("appearances", "comp_id", "name")
-        self.report = self.table("report", *_REPORT_ROW)
+        by_competition, by_name = Buckets("comp_id"), Buckets("name", name_buckets)
+        self.documents = self.table("documents", by_competition)
+        self.claims = self.table("claims", Buckets("event_id", neighbours=16_384), "comp_id")
+        self.claimed = self.table("claimed", by_competition)
+        self.appearances = self.table("appearances", by_name, "event", "comp_id")
+        self.entered = self.table("entered", by_competition)
+        self.report = self.table("report", by_name, "event")
 
     def changes(self, rows: DataFrame) -> DataFrame:
         needed = ["loaded_at", "doc_id", "cmp", "availevents"]
@@ -46,15 +54,26 @@ class WinsLeaderboard(StreamJob):
 
     def apply(self, changes: DataFrame, batch: str, scratch: Scratch) -> None:
         listings = models.listed_events(changes).select(*_CLAIM, "event_num", "loaded_at", "doc_id", "list_pos")
-        run_together(self.spark, lambda: self._merge_documents(changes, scratch), lambda: self._merge_claims(listings))
+        run_together(
+            self.spark,
+            lambda: self._merge_documents(changes, scratch),
+            lambda: self._merge_claims(listings),
+            lambda: self.claimed.merge(listings.select(*_CLAIM).distinct(), _CLAIM),
+        )
 
         # A competition is also affected if one of these documents takes an event away from it.
         rivals = self.claims.matching(listings, _EVENT)
         affected = scratch.write(changes.select("comp_id").union(rivals.select("comp_id")).distinct())
         renewed = scratch.write(self._appearances_in(affected))
-        # The report goes first: a repeat needs the old appearances to know whose wins to take back.
-        self._merge_report(affected, renewed)
-        self.appearances.merge(renewed, _COMPETITION, keys=affected)
+        changed = entered = renewed.select(*_ENTRY).distinct()
+        if self.entered.exists():
+            changed = scratch.write(entered.union(self.entered.matching(affected, _COMPETITION)))
+
+        self.appearances.merge(renewed, _ENTRY, keys=changed)
+        tally = wins.win_tally(self.appearances.matching(changed, _REPORT_ROW), _REPORT_ROW)
+        self.report.merge(tally, _REPORT_ROW, keys=changed)
+        # This goes last: a repeat needs the old entries to know whose wins to take back.
+        self.entered.merge(entered, _COMPETITION, keys=affected)
 
     def result(self) -> DataFrame:
         return wins.most_won_first(self.report.read())
@@ -71,15 +90,8 @@ class WinsLeaderboard(StreamJob):
     def _merge_claims(self, listings: DataFrame) -> None:
         self.claims.merge(models.newest_listings(self.claims.with_stored(listings, _CLAIM), _CLAIM), _CLAIM)
 
-    def _merge_report(self, affected: DataFrame, renewed: DataFrame) -> None:
-        stored = self.appearances.read() if self.appearances.exists() else renewed.limit(0)
-        withdrawn = lookup(stored, affected, _COMPETITION, "left_semi")
-        changed = withdrawn.union(renewed).select(*_REPORT_ROW).distinct()
-        kept = lookup(lookup(stored, changed, _REPORT_ROW, "left_semi"), affected, _COMPETITION, "left_anti")
-        self.report.merge(wins.win_tally(kept.union(renewed), _REPORT_ROW), _REPORT_ROW, keys=changed)
-
     def _appearances_in(self, competitions: DataFrame) -> DataFrame:
-        claimed = lookup(self.claims.read(), competitions, _COMPETITION, "left_semi")
+        claimed = self.claimed.matching(competitions, _COMPETITION)
         events = models.newest_listings(self.claims.matching(claimed, _EVENT))
         events = events.select("comp_id", F.col("event_num").alias("event_number"), F.col("short_desc").alias("event"))
         documents = self.documents.matching(competitions, _COMPETITION)

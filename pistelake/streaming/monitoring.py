@@ -10,10 +10,12 @@ from pistelake.operators import ranges
 from pistelake.operators.joins import lookup
 from pistelake.plans.ingest.outcomes import within_runs
 from pistelake.sources.files import AnyPath
+from pistelake.sources.layouts import Buckets
 from pistelake.sources.scratch import Scratch
-from pistelake.streaming.jobs import StreamJob, first_arrivals
+from pistelake.streaming.jobs import StreamJob, first_arrivals, total_once
 
 _LONGEST_WAIT = f"{triage.LONGEST_WAIT_SECONDS} seconds"
+_BY_RUN = Buckets("load_id", neighbours=16)
 _PROGRESS_COLUMNS = {outcome: "retrying" if outcome is Outcome.RETRY else outcome.name.lower() for outcome in Outcome}
 
 
@@ -25,7 +27,7 @@ class FetchHealth(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: AnyPath):
         super().__init__(spark, folder)
-        self.hours = self.table("hours", "hour_start")
+        self.hours = self.table("hours", Buckets("hour_start"))
 
     def changes(self, rows: DataFrame) -> DataFrame:
         return first_arrivals(rows.select("request_id", "requested_at", "status_code", "attempt", "elapsed_ms"))
@@ -46,14 +48,13 @@ class FetchHealth(StreamJob):
         )
 
     def apply(self, changes: DataFrame, batch: str, scratch: Scratch) -> None:
-        if self.hours.tag() != batch:
-            sums = (F.sum(name).alias(name) for name in changes.drop("hour_start").columns)
-            hours = self.hours.with_stored(changes, ["hour_start"]).groupBy("hour_start").agg(*sums)
-            self.hours.merge(hours, ["hour_start"], tag=batch)
+        sums = (total_once(name, batch) for name in changes.drop("hour_start").columns)
+        hours = self.hours.with_stored(changes.withColumn("last_batch", F.lit(None).cast("string")), ["hour_start"])
+        self.hours.merge(hours.groupBy("hour_start").agg(*sums).withColumn("last_batch", F.lit(batch)), ["hour_start"])
 
     def result(self) -> DataFrame:
         hours = self.hours.read().withColumn("mean_elapsed_ms", F.try_divide("total_ms", "timed"))
-        return hours.drop("total_ms", "timed")
+        return hours.drop("total_ms", "timed", "last_batch")
 
 
 class ThrottleEpisodes(StreamJob):
@@ -68,23 +69,24 @@ class ThrottleEpisodes(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: AnyPath):
         super().__init__(spark, folder)
-        self.requests = self.table("throttled_requests")
-        self.episodes = self.table("episodes", "load_id", "first_at")
+        self.requests = self.table("throttled_requests", _BY_RUN, "requested_at")
+        self.episodes = self.table("episodes", _BY_RUN, "first_at")
 
     def changes(self, rows: DataFrame) -> DataFrame:
         throttled = rows.where(F.col("status_code") == triage.STATUS_THROTTLED)
         return first_arrivals(throttled.select("request_id", "load_id", "cmp_id", "requested_at"))
 
     def apply(self, changes: DataFrame, batch: str, scratch: Scratch) -> None:
-        self.requests.append(changes, batch)
+        self.requests.merge(changes, ["load_id", "request_id"])
         if not self.episodes.exists():
             self.episodes.replace(episodes(changes))
             return
         arrivals = changes.select("load_id", "requested_at")
         within_reach = F.col("last_at") + _longest_wait() >= F.col("since")
-        reopened = scratch.write(lookup(self.episodes.read(), _earliest(arrivals), ["load_id"]).where(within_reach))
+        stored, requests = (table.matching(changes, ["load_id"]) for table in (self.episodes, self.requests))
+        reopened = scratch.write(lookup(stored, _earliest(arrivals), ["load_id"]).where(within_reach))
         starts = scratch.write(_earliest(arrivals.union(reopened.select("load_id", "first_at"))))
-        recent = lookup(self.requests.read(), starts, ["load_id"]).where(F.col("requested_at") >= F.col("since"))
+        recent = lookup(requests, starts, ["load_id"]).where(F.col("requested_at") >= F.col("since"))
         self.episodes.merge(episodes(scratch.write(recent)), ["load_id", "first_at"], keys=reopened)
 
     def result(self) -> DataFrame:
@@ -100,8 +102,9 @@ class LoadProgress(StreamJob):
     def __init__(self, spark: SparkSession, folder: AnyPath, runs: DataFrame):
         super().__init__(spark, folder)
         self.runs = runs.select("load_id", "id_lo", "id_hi")
-        self.ids = self.table("ids", "load_id", "cmp_id")
-        self.progress = self.table("progress", "load_id")
+        self.ids = self.table("ids", _BY_RUN, "cmp_id")
+        self.progress = self.table("progress", _BY_RUN)
+        self._lists_every_run = False
 
     def changes(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("load_id", "cmp_id").agg(
@@ -110,13 +113,9 @@ class LoadProgress(StreamJob):
 
     def apply(self, changes: DataFrame, batch: str, scratch: Scratch) -> None:
         self.ids.merge(changes, ["load_id", "cmp_id"])
-        stale, ids = self.runs, self.ids.read()
-        if self.progress.exists():
-            current = self.progress.read().select("load_id").subtract(changes.select("load_id").distinct())
-            stale = scratch.write(stale.join(current, "load_id", "left_anti"))
-            ids = self.ids.matching(stale, ["load_id"])
+        stale = scratch.write(self._stale_runs(changes.select("load_id").distinct()))
         counts = (
-            within_runs(ids, stale)
+            within_runs(self.ids.matching(stale, ["load_id"]), stale)
             .groupBy("load_id")
             .agg(
                 *(F.count_if(F.col("outcome") == outcome).alias(name) for outcome, name in _PROGRESS_COLUMNS.items()),
@@ -128,10 +127,19 @@ class LoadProgress(StreamJob):
         progress = stale.join(counts, "load_id", "left").fillna(0)
         progress = progress.select("load_id", *_PROGRESS_COLUMNS.values(), not_asked, "last_request_at")
         self.progress.merge(progress, ["load_id"])
+        self._lists_every_run = True
 
     def result(self) -> DataFrame:
         return self.progress.read()
 
+    def _stale_runs(self, changed: DataFrame) -> DataFrame:
+        """The runs with new requests. The first micro-batch after a start also takes those that have no row yet."""
+        if self._lists_every_run:
+            return self.runs.join(changed, "load_id", "left_semi")
+        if not self.progress.exists():
+            return self.runs
+        return self.runs.join(self.progress.read().select("load_id").subtract(changed), "load_id", "left_anti")
+
 
 def episodes(throttled: DataFrame) -> DataFrame:
     """Group each run's requests into episodes, which end at a pause longer than the loader's longest wait.

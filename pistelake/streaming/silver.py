@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from pistelake import schemas
 from pistelake.functions.arrays import keep_last
-from pistelake.functions.documents import numbered_entries, placing_count, recency, result_entries
+from pistelake.functions.documents import competition_id, numbered_entries, placing_count, recency, result_entries
 from pistelake.operators.joins import lookup
-from pistelake.operators.spreading import spread
 from pistelake.plans.bronze.quality import unidentified_documents
 from pistelake.plans.silver import models
 from pistelake.sources.files import AnyPath
+from pistelake.sources.journals import Journal
+from pistelake.sources.layouts import Buckets
 from pistelake.sources.scratch import Scratch
-from pistelake.streaming.jobs import StreamJob
+from pistelake.streaming.jobs import StreamJob, total_once
 
 _EVENT = ["comp_id", "event_number"]
 
@@ -24,26 +25,25 @@ class CompetitionsUpsert(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: AnyPath):
         super().__init__(spark, folder)
-        self.competitions = self.table("competitions", "comp_id")
-        self.quarantine = self.table("quarantine")
+        self.competitions = self.table("competitions", Buckets("comp_id"))
+        self.quarantine = Journal(spark, f"{folder}/quarantine", schemas.SET_ASIDE)
 
     def changes(self, rows: DataFrame) -> DataFrame:
-        return rows.drop("availevents", "events")
+        # Only a document that goes to the quarantine needs its bulky fields.
+        nameless = competition_id().isNull()
+        return rows.withColumns({name: F.when(nameless, F.col(name)) for name in ("availevents", "events")})
 
     def apply(self, changes: DataFrame, batch: str, scratch: Scratch) -> None:
-        self.quarantine.append(unidentified_documents(changes), batch)
-        if self.competitions.tag() != batch:
-            documents = models.identified_documents(changes)
-            delivered = documents.select(*models.competition_columns(), "doc_id", "loaded_at")
-            versions = self.competitions.with_stored(delivered.withColumn("deliveries", F.lit(1)), ["comp_id"])
-            merged = versions.groupBy("comp_id").agg(
-                F.max_by(F.struct(*delivered.columns), recency()).alias("newest"),
-                F.sum("deliveries").alias("deliveries"),
-            )
-            self.competitions.merge(merged.select("newest.*", "deliveries"), ["comp_id"], tag=batch)
+        self.quarantine.add_batch(batch, unidentified_documents(changes))
+        delivered = models.identified_documents(changes).select(*models.competition_columns(), "doc_id", "loaded_at")
+        counted = delivered.withColumns({"deliveries": F.lit(1), "last_batch": F.lit(None).cast("string")})
+        versions = self.competitions.with_stored(counted, ["comp_id"]).groupBy("comp_id")
+        newest = F.max_by(F.struct(*delivered.columns), recency()).alias("newest")
+        merged = versions.agg(newest, total_once("deliveries", batch))
+        self.competitions.merge(merged.select("newest.*", "deliveries", F.lit(batch).alias("last_batch")), ["comp_id"])
 
     def result(self) -> DataFrame:
-        return self.competitions.read()
+        return self.competitions.read().drop("last_batch")
 
 
 class UnrecordedWatch(StreamJob):
@@ -57,8 +57,8 @@ class UnrecordedWatch(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: AnyPath):
         super().__init__(spark, folder)
-        self.sightings = self.table("sightings")
-        self.watch_list = self.table("watch_list", *_EVENT)
+        self.sightings = self.table("sightings", Buckets("comp_id"), "event_number")
+        self.watch_list = self.table("watch_list", Buckets("comp_id"), "event_number")
 
     def changes(self, rows: DataFrame) -> DataFrame:
         def sight(entry: Column) -> Column:
@@ -67,10 +67,10 @@ class UnrecordedWatch(StreamJob):
 
         entries = F.transform(numbered_entries(result_entries()), sight)
         sightings = keep_last(F.filter(entries, lambda entry: entry["empty"].isNotNull()), "event_number")
-        return spread(models.identified_documents(rows)).select("comp_id", "loaded_at", "doc_id", F.inline(sightings))
+        return models.identified_documents(rows).select("comp_id", "loaded_at", "doc_id", F.inline(sightings))
 
     def apply(self, changes: DataFrame, batch: str, scratch: Scratch) -> None:
-        self.sightings.append(changes, batch)
+        self.sightings.merge(changes, [*_EVENT, "loaded_at", "doc_id"])
         touched = self.sightings.matching(changes, _EVENT)
         first_empty = touched.where("empty").groupBy(*_EVENT).agg(F.min("loaded_at").alias("first_empty_at"))
         fills = ~F.col("empty") & (F.col("loaded_at") > F.col("first_empty_at"))

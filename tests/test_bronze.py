@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantVal
 
 from pistelake import schemas
-from pistelake.operators.schema_discovery import discover_fields, normalise
+from pistelake.operators.schema_discovery import OVERFLOW, discover_fields, normalise
 from pistelake.operators.schema_union import schema_differences, union_drifted
 from pistelake.plans.bronze import drift, inspection, quality, queries, repair
 from pistelake.sources.inputs import read_table
@@ -66,7 +66,8 @@ def test_quarantine_keeps_documents_unchanged(spark, awkward_dir):
 def test_what_the_competitions_and_events_tables_leave_out_is_set_aside(spark, awkward_dir):
     bronze, documents = read_table(spark, awkward_dir, "results_bronze"), read_rows(awkward_dir, "results_bronze")
     nameless = {document["doc_id"] for document in documents if brute_force.comp_id(document) is None}
-    assert_same_rows(quality.unidentified_documents(bronze).select("doc_id"), zip(nameless))
+    whole = [document | {"reason": "bad_comp_id"} for document in documents if document["doc_id"] in nameless]
+    assert_same_rows(dicts(quality.unidentified_documents(bronze)), whole)
 
     unkeyed = [
         (document["doc_id"], index, "bad_comp_id" if document["doc_id"] in nameless else "bad_listing")
@@ -104,8 +105,9 @@ def test_registering_rewrites_nothing_and_picks_up_new_batches(spark, awkward_di
     lake.register("registered_lake")
     assert_same_rows(dicts(spark.sql("SELECT * FROM registered_lake")), documents)
     assert data_files(tmp_path) == files
+    spark.range(1).write.saveAsTable("somebody_elses")
     with pytest.raises(ValueError, match="is taken"):
-        Lake(spark, tmp_path / "elsewhere").register("registered_lake")
+        lake.register("somebody_elses")
 
 
 def test_batch_files_without_lineage_get_it_from_the_file(spark, tmp_path):
@@ -143,32 +145,54 @@ def test_union_of_drifted_schemas_loses_nothing(spark):
     }
 
 
+def in_discovered_schema(spark, values):
+    rows = [(json.dumps(value), "log", 2000) for value in values]
+    documents = frame(spark, rows, "json string, source string, year int")
+    return normalise(documents, discover_fields(documents, min_support=0.02))
+
+
 def test_discovered_schema_resolves_each_kind_of_conflict(spark):
     values = [
-        {"n": 1, "code": 7, "mixed": {"a": 1}, "by_number": {"1": {"x": 1.5}}, "by_name": dict.fromkeys("abcde", True)},
-        {"n": "2", "code": "07", "mixed": 3, "by_number": [], "by_name": dict.fromkeys("fghij", False), "N": []},
-        {"by_number": {"team": {"x": 2, "y": None}}},
+        {"n": 1, "code": 7, "mixed": {"a": 1}, "by_number": {"1": {"x": 1.5}}},
+        {"n": "2", "code": "07", "mixed": 3, "by_number": [], "N": []},
+        {"by_number": {"2": None, "team": {"x": 2, "y": None}}, "by_name": [{f"name {n}": True} for n in range(60)]},
     ]
-    documents = frame(
-        spark, [(json.dumps(value), "log", 2000) for value in values], "json string, source string, year int"
-    )
-    rewritten = normalise(documents, discover_fields(documents, max_fields=8)).select("document.*")
+    rewritten = in_discovered_schema(spark, values).select("document.*")
     assert rewritten.schema.simpleString() == (
-        "struct<N:array<string>,by_name:map<string,boolean>,by_number:map<string,struct<x:double,y:string>>,"
+        "struct<N:array<string>,by_name:array<map<string,boolean>>,by_number:map<string,struct<x:double,y:string>>,"
         "code:string,mixed:variant,n_:bigint>"
     )
     assert_same_rows(
         rewritten.select("n_", "code", F.to_json("mixed"), "by_number"),
-        [(1, "7", '{"a":1}', {"1": (1.5, None)}), (2, "07", "3", None), (None, None, None, {"team": (2.0, None)})],
+        [
+            (1, "7", '{"a":1}', {"1": (1.5, None)}),
+            (2, "07", "3", None),
+            (None, None, None, {"2": None, "team": (2.0, None)}),
+        ],
     )
 
 
+def test_stray_keys_go_to_an_overflow_map_and_leave_the_common_ones_typed(spark):
+    values = [{"cmp": {"name": "Cup"}, "availEvents": [{"event": n}], "events": {"1": {"size": n}}} for n in range(99)]
+    values += [{"404": "not found"}, {f"rare {n}": {"n": n} for n in range(1_000)}]
+    values += [{"cmp": {"name": "Odd", "7": [1]}, "availEvents": [{"note": True}], "events": {"team": {"size": 1}}}]
+    rewritten = in_discovered_schema(spark, values)
+    assert dict(rewritten.select("document.*").dtypes) == {
+        "availEvents": "array<struct<event:bigint,other_keys:map<string,boolean>>>",
+        "cmp": "struct<name:string,other_keys:map<string,array<bigint>>>",
+        "events": "map<string,struct<size:bigint>>",
+        "other_keys": "map<string,variant>",
+    }
+    kept = [leaves(row["document"]) for row in dicts(rewritten)]
+    assert sorted(map(sorted, kept)) == sorted(sorted(leaves(value)) for value in values)
+
+
 def leaves(value, path=()):
     if isinstance(value, VariantVal):
         value = value.toPython()
     if isinstance(value, dict | list):
         members = value.items() if isinstance(value, dict) else enumerate(value)
-        return {leaf for key, member in members for leaf in leaves(member, (*path, key))}
+        return {leaf for key, member in members for leaf in leaves(member, path if key == OVERFLOW else (*path, key))}
     return set() if value is None else {(path, str(value))}
 
 

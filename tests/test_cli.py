@@ -47,6 +47,9 @@ def test_load_refresh_and_query(run, log, tmp_path):
     run("sql", folder, "SELECT name, tourns_won FROM most_wins", "--output", tmp_path / "wins.parquet")
     assert read_rows(tmp_path, "wins") == [{"name": "Ada Nonell", "tourns_won": 2}]
 
+    run("sql", folder, "SELECT count(*) AS n FROM results_bronze", "--output", tmp_path / "bronze.parquet")
+    assert read_rows(tmp_path, "bronze") == [{"n": 2}]
+
     run("compact", folder)
     for name, column in [("top_winners_per_event", "tourns_won"), ("batch_provenance", "documents")]:
         run("query", name, folder, "--output", tmp_path / f"{name}.parquet")
@@ -80,6 +83,9 @@ def test_a_batch_of_another_shape_stays_out_of_the_lake(run, tmp_path):
     with pytest.raises(ValueError, match="cmp.cmp_id"):
         run("convert", tmp_path, tmp_path / "old", "converted")
     assert not (tmp_path / "bronze").exists()
+    with pytest.raises(ValueError, match="cmp.cmp_id"):
+        run("import", tmp_path, tmp_path / "old", "--all")
+    assert not list((tmp_path / "bronze").iterdir())
 
 
 def test_train_saves_the_model(run, awkward_dir, tmp_path):

@@ -4,11 +4,12 @@ import json
 from datetime import datetime, timedelta
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from pistelake import schemas
 from pistelake.plans.ingest.loader import Loader
 from pistelake.plans.ingest.staging import import_batches
-from pistelake.sources.files import Location
+from pistelake.sources.journals import Journal
 from pistelake.sources.lake import Lake
 from pistelake.sources.ledger import Ledger
 from tests.support import Stop, assert_same_rows, data_files, frame, stopped_at, write_rows
@@ -52,7 +53,7 @@ def test_a_range_lands_as_one_snappy_batch(spark, tmp_path):
     assert_same_rows(summary.select("total", "successful", "unsuccessful", "unaccounted"), [(4, 2, 2, 1)])
     assert_same_rows(landed(loader), [("weekly_load_1_6.parquet", "1", "Cup")])
     assert loader.lake.read().first().events == '{"1":None}'
-    assert list(tmp_path.glob("bronze/weekly_load_1_6.parquet/*.snappy.parquet"))
+    assert list(tmp_path.glob("bronze/*/batch=weekly_load_1_6.parquet/*.snappy.parquet"))
     assert_same_rows(loader.unreadable.read().select("cmp_id", "body"), [(4, "<html>")])
     assert_same_rows(loader.ledger.lines(), [("2",), ("# note",), ("3",)])
     assert (tmp_path / "bad_ids").read_text() == "2\n# note\n"
@@ -65,16 +66,25 @@ def test_a_later_run_replaces_a_batch_wholly_and_the_old_one_is_kept_aside(spark
     loader.load_range(log_of(spark, first | {2: [answer(2, "Corrected")]}), 1, 3, "weekly")
     loader.load_range(log_of(spark, first), 1, 3, "weekly")
     assert_same_rows(landed(loader), [("weekly_load_1_3.parquet", "2", "Corrected")])
-    assert len(list(tmp_path.glob("bronze/_superseded/*/weekly_load_1_3.parquet"))) == 1
+    assert len(list(tmp_path.glob("bronze/_superseded/**/batch=weekly_load_1_3.parquet"))) == 1
 
 
-def test_a_rerun_after_a_stop_adds_nothing_twice(spark, tmp_path):
+def test_a_run_that_lands_nothing_still_replaces_the_earlier_ones_for_good(spark, tmp_path):
+    loader = Loader.in_folder(spark, tmp_path)
+    first = {1: [answer(1)]}
+    for runs, documents in [(first, 1), (first | {2: [answer(1) | {"body": "<html>"}]}, 0), (first, 0)]:
+        loader.load_range(log_of(spark, runs), 1, 3, "weekly")
+        assert landed(loader).count() == documents
+
+
+@pytest.mark.parametrize(("unwritten", "landed_before"), [("unreadable_answers", 0), ("landed_runs", 2)])
+def test_a_rerun_after_a_stop_adds_nothing_twice(spark, tmp_path, unwritten, landed_before):
     loader = Loader.in_folder(spark, tmp_path)
     runs = frame(spark, [(1, "a", 1, 5, JUNE), (2, "b", 1, 5, JUNE + timedelta(days=1))], schemas.LOAD_RUNS)
     log = log_of(spark, {1: [answer(1), failure(2)], 2: [answer(2), failure(3)]})
-    with stopped_at(Location, "move_to", lambda _, target: "b_load" in str(target)), pytest.raises(Stop):
+    with stopped_at(Journal, "append", lambda journal, _: str(journal.root).endswith(unwritten)), pytest.raises(Stop):
         loader.load_runs(runs, log)
-    assert list(loader.lake.batches()) == ["a_load_1_5.parquet"]
+    assert landed(loader).count() == landed_before
 
     for _ in range(2):
         summaries = loader.load_runs(runs, log)
@@ -86,9 +96,9 @@ def test_a_rerun_after_a_stop_adds_nothing_twice(spark, tmp_path):
 
 def test_a_failed_write_fails_the_load(spark, tmp_path):
     loader = Loader.in_folder(spark, tmp_path)
-    (tmp_path / "bronze/weekly_load_1_3.parquet").mkdir(parents=True)
-    with pytest.raises(OSError, match="could not move"):
-        loader.load_range(log_of(spark, {1: [answer(1), failure(2)]}), 1, 3, "weekly")
+    with pytest.raises(Py4JJavaError, match="Mkdirs failed"):
+        loader.load_range(log_of(spark, {1: [answer(1), failure(2)]}), 1, 3, "too long for a file name " * 20)
+    assert landed(loader).isEmpty()
     assert loader.ledger.ids().isEmpty()
 
 
@@ -115,13 +125,15 @@ def test_import_copies_bytes_in_numeric_order_and_resumes(spark, tmp_path):
     for path, schema in staged.items():
         write_rows(tmp_path / "staging" / path, [{}], schema)
     staging, lake = Lake(spark, tmp_path / "staging"), Lake(spark, tmp_path / "lake")
-    with stopped_at(Location, "move_to", lambda _, target: "_100_" in str(target)), pytest.raises(Stop):
+    with stopped_at(Journal, "add_batch", lambda *arguments: "finished" in arguments[-1].columns), pytest.raises(Stop):
         import_batches(staging, lake)
-    assert set(lake.batches()) == {"initial_load_3_9.parquet", "initial_load_20_30 (a+b).parquet"}
+    assert (lake.files().count(), lake.read().count()) == (4, 0)
 
     for _ in range(2):
         report = import_batches(staging, lake)
         assert_same_rows(report.imported.select("range_start", "import_order"), [(3, 1), (20, 2), (100, 3)])
         assert_same_rows(report.unnumbered, [("initial_fix_load_1_2.parquet",)])
+        names = [row.batch_file for row in lake.read().orderBy("loaded_at", "doc_id").collect()]
+        assert names == [path.partition("/")[0] for path in reversed(list(staged)[:4])]
         originals = data_files(tmp_path / "staging")
         assert data_files(tmp_path / "lake") == {path: originals[path] for path in list(staged)[:4]}

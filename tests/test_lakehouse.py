@@ -1,11 +1,13 @@
-from datetime import datetime
+import os
+from datetime import datetime, timedelta, timezone
 
+import pyarrow.parquet
 import pytest
 
 from pistelake import schemas
-from pistelake.plans.lakehouse import queries
-from pistelake.plans.lakehouse.builds import Lakehouse
-from pistelake.sources.inputs import read_archive, table_path
+from pistelake.plans.lakehouse import audits, queries
+from pistelake.plans.lakehouse.builds import Lakehouse, import_and_refresh
+from pistelake.sources.inputs import read_archive, read_table, table_path
 from pistelake.sources.lake import Lake
 from pistelake.sources.tables import StoredTable
 from tests import brute_force
@@ -21,12 +23,12 @@ def merged_history(tables):
     )
 
 
-def stopped_before_publishing(name: str):
-    return stopped_at(StoredTable, "_publish", lambda table, *_: str(table.root).endswith(f"/{name}"))
+def stopped_before(step: str, name: str):
+    return stopped_at(StoredTable, step, lambda table, *_: str(table.root).endswith(f"/{name}"))
 
 
-def versions(folder) -> dict[str, int]:
-    return {table.name: len(list(table.glob("versions/*.json"))) for table in folder.iterdir()}
+def pointers(folder) -> dict[str, str]:
+    return {pointer.parent.name: pointer.read_text() for pointer in folder.glob("*/current.json")}
 
 
 def test_full_refresh(spark, tables):
@@ -60,15 +62,16 @@ def test_a_stopped_refresh_resumes_and_a_new_batch_starts_it_over(spark, awkward
     write_rows(tmp_path / "lake/first.parquet", documents[:40], schemas.BRONZE)
     folder = tmp_path / "tables"
     lake, lakehouse = Lake(spark, tmp_path / "lake"), Lakehouse(spark, folder)
-    with stopped_before_publishing("results"), pytest.raises(Stop):
+    with stopped_before("_publish", "results"), pytest.raises(Stop):
         lakehouse.refresh(lake)
-    assert versions(folder) == {"competitions": 1, "events": 1, "quarantine": 1, "results": 0}
+    published = pointers(folder)
+    assert set(published) == {"competitions", "events", "quarantine"}
 
     lakehouse.refresh(lake)
     finished = data_files(folder)
     lakehouse.refresh(lake)
     assert data_files(folder) == finished
-    assert set(versions(folder).values()) == {1}
+    assert published.items() < pointers(folder).items()
     assert any("/comp_year=2016/category=open/" in path for path in finished)
     assert any("/short_desc=ME/category=senior/" in path for path in finished)
 
@@ -84,7 +87,7 @@ def test_a_stopped_refresh_resumes_and_a_new_batch_starts_it_over(spark, awkward
 def test_a_stopped_update_resumes_without_loss_or_repeats(spark, awkward_dir, tmp_path):
     lake, lakehouse = Lake(spark, table_path(awkward_dir, "results_bronze")), Lakehouse(spark, tmp_path)
     lakehouse.adopt(read_archive(spark, awkward_dir))
-    with stopped_before_publishing("results"), pytest.raises(Stop):
+    with stopped_before("_stage", "results"), pytest.raises(Stop):
         lakehouse.update(lake)
     assert_same_rows(dicts(lakehouse.results.read()), read_rows(awkward_dir, "archive_results"))
 
@@ -101,3 +104,61 @@ def test_a_stopped_update_resumes_without_loss_or_repeats(spark, awkward_dir, tm
     assert lakehouse.quarantine.read().count() == len(brute_force.faults(read_rows(awkward_dir, "results_bronze")))
     broken = lakehouse.key_report.read().where("NOT passed").select("table_name", "rule").collect()
     assert ("results", "key_unique") in broken
+
+
+def test_bare_batches_of_mixed_types_give_the_same_tables_on_every_import(spark, tmp_path):
+    (tmp_path / "staging").mkdir()
+    for version in range(1, 13):
+        spelt = str if version % 2 else int
+        documents = [
+            {
+                "cmp": {"cmp_id": spelt(7), "name": name} | ({"venue": "Hall"} if version == 3 else {}),
+                "availEvents": [{"event_id": spelt(9), "event": spelt(1), "short_desc": "ME"}],
+                "events": repr({"1": {"drawTournResults": [{"name": name}] * version}}),
+            }
+            for name in ("earlier row", f"v{version}")
+        ]
+        file = tmp_path / f"staging/initial_load_{version}_{version + 1}.parquet"
+        pyarrow.parquet.write_table(pyarrow.Table.from_pylist(documents), file)
+        os.utime(file, (0, 1_000 - version))
+
+    for folder in ("first", "second [2]", "third", "third"):
+        overview = import_and_refresh(spark, {"history": Lake(spark, tmp_path / "staging")}, tmp_path / folder)
+        assert overview.collect() == [(7, "v12", None, None, None, None, "initial_load_12_13.parquet", 24, 1, 1, 12)]
+    assert spark.sql("SELECT count(cmp.venue), count(DISTINCT doc_id) FROM results_bronze").first() == (2, 24)
+
+
+def test_the_report_as_of_a_moment_ignores_later_documents(spark, data_dir):
+    documents = read_rows(data_dir, "results_bronze")
+    moment = sorted(document["loaded_at"] for document in documents)[len(documents) // 2]
+    expected = brute_force.most_wins(*brute_force.silver([row for row in documents if row["loaded_at"] <= moment]))
+    in_sydney = (moment + timedelta(hours=11)).replace(tzinfo=timezone(timedelta(hours=11)))
+    assert expected
+    assert_same_rows(audits.most_wins_at(read_table(spark, data_dir, "results_bronze"), in_sydney), expected)
+
+
+def test_the_legacy_build_is_reconciled_with_the_faithful_one(spark, tmp_path):
+    # Made-up winners: one corrected later, one with 'None' in the name, one with an escape that JSON lacks.
+    deliveries = [(1, "Ada"), (1, "Bo"), (2, "Ada"), (3, "Nonell"), (4, "Cy\xa0Vik")]
+    documents = [
+        {
+            "doc_id": number,
+            "loaded_at": datetime(2026, 1, 1),
+            "cmp": {"cmp_id": str(comp_id), "comp_start": "2020-01-01", "category": "open"},
+            "availevents": [{"event_id": str(comp_id), "event": "1", "short_desc": "ME"}],
+            "events": repr({"1": {"drawTournResults": [{"place": 1, "name": winner}]}}),
+        }
+        for number, (comp_id, winner) in enumerate([*deliveries, (5, None)])
+    ]
+    write_rows(tmp_path / "results_bronze.parquet", documents, schemas.BRONZE)
+    assert_same_rows(
+        queries.legacy_build_reconciliation(spark, str(tmp_path)),
+        [
+            ("Ada", "ME", 2, 2, 1, 1, "changed"),
+            ("Bo", "ME", 1, 1, 1, 1, "same"),
+            (None, "ME", 1, 1, 1, 1, "same"),
+            ("nullll", "ME", 1, 1, None, None, "old_only"),
+            ("Nonell", "ME", None, None, 1, 1, "new_only"),
+            ("Cy\xa0Vik", "ME", None, None, 1, 1, "new_only"),
+        ],
+    )

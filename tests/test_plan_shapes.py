@@ -5,12 +5,13 @@ import re
 import pytest
 
 from pistelake.catalog import all_queries
-from pistelake.operators.spreading import spread
 from pistelake.plans.bronze import quality
 from pistelake.plans.facts.entries import entries
+from pistelake.plans.ingest.loader import first_answers
 from pistelake.plans.reports.wins import most_wins
 from pistelake.plans.silver import models
 from pistelake.sources.inputs import read_archive, read_table
+from pistelake.sources.ledger import ledger_ids
 from pistelake.sources.scratch import Scratch
 from pistelake.sources.tables import StoredTable
 from tests.support import final_plan, spark_settings
@@ -49,9 +50,7 @@ def test_bulky_fields_are_not_read(spark, awkward_dir, name, unread):
     assert not fields & unread
 
 
-@pytest.mark.parametrize(
-    "step", [models.competitions, models.events, quality.unidentified_documents, quality.unkeyed_listings]
-)
+@pytest.mark.parametrize("step", [models.competitions, models.events, quality.unkeyed_listings])
 def test_competitions_and_events_are_built_without_reading_result_texts(spark, awkward_dir, step):
     assert "events" not in read_fields(final_plan(step(read_table(spark, awkward_dir, "results_bronze"))))
 
@@ -100,9 +99,21 @@ def test_most_wins_skips_partitions_of_the_stored_competitions(spark, awkward_di
     assert "Expand" not in plan
 
 
-def test_only_input_with_too_few_files_is_spread(spark, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    for files in {1, cores}:
-        spark.range(0, 100, 1, files).write.parquet(str(tmp_path / str(files)))
-        plan = final_plan(spread(spark.read.parquet(str(tmp_path / str(files)))))
-        assert ("Exchange" in plan) == (files < cores)
+def shuffles_of(rows, *columns: str) -> int:
+    """The number of exchanges that carry one of the columns."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\(\d+\) Exchange\nInput (.*)", plan)
+    return sum(any(re.search(rf"\b{column}#", carried) for column in columns) for carried in inputs)
+
+
+def test_result_entries_are_shuffled_twice(spark, awkward_dir):
+    bronze = read_table(spark, awkward_dir, "results_bronze")
+    with Scratch(spark) as scratch:
+        parsed, events = quality.parse_once(bronze, scratch).documents, models.events(bronze)
+        for results in (models.clustered_results(parsed, events), models.results(bronze, events)):
+            assert shuffles_of(results, "events", "entries", "entry") == 2
+
+
+def test_bodies_are_shuffled_once_before_they_are_landed(spark, awkward_dir):
+    log, runs, ledger = (read_table(spark, awkward_dir, name) for name in ("fetch_log", "load_runs", "bad_records"))
+    assert shuffles_of(first_answers(log, runs, ledger_ids(ledger)), "body") == 1

@@ -5,11 +5,14 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException, ParseException
 
+from pistelake.operators.confined_sql import run_confined
 from pistelake.plans.identity.queries import name_variant_pairs
-from pistelake.plans.reports import queries, recording, sketches, views, wins
+from pistelake.plans.reports import publication, queries, recording, sketches, views, wins
 from pistelake.sources.inputs import read_archive
+from pistelake.sources.lake import Lake
+from pistelake.sources.tables import StoredTable
 from tests.brute_force import one_edit_apart
 from tests.support import assert_same_rows, read_rows, run_sql
 
@@ -39,10 +42,40 @@ def test_unknown_results_can_be_reported_as_unrecorded(spark, awkward_dir):
 
 
 def test_members_can_query_every_view_but_change_nothing(spark, awkward_dir):
-    for name in views.publish_views(read_archive(spark, awkward_dir)):
-        assert views.run_query(spark, f"SELECT count(*) FROM {name};").first()[0] > 0
+    lake = Lake(spark, f"{awkward_dir}/results_bronze.parquet")
+    published = views.publish_views(read_archive(spark, awkward_dir), lake)
+    for name in published:
+        assert run_confined(spark, f"SELECT count(*) FROM {name};", published).first()[0] > 0
     with pytest.raises(ParseException):
-        views.run_query(spark, "DROP VIEW most_wins")
+        run_confined(spark, "DROP VIEW most_wins", published)
+
+
+def test_members_reach_nothing_but_the_views(spark, tmp_path):
+    (tmp_path / "secret").write_text("made up for this test")
+    for name in ("public", "private"):
+        spark.range(3).createOrReplaceTempView(name)
+    own_rows = "WITH t AS (TABLE PUBLIC) SELECT * FROM t JOIN VALUES (1) v(id) USING (id) WHERE id IN (SELECT 1)"
+    assert run_confined(spark, own_rows, ["public"]).collect() == [(1,)]
+    for statement in [
+        f"SELECT * FROM text.`{tmp_path}/secret`",
+        "SELECT * FROM private",
+        "WITH t AS (SELECT (SELECT max(id) FROM private)) SELECT * FROM t",
+        "SELECT * FROM public, LATERAL (SELECT * FROM private)",
+        "SELECT `Reflect`('java.lang.System', 'setProperty', 'made.up', 'x')",
+        "SELECT java_method('java.lang.System', 'getenv')",
+        "SELECT IDENTIFIER('try_ref' || 'lect')('java.lang.System', 'getenv')",
+        "SELECT TRANSFORM(id) USING 'cat' FROM public",
+    ]:
+        with pytest.raises((PermissionError, AnalysisException)):
+            run_confined(spark, statement, ["public"])
+
+
+def test_a_release_replaces_the_one_before(spark, awkward_dir, tmp_path):
+    archive = read_archive(spark, awkward_dir)
+    publication.publish_results(archive, tmp_path)
+    assert_same_rows(StoredTable(spark, tmp_path / "lines").read(), publication.result_lines(archive))
+    index = publication.publish_results(archive._replace(results=archive.results.limit(0)), tmp_path)
+    assert {row.lines for row in index.collect()} == {0}
 
 
 def test_name_variant_pairs(spark, tables):

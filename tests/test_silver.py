@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pistelake import schemas
 from pistelake.plans.silver import integrity, maintenance, merges, models, queries
 from pistelake.sources.inputs import read_archive, read_table
+from pistelake.sources.layouts import Layout
 from pistelake.sources.tables import StoredTable
 from tests import brute_force
 from tests.brute_force import size
@@ -85,15 +86,16 @@ def test_upsert_moves_rows_between_partitions_and_leaves_the_others_alone(spark,
 
     table = StoredTable(spark, tmp_path, models.COMPETITIONS_LAYOUT)
     before = table.replace(competitions((1, 2001, "u17/u20"), (2, 2002, "open "), (3, 2003, "a}b")))
+    untouched = {file.path for file in before.where("comp_id > 1").select(F.input_file_name().alias("path")).collect()}
     delivered = competitions((1, 2005, "open"), (2, 2002, "open "), (4, 2005, None))
     assert merges.upsert(table, delivered, "comp_id") == (1, 2)
 
     after = table.read()
     assert_same_rows(after, delivered.union(competitions((3, 2003, "a}b"))))
-    assert {file for file in before.inputFiles() if "comp_year=2001" not in file} < set(after.inputFiles())
-    assert before.count() == 3
+    assert len(untouched & set(after.inputFiles())) == 2
+    assert [file.parts[-3] for file in tmp_path.glob("superseded/**/part-*")] == ["comp_year=2001"]
     assert merges.upsert(table, delivered, "comp_id") == (0, 0)
-    assert table.read().inputFiles() == after.inputFiles()
+    assert set(table.read().inputFiles()) == set(after.inputFiles())
 
 
 def test_results_merge(spark, tables):
@@ -132,7 +134,7 @@ def test_compaction_counts_copies_and_versions(spark, tables):
 
 @pytest.mark.usefixtures("like_a_cluster")
 def test_compacted_files_are_sorted_and_do_not_overlap(spark, awkward_dir, tmp_path):
-    table = StoredTable(spark, tmp_path, models.RESULT_HISTORY_LAYOUT)
+    table = StoredTable(spark, tmp_path, Layout(cluster_by=("event_key",)))
     compacted = table.replace(maintenance.without_copies(read_table(spark, awkward_dir, "archive_results")))
     originals = read_rows(awkward_dir, "archive_results")
     assert set(map(frozen, dicts(compacted.drop("copies")))) == set(map(frozen, originals))

@@ -19,7 +19,7 @@ from pistelake.streaming.leaderboard import WinsLeaderboard
 from pistelake.streaming.monitoring import FetchHealth, LoadProgress, ThrottleEpisodes
 from pistelake.streaming.silver import CompetitionsUpsert, UnrecordedWatch
 from tests import brute_force
-from tests.support import Stop, assert_same_rows, read_rows, run_sql, stopped_at, write_rows
+from tests.support import Stop, assert_same_rows, dicts, read_rows, run_sql, stopped_at, write_rows
 
 
 def by_sql(name):
@@ -90,6 +90,14 @@ def test_watch_list_on_the_sample_tables(spark, data_dir):
     assert_same_rows(queries.stream_unrecorded_watch(spark, data_dir), watch_list(data_dir))
 
 
+def test_a_nameless_document_is_quarantined_whole(spark, awkward_dir, tmp_path):
+    job = CompetitionsUpsert(spark, tmp_path)
+    job.catch_up(arriving(spark, f"{awkward_dir}/results_bronze.parquet", schemas.BRONZE))
+    nameless = [row for row in read_rows(awkward_dir, "results_bronze") if brute_force.comp_id(row) is None]
+    assert any(row["events"] and row["availevents"] for row in nameless)
+    assert_same_rows(dicts(job.quarantine.read().drop("reason")), nameless)
+
+
 def test_a_late_request_unites_episodes_and_earlier_ones_stay(spark, tmp_path):
     def throttled(second):
         moment = datetime(2026, 6, 1, 0, second // 60, second % 60)

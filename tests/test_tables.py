@@ -1,23 +1,33 @@
 import random
+from itertools import count
 from types import SimpleNamespace
 
 import pytest
 
 from pistelake.operators.constraints import BrokenKeyError
+from pistelake.sources.files import Location
+from pistelake.sources.journals import Journal
+from pistelake.sources.layouts import Buckets, Layout
 from pistelake.sources.scratch import Scratch, materialize, scratch_folder
-from pistelake.sources.tables import Layout, StoredTable
-from tests.support import assert_same_rows, data_files, frame, read_rows
+from pistelake.sources.tables import StoredTable
+from tests.support import Stop, assert_same_rows, data_files, frame, read_rows, stopped_at
 
 SCHEMA = "key int, part string"
 LAYOUT = Layout(partition_by=("part",), cluster_by=("key",), primary_key="key")
 
 
+def destroy(files) -> None:
+    """Deliberately corrupt files, so that any job that opens one fails."""
+    for file in files:
+        file.write_bytes(b"no longer Parquet")
+
+
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, tmp_path):
     table = StoredTable(spark, tmp_path / "odd [name] 100%", LAYOUT)
     with pytest.raises(FileNotFoundError):
         table.read()
     old = table.replace(frame(spark, [(1, "007")], SCHEMA), tag="first")
-    files = data_files(tmp_path)
+    files = {path: content for path, content in data_files(tmp_path).items() if "/data/" in path}
     table.replace(frame(spark, [(2, "b")], SCHEMA), tag="second")
     assert (old.collect(), table.read().collect(), table.tag()) == ([(1, "007")], [(2, "b")], "second")
     assert files.items() <= data_files(tmp_path).items()
@@ -53,6 +63,39 @@ def test_partitions_keep_empty_text_apart_from_null(spark, tmp_path):
     assert_same_rows(table.read(), [(1, ""), (2, None), (3, " "), (4, "a"), (5, "")])
 
 
+def test_any_partition_value_reads_back_and_plain_ones_still_prune(spark, tmp_path):
+    values = ["open", "x" * 1_000, "é" * 130, "__EMPTY_TEXT__", "__HIVE_DEFAULT_PARTITION__", "~0", "../b=\x00", None]
+    table = StoredTable(spark, tmp_path, LAYOUT)
+    assert_same_rows(table.replace(frame(spark, list(enumerate(values)), SCHEMA)), enumerate(values))
+    assert table.read().where(f"part = '{values[1]}'").collect() == [(1, values[1])]
+    destroy(file for file in tmp_path.rglob("part-*.parquet") if file.parent.name == "part=__HIVE_DEFAULT_PARTITION__")
+    assert table.read().where("part = 'open'").collect() == [(0, "open")]
+
+
+def test_a_small_merge_reads_and_rewrites_only_its_own_buckets(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, Layout(buckets=Buckets("key", neighbours=100)))
+    table.replace(frame(spark, [(key, "old") for key in range(1_000)], SCHEMA))
+    others = [file for file in tmp_path.rglob("part-*.parquet") if read_rows(file.parent, file.stem)[0]["key"] >= 100]
+    assert len(others) == 9
+    destroy(others)
+    assert table.merge(frame(spark, [(7, "new")], SCHEMA), ["key"]) == (1, 1)
+    assert_same_rows(table.matching(frame(spark, [(7,), (8,)], "key int"), ["key"]), [(7, "new"), (8, "old")])
+    assert all(file.exists() for file in others)
+    assert len(list(tmp_path.rglob("part-*.parquet"))) == 11
+
+
+@pytest.mark.parametrize("renames", [0, 1, 2, 4, 6])
+def test_a_stopped_merge_shows_wholly_or_not_at_all_and_can_be_repeated(spark, tmp_path, renames):
+    before, delivered = [(1, "a"), (2, "b"), (3, "c")], [(1, "b"), (4, "d")]
+    table, calls = StoredTable(spark, tmp_path, LAYOUT), count()
+    table.replace(frame(spark, before, SCHEMA))
+    with stopped_at(Location, "move_to", lambda *_: next(calls) >= renames), pytest.raises(Stop):
+        table.merge(frame(spark, delivered, SCHEMA), ["key"])
+    assert_same_rows(table.read(), before[1:] + delivered if renames else before)
+    table.merge(frame(spark, delivered, SCHEMA), ["key"])
+    assert_same_rows(table.read(), before[1:] + delivered)
+
+
 def test_merge_replaces_inserts_and_removes(spark, tmp_path):
     table = StoredTable(spark, tmp_path / "odd [name] 100%", LAYOUT)
     assert table.merge(frame(spark, [(1, "é%41"), (2, "é%41"), (3, None), (4, "a+b c")], SCHEMA), ["key"]) == (0, 4)
@@ -65,7 +108,7 @@ def test_merge_replaces_inserts_and_removes(spark, tmp_path):
 
 @pytest.mark.usefixtures("like_a_cluster")
 def test_merge_splits_a_dominant_key_over_files(spark, tmp_path):
-    table = StoredTable(spark, tmp_path, Layout(cluster_by=("key",)))
+    table = StoredTable(spark, tmp_path, Layout(cluster_by=("key",), buckets=Buckets("key")))
     table.start_from(frame(spark, [(7, "copy")] * 900 + [(key, "a") for key in range(100, 200)], SCHEMA))
     assert table.merge(frame(spark, [(100, "b")], SCHEMA), ["key"]) == (1, 1)
     sizes = [size for _, size in table.read().groupBy("_metadata.file_name").count().collect()]
@@ -73,18 +116,17 @@ def test_merge_splits_a_dominant_key_over_files(spark, tmp_path):
     assert max(sizes) < 250
 
 
-def test_tagged_appends_happen_once_and_survive_compaction(spark, tmp_path):
-    table = StoredTable(spark, tmp_path)
-    for key, tag in [(1, "first"), (2, "second"), (2, "second")]:
-        table.append(frame(spark, [(key, "a")], SCHEMA), tag)
-    table.compact()
-    table.append(frame(spark, [(2, "a")], SCHEMA), "second")
-    assert_same_rows(table.read(), [(1, "a"), (2, "a")])
-    assert len(table.read().inputFiles()) == 1
+def test_a_named_batch_is_added_to_a_journal_once(spark, tmp_path):
+    journal = Journal(spark, tmp_path / "journal", frame(spark, [], SCHEMA).schema)
+    assert journal.read().isEmpty()
+    for keys, name in [([1], "first"), ([2], "second"), ([2], "second"), ([], "third")]:
+        journal.add_batch(name, frame(spark, [(key, "a") for key in keys], SCHEMA))
+    assert_same_rows(journal.read(), [(1, "a"), (2, "a")])
+    assert sorted(folder.name for folder in (tmp_path / "journal").iterdir()) == ["first", "second"]
 
 
 def test_matching_finds_null_keys_too(spark, tmp_path):
-    table = StoredTable(spark, tmp_path)
+    table = StoredTable(spark, tmp_path, Layout(buckets=Buckets("key", neighbours=2)))
     table.replace(frame(spark, [(1, "a"), (2, "b"), (3, "c"), (None, "d")], SCHEMA))
     for keys, parts in [([1, 3, 3, 9], "ac"), ([None], "d"), ([], "")]:
         found = table.matching(frame(spark, [(key,) for key in keys], "key int"), ["key"])
