@@ -4,20 +4,23 @@ With a row per position, the aggregation and the join back would each shuffle se
 texts are cut into blocks of a few megabytes instead. A block aggregates its own keys and sends each shard one packed
 row of them. The shard aggregates over all blocks and answers in the order asked, so no key travels back.
 
-A key costs eight bytes, and even the most frequent one reaches its shard only once per block.
+A key costs eight bytes, and even the most frequent one reaches its shard only once per block. The more shards a corpus
+needs, the fewer keys share a row. No step does Python work per row, so at worst this is a plain shuffle of the keys.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pistelake.llm.words import run_starts
+from pistelake.llm.packing import binaries_of, contents_of, pack_integers, unpack_integers
+from pistelake.llm.words import offsets_of, run_starts
 from pistelake.llm.workers import map_batches, short_lived_shuffles
 from pistelake.session import shuffle_partitions
 from pistelake.sources.scratch import materialize
@@ -38,14 +41,12 @@ class Totals(NamedTuple):
     """What the rest of the corpus changes in one block's own aggregates of a statistic."""
 
     reducers: Sequence[np.ufunc]
-    changes: Sequence[bytes]
+    changes: Sequence[pa.ChunkedArray]
 
-    def of(self, keys: np.ndarray, values: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    def of(self, keys: np.ndarray, values: Sequence[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
         """Given what was observed in the block: each key's rank, and by reducer and rank the corpus-wide aggregate."""
         _, totals, ranks = _aggregate(keys, values, self.reducers)
-        if self.changes:
-            totals += np.hstack([_unpack(change, len(self.reducers)) for change in self.changes])
-        return ranks, totals
+        return ranks, [own + unpack_integers(change) for own, change in zip(totals, self.changes, strict=True)]
 
 
 class Blocks:
@@ -72,71 +73,68 @@ class Blocks:
                     if len(keys):
                         yield _questions(block, keys, totals, shards)
 
-        def answer(questions):
-            asked = [np.frombuffer(keys, np.uint64) for keys in questions["keys"].to_pylist()]
-            own = np.hstack([_unpack(totals, len(reducers)) for totals in questions["totals"].to_pylist()])
-            _, totals, ranks = _aggregate(np.concatenate(asked), own, reducers)
-            changes = np.split(totals[:, ranks] - own, np.cumsum([len(keys) for keys in asked[:-1]], dtype=int), axis=1)
-            answers = questions.select(["block", "shard"]).append_column("changes", [list(map(_pack, changes))])
-            return answers.append_column("distinct_keys", [[np.count_nonzero(totals[0])] + [0] * (len(asked) - 1)])
-
-        questions = self._blocks.mapInArrow(ask, "block long, shard long, keys binary, totals binary")
-        schema = "block long, shard long, changes binary, distinct_keys long"
-        with short_lived_shuffles(questions.sparkSession):
-            return materialize(questions.groupBy("shard").applyInArrow(answer, schema))
+        numbers = range(len(reducers))
+        asked = ["block long, shard long, keys binary", *(f"least{n} long, totals{n} binary" for n in numbers)]
+        answered = ["block long, shard long, distinct_keys long", *(f"changes{n} binary" for n in numbers)]
+        questions = self._blocks.mapInArrow(ask, ", ".join(asked)).groupBy("shard")
+        with short_lived_shuffles(self._blocks.sparkSession):
+            return materialize(questions.applyInArrow(lambda shard: _answers(shard, reducers), ", ".join(answered)))
 
     def apply(
         self, kernel: Callable[..., dict], answers: Sequence[tuple[Statistic, DataFrame]], schema: str
     ) -> DataFrame:
         """The columns that ``kernel`` makes of each block and its ``Totals`` for each of the aggregated statistics."""
         reducers = [statistic.reducers for statistic, _ in answers]
-        numbered = [
-            table.select("block", "shard", "changes", F.lit(number).alias("statistic"))
-            for number, (_, table) in enumerate(answers)
-        ]
+        numbered = (table.withColumn("statistic", F.lit(number)) for number, (_, table) in enumerate(answers))
+        replies = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered).drop("distinct_keys")
 
         def finish(block, replies):
-            totals = [Totals(own, []) for own in reducers]
-            for reply in replies.sort_by("shard").to_pylist():
-                totals[reply["statistic"]].changes.append(reply["changes"])
+            totals = []
+            for number, own in enumerate(reducers):
+                in_order = replies.filter(pc.equal(replies["statistic"], number)).sort_by("shard")
+                totals.append(Totals(own, [in_order[f"changes{n}"] for n in range(len(own))]))
             return pa.table(kernel(_load(block["content"][0]), *totals))
 
         blocks = self._blocks.select("block", "content").groupBy("block")
-        return blocks.cogroup(reduce(DataFrame.union, numbered).groupBy("block")).applyInArrow(finish, schema)
+        return blocks.cogroup(replies.groupBy("block")).applyInArrow(finish, schema)
 
 
 def _aggregate(keys: np.ndarray, values: Sequence[np.ndarray], reducers: Sequence[np.ufunc]) -> tuple:
-    """The sorted distinct keys, a row of their aggregates for each reducer, and the rank of each key given."""
+    """The sorted distinct keys, their aggregates by each reducer, and the rank of each key given."""
     order = np.argsort(keys)
     keys = keys[order]
     starts = run_starts(keys)
     totals = [r.reduceat(column[order], starts, dtype=np.int64) for r, column in zip(reducers, values, strict=True)]
     ranks = np.empty(len(keys), np.int32)
     ranks[order] = np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(starts, append=len(keys)))
-    return keys[starts], np.stack(totals), ranks
+    return keys[starts], totals, ranks
 
 
-def _questions(block: int, keys: np.ndarray, totals: np.ndarray, shards: int) -> pa.RecordBatch:
+def _questions(block: int, keys: np.ndarray, totals: Sequence[np.ndarray], shards: int) -> pa.RecordBatch:
     """Shards are ranges of keys, so the answers, in the order of their shards, line up with the sorted keys."""
     shard = ((keys >> 32) * shards >> 32).view(np.int64)
     starts = run_starts(shard)
-    columns = {
-        "block": np.full(len(starts), block),
-        "shard": shard[starts],
-        "keys": [part.tobytes() for part in np.split(keys, starts[1:])],
-        "totals": [_pack(part) for part in np.split(totals, starts[1:], axis=1)],
-    }
+    bounds = np.append(starts, len(keys))
+    columns = {"block": np.full(len(starts), block), "shard": shard[starts], "keys": binaries_of(keys, 8 * bounds)}
+    for number, total in enumerate(totals):
+        columns[f"least{number}"] = np.full(len(starts), total.min())
+        columns[f"totals{number}"] = pack_integers(total - total.min(), bounds)
     return pa.record_batch(columns)
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compress integers byte plane by byte plane, as their high bytes hardly vary."""
-    return zstandard.compress(values.ravel().view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpack(packed: bytes, rows: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return planes.T.ravel().view(np.int64).reshape(rows, -1)
+def _answers(questions: pa.Table, reducers: Sequence[np.ufunc]) -> pa.Table:
+    """How the aggregates over all of a shard's questions differ from each block's own, which mostly they do not."""
+    sizes = pc.binary_length(questions["keys"]).to_numpy() // 8
+    own = [
+        np.repeat(questions[f"least{number}"].to_numpy(), sizes) + unpack_integers(questions[f"totals{number}"])
+        for number in range(len(reducers))
+    ]
+    _, totals, ranks = _aggregate(contents_of(questions["keys"]).view(np.uint64), own, reducers)
+    distinct_keys = np.pad([np.count_nonzero(totals[0])], (0, len(sizes) - 1))
+    columns = {"block": questions["block"], "shard": questions["shard"], "distinct_keys": distinct_keys}
+    for number, total in enumerate(totals):
+        columns[f"changes{number}"] = pack_integers(total[ranks] - own[number], offsets_of(sizes))
+    return pa.table(columns)
 
 
 def _store(batch: pa.RecordBatch) -> dict:

@@ -96,7 +96,7 @@ def lists_of(values: pa.Array | np.ndarray, sizes: np.ndarray) -> pa.Array:
 
 def buffers_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all strings, end to end, and the offsets of the strings in them."""
-    strings = strings.cast(pa.large_string())
+    strings = strings.cast(pa.large_binary())
     _, offsets, content = strings.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
     return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]

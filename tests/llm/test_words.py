@@ -3,6 +3,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pistelake.llm.packing import pack_integers, unpack_integers
 from pistelake.llm.words import Words, hash_strings, rolling_hashes
 from tests.llm.support import windows_of, words_of
 
@@ -32,6 +33,12 @@ def test_a_rolling_hash_does_not_depend_on_what_came_before():
     assert list(rolling_hashes(values, 13)) == [rolling_hashes(values[n : n + 13], 13)[0] for n in range(38)]
 
 
+@given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(-70, 70))))
+def test_packed_runs_of_integers_unpack_in_any_order(runs):
+    values, bounds = np.array(sum(runs, []), np.int64), np.cumsum([0, *map(len, runs)])
+    assert list(unpack_integers(pa.chunked_array([pack_integers(values, bounds)[::-1]]))) == sum(runs[::-1], [])
+
+
 def test_normalised_words_lose_case_and_punctuation():
     words = Words.normalised(pa.array(["“ÉTÉ”—it's\xa0No.1!!", "", "***"]))
     assert (words.values.to_pylist(), list(words.counts)) == (["été", "it", "s", "no", "1"], [5, 0, 0])
