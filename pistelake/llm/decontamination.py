@@ -108,11 +108,11 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, seed_words: int, min_similarit
         passages = pairs.join(hit, "document").select("document", "item", "first", passage.alias("passage"))
         align = array_function(spark, _alignments, "struct<score: long, start: long, end: long>")
         aligned = passages.join(items, "item").withColumn("alignment", align("words", "passage"))
-        aligned = scratch.write(aligned.select("document", "item_id", "n_words", "first", "alignment"))
+        aligned = aligned.select("document", "item", "item_id", "n_words", "first", "alignment")
 
         worth = F.col("alignment.score") / MATCH
         place = [(F.col("first") + F.col("alignment")[bound]).alias(bound) for bound in ("start", "end")]
-        leaks = aligned.where(worth >= _words_needed(F.col("n_words"), min_similarity))
+        leaks = aligned.where(worth >= _words_needed(F.col("n_words"), min_similarity)).distinct()
         return materialize(leaks.select("document", "item_id", (worth / F.col("n_words")).alias("similarity"), *place))
 
 

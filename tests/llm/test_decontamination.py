@@ -64,6 +64,13 @@ def test_an_item_stays_findable_however_often_it_leaks(spark):
     assert all(row.contaminated for row in verdicts(spark, texts, [" ".join(item)]))
 
 
+def test_repeated_rows_count_an_item_once(spark):
+    item = prose(random.Random(4), 20)
+    benchmark = frame(spark, [("q1", item)], "item_id string, text string")
+    found = check_contamination(documents(spark, [(1, item)] * 3), benchmark)
+    assert found.collect() == [(1, True, 1, "q1", 1.0, 0, 20)] * 3
+
+
 def test_a_template_that_many_items_share_is_no_leak(spark):
     rng = random.Random(3)
     template = prose(rng, 15)
