@@ -2,7 +2,7 @@
 
 They take a table of documents with an integer ``doc_id`` and a ``text``, and share these conventions:
 
-- A null text is read as an empty one. Texts are always processed whole, however long.
+- A null text is read as an empty one, and broken UTF-8 as U+FFFD. Texts are always processed whole, however long.
 - Every input row gives one output row, unless the function is a filter. An empty table gives an empty result.
 - Filters and rewriting functions return the columns they were given. The others return ``doc_id`` and their own
   columns and ignore the rest, so an input column never clashes with an output or a working column.

@@ -47,8 +47,12 @@ class CaptureIndex:
     def __init__(self, folder: Location):
         self._folder = folder
 
+    def exists(self) -> bool:
+        """Whether an index has been written here."""
+        return (self._folder / "ranges").exists()
+
     def write(self, lines: DataFrame, block_lines: int = 1_000) -> None:
-        """Sort and store the column ``line``. The index exists once its table of ranges is committed, which is last."""
+        """Sort and store the column ``line``. Spark commits the table of ranges only after all their files."""
         path = str(self._folder)
 
         def write_range(rows: Iterator[dict]) -> Iterator[dict]:

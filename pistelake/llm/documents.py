@@ -8,8 +8,8 @@ DOCUMENT_TYPE = "struct<lacks_id: boolean, doc_id: long, text_hash: long>"
 
 
 def whole_text() -> Column:
-    """The ``text``, with null read as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    """The ``text``, with null read as empty and bytes that are not UTF-8 as the replacement character."""
+    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
 
 
 def ids_and_texts(docs: DataFrame, *others: Column) -> DataFrame:

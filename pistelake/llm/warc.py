@@ -51,6 +51,8 @@ class WebArchive:
         response and never revisited. Repeated rows give repeated records, and all that share the smallest id are
         responses. Other columns are ignored, and an empty table gives an empty archive.
         """
+        if self._index.exists():
+            raise FileExistsError(f"there is an archive in {self._folder} already")
         payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
         pages = pages.select(F.col("page_id").cast("long"), _target_uri(F.col("url")).alias("url"), payload)
         pages = pages.withColumn("digest", F.sha2("payload", 256))
@@ -113,7 +115,7 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
 
 def _target_uri(url: Column) -> Column:
     """A URL that cannot break out of its header line."""
-    uri = F.coalesce(F.nullif(url.cast("string"), F.lit("")), F.lit("about:blank"))
+    uri = F.coalesce(F.nullif(F.make_valid_utf8(url.cast("string")), F.lit("")), F.lit("about:blank"))
     for character in " \t\r\n":
         uri = F.replace(uri, F.lit(character), F.lit(f"%{ord(character):02X}"))
     return uri

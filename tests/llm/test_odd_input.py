@@ -88,6 +88,13 @@ def test_an_operator_answers_for_every_row(spark, odd_dir, name):
     assert operator(read("nothing"), read).collect() == []
 
 
+def test_broken_utf8_is_read_as_replacement_characters(spark):
+    # Deliberately cut off in the middle of a character.
+    docs = spark.sql("SELECT 1 AS doc_id, CAST(X'61206220C3' AS STRING) AS text")
+    assert remove_repeated_passages(docs).first().text == "a b \N{REPLACEMENT CHARACTER}"
+    assert encode_texts(docs).first().round_trip
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_keeps_the_right_rows_and_all_their_columns(spark, odd_dir, name, stage):
     docs = read_table(spark, odd_dir, "documents")

@@ -85,6 +85,8 @@ def test_an_empty_archive_has_nothing(spark, tmp_path):
     archive = WebArchive(spark, tmp_path)
     archive.write(frame(spark, [], PAGES))
     assert archive.fetch(frame(spark, [(1, "http://a.example/", "")], PAGES)).collect() == []
+    with pytest.raises(FileExistsError):
+        archive.write(frame(spark, [], PAGES))
 
 
 def test_writing_a_file_twice_leaves_one(tmp_path):
