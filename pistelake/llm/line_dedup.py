@@ -15,8 +15,8 @@ from pistelake.llm.workers import map_batches, prepare_workers, short_lived_shuf
 from pistelake.operators.joins import lookup
 from pistelake.sources.scratch import Scratch, materialize
 
-# Two longs each, so 32 MB. A larger filter stays a table that the lines are joined to.
-MAX_BROADCAST_CELLS = 2_000_000
+# Under 100 MB as a hash table. A larger filter stays a table that the lines are joined to.
+MAX_BROADCAST_CELLS = 1_000_000
 
 _LINES_PER_CELL = 4
 _FILTERS = "cell long, once long, twice long"
