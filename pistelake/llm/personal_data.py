@@ -65,8 +65,8 @@ _CANDIDATE = Format(
 )
 _UNKNOWN = "unknown"
 _CONTEXT_CHARACTERS = 64
-# The normal quantile of a 95% confidence interval.
-_Z = 1.96
+# The normal quantile of a lower bound with 95% confidence.
+_Z = 1.645
 
 
 def find_personal_data(
@@ -81,7 +81,7 @@ def find_personal_data(
     row, since a longer chain drifts away from the meaning of its seeds.
 
     A null or empty text has no spans. Ids may be null or repeat, and each row gets its result; copies add no evidence,
-    as identifiers count once per pattern. Between equally likely kinds the last in the alphabet wins. Seeds with a
+    as identifiers count once per pattern. Between equally likely kinds the first in the alphabet wins. Seeds with a
     null and other columns are ignored, and an empty table gives no rows.
     """
     with Scratch(prepare(docs.sparkSession)) as scratch:
@@ -109,23 +109,29 @@ def bootstrap(
 ) -> DataFrame:
     """Spread trust from ``seeds`` (``instance``, ``kind``) over ``edges`` (``pattern``, ``instance``).
 
-    A pattern's confidence in a kind is the lower Wilson bound on the share of its distinct instances that are known
-    to be of that kind, each weighted by its own confidence. A new instance takes the kind and the confidence of its
-    best pattern. Returns every known ``instance`` with its ``kind`` and ``confidence``.
+    A pattern's confidence is the lower Wilson bound on the share of its distinct instances that are known, each
+    weighted by its own confidence. A new instance takes the confidence of its best pattern. One context may introduce
+    several kinds, so it takes the usual kind of the seeds of its own shape, and only without any that of the pattern.
+    Returns every known ``instance`` with its ``confidence`` and ``kind``.
     """
     edges = edges.distinct()
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("size"))
     could_be_trusted = _wilson_bound(F.col("size"), F.col("size")) >= min_confidence
     edges = scratch.write(lookup(edges, sizes.where(could_be_trusted), ["pattern"]))
-    known = scratch.write(seeds.groupBy("instance").agg(F.lit(1.0).alias("confidence"), F.max("kind").alias("kind")))
+    known = scratch.write(seeds.groupBy("instance").agg(F.lit(1.0).alias("confidence"), F.min("kind").alias("kind")))
+    shape = F.regexp_replace(F.regexp_replace("instance", "[a-z]+", "a"), "[0-9]", "9").alias("shape")
+    usual_kind = F.mode("kind", deterministic=True)
+    shapes = known.groupBy(shape).agg(usual_kind.alias("kind_of_shape"))
 
     for _ in range(generations):
-        votes = edges.join(known, "instance").groupBy("pattern", "size", "kind")
-        scored = votes.agg(_wilson_bound(F.sum("confidence"), F.col("size")).alias("confidence")).drop("size")
-        trusted = scored.where(F.col("confidence") >= min_confidence)
+        confidence = _wilson_bound(F.sum("confidence"), F.col("size")).alias("confidence")
+        scored = edges.join(known, "instance").groupBy("pattern", "size").agg(confidence, usual_kind.alias("kind"))
+        trusted = scored.where(F.col("confidence") >= min_confidence).drop("size")
         offers = lookup(edges.join(known, "instance", "left_anti"), trusted, ["pattern"]).groupBy("instance")
-        best = offers.agg(F.max(F.struct("confidence", "kind")).alias("best"))
-        discovered = scratch.write(best.select("instance", "best.*"))
+        best = offers.agg(F.min(F.struct(-F.col("confidence"), "confidence", "kind")).alias("best"))
+        best = lookup(best.withColumn("shape", shape), shapes, ["shape"], "left")
+        kind = F.coalesce("kind_of_shape", "best.kind").alias("kind")
+        discovered = scratch.write(best.select("instance", "best.confidence", kind))
         if discovered.isEmpty():
             break
         known = known.union(discovered)
@@ -134,7 +140,8 @@ def bootstrap(
 
 def _wilson_bound(successes: Column, trials: Column) -> Column:
     spread = _Z * F.sqrt(successes * (trials - successes) / trials + _Z**2 / 4)
-    return (successes + _Z**2 / 2 - spread) / (trials + _Z**2)
+    # Rounded, so that the order in which a sum was taken cannot decide between two patterns.
+    return F.round((successes + _Z**2 / 2 - spread) / (trials + _Z**2), 9)
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
