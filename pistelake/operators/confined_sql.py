@@ -6,9 +6,12 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 _FILE_SCANS = "spark.sql.runSQLOnFiles"
-# Functions that call into the JVM, and the clause that could spell their names in pieces. Spark may evaluate these
-# while it analyses a query, so they are refused by their text beforehand.
-_ESCAPES = re.compile(r"(?<![a-z_])(?:reflect|try_reflect|java_method|identifier)(?![a-z0-9_])", re.IGNORECASE)
+# Functions that call into the JVM or take the path of a schema, the clause that could spell their names in pieces, and
+# the substitution of settings. Spark may evaluate these while it analyses a query, so they are refused beforehand.
+_ESCAPES = re.compile(
+    r"(?<![a-z_])(?:(?:try_)?reflect|java_method|(?:from|to|schema_of)_(?:xml|avro|protobuf)|identifier)(?!\w)|\$\{",
+    re.IGNORECASE | re.ASCII,
+)
 # The sources of rows that a query spells out itself.
 _OWN_ROWS = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "Range", "CTERelationRef", "UnionLoopRef"}
 
@@ -20,7 +23,7 @@ def run_confined(spark: SparkSession, sql: str, views: Collection[str]) -> DataF
     fail to parse, as only a query fits in brackets. Nothing limits how much work a query asks for.
     """
     if escape := _ESCAPES.search(sql):
-        raise PermissionError(f"the word {escape[0]} is not allowed")
+        raise PermissionError(f"a query may not contain {escape[0]}")
     before = spark.conf.get(_FILE_SCANS)
     spark.conf.set(_FILE_SCANS, "false")
     try:

@@ -64,6 +64,7 @@ def test_members_reach_nothing_but_the_views(spark, tmp_path):
         "SELECT `Reflect`('java.lang.System', 'setProperty', 'made.up', 'x')",
         "SELECT java_method('java.lang.System', 'getenv')",
         "SELECT IDENTIFIER('try_ref' || 'lect')('java.lang.System', 'getenv')",
+        "SELECT '${env:HOME}'",
         "SELECT TRANSFORM(id) USING 'cat' FROM public",
     ]:
         with pytest.raises((PermissionError, AnalysisException)):
