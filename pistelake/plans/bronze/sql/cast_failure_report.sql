@@ -11,13 +11,13 @@ WITH fields(field, bits) AS (
 ), judged AS (
     SELECT field, text,
            try_cast(regexp_extract(text, '^[\s\v]*([+-]?\d+)[\s\v]*$', 1) AS HUGEINT) AS as_integer,
-           try_cast(regexp_extract(text, ${day_pattern}, 1) AS DATE) AS as_date,
+           try_cast(regexp_extract(text, pattern, 1) AS DATE) AS as_date,
            1::HUGEINT << (bits - 1) AS bound,
            CASE WHEN text IS NULL THEN 'null'
                 WHEN regexp_full_match(text, ' *') THEN 'blank'
                 WHEN as_integer >= -bound AND as_integer < bound OR bits IS NULL AND as_date IS NOT NULL THEN 'valid'
                 ELSE 'invalid' END AS verdict
-    FROM texts JOIN fields USING (field)
+    FROM texts JOIN fields USING (field), ${day_pattern} AS days(pattern)
 )
 SELECT field, count(verdict) AS total,
        count(*) FILTER (verdict = 'null') AS nulls, count(*) FILTER (verdict = 'blank') AS blanks,

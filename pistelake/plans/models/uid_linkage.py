@@ -55,12 +55,12 @@ def link_entrants(silver: Silver, folder: AnyPath, practice_one_in: int = 6, min
 
     practised = F.pmod(F.xxhash64("comp_id"), F.lit(practice_one_in)) == 0
     truth = visible.where(practised).select(*_ENTRANT, "uid").distinct().withColumn("label", F.lit(True))
-    practice = _votes(visible.where(practised), visible.where(~practised), spellings, min_vote)
+    practice = candidate_votes(visible.where(practised), visible.where(~practised), spellings, min_vote)
     examples = practice.join(truth, [*_ENTRANT, "uid"], "left").fillna(False, ["label"])
     model, votes = run_together(
         spark,
         lambda: training.fit_classifier(materialize(examples), FEATURES, folder),
-        lambda: materialize(_votes(unknown, visible, spellings, min_vote)),
+        lambda: materialize(candidate_votes(unknown, visible, spellings, min_vote)),
     )
 
     best = first_per_group(training.with_probability(model, votes), _ENTRANT, [F.desc("probability"), "uid"])
@@ -114,7 +114,7 @@ def _clues(letters: str) -> Column:
     return F.inline(F.array(*clues))
 
 
-def _votes(entrants: DataFrame, history: DataFrame, spellings: DataFrame, min_vote: float) -> DataFrame:
+def candidate_votes(entrants: DataFrame, history: DataFrame, spellings: DataFrame, min_vote: float) -> DataFrame:
     """One row with the ``FEATURES`` per entrant and ``uid`` that one of the entrant's clues votes for."""
     support = (
         lookup(history, spellings, ["letters"])

@@ -10,15 +10,16 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from pistelake.operators.graphs import NotConvergedError
 from pistelake.plans.facts.entries import entries
 from pistelake.plans.models.athlete_returns import predict_returns
 from pistelake.plans.models.bout_outcomes import predict_bouts
 from pistelake.plans.models.field_sizes import forecast_sizes
 from pistelake.plans.models.segments import segment_athletes
-from pistelake.plans.models.uid_linkage import link_entrants
+from pistelake.plans.models.uid_linkage import candidate_votes, link_entrants
 from pistelake.sources.inputs import read_archive
 from pistelake.sources.scratch import materialize
-from tests.support import assert_same_rows, read_rows, run_sql
+from tests.support import assert_same_rows, frame, read_rows, run_sql
 
 
 @pytest.fixture
@@ -164,3 +165,17 @@ def test_segments(archive, data_dir, tmp_path):
     assert (distances.argmin(axis=1) == athletes.segment).mean() >= 0.98
     assert distances[np.arange(len(points)), athletes.segment].sum() <= (points**2).sum() / 2
     assert np.allclose(PipelineModel.load(str(tmp_path / "model")).stages[-1].clusterCenters(), centres, atol=0.05)
+
+
+def test_a_namesake_who_leads_on_no_clue_is_still_a_candidate(spark):
+    columns = "uid string, letters string, event_key string, name string, club string, region string, short_desc string"
+    rows = [{"uid": uid, "letters": "ada"} for uid in "1112"]
+    history = frame(spark, rows, f"{columns}, season int, start_date date")
+    spellings = frame(spark, [("ada", "ada", 1.0)], "letters string, written_as string, weight double")
+    votes = candidate_votes(history.limit(1).drop("uid"), history, spellings, min_vote=0.02)
+    assert_same_rows(votes.select("uid", "name_vote"), [("1", 0.75), ("2", 0.25)])
+
+
+def test_segments_whose_centres_still_move_are_an_error(archive, tmp_path):
+    with pytest.raises(NotConvergedError):
+        segment_athletes(entries(archive), tmp_path, max_passes=1)

@@ -19,7 +19,7 @@ from pistelake.streaming.leaderboard import WinsLeaderboard
 from pistelake.streaming.monitoring import FetchHealth, LoadProgress, ThrottleEpisodes
 from pistelake.streaming.silver import CompetitionsUpsert, UnrecordedWatch
 from tests import brute_force
-from tests.support import Stop, assert_same_rows, dicts, read_rows, run_sql, stopped_at, write_rows
+from tests.support import Stop, assert_same_rows, dicts, frame, read_rows, run_sql, stopped_at, write_rows
 
 
 def by_sql(name):
@@ -98,6 +98,19 @@ def test_a_nameless_document_is_quarantined_whole(spark, awkward_dir, tmp_path):
     assert_same_rows(dicts(job.quarantine.read().drop("reason")), nameless)
 
 
+def test_a_micro_batch_leaves_the_state_of_other_keys_unread(spark, tmp_path):
+    job = CompetitionsUpsert(spark, tmp_path / "state")
+    for number, comp_id in enumerate([1, 1_000_000, 1_000_000]):
+        document = {"doc_id": number, "loaded_at": datetime(2026, 1, 1), "cmp": {"cmp_id": str(comp_id)}}
+        write_rows(tmp_path / f"arrivals/{number}.parquet", [document], schemas.BRONZE)
+        job.catch_up(arriving(spark, tmp_path / "arrivals", schemas.BRONZE))
+        if comp_id == 1:
+            # Deliberately corrupt what has been stored so far.
+            next(tmp_path.glob("state/competitions/**/part-*")).write_bytes(b"no longer Parquet")
+    stored = job.competitions.matching(frame(spark, [(1_000_000,)], "comp_id long"), ["comp_id"])
+    assert_same_rows(stored.select("doc_id", "deliveries"), [(2, 2)])
+
+
 def test_a_late_request_unites_episodes_and_earlier_ones_stay(spark, tmp_path):
     def throttled(second):
         moment = datetime(2026, 6, 1, 0, second // 60, second % 60)
