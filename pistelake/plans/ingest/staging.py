@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pistelake.functions.batch_names import range_start
 from pistelake.operators.ordered import with_row_index
+from pistelake.session import run_together
 from pistelake.sources.lake import Lake
 from pistelake.sources.scratch import materialize
 
@@ -41,8 +42,11 @@ def import_batches(
 
     picked = files.withColumn("is_other", F.col("range_start").isNull()).where(~F.col("is_other") | F.lit(others))
     picked = picked.withColumn("relative_path", F.concat_ws("/", F.lit(into), "relative_path"))
-    lake.copy_in(picked, ["is_other", "range_start", "batch_file", "relative_path"])
-    numbered = with_row_index(batches.dropna(subset="range_start"), ["range_start", "batch_file"], "import_order")
+    numbered, _ = run_together(
+        lake.spark,
+        lambda: with_row_index(batches.dropna(subset="range_start"), ["range_start", "batch_file"], "import_order"),
+        lambda: lake.copy_in(picked, ["is_other", "range_start", "batch_file", "relative_path"]),
+    )
     return ImportReport(numbered, unnumbered)
 
 

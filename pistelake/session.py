@@ -13,6 +13,7 @@ JOB_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Results compress tenfold, so even a fraction of a megabyte is worth a task of its own.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A document that repeats a key is still readable; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A batch in which a field is always null may leave its type open. Spark would take that for an integer.
@@ -29,6 +30,9 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches and passes repeat their plans. These let them reuse the code that was compiled for the first.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -22,14 +22,20 @@ class Location:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         unqualified = self._path_class(str(path))
         self._fs = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(unqualified)
-        self._text = self._path.toString()
+        self._text = self._fs.makeQualified(unqualified).toString()
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self}/{name}")
+        """A path below this one. It shares the file system, so naming it takes no call to the JVM."""
+        child = Location.__new__(Location)
+        vars(child).update(vars(self), _text=f"{self._text.removesuffix('/')}/{name}")
+        return child
+
+    @property
+    def _path(self):
+        return self._path_class(self._text)
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""

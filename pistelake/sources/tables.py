@@ -102,9 +102,10 @@ class StoredTable:
         return table
 
     def start_from(self, rows: DataFrame) -> None:
-        """Copy an existing table, unless this one has been published."""
+        """Copy an existing table, unless this one has been published. The rows of one key may span several files."""
         if not self.exists():
-            self.replace(rows)
+            numbered = rows.withColumn("_salt", F.monotonically_increasing_id())
+            self.replace(self.layout.distributed(numbered, "_salt").drop("_salt"), distributed=True)
 
     def merge(
         self, rows: DataFrame, on: Sequence[str], keys: DataFrame | None = None, tag: str | None = None
