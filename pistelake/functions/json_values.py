@@ -120,20 +120,17 @@ def _type_leaves(value: Column, data_type: DataType) -> Column:
         case ArrayType():
             return F.transform(value, lambda element: _type_leaves(element, data_type.elementType))
         case StringType():
-            return F.when(~(_is_object(value) | _is_array(value)), _scalar_text(value))
+            return _scalar_text(value)
         case BooleanType():
             return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
     return to_integer(F.btrim(F.to_json(value), F.lit('"')), data_type.simpleString())
 
 
 def _scalar_text(value: Column) -> Column:
-    """A variant already drops the zeros that end a decimal, but it writes a double with a point or an exponent."""
-
-    def in_digits(text: Column) -> Column:
-        is_whole = text.contains(".") & (F.schema_of_variant(value) == "DOUBLE") & (text.try_cast("double") % 1 == 0)
-        return F.coalesce(F.when(is_whole, text.try_cast("decimal(38, 0)").cast("string")), text)
-
-    return let(value.try_cast("string"), in_digits)
+    """The text of a variant that is neither object nor array. Only a whole double needs help to become plain digits."""
+    type_name, number = F.schema_of_variant(value), value.try_cast("double")
+    digits = F.when((type_name == "DOUBLE") & (number % 1 == 0), number.try_cast("decimal(38, 0)").cast("string"))
+    return F.coalesce(digits, F.when(~type_name.endswith(">"), value.try_cast("string")))
 
 
 def _repeats_a_key(value: Column, data_type: DataType) -> Column:

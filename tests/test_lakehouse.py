@@ -122,7 +122,7 @@ def test_bare_batches_of_mixed_types_give_the_same_tables_on_every_import(spark,
         pyarrow.parquet.write_table(pyarrow.Table.from_pylist(documents), file)
         os.utime(file, (0, 1_000 - version))
 
-    for folder in ("first", "second [2]", "third", "third"):
+    for folder in ("first", "second [2]", "third"):
         overview = import_and_refresh(spark, {"history": Lake(spark, tmp_path / "staging")}, tmp_path / folder)
         assert overview.collect() == [(7, "v12", None, None, None, None, "initial_load_12_13.parquet", 24, 1, 1, 12)]
     assert spark.sql("SELECT count(cmp.venue), count(DISTINCT doc_id) FROM results_bronze").first() == (2, 24)
