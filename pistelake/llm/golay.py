@@ -13,6 +13,7 @@ import numpy as np
 
 MAX_DISTANCE = 5
 MAX_KEYS = 6**3 + 6 * 6
+KEY_BITS = 39
 
 # The generator polynomial x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1 of the (23, 12) code.
 _GENERATOR = 0b1100_0111_0101

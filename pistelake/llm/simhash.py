@@ -70,14 +70,15 @@ def fingerprints_of(texts: pa.Array, shingle_words: int) -> np.ndarray:
     return np.packbits(2 * votes > shingles[:, None], axis=1, bitorder="little").view("<i8").ravel()
 
 
-def fingerprint_components(fingerprints: DataFrame, max_distance: int, part_size: int = 2_048) -> DataFrame:
-    """The ``component`` of every distinct ``fingerprint`` that is within ``max_distance`` bits of another.
+def fingerprint_components(fingerprints: DataFrame, max_distance: int, part_size: int = 1_024) -> DataFrame:
+    """The ``component`` of each distinct ``fingerprint``. One that is not listed is a component by itself.
 
     Fingerprints that share a Golay key meet in a bucket, where their distances are verified. Only links that join two
     groups leave a task, so a dense cloud of near copies gives about as many links as it has members.
 
-    A bucket of more than about ``part_size`` fingerprints is cut into parts, and each two parts meet in a bucket of
-    their own. A sample tells which buckets these are; it decides where fingerprints meet, never whether.
+    A bucket of more than about ``part_size`` fingerprints is cut into parts. Linking within the parts connects nearly
+    all of such a cloud, and only the members that it leaves outside meet the other parts too. A sample tells which
+    buckets to cut; it decides where fingerprints meet, never whether.
     """
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"the keys guarantee distances from 0 to {golay.MAX_DISTANCE}")
@@ -90,16 +91,40 @@ def fingerprint_components(fingerprints: DataFrame, max_distance: int, part_size
 
         # Each fingerprint gives some two hundred keys, so the input's size says nothing about the work.
         keyed = _keyed(distinct.repartition(shuffle_partitions(spark), "fingerprint"), max_distance)
-        keyed = keyed.join(crowded, "key", "left").fillna(1, "parts")
-        keyed = keyed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        own = F.pmod(F.xxhash64("key", "fingerprint"), "parts")
-        bucket = F.col("key") + F.shiftleft(F.least(own, "other") * F.col("parts") + F.greatest(own, "other"), 40)
-
+        part = F.zeroifnull(F.pmod(F.xxhash64("key", "fingerprint"), "parts"))
+        keyed = keyed.join(crowded, "key", "left").withColumn("part", part)
         shards = max(distinct.count() * golay.MAX_KEYS // _KEYS_PER_SHARD, 4 * shuffle_partitions(spark))
-        buckets = keyed.select(bucket.alias("bucket"), "fingerprint")
-        buckets = buckets.groupBy(F.pmod(F.xxhash64("bucket"), F.lit(shards)))
-        links = buckets.applyInArrow(lambda shard: _spanning_links(shard, max_distance), "a long, b long")
-        return connected_components(links.distinct()).withColumnRenamed("vertex", "fingerprint")
+        components = connected_components(_links_within_parts(keyed, shards, max_distance))
+        components = components.withColumnRenamed("vertex", "fingerprint")
+        if crowded.isEmpty():
+            return components
+
+        members = scratch.write(_labelled(keyed.dropna(subset="parts"), components))
+        united = connected_components(_links_across_parts(members, max_distance)).toDF("component", "united")
+        relabelled = _labelled(distinct, components).join(united, "component", "left")
+        return materialize(relabelled.select("fingerprint", F.coalesce("united", "component").alias("component")))
+
+
+def _links_within_parts(keyed: DataFrame, shards: int, max_distance: int) -> DataFrame:
+    buckets = keyed.select((F.col("key") + F.shiftleft("part", golay.KEY_BITS)).alias("bucket"), "fingerprint")
+    by_shard = buckets.groupBy(F.pmod(F.xxhash64("bucket"), F.lit(shards)))
+    return by_shard.applyInArrow(lambda shard: _spanning_links(shard, max_distance), "a long, b long").distinct()
+
+
+def _links_across_parts(members: DataFrame, max_distance: int) -> DataFrame:
+    """The pairs of components that touch in a crowded bucket. One of two is always not the bucket's main one."""
+    sizes = members.groupBy("key", "component").count().groupBy("key")
+    main = sizes.agg(F.max(F.struct("count", "component"))["component"].alias("main"))
+    outsiders = lookup(members, main, ["key"]).where(F.col("component") != F.col("main"))
+    visitors = outsiders.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    distance = F.bit_count(F.col("visitor.fingerprint").bitwiseXOR(F.col("host.fingerprint")))
+    pairs = visitors.alias("visitor").join(members.alias("host"), ["key", "part"]).where(distance <= max_distance)
+    return pairs.select(F.col("visitor.component").alias("a"), F.col("host.component").alias("b")).distinct()
+
+
+def _labelled(fingerprints: DataFrame, components: DataFrame) -> DataFrame:
+    labelled = fingerprints.join(components, "fingerprint", "left")
+    return labelled.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def _members_and_firsts(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
@@ -112,8 +137,7 @@ def _members_and_firsts(docs: DataFrame, shingle_words: int, max_distance: int)
 
     texts = docs.select(document_key(), whole_text())
     prints = materialize(map_batches(texts, fingerprinted, f"document {DOCUMENT_TYPE}, fingerprint long"))
-    members = prints.join(fingerprint_components(prints, max_distance), "fingerprint", "left")
-    members = members.withColumn("component", F.coalesce("component", "fingerprint"))
+    members = _labelled(prints, fingerprint_components(prints, max_distance))
     return members, members.groupBy("component").agg(F.min("document").alias("first"))
 
 

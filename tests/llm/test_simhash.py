@@ -64,13 +64,14 @@ def test_unrelated_fingerprints_hardly_ever_share_a_key():
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-def test_splitting_crowded_buckets_loses_no_link(spark):
+@pytest.mark.parametrize("part_size", [1, 16])
+def test_splitting_crowded_buckets_loses_no_link(spark, part_size):
     rng = random.Random(1)
     centre = rng.getrandbits(64)
     cloud = [flipped(centre, rng.sample(range(0, 64, 2), rng.randrange(3, 8))) for _ in range(400)]
     chain = [flipped(0, range(4 * step)) for step in range(17)]
     fingerprints = {signed(bits): bits for bits in cloud + chain}
-    found = simhash.fingerprint_components(frame(spark, zip(fingerprints), "fingerprint long"), 4, part_size=16)
+    found = simhash.fingerprint_components(frame(spark, zip(fingerprints), "fingerprint long"), 4, part_size)
     ours, theirs = dict(found.collect()), least_linked(fingerprints)
     pairs = {(ours.get(key, key), theirs[key]) for key in fingerprints}
     assert 10 < len(pairs) == len(dict(pairs)) == len(set(theirs.values()))
