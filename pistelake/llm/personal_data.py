@@ -64,6 +64,8 @@ _CANDIDATE = Format(
     lambda value: F.length(value) >= 6,
 )
 _UNKNOWN = "unknown"
+# The kind of what is likely to be personal but resembles no seed.
+OTHER_KIND = "identifier"
 _CONTEXT_CHARACTERS = 64
 # The normal quantile of a lower bound with 95% confidence.
 _Z = 1.645
@@ -111,7 +113,8 @@ def bootstrap(
 
     A pattern's confidence is the lower Wilson bound on the share of its distinct instances that are known, each
     weighted by its own confidence. A new instance takes the confidence of its best pattern. One context may introduce
-    several kinds, so it takes the usual kind of the seeds of its own shape, and only without any that of the pattern.
+    several kinds, so it takes the usual kind of the seeds of its own shape. Without any, it takes the kind of most of
+    what the pattern is known to surround, or else ``OTHER_KIND``.
     Returns every known ``instance`` with its ``confidence`` and ``kind``.
     """
     edges = edges.distinct()
@@ -120,13 +123,10 @@ def bootstrap(
     edges = scratch.write(lookup(edges, sizes.where(could_be_trusted), ["pattern"]))
     known = scratch.write(seeds.groupBy("instance").agg(F.lit(1.0).alias("confidence"), F.min("kind").alias("kind")))
     shape = F.regexp_replace(F.regexp_replace("instance", "[a-z]+", "a"), "[0-9]", "9").alias("shape")
-    usual_kind = F.mode("kind", deterministic=True)
-    shapes = known.groupBy(shape).agg(usual_kind.alias("kind_of_shape"))
+    shapes = known.groupBy(shape).agg(F.mode("kind", deterministic=True).alias("kind_of_shape"))
 
     for _ in range(generations):
-        confidence = _wilson_bound(F.sum("confidence"), F.col("size")).alias("confidence")
-        scored = edges.join(known, "instance").groupBy("pattern", "size").agg(confidence, usual_kind.alias("kind"))
-        trusted = scored.where(F.col("confidence") >= min_confidence).drop("size")
+        trusted = _scored_patterns(edges, known).where(F.col("confidence") >= min_confidence)
         offers = lookup(edges.join(known, "instance", "left_anti"), trusted, ["pattern"]).groupBy("instance")
         best = offers.agg(F.min(F.struct(-F.col("confidence"), "confidence", "kind")).alias("best"))
         best = lookup(best.withColumn("shape", shape), shapes, ["shape"], "left")
@@ -138,6 +138,13 @@ def bootstrap(
     return known
 
 
+def _scored_patterns(edges: DataFrame, known: DataFrame) -> DataFrame:
+    votes = edges.join(known, "instance").groupBy("pattern", "size", "kind").agg(F.sum("confidence").alias("votes"))
+    kind = F.when(2 * F.max("votes") > F.sum("votes"), F.max_by("kind", "votes")).otherwise(OTHER_KIND)
+    confidence = _wilson_bound(F.sum("votes"), F.col("size"))
+    return votes.groupBy("pattern", "size").agg(confidence.alias("confidence"), kind.alias("kind")).drop("size")
+
+
 def _wilson_bound(successes: Column, trials: Column) -> Column:
     spread = _Z * F.sqrt(successes * (trials - successes) / trials + _Z**2 / 4)
     # Rounded, so that the order in which a sum was taken cannot decide between two patterns.

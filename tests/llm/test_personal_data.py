@@ -72,9 +72,9 @@ def test_trust_passes_from_seeds_to_patterns_to_unseen_identifiers(spark):
 
 
 def test_in_a_context_of_several_kinds_the_shape_tells_which(spark):
-    texts = [f"contact {name}" for n in range(12) for name in (f"a{n}@b.org", f"c{n}@d.org", f"+44 20 7946 00{10 + n}")]
+    texts = [f"contact {name}" for n in range(12) for name in (f"a{n}@example.org", f"+44 20 7946 00{10 + n}")]
     found = learnt(spark, [*texts, "contact (44) 20 7946 0999", "contact fencer_7"])
-    assert found == {("phone", "(44) 20 7946 0999"), ("email", "fencer_7")}
+    assert found == {("phone", "(44) 20 7946 0999"), ("identifier", "fencer_7")}
 
 
 def test_given_seeds_teach_a_new_kind_but_copies_and_loose_contexts_teach_nothing(spark):
