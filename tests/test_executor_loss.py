@@ -6,19 +6,11 @@ import pytest
 
 from pistelake.catalog import all_queries
 from pistelake.sources.scratch import Scratch
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, lose_executors
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
 
-def lose_executors(spark) -> None:
-    """Make Spark forget all shuffle output and cached blocks."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in list(spark._jsc.getPersistentRDDs().keySet()):
-        environment.blockManager().master().removeRdd(cached, True)
-
-
 @pytest.mark.parametrize("name", ["response_row_index", "club_spells", "athlete_identity_clusters", "bout_strengths"])
 def test_result_survives_losses(spark, awkward_dir, name):
     query, write = all_queries()[name], Scratch.write
