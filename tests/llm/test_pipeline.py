@@ -7,8 +7,7 @@ from pistelake.llm.sentence_pieces import decode_tokens
 from pistelake.schemas import ID, INT, TEXT, record
 from pistelake.sources.scratch import Scratch
 from tests.llm.support import prose
-from tests.support import assert_same_rows, write_rows
-from tests.test_executor_loss import lose_executors
+from tests.support import assert_same_rows, lose_executors, write_rows
 
 
 @pytest.mark.usefixtures("like_a_cluster")
