@@ -1,13 +1,13 @@
 """Cutting text into the pieces of a SentencePiece vocabulary by one Viterbi pass over an Aho-Corasick automaton."""
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping
-from functools import lru_cache
 from itertools import pairwise
 
 import ahocorasick
 
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED_PAIRS = 1 << 19
 
 
 class Segmenter:
@@ -20,7 +20,7 @@ class Segmenter:
 
     def __init__(self, scores: Mapping[str, float], merges: bool):
         self._scores, self._merges = scores, merges
-        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._survives_merging)
+        self._verdicts, self._n_verdicts = defaultdict(dict), 0
         self._automaton = ahocorasick.Automaton()
         for piece, score in scores.items():
             self._automaton.add_word(piece, (piece, len(piece), score))
@@ -33,12 +33,15 @@ class Segmenter:
         longest first, and each relaxes the best score of the position.
         """
         best, last = [0.0] + [-math.inf] * len(text), [""] * (len(text) + 1)
-        is_free, may_follow = not self._merges, self._may_follow
+        is_free, verdicts = not self._merges, self._verdicts
         for index, (piece, length, score) in self._automaton.iter(text):
             end = index + 1
             total = best[end - length] + score
-            if total > best[end] and (is_free or may_follow(last[end - length], piece)):
-                best[end], last[end] = total, piece
+            if total > best[end]:
+                previous = last[end - length]
+                allowed = is_free or verdicts[previous].get(piece)
+                if allowed or (allowed is None and self._judge(previous, piece)):
+                    best[end], last[end] = total, piece
 
         pieces, end = [], len(text)
         while piece := last[end]:
@@ -48,6 +51,13 @@ class Segmenter:
             raise ValueError("the text has a character that is no piece")
         return pieces[::-1]
 
+    def _judge(self, previous: str, piece: str) -> bool:
+        """Work out and remember whether a piece may follow another."""
+        self._n_verdicts += 1
+        if self._n_verdicts % _REMEMBERED_PAIRS == 0:
+            self._verdicts.clear()
+        return self._verdicts[previous].setdefault(piece, self._survives_merging(previous, piece))
+
     def _survives_merging(self, previous: str, piece: str) -> bool:
         """Whether merging the characters of both pieces, best and leftmost pair first, ends in just these pieces."""
         symbols = list(previous + piece)

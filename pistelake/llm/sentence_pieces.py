@@ -1,8 +1,7 @@
 """Encoding texts as the token ids of a SentencePiece model, and decoding them again."""
 
 import os
-from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -17,13 +16,15 @@ from sentencepiece import SentencePieceProcessor
 from pistelake.llm.documents import ids_and_texts
 from pistelake.llm.segmentation import Segmenter
 from pistelake.llm.words import lists_of, offsets_of, strings_of
-from pistelake.llm.workers import map_batches
+from pistelake.llm.workers import map_batches, prepare_workers
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 MAX_MODEL_BYTES = 64 << 20
 
 _SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
-_REMEMBERED_CHUNKS, _LONGEST_REMEMBERED = 1 << 18, 64
+_REMEMBERED_BYTES = 12 << 20
+# Encoding takes more room for each byte than the other kernels, so it works on parts of a batch.
+_SLICE_BYTES = 1 << 20
 _PAIR_SLOT_BITS = 22
 
 
@@ -40,17 +41,22 @@ def encode_texts(docs: DataFrame, model_path: str | Path | None = None) -> DataF
     """
     load = _loader(docs.sparkSession, model_path)
 
-    def encoded(batch: pa.RecordBatch) -> dict:
-        token_ids = load().encode(batch["text"])
-        return {
-            "doc_id": batch["doc_id"],
-            "n_tokens": token_ids.value_lengths().cast(pa.int64()),
-            "token_ids": token_ids,
-            "round_trip": pc.equal(load().decode(token_ids), batch["text"]),
-        }
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = load()
+        for batch in _sliced(batches):
+            token_ids = model.encode(batch["text"])
+            columns = {
+                "doc_id": batch["doc_id"],
+                "n_tokens": token_ids.value_lengths().cast(pa.int64()),
+                "token_ids": token_ids,
+                "round_trip": pc.equal(model.decode(token_ids), batch["text"]),
+            }
+            yield pa.record_batch(columns)
+            pa.default_memory_pool().release_unused()
+        model.forget_chunks()
 
     schema = "doc_id long, n_tokens long, token_ids array<int>, round_trip boolean"
-    return map_batches(ids_and_texts(docs), encoded, schema)
+    return ids_and_texts(docs).mapInArrow(encoded, schema)
 
 
 def decode_tokens(tokens: DataFrame, model_path: str | Path | None = None) -> DataFrame:
@@ -87,7 +93,7 @@ class PieceModel:
                 self._ids[piece] = number
         self._spellings = pa.array(spellings, pa.binary())
         self._segmenter = Segmenter({piece: reader.get_score(n) for piece, n in self._ids.items()}, _merges(reader))
-        self._remembered = lru_cache(_REMEMBERED_CHUNKS)(self._packed_ids)
+        self.forget_chunks()
 
         self._is_piece = np.zeros(0x110000, bool)
         self._is_piece[[ord(piece) for piece in self._ids if len(piece) == 1]] = True
@@ -99,12 +105,7 @@ class PieceModel:
         """The list of ids for each text. Each distinct chunk, roughly a word, is segmented only once."""
         chunks, first_chunks = self._chunks([self._normalise(text) for text in texts.to_pylist()])
         chunks = chunks.dictionary_encode()
-        packed = [
-            self._remembered(chunk) if len(chunk) <= _LONGEST_REMEMBERED else self._packed_ids(chunk)
-            for chunk in chunks.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        by_chunk = lists_of(np.frombuffer(b"".join(packed), np.int32), sizes).take(chunks.indices)
+        by_chunk = self._ids_of_chunks(chunks.dictionary).take(chunks.indices)
         ids, offsets = by_chunk.values.to_numpy(), by_chunk.offsets.to_numpy()[first_chunks]
 
         # A run of unknown characters in one text is a single token.
@@ -120,6 +121,25 @@ class PieceModel:
         joined = pc.binary_join(lists_of(spellings, token_ids.value_lengths().to_numpy()), b"").to_pylist()
         return pa.array([text.decode(errors="replace").removeprefix(self._prefix) for text in joined], pa.string())
 
+    def forget_chunks(self) -> None:
+        """Free the memory of the chunks seen so far, which would burden a worker's later jobs."""
+        self._remembered = pa.record_batch([[], []], pa.schema({"chunk": pa.string(), "ids": pa.list_(pa.int32())}))
+        pa.default_memory_pool().release_unused()
+
+    def _ids_of_chunks(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks. The most recently used ones are remembered, compactly, as Arrow arrays."""
+        places = pc.index_in(self._remembered["chunk"], chunks)
+        found = places.drop_null().to_numpy()
+        new = np.setdiff1d(np.arange(len(chunks)), found, assume_unique=True)
+        known_ids = self._remembered["ids"].filter(places.is_valid())
+        new_ids = pa.array(map(self._ids_of_chunk, chunks.take(new).to_numpy(zero_copy_only=False)), known_ids.type)
+        ids = pa.concat_arrays([known_ids, new_ids]).take(np.argsort(np.concatenate([found, new])))
+
+        used = pa.record_batch([chunks, ids], self._remembered.schema)
+        recent = pa.concat_batches([used, self._remembered.filter(places.is_null())])
+        self._remembered = recent[: len(recent) * _REMEMBERED_BYTES // max(recent.nbytes, 1)]
+        return ids
+
     def _chunks(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
         """Cut texts between any two characters that no piece has side by side. Also returns each text's first chunk."""
         joined, text_starts = "".join(texts), offsets_of([len(text) for text in texts])
@@ -133,12 +153,16 @@ class PieceModel:
         character_starts = np.flatnonzero(content & 0xC0 != 0x80)
         return strings_of(content, character_starts[cuts]), np.searchsorted(cuts, text_starts)
 
-    def _packed_ids(self, chunk: str) -> bytes:
+    def _ids_of_chunk(self, chunk: str) -> list[int]:
         if chunk[0] in self._ids:
-            ids = [self._ids[piece] for piece in self._segmenter.segment(chunk)]
-        else:
-            ids = [self._byte_ids.get(byte, self._unknown) for byte in chunk.encode()]
-        return array("i", ids).tobytes()
+            return [self._ids[piece] for piece in self._segmenter.segment(chunk)]
+        return [self._byte_ids.get(byte, self._unknown) for byte in chunk.encode()]
+
+
+def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = len(batch) * _SLICE_BYTES // max(batch.nbytes, 1) + 1
+        yield from (batch[start : start + rows] for start in range(0, len(batch), rows))
 
 
 def _pair_slots(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -157,7 +181,7 @@ def _merges(reader: SentencePieceProcessor) -> bool:
 
 @lru_cache(1)
 def _model(content: bytes) -> PieceModel:
-    """A worker keeps its model, and the chunks that it remembers, from task to task."""
+    """A worker keeps its model from task to task."""
     return PieceModel(content)
 
 
@@ -165,5 +189,5 @@ def _loader(spark: SparkSession, model_path: str | Path | None) -> Callable[[],
     path = Path(model_path or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_MODEL)
     if path.stat().st_size > MAX_MODEL_BYTES:
         raise ValueError(f"{path} is too large for a tokenizer model")
-    content = spark.sparkContext.broadcast(path.read_bytes())
+    content = prepare_workers(spark).sparkContext.broadcast(path.read_bytes())
     return lambda: _model(content.value)

@@ -41,8 +41,14 @@ def prepare_workers(spark: SparkSession) -> SparkSession:
 
 def map_batches(rows: DataFrame, kernel: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Turn each batch of ``rows`` into the columns that ``kernel`` returns for it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (pa.record_batch(kernel(batch)) for batch in batches if batch.num_rows)
+        # Workers outlive their tasks, and what they hold counts against the executor's memory.
+        pa.default_memory_pool().release_unused()
+
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: (pa.record_batch(kernel(b)) for b in batches if b.num_rows), schema)
+    return rows.mapInArrow(run, schema)
 
 
 def map_rows(rows: DataFrame, process: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
