@@ -4,10 +4,12 @@ With a row per position, the aggregation and the join back would each shuffle se
 texts are cut into blocks of a few megabytes instead. A block aggregates its own keys and sends each shard one packed
 row of them. The shard aggregates over all blocks and answers in the order asked, so no key travels back.
 
-A key costs eight bytes, and even the most frequent one reaches its shard only once per block. The more shards a corpus
-needs, the fewer keys share a row. No step does Python work per row, so at worst this is a plain shuffle of the keys.
+A key costs eight bytes, and even the most frequent one leaves a block only once. Where that is still too often for one
+task, relays pool the questions of many blocks on their way. The more shards a corpus needs, the fewer keys share a row.
+No step does Python work per row, so at worst this is a plain shuffle of the keys.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
@@ -23,7 +25,10 @@ from pistelake.llm.packing import binaries_of, contents_of, pack_integers, unpac
 from pistelake.llm.words import offsets_of, run_starts
 from pistelake.llm.workers import map_batches, short_lived_shuffles
 from pistelake.session import shuffle_partitions
-from pistelake.sources.scratch import materialize
+from pistelake.sources.scratch import Scratch, materialize
+
+# A frequent key comes from every block, so one task hears about this many at most: nearly a terabyte of text.
+MAX_ASKERS = 1 << 18
 
 # At about six bytes a word, a shard gets a million keys.
 _TEXT_BYTES_PER_SHARD = 6 << 20
@@ -55,7 +60,7 @@ class Blocks:
     def __init__(self, rows: DataFrame):
         stored = map_batches(rows, _store, "content binary, size long")
         self._blocks = materialize(stored.withColumn("block", F.monotonically_increasing_id()))
-        size = self._blocks.agg(F.sum("size")).first()[0] or 0
+        self._count, size = self._blocks.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
         least = _MIN_SHARDS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         self._shards = max(size // _TEXT_BYTES_PER_SHARD, least)
 
@@ -73,12 +78,10 @@ class Blocks:
                     if len(keys):
                         yield _questions(block, keys, totals, shards)
 
-        numbers = range(len(reducers))
-        asked = ["block long, shard long, keys binary", *(f"least{n} long, totals{n} binary" for n in numbers)]
-        answered = ["block long, shard long, distinct_keys long", *(f"changes{n} binary" for n in numbers)]
-        questions = self._blocks.mapInArrow(ask, ", ".join(asked)).groupBy("shard")
-        with short_lived_shuffles(self._blocks.sparkSession):
-            return materialize(questions.applyInArrow(lambda shard: _answers(shard, reducers), ", ".join(answered)))
+        aggregates = ", ".join(f"least{n} long, totals{n} binary" for n in range(len(reducers)))
+        questions = self._blocks.mapInArrow(ask, f"block long, shard long, keys binary, {aggregates}")
+        with Scratch(questions.sparkSession) as scratch, short_lived_shuffles(questions.sparkSession):
+            return materialize(_answered(questions, self._count, shards, reducers, scratch))
 
     def apply(
         self, kernel: Callable[..., dict], answers: Sequence[tuple[Statistic, DataFrame]], schema: str
@@ -122,15 +125,51 @@ def _questions(block: int, keys: np.ndarray, totals: Sequence[np.ndarray], shard
     return pa.record_batch(columns)
 
 
-def _answers(questions: pa.Table, reducers: Sequence[np.ufunc]) -> pa.Table:
-    """How the aggregates over all of a shard's questions differ from each block's own, which mostly they do not."""
+def _answered(
+    questions: DataFrame, askers: int, shards: int, reducers: Sequence[np.ufunc], scratch: Scratch
+) -> DataFrame:
+    """Answer all questions. Too many askers are dealt out to relays, each of which asks like one large block."""
+    changes = ", ".join(f"changes{n} binary" for n in range(len(reducers)))
+    schema = f"block long, shard long, distinct_keys long, {changes}"
+    relays = math.ceil(askers / MAX_ASKERS)
+    if relays <= 1:
+        return questions.groupBy("shard").applyInArrow(lambda asked: _answers(asked, reducers), schema)
+    by_relay = questions.withColumn("relay", F.pmod(F.xxhash64("block"), F.lit(relays))).groupBy("shard", "relay")
+    pooled = by_relay.applyInArrow(lambda asked: _pooled(asked, shards, reducers), questions.schema)
+    replies = scratch.write(_answered(pooled, relays, shards, reducers, scratch)).groupBy("shard", "block")
+    return by_relay.cogroup(replies).applyInArrow(lambda asked, reply: _answers(asked, reducers, reply), schema)
+
+
+def _unpacked(questions: pa.Table, reducers: Sequence[np.ufunc]) -> tuple:
+    """The number of keys in each question, all their keys, and the askers' own aggregates by each reducer."""
     sizes = pc.binary_length(questions["keys"]).to_numpy() // 8
     own = [
         np.repeat(questions[f"least{number}"].to_numpy(), sizes) + unpack_integers(questions[f"totals{number}"])
         for number in range(len(reducers))
     ]
-    _, totals, ranks = _aggregate(contents_of(questions["keys"]).view(np.uint64), own, reducers)
-    distinct_keys = np.pad([np.count_nonzero(totals[0])], (0, len(sizes) - 1))
+    return sizes, contents_of(questions["keys"]).view(np.uint64), own
+
+
+def _pooled(questions: pa.Table, shards: int, reducers: Sequence[np.ufunc]) -> pa.Table:
+    """The one question that a relay puts to a shard for all its askers."""
+    _, keys, own = _unpacked(questions, reducers)
+    keys, totals, _ = _aggregate(keys, own, reducers)
+    return pa.table(_questions(questions["relay"][0].as_py(), keys, totals, shards))
+
+
+def _answers(questions: pa.Table, reducers: Sequence[np.ufunc], reply: pa.Table | None = None) -> pa.Table:
+    """How the corpus-wide aggregates differ from each asker's own, which mostly they do not.
+
+    A shard has all the questions about its keys. A relay has some, and the ``reply`` that tells it about the rest.
+    """
+    sizes, keys, own = _unpacked(questions, reducers)
+    if reply is None:
+        _, totals, ranks = _aggregate(keys, own, reducers)
+        counted = np.count_nonzero(totals[0])
+    else:
+        ranks, totals = Totals(reducers, [reply[f"changes{n}"] for n in range(len(reducers))]).of(keys, own)
+        counted = reply["distinct_keys"][0].as_py()
+    distinct_keys = np.pad([counted], (0, len(sizes) - 1))
     columns = {"block": questions["block"], "shard": questions["shard"], "distinct_keys": distinct_keys}
     for number, total in enumerate(totals):
         columns[f"changes{number}"] = pack_integers(total[ranks] - own[number], offsets_of(sizes))
