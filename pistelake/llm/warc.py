@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from functools import lru_cache, partial
 from itertools import chain, pairwise
 
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -159,7 +160,7 @@ def _record(date: str) -> Column:
 
 
 def _write_records(rows: Iterator[dict], path: str, file_bytes: int) -> Iterator[dict]:
-    """Write a task's records, and tell the ``place`` of each."""
+    """Write a task's records, and tell the ``place`` of each. Files are numbered, as two may have equal content."""
 
     def until_full(first: dict, captures: list[dict]) -> Iterator[bytes]:
         room = file_bytes
@@ -170,10 +171,10 @@ def _write_records(rows: Iterator[dict], path: str, file_bytes: int) -> Iterator
             if (room := room - len(record)) <= 0:
                 return
 
-    folder = MemberFolder(path)
-    for first in rows:
+    folder, partition = MemberFolder(path), TaskContext.get().partitionId()
+    for number, first in enumerate(rows):
         captures = []
-        name, offsets = folder.write(until_full(first, captures), ".warc.gz")
+        name, offsets = folder.write(until_full(first, captures), f"-{partition}-{number}.warc.gz")
         for capture, (start, end) in zip(captures, pairwise(offsets), strict=True):
             yield capture | {"place": f"{name} {start} {end - start}"}
 

@@ -99,3 +99,11 @@ def test_writing_a_file_twice_leaves_one(tmp_path):
 def test_a_cut_off_record_is_refused():
     with pytest.raises(ValueError, match="whole WARC record"):
         parse_record(b"WARC/1.1\r\nContent-Length: 99\r\n\r\nHTTP/1.1 200 OK\r\n\r\n")
+
+
+@pytest.mark.parametrize(("tasks", "file_bytes"), [(3, 1 << 20), (1, 1)])
+def test_repeated_rows_keep_their_records_even_if_their_files_are_alike(spark, tmp_path, tasks, file_bytes):
+    pages = spark.range(0, 3, 1, tasks).selectExpr("1 AS page_id", "'https://example.org/' AS url", "'<p>' AS html")
+    archive = WebArchive(spark, tmp_path)
+    archive.write(pages, file_bytes=file_bytes)
+    assert [row.payload for row in archive.fetch(pages).collect()] == [b"<p>"] * 3
