@@ -85,8 +85,30 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     return *divmod(int(best[end]), unit), end
 
 
+def seeded_passages(hits: DataFrame) -> DataFrame:
+    """The stretches of words, from ``first`` up to ``last``, in which a ``document`` may have a copy of an ``item``.
+
+    ``hits`` gives the ``position`` of each seed and the ``n_words`` of its item. Seeds share a passage only if their
+    surroundings overlap, so the work of aligning depends on the seeds and not on how much text lies between them.
+    """
+    # Gaps this long would cost an alignment all that it can gain.
+    reach = F.col("n_words") * (1 + MATCH // GAP)
+
+    def outermost(side: int) -> Column:
+        def has_no_neighbour(position: Column, index: Column) -> Column:
+            return F.coalesce(F.abs(F.get("positions", index + side) - position) > 2 * reach, F.lit(True))
+
+        return F.filter("positions", has_no_neighbour)
+
+    positions = F.sort_array(F.collect_set("position")).alias("positions")
+    runs = F.inline(F.arrays_zip(outermost(-1), outermost(1))).alias("first_seed", "last_seed")
+    passages = hits.groupBy("document", "item", "n_words").agg(positions).select("document", "item", "n_words", runs)
+    first, last = F.greatest(F.col("first_seed") - reach, F.lit(0)), F.col("last_seed") + reach
+    return passages.select("document", "item", first.alias("first"), last.alias("last"))
+
+
 def _leaks(docs: DataFrame, benchmark: DataFrame, seed_words: int, min_similarity: float) -> DataFrame:
-    """The ``document``, ``item_id``, ``similarity``, ``start`` and ``end`` of every leak."""
+    """The ``document``, ``item_id``, ``similarity``, ``start`` and ``end`` of every leak, by its first best copy."""
     if not 1 <= seed_words <= MIN_OVERLAP_WORDS:
         raise ValueError(f"a seed must have 1 to {MIN_OVERLAP_WORDS} words")
     spark, texts = docs.sparkSession, docs.select(document_key(), whole_text())
@@ -97,23 +119,18 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, seed_words: int, min_similarit
         schema = f"document {DOCUMENT_TYPE}, words array<int>, hits array<struct<position: long, ngram: long>>"
         hit = scratch.write(map_batches(texts, probe, schema))
 
-        # Gaps this long would cost an alignment all that it can gain.
-        reach = F.col("n_words") * (1 + MATCH // GAP)
-        pairs = hit.select("document", F.inline("hits")).join(seeds, "ngram").groupBy("document", "item")
-        pairs = pairs.agg(
-            F.greatest(F.min(F.col("position") - reach), F.lit(0)).alias("first"),
-            F.max(F.col("position") + reach).alias("last"),
-        )
+        pairs = seeded_passages(hit.select("document", F.inline("hits")).join(seeds, "ngram"))
         passage = F.slice("words", (F.col("first") + 1).cast("int"), (F.col("last") - F.col("first")).cast("int"))
         passages = pairs.join(hit, "document").select("document", "item", "first", passage.alias("passage"))
         align = array_function(spark, _alignments, "struct<score: long, start: long, end: long>")
         aligned = passages.join(items, "item").withColumn("alignment", align("words", "passage"))
-        aligned = aligned.select("document", "item", "item_id", "n_words", "first", "alignment")
 
         worth = F.col("alignment.score") / MATCH
-        place = [(F.col("first") + F.col("alignment")[bound]).alias(bound) for bound in ("start", "end")]
-        leaks = aligned.where(worth >= _words_needed(F.col("n_words"), min_similarity)).distinct()
-        return materialize(leaks.select("document", "item_id", (worth / F.col("n_words")).alias("similarity"), *place))
+        start, end = ((F.col("first") + F.col("alignment")[bound]).alias(bound) for bound in ("start", "end"))
+        best = F.min(F.struct(-worth, end, start, (worth / F.col("n_words")).alias("similarity"))).alias("best")
+        copies = aligned.where(worth >= _words_needed(F.col("n_words"), min_similarity))
+        leaks = copies.groupBy("document", "item", "item_id").agg(best)
+        return materialize(leaks.select("document", "item_id", "best.similarity", "best.start", "best.end"))
 
 
 def _words_needed(n_words: Column, min_similarity: float) -> Column:

@@ -6,10 +6,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pistelake.llm.decontamination import GAP, MATCH, MISMATCH, check_contamination, smith_waterman
+from pistelake.llm.decontamination import GAP, MATCH, MISMATCH, check_contamination, seeded_passages, smith_waterman
 from pistelake.llm.queries import benchmark_contamination
 from tests.llm.support import documents, prose
-from tests.support import frame, read_rows
+from tests.support import assert_same_rows, frame, read_rows
 
 SEQUENCES = st.lists(st.integers(0, 3), max_size=14)
 
@@ -64,6 +64,20 @@ def test_an_item_stays_findable_however_often_it_leaks(spark):
     assert all(row.contaminated for row in verdicts(spark, texts, [" ".join(item)]))
 
 
+def test_the_text_between_distant_seeds_is_not_aligned(spark):
+    hits = [(1, 7, 10, position) for position in (5, 65, 65, 126, 900_000)] + [(1, 8, 4, 100), (2, 7, 10, 100)]
+    passages = seeded_passages(frame(spark, hits, "document long, item long, n_words long, position long"))
+    expected = [(1, 7, 0, 95), (1, 7, 96, 156), (1, 7, 899_970, 900_030), (1, 8, 88, 112), (2, 7, 70, 130)]
+    assert_same_rows(passages, expected)
+
+
+def test_of_several_copies_in_a_document_the_first_best_is_reported(spark):
+    rng = random.Random(5)
+    item = prose(rng, 20)
+    text = " ".join([*item.split()[:15], prose(rng, 985), item, prose(rng, 1_000), item])
+    assert verdicts(spark, [text], [item]) == [(0, True, 1, 0, 1.0, 1_000, 1_020)]
+
+
 def test_repeated_rows_count_an_item_once(spark):
     item = prose(random.Random(4), 20)
     benchmark = frame(spark, [("q1", item)], "item_id string, text string")
