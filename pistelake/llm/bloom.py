@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 _QUARTERS = range(4)
 
 
+def foldable_size(cells: int) -> int:
+    """At least so many cells, and a power of two. A filter of such a size folds into any smaller one."""
+    return 1 << max(cells - 1, 0).bit_length()
+
+
 def cell_of(hashed: Column, cells: int) -> Column:
     """The number of the cell that a hash falls in."""
     return F.shiftrightunsigned(hashed, 16) % cells
@@ -33,7 +38,12 @@ def can_match(cell: Column) -> Column:
 
 def collect_filter(rows: DataFrame, hashed: Column, cells: int) -> np.ndarray:
     """The filter of a column of hashes as an array. At most ``cells`` rows are fetched, however many there are."""
-    used = rows.groupBy(cell_of(hashed, cells).alias("cell")).agg(F.bit_or(bits_of(hashed)).alias("bits")).toArrow()
+    return collect_folded(rows, cell_of(hashed, cells), bits_of(hashed), cells)
+
+
+def collect_folded(rows: DataFrame, cell: Column, bits: Column, cells: int) -> np.ndarray:
+    """A filter's table as an array of ``cells``, a divisor of its own size. It contains all that the table does."""
+    used = rows.groupBy((cell % cells).alias("cell")).agg(F.bit_or(bits).alias("bits")).toArrow()
     array = np.zeros(cells, np.int64)
     array[used["cell"].to_numpy()] = used["bits"].to_numpy()
     return array.view(np.uint64)

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from pistelake.llm import bloom
 from pistelake.llm.documents import WHITE_SPACE, document_key, ids_and_texts, keyed_rows, whole_text
 from pistelake.llm.words import run_starts
-from pistelake.llm.workers import map_batches, prepare_workers, short_lived_shuffles
+from pistelake.llm.workers import array_function, map_batches, prepare_workers, short_lived_shuffles
 from pistelake.operators.joins import lookup
 from pistelake.sources.scratch import Scratch, materialize
 
-# Under 100 MB as a hash table. A larger filter stays a table that the lines are joined to.
-MAX_BROADCAST_CELLS = 1_000_000
+# 64 MB, which hold some 25 million distinct repeated lines.
+MAX_BROADCAST_CELLS = 1 << 23
 
 _LINES_PER_CELL = 4
+# Folded so densely, the twice-seen filter wrongly suspects up to one line in a hundred.
+_REPEATS_PER_FOLDED_CELL = 3
 _FILTERS = "cell long, once long, twice long"
 
 
@@ -78,7 +80,10 @@ def suspected_repeats(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``document``, ``number`` and stripped ``line`` of all lines that occur twice, and of a few others.
 
     Every task enters its lines in a once-seen and a twice-seen Bloom filter, and the pairs are merged cell by cell.
-    The filters are sized by the number of lines, so the share of false suspicions is the same for any corpus.
+    The filters are sized by the number of lines, so the share of false suspicions is small for any corpus.
+
+    The twice-seen filter is sparse. Folded to a bounded size, it goes to the executors, and the lines that it clears
+    never move. If there are too many repeats for that size, the lines that it lets through meet the whole filter too.
     """
     lines = docs.select(document_key(), whole_text())
     lines = lines.select("document", F.posexplode(_lines(F.col("text"))).alias("number", "line"))
@@ -87,18 +92,33 @@ def suspected_repeats(docs: DataFrame, scratch: Scratch) -> DataFrame:
     lines = lines.withColumn("hash", F.xxhash64(F.lower("line")))
 
     hashes = scratch.write(lines.select("hash"))
-    cell = bloom.cell_of(F.col("hash"), hashes.count() // _LINES_PER_CELL + 1)
-    bits = bloom.bits_of(F.col("hash"))
+    cells = bloom.foldable_size(hashes.count() // _LINES_PER_CELL)
+    cell, bits = bloom.cell_of(F.col("hash"), cells), bloom.bits_of(F.col("hash"))
     entries = hashes.select(cell.alias("cell"), bits.alias("once"), F.lit(0).cast("long").alias("twice"))
     parts = map_batches(entries, _merged, _FILTERS).repartition("cell").sortWithinPartitions("cell")
     filters = parts.mapInArrow(_merged_in_order, _FILTERS)
     twice_seen = scratch.write(filters.where(bloom.can_match(F.col("twice"))).drop("once"))
-    if twice_seen.count() <= MAX_BROADCAST_CELLS:
-        twice_seen = F.broadcast(twice_seen)
 
-    # An outer join, so that Spark derives no filter from it that would hash each line a second time.
-    probed = lines.join(twice_seen, cell == F.col("cell"), "left")
-    return probed.where(F.zeroifnull("twice").bitwiseAND(bits) == bits).select("document", "number", "line")
+    needed = twice_seen.count() // _REPEATS_PER_FOLDED_CELL
+    lines = lines.where(_in_folded(twice_seen, bloom.foldable_size(min(needed, MAX_BROADCAST_CELLS))))
+    if needed > MAX_BROADCAST_CELLS:
+        # An outer join, so that Spark derives no filter from it that would hash each line a second time.
+        probed = lines.join(twice_seen, cell == F.col("cell"), "left")
+        lines = probed.where(F.zeroifnull("twice").bitwiseAND(bits) == bits)
+    return lines.select("document", "number", "line")
+
+
+def _in_folded(twice_seen: DataFrame, cells: int) -> Column:
+    """Whether a line's ``hash`` may be in the filter, by a broadcast copy of so many cells."""
+    spark = twice_seen.sparkSession
+    folded = spark.sparkContext.broadcast(bloom.collect_folded(twice_seen, F.col("cell"), F.col("twice"), cells))
+
+    def probe(hashes: pa.Array) -> pa.Array:
+        found = np.zeros(len(hashes), bool)
+        found[bloom.probable_members(folded.value, hashes.to_numpy().view(np.uint64))] = True
+        return pa.array(found)
+
+    return array_function(spark, probe, "boolean")("hash")
 
 
 def _merged(parts: pa.RecordBatch) -> dict:

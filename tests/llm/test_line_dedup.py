@@ -49,6 +49,17 @@ def test_the_filters_suspect_every_repeat_and_few_other_lines(spark):
     assert len(suspected - repeats) < 0.02 * len(lines)
 
 
+def test_an_overfull_broadcast_filter_loses_no_repeat_and_adds_few_suspects(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MAX_BROADCAST_CELLS", 8)
+    lines = prose(random.Random(2), 6_000, 5).split()
+    repeats = {line for line, count in Counter(lines).items() if count > 1}
+    docs = documents(spark, ((n, "\n".join(lines[n::50])) for n in range(50)))
+    with Scratch(spark) as scratch:
+        suspected = {row.line for row in line_dedup.suspected_repeats(docs, scratch).collect()}
+    assert repeats <= suspected
+    assert len(suspected - repeats) < 0.02 * len(lines)
+
+
 def test_rewriting_keeps_the_first_copy_and_drops_emptied_documents(spark):
     rows = [(None, "menu", "a"), (3, "menu\n \n", "b"), (2, "own\nmenu\nmenu", "c"), (4, "Menu\nown 2", None)]
     docs = frame(spark, [*rows, (5, None, "e"), (6, "", "f")], "doc_id long, text string, rest string")
