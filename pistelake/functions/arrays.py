@@ -1,10 +1,20 @@
 """Helpers for expressions over nested values."""
 
 from collections.abc import Callable
+from functools import lru_cache, wraps
+from typing import TypeVar
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_Expression = TypeVar("_Expression")
+
+
+def prebuilt(build: Callable[[], _Expression]) -> Callable[[], _Expression]:
+    """Build a large expression once per application, not per job or micro-batch. Every node takes calls to the JVM."""
+    for_context = lru_cache(1)(lambda _: build())
+    return wraps(build)(lambda: for_context(SparkSession.active().sparkContext))
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, however often ``body`` uses it.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from pistelake import schemas
-from pistelake.functions.arrays import keep_last
+from pistelake.functions.arrays import keep_last, prebuilt
 from pistelake.functions.casts import to_id, to_integer
 from pistelake.functions.json_values import parse_leniently
 from pistelake.functions.python_literal import parse_dict, parse_dict_the_legacy_way
@@ -36,6 +36,7 @@ def has_event_key(listed: Column) -> Column:
     return F.coalesce(to_id(listed["event_id"]).isNotNull() & (listed["short_desc"] != ""), F.lit(False))
 
 
+@prebuilt
 def result_entries() -> Column:
     """The entries of the result text in their order, each a ``key`` and a JSON ``value``. Null if it is unreadable.
 

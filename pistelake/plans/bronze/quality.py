@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pistelake.functions.arrays import let
+from pistelake.functions.arrays import let, prebuilt
 from pistelake.functions.casts import to_date, to_id, to_integer
 from pistelake.functions.documents import (
     competition_id,
@@ -122,6 +122,7 @@ def _with_entries(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn("entries", result_entries())
 
 
+@prebuilt
 def _faults() -> Column:
     """The ``reason`` and ``occurrences`` of each fault of a document that has its ``entries``."""
     unusable_listings = F.filter("availevents", lambda event: ~has_event_key(event))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pistelake import schemas
-from pistelake.functions.arrays import once
+from pistelake.functions.arrays import once, prebuilt
 from pistelake.functions.json_values import STANDARD_JSON, conform, member_count, parse_object
 from pistelake.functions.python_literal import json_to_literal
 from pistelake.functions.triage import succeeded
@@ -27,16 +27,7 @@ def with_document(answers: DataFrame) -> DataFrame:
     unexpected shape is null without spoiling the others.
     """
     parsed = answers.withColumn("_body", once(parse_object(F.col("body"), _BODY)))
-    body = F.col("_body")
-    fields = {name: conform(body[name], schemas.BRONZE[name].dataType) for name in ("cmp", "firstevent", "availevents")}
-    return parsed.withColumns(
-        {
-            "readable": body.isNotNull(),
-            **fields,
-            "events": json_to_literal(_events_json(body["events"])),
-            "delivered_events": member_count(body["events"]),
-        }
-    ).drop("_body")
+    return parsed.withColumns(_document_columns()).drop("_body")
 
 
 def ready_to_land(answers: DataFrame) -> DataFrame:
@@ -67,6 +58,18 @@ def numbered_answers(log: DataFrame) -> DataFrame:
     return with_row_index(answers, ["cmp_id", "request_id"], "row_index")
 
 
+@prebuilt
+def _document_columns() -> dict[str, Column]:
+    body = F.col("_body")
+    fields = {name: conform(body[name], schemas.BRONZE[name].dataType) for name in ("cmp", "firstevent", "availevents")}
+    return {
+        "readable": body.isNotNull(),
+        **fields,
+        "events": json_to_literal(_events_json(body["events"])),
+        "delivered_events": member_count(body["events"]),
+    }
+
+
 def _events_json(events: Column) -> Column:
     """The results as JSON. An object is taken from the body, as a variant sorts keys and their order matters."""
     as_sent = F.from_json("body", "events string", STANDARD_JSON)["events"]

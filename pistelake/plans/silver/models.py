@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pistelake import schemas
+from pistelake.functions.arrays import prebuilt
 from pistelake.functions.casts import empty_to_null, to_date, to_id, to_integer
 from pistelake.functions.documents import (
     competition_id,
@@ -140,7 +141,12 @@ def _event_keys(events: DataFrame) -> DataFrame:
     return events.select("event_key", "event_id", "comp_id", F.col("event_num").alias("event_number"))
 
 
+@prebuilt
+def _parsed_entry() -> Column:
+    return parse_leniently(F.col("entry"), schemas.EVENT_RESULTS)
+
+
 def _typed(entries: DataFrame) -> DataFrame:
-    parsed = entries.withColumn("parsed", parse_leniently(F.col("entry"), schemas.EVENT_RESULTS))
+    parsed = entries.withColumn("parsed", _parsed_entry())
     fields = [F.col("parsed")[name].alias(name.lower()) for name in schemas.EVENT_RESULTS.names]
     return parsed.select("event_key", "event_id", "comp_id", "event_number", *fields)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pistelake import schemas
+from pistelake.functions.arrays import prebuilt
 from pistelake.functions.documents import delivered_events, final_placings, newest_first, result_entries
 from pistelake.operators.groups import first_per_group
 from pistelake.plans.reports import wins
@@ -79,11 +80,7 @@ class WinsLeaderboard(StreamJob):
         return wins.most_won_first(self.report.read())
 
     def _merge_documents(self, changes: DataFrame, scratch: Scratch) -> None:
-        def with_placings(entry: Column) -> Column:
-            placings = final_placings(entry["entry"], "name", "place")
-            return F.struct(entry["event_number"].alias("event_number"), placings.alias("placings"))
-
-        results = F.transform(delivered_events(result_entries()), with_placings).alias("results")
+        results = _placings_by_event().alias("results")
         delivered = scratch.write(_newest(changes).select("comp_id", "loaded_at", "doc_id", "start_date", results))
         self.documents.merge(_newest(self.documents.with_stored(delivered, _COMPETITION)), _COMPETITION)
 
@@ -100,5 +97,14 @@ class WinsLeaderboard(StreamJob):
         return results.select("comp_id", "start_date", "event", F.inline("placings"))
 
 
+@prebuilt
+def _placings_by_event() -> Column:
+    def with_placings(entry: Column) -> Column:
+        placings = final_placings(entry["entry"], "name", "place")
+        return F.struct(entry["event_number"].alias("event_number"), placings.alias("placings"))
+
+    return F.transform(delivered_events(result_entries()), with_placings)
+
+
 def _newest(documents: DataFrame) -> DataFrame:
     return first_per_group(documents, _COMPETITION, newest_first())
