@@ -1,6 +1,7 @@
 """Reading Parquet files whose writers each chose their own schema."""
 
 from collections import defaultdict
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pistelake.session import shuffle_partitions
 from pistelake.sources.files import Location, arrow_uri, literal_path
 
 
@@ -27,8 +29,9 @@ def scans(folder: Location) -> list[DataFrame]:
         if "CANNOT_MERGE_SCHEMAS" not in str(error):
             raise
     # Only paths are fetched, a partition at a time. Spark has to hold them for the scans in any case.
+    # The shuffle has all footers read side by side before that.
     paths = defaultdict(list)
-    for path, digest in _schema_digests(listing(folder)).toLocalIterator():
+    for path, digest in _schema_digests(listing(folder)).hint("rebalance").toLocalIterator():
         paths[digest].append(literal_path(path))
     return [folder.spark.read.parquet(*paths[digest]) for digest in sorted(paths)]
 
@@ -39,6 +42,13 @@ def listing(folder: Location) -> DataFrame:
     return folder.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).drop("content")
 
 
+def fingerprint(*folders: Location) -> str:
+    """A text that changes whenever a data file below one of the folders is added, removed or rewritten."""
+    files = reduce(DataFrame.union, map(listing, folders))
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return f"{count} files, digest {digest}"
+
+
 def distinct_schemas(files: DataFrame) -> list[StructType]:
     """The schemas that occur among the files in the column ``path``. The executors read the footers."""
     examples = _schema_digests(files).groupBy("digest").agg(F.min("path")).collect()
@@ -62,5 +72,6 @@ def _schema_digests(files: DataFrame) -> DataFrame:
             digests = pyarrow.array(map(digest, batch["uri"].to_pylist()), pyarrow.string())
             yield pyarrow.record_batch({"path": batch["path"], "digest": digests})
 
-    located = files.select("path", arrow_uri(F.col("path")).alias("uri"))
-    return located.mapInArrow(read_footers, "path string, digest string")
+    # A path is tiny beside the wait for its footer, so even a million of them would make only a few tasks.
+    paths = files.select("path").repartition(shuffle_partitions(files.sparkSession), "path")
+    return paths.withColumn("uri", arrow_uri(F.col("path"))).mapInArrow(read_footers, "path string, digest string")

@@ -74,9 +74,7 @@ class Lake:
         """
         if not self.root.exists():
             raise FileNotFoundError(f"there is no lake at {self.root}")
-        files = drifted.listing(self.root).union(drifted.listing(self._imports.root))
-        count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
-        return f"{count} files, digest {digest}"
+        return drifted.fingerprint(self.root, self._imports.root)
 
     def add_batch(self, name: str, documents: DataFrame) -> None:
         """Write ``documents`` as one snappy batch, without a shuffle, unless the lake has a batch of that name."""
