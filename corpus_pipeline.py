@@ -4,6 +4,9 @@ Every stage takes the session, the documents that the stage before it kept, and
 the last return the columns of the documents.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +16,15 @@ from pistelake.llm.sentence_pieces import encode_texts
 from pistelake.llm.simhash import without_near_duplicates
 from pistelake.llm.toxicity import train_toxicity_model, without_toxic
 from pistelake.llm.workers import short_lived_shuffles
-from pistelake.sources.inputs import read_table
+from pistelake.session import build_session
+from pistelake.sources.drifted import fingerprint
+from pistelake.sources.files import AnyPath, Location
+from pistelake.sources.inputs import read_parquet, read_table, table_path
+from pistelake.sources.journals import write_once
 from pistelake.sources.scratch import LoopState
 
+INPUT_TABLES = ("documents", "labels", "benchmark")
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on ``labels`` finds toxic. Without a toxic label among ``docs``, all stay.
@@ -65,3 +74,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES:
             corpus.advance(stage(spark, corpus.rows, sf_dir), documents=F.count("*"))
     return corpus.rows
+
+
+def build(spark: SparkSession, sf_dir: str, folder: AnyPath) -> dict[str, DataFrame]:
+    """Like ``run``, but every stage's table stays in ``folder`` under the stage's name. Returns them by that name.
+
+    A table appears whole or not at all, and a stopped build goes on after the last one that did. A folder that was
+    begun from other input files is refused.
+    """
+    docs, root = read_table(spark, sf_dir, "documents"), Location(spark, folder)
+    inputs = fingerprint(*(Location(spark, table_path(sf_dir, name)) for name in INPUT_TABLES))
+    if not (note := root / "_inputs").exists():
+        note.replace_text(inputs)
+    if note.read_text() != inputs:
+        raise ValueError(f"{root} was built from other input files; name a new folder")
+
+    tables = {}
+    with short_lived_shuffles(spark):
+        for name, stage in STAGES:
+            if not (root / name).exists():
+                write_once(stage(spark, docs, sf_dir), root, name)
+            docs = tables[name] = read_parquet(spark, root / name)
+    return tables
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Build a corpus from the command line, and tell how many rows each stage has kept."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help=f"the folder with the tables {', '.join(INPUT_TABLES)}")
+    parser.add_argument("output", help="the folder that gets a table for each stage")
+    options = parser.parse_args(arguments)
+    for name, table in build(build_session(), options.tables, options.output).items():
+        print(f"{name}: {table.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
