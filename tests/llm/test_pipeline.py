@@ -7,7 +7,7 @@ from pistelake.llm.sentence_pieces import decode_tokens
 from pistelake.schemas import ID, INT, TEXT, record
 from pistelake.sources.scratch import Scratch
 from tests.llm.support import prose
-from tests.support import assert_same_rows, lose_executors, write_rows
+from tests.support import Stop, assert_same_rows, lose_executors, write_rows
 
 
 @pytest.mark.usefixtures("like_a_cluster")
@@ -31,3 +31,24 @@ def test_every_stage_takes_effect_even_if_executors_keep_getting_lost(spark, tmp
 
     monkeypatch.setattr(Scratch, "write", write_then_lose)
     assert_same_rows(decode_tokens(corpus_pipeline.run(spark, str(tmp_path))), (clean | {0: texts[0]}).items())
+
+
+def test_a_stopped_build_goes_on_after_its_last_table_unless_the_input_has_changed(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise Stop
+
+    def build(**stages):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(stages.items()))
+        return corpus_pipeline.build(spark, str(tmp_path), tmp_path / "corpus")
+
+    schema = record(doc_id=ID, text=TEXT)
+    write_rows(tmp_path / "documents.parquet", enumerate("abc"), schema)
+    with pytest.raises(Stop):
+        build(first=lambda _, docs, __: docs.where("doc_id > 0"), second=stop)
+    tables = build(first=stop, second=lambda _, docs, __: docs.where("doc_id < 2"))
+    assert_same_rows(tables["first"], [(1, "b"), (2, "c")])
+    assert_same_rows(tables["second"], [(1, "b")])
+
+    write_rows(tmp_path / "documents.parquet", enumerate("abcd"), schema)
+    with pytest.raises(ValueError, match="other input files"):
+        build(first=stop, second=stop)
