@@ -10,20 +10,18 @@ from pyspark.sql import functions as F
 
 from pistelake.llm import bloom
 from pistelake.llm.documents import DOCUMENT_TYPE, document_key, keyed_rows, whole_text
-from pistelake.llm.words import Words, lists_of
+from pistelake.llm.words import Words, lists_of, offsets_of
 from pistelake.llm.workers import array_function, map_batches, short_lived_shuffles
 from pistelake.operators.joins import lookup
 from pistelake.sources.scratch import Scratch, materialize
 
 # What an alignment gains for an equal word, and loses for a changed word or for one that only one side has.
 MATCH, MISMATCH, GAP = 2, 1, 1
-# An overlap is evidence from this many words on. Every stretch of an item that is so long has a seed.
+# An overlap is evidence from this many words on.
 MIN_OVERLAP_WORDS = 8
 # An overlap of this many words is a leak however long the item is (Brown et al., 2020).
 SURE_OVERLAP_WORDS = 13
 
-# An n-gram is rare outright if no more documents have it than the larger of this number and this share.
-_RARE_DOCUMENTS, _RARE_SHARE = 10, 1e-5
 # An n-gram of more items than this belongs to their template and points to none of them.
 _RARE_ITEMS = 20
 # The filter that spares most windows the join takes at most 32 MB. An overfull one only lets more of them through.
@@ -35,10 +33,10 @@ def check_contamination(
 ) -> DataFrame:
     """Tell for each row of ``docs`` whether it contains an item (``item_id``, ``text``) of ``benchmark``.
 
-    Words are compared without case and punctuation. Rare runs of ``seed_words`` words join passages to items, and each
-    such pair is aligned by Smith-Waterman. Its ``similarity`` is its score over that of a verbatim copy. The pair is a
-    leak if that reaches ``min_similarity`` and the score is worth ``MIN_OVERLAP_WORDS`` words or the whole item, or in
-    any case if the score is worth ``SURE_OVERLAP_WORDS`` words.
+    Words are compared without case and punctuation. Runs of ``seed_words`` words join passages to items, however many
+    documents have them, and each such pair is scored by Smith-Waterman. Its ``similarity`` is its score over that of a
+    verbatim copy. The pair is a leak if that reaches ``min_similarity`` and the score is worth ``MIN_OVERLAP_WORDS``
+    words or the whole item, or in any case if the score is worth ``SURE_OVERLAP_WORDS`` words.
 
     Returns ``doc_id``, ``contaminated``, the number ``n_items`` of leaked items, and for the most similar one its
     ``item_id``, ``similarity`` and the ``start`` and ``end`` of the copy in words (from 0, end excluded).
@@ -85,6 +83,27 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     return *divmod(int(best[end]), unit), end
 
 
+def score_ceilings(items: pa.Array, passages: pa.Array) -> np.ndarray:
+    """For each pair of lists of word codes, a score that no alignment of the two exceeds.
+
+    It is that of the passage's best stretch if every word that the item has anywhere counts as a match. That takes one
+    pass over all pairs, and spares the alignment of those that only share a common phrase.
+    """
+
+    def keyed(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        pairs = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        return pairs, pairs << 32 | lists.flatten().to_numpy().view(np.uint32)
+
+    pairs, words = keyed(passages)
+    known = np.append(np.sort(keyed(items)[1]), np.iinfo(np.int64).max)
+    gains = np.where(known[np.searchsorted(known, words)] == words, MATCH, -min(MISMATCH, GAP))
+    # Each passage's running sum starts below all earlier ones, so that no stretch reaches back into another passage.
+    before = offsets_of(gains)[:-1] - pairs * (MATCH * len(gains))
+    ceilings = np.zeros(len(passages), np.int64)
+    np.maximum.at(ceilings, pairs, before + gains - np.minimum.accumulate(before))
+    return ceilings
+
+
 def seeded_passages(hits: DataFrame) -> DataFrame:
     """The stretches of words, from ``first`` up to ``last``, in which a ``document`` may have a copy of an ``item``.
 
@@ -114,7 +133,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, seed_words: int, min_similarit
     spark, texts = docs.sparkSession, docs.select(document_key(), whole_text())
     with Scratch(spark) as scratch, short_lived_shuffles(spark):
         items = scratch.write(_items(benchmark, seed_words))
-        seeds = scratch.write(_rare_ngrams(items, texts, seed_words))
+        seeds = scratch.write(_seeds(items))
         probe = partial(_hits, wanted=_broadcast_filter(seeds), width=seed_words)
         schema = f"document {DOCUMENT_TYPE}, words array<int>, hits array<struct<position: long, ngram: long>>"
         hit = scratch.write(map_batches(texts, probe, schema))
@@ -123,12 +142,13 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, seed_words: int, min_similarit
         passage = F.slice("words", (F.col("first") + 1).cast("int"), (F.col("last") - F.col("first")).cast("int"))
         passages = pairs.join(hit, "document").select("document", "item", "first", passage.alias("passage"))
         align = array_function(spark, _alignments, "struct<score: long, start: long, end: long>")
-        aligned = passages.join(items, "item").withColumn("alignment", align("words", "passage"))
+        needed = _words_needed(F.col("n_words"), min_similarity)
+        aligned = passages.join(items, "item").withColumn("alignment", align("words", "passage", needed))
 
         worth = F.col("alignment.score") / MATCH
         start, end = ((F.col("first") + F.col("alignment")[bound]).alias(bound) for bound in ("start", "end"))
         best = F.min(F.struct(-worth, end, start, (worth / F.col("n_words")).alias("similarity"))).alias("best")
-        copies = aligned.where(worth >= _words_needed(F.col("n_words"), min_similarity))
+        copies = aligned.where(worth >= needed)
         leaks = copies.groupBy("document", "item", "item_id").agg(best)
         return materialize(leaks.select("document", "item_id", "best.similarity", "best.start", "best.end"))
 
@@ -153,27 +173,15 @@ def _items(benchmark: DataFrame, width: int) -> DataFrame:
     return map_batches(distinct.withColumn("item", F.xxhash64("text")), tokenised, schema)
 
 
-def _rare_ngrams(items: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """The seeds: each ``item``, its ``n_words``, and every ``ngram`` of it that few items and documents have.
+def _seeds(items: DataFrame) -> DataFrame:
+    """Each ``item``, its ``n_words``, and every ``ngram`` of it that few items have.
 
-    Leaking makes an n-gram common. So one also counts as rare if it is about as rare as any in some stretch of
-    ``MIN_OVERLAP_WORDS`` words around it, and an item that a million documents copy is still found in all of them.
+    Leaking makes an n-gram common, so the number of documents that have one is no reason to leave it out.
     """
-    ngrams = items.select("item", "n_words", F.posexplode("ngrams").alias("position", "ngram"))
-    count = partial(_document_counts, wanted=_broadcast_filter(ngrams), width=width)
-    in_documents = map_batches(texts.select("text"), count, "ngram long, documents long").groupBy("ngram")
-    ngrams = lookup(ngrams, ngrams.groupBy("ngram").agg(F.count_distinct("item").alias("items")), ["ngram"])
-    ngrams = lookup(ngrams, in_documents.agg(F.sum("documents").alias("documents")), ["ngram"], "left")
-
-    item, span = Window.partitionBy("item"), MIN_OVERLAP_WORDS - width
-    ahead, behind = (item.orderBy("position").rowsBetween(*bounds) for bounds in ((0, span), (-span, 0)))
-    opens_stretch = F.col("position") <= F.greatest(F.col("n_words") - MIN_OVERLAP_WORDS, F.lit(0))
-    ngrams = ngrams.fillna(0, "documents").withColumn("rarest", F.when(opens_stretch, F.min("documents").over(ahead)))
-    outright = max(_RARE_DOCUMENTS, int(_RARE_SHARE * texts.count()))
-    in_few_documents = F.col("documents") <= F.greatest(2 * F.max("rarest").over(behind), F.lit(outright))
-    in_few_items = F.col("items") <= F.greatest(F.min("items").over(item), F.lit(_RARE_ITEMS))
-    rare = ngrams.withColumn("is_rare", in_few_documents & in_few_items).where("is_rare")
-    return rare.select("item", "n_words", "ngram").distinct()
+    ngrams = items.select("item", "n_words", F.explode(F.array_distinct("ngrams")).alias("ngram"))
+    ngrams = lookup(ngrams, ngrams.groupBy("ngram").agg(F.count("*").alias("items")), ["ngram"])
+    in_few_items = F.col("items") <= F.greatest(F.min("items").over(Window.partitionBy("item")), F.lit(_RARE_ITEMS))
+    return ngrams.withColumn("is_rare", in_few_items).where("is_rare").select("item", "n_words", "ngram")
 
 
 def _broadcast_filter(ngrams: DataFrame) -> Broadcast:
@@ -181,24 +189,12 @@ def _broadcast_filter(ngrams: DataFrame) -> Broadcast:
     return ngrams.sparkSession.sparkContext.broadcast(bloom.collect_filter(ngrams, F.col("ngram"), cells))
 
 
-def _wanted_windows(words: Words, wanted: Broadcast, width: int) -> tuple[np.ndarray, np.ndarray]:
-    starts, hashes = words.windows(width)
-    found = bloom.probable_members(wanted.value, hashes)
-    return starts[found], hashes[found].view(np.int64)
-
-
-def _document_counts(batch: pa.RecordBatch, wanted: Broadcast, width: int) -> dict:
-    words = Words.normalised(batch["text"])
-    starts, hashes = _wanted_windows(words, wanted, width)
-    ngrams, codes = np.unique(hashes, return_inverse=True)
-    once_per_text = np.unique(codes * batch.num_rows + words.owners[starts]) // batch.num_rows
-    return {"ngram": ngrams, "documents": np.bincount(once_per_text)}
-
-
 def _hits(batch: pa.RecordBatch, wanted: Broadcast, width: int) -> dict:
     """The documents that seem to have a seed, with their words and the places of those seeds."""
     words = Words.normalised(batch["text"])
-    starts, hashes = _wanted_windows(words, wanted, width)
+    starts, hashes = words.windows(width)
+    found = bloom.probable_members(wanted.value, hashes)
+    starts, hashes = starts[found], hashes[found].view(np.int64)
     rows, counts = np.unique(words.owners[starts], return_counts=True)
     hits = pa.StructArray.from_arrays([starts - words.offsets[words.owners[starts]], hashes], ["position", "ngram"])
     return {
@@ -213,7 +209,9 @@ def _word_codes(words: Words) -> pa.Array:
     return lists_of(words.hashes.astype(np.int32), words.counts)
 
 
-def _alignments(items: pa.Array, passages: pa.Array) -> pa.Array:
-    pairs = zip(items, passages, strict=True)
-    alignments = [smith_waterman(item.values.to_numpy(), passage.values.to_numpy()) for item, passage in pairs]
-    return pa.array(alignments, pa.struct(dict.fromkeys(("score", "start", "end"), pa.int64())))
+def _alignments(items: pa.Array, passages: pa.Array, words_needed: pa.Array) -> pa.Array:
+    """The best alignment of each pair, or zeros if it cannot be worth the words needed."""
+    found = np.zeros((3, len(items)), np.int64)
+    for pair in np.flatnonzero(score_ceilings(items, passages) >= MATCH * words_needed.to_numpy()):
+        found[:, pair] = smith_waterman(items[pair].values.to_numpy(), passages[pair].values.to_numpy())
+    return pa.StructArray.from_arrays(list(found), ["score", "start", "end"])

@@ -1,12 +1,22 @@
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pistelake.llm.decontamination import GAP, MATCH, MISMATCH, check_contamination, seeded_passages, smith_waterman
+from pistelake.llm.decontamination import (
+    GAP,
+    MATCH,
+    MISMATCH,
+    check_contamination,
+    score_ceilings,
+    seeded_passages,
+    smith_waterman,
+)
 from pistelake.llm.queries import benchmark_contamination
 from tests.llm.support import documents, prose
 from tests.support import assert_same_rows, frame, read_rows
@@ -35,6 +45,14 @@ def test_alignment_agrees_with_the_textbook_recurrence(item, passage):
     assert score == best_local_score(item, passage) == best_local_score(item, passage[start:end])
 
 
+@given(st.lists(st.tuples(SEQUENCES, SEQUENCES), min_size=1, max_size=4))
+@settings(deadline=None)
+def test_no_alignment_exceeds_its_ceiling(pairs):
+    items, passages = (pa.array(side, pa.list_(pa.int32())) for side in zip(*pairs, strict=True))
+    for (item, passage), ceiling in zip(pairs, score_ceilings(items, passages), strict=True):
+        assert best_local_score(item, passage) <= ceiling <= MATCH * sum(word in item for word in passage)
+
+
 @pytest.mark.usefixtures("like_a_cluster", "small_batches")
 def test_edited_copies_are_found_and_stray_phrases_are_not(spark):
     rng = random.Random(1)
@@ -64,6 +82,17 @@ def test_an_item_stays_findable_however_often_it_leaks(spark):
     assert all(row.contaminated for row in verdicts(spark, texts, [" ".join(item)]))
 
 
+@pytest.mark.parametrize("verbatim", [0, 1])
+def test_an_edited_copy_stays_findable_however_often_it_is_repeated(spark, verbatim):
+    rng = random.Random(6)
+    items, texts = [prose(rng, 40), prose(rng, 40)], []
+    for item, repeats in zip(items, (11, 1_000), strict=True):
+        # The edits are made up for the test, and leave no eight words in a row unchanged.
+        edited = " ".join("changed" if n % 6 == 5 else word for n, word in enumerate(item.split()))
+        texts += [edited] * repeats + [item] * verbatim
+    assert Counter(row.item_id for row in verdicts(spark, texts, items)) == {0: 11 + verbatim, 1: 1_000 + verbatim}
+
+
 def test_the_text_between_distant_seeds_is_not_aligned(spark):
     hits = [(1, 7, 10, position) for position in (5, 65, 65, 126, 900_000)] + [(1, 8, 4, 100), (2, 7, 10, 100)]
     passages = seeded_passages(frame(spark, hits, "document long, item long, n_words long, position long"))
