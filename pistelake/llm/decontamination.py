@@ -4,8 +4,9 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pistelake.llm import bloom
@@ -22,8 +23,8 @@ MIN_OVERLAP_WORDS = 8
 # An overlap of this many words is a leak however long the item is (Brown et al., 2020).
 SURE_OVERLAP_WORDS = 13
 
-# An n-gram of more items than this belongs to their template and points to none of them.
-_RARE_ITEMS = 20
+# An item's template is what over this many times as many items have as have the bulk of its text.
+_TEMPLATE_SPREAD = 20
 # The filter that spares most windows the join takes at most 32 MB. An overfull one only lets more of them through.
 _CELLS_PER_NGRAM, _MAX_CELLS = 16, 1 << 22
 
@@ -38,6 +39,9 @@ def check_contamination(
     verbatim copy. The pair is a leak if that reaches ``min_similarity`` and the score is worth ``MIN_OVERLAP_WORDS``
     words or the whole item, or in any case if the score is worth ``SURE_OVERLAP_WORDS`` words.
 
+    That last rule alone does not hold for a mere template: a lesser part of an item, such as an instruction, that many
+    otherwise different items have too. What near-equal items share, such as one passage with many questions, is none.
+
     Returns ``doc_id``, ``contaminated``, the number ``n_items`` of leaked items, and for the most similar one its
     ``item_id``, ``similarity`` and the ``start`` and ``end`` of the copy in words (from 0, end excluded).
 
@@ -64,21 +68,35 @@ def without_contaminated(
     return keyed_rows(docs).join(leaks, "document", "left_anti").select("row.*")
 
 
-def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
+def smith_waterman(item: np.ndarray, passage: np.ndarray, through: np.ndarray | None = None) -> tuple[int, int, int]:
     """The score of the best local alignment of two sequences, and where it starts and ends in ``passage``.
 
+    ``through`` has a flag for each n-gram of ``item``. If given, only alignments that match a flagged one whole count.
+
     A row of the matrix is computed at once, gaps along it by a running maximum. Each cell holds its score times
     ``unit`` plus the column where its alignment starts, which saves the traceback.
     """
     unit = len(passage) + 1
     fresh = row = best = np.arange(unit)
     gaps = fresh * (GAP * unit)
-    for word in item:
-        diagonal = row[:-1] + np.where(passage == word, MATCH * unit, -MISMATCH * unit)
-        row = np.maximum(row - GAP * unit, fresh)
-        np.maximum(row[1:], diagonal, out=row[1:])
-        row = np.maximum.accumulate(row + gaps) - gaps
-        best = np.maximum(best, row)
+    # The alignments that have matched a flagged n-gram fill a second matrix. In it, none starts afresh.
+    passed = never = np.full(unit, -(MATCH * len(item) + 1) * unit)
+    run = np.zeros(unit, np.int64)
+
+    def below(above: np.ndarray, gains: np.ndarray, floor: np.ndarray) -> np.ndarray:
+        cells = np.maximum(above - GAP * unit, floor)
+        np.maximum(cells[1:], above[:-1] + gains, out=cells[1:])
+        return np.maximum.accumulate(cells + gaps) - gaps
+
+    for index, word in enumerate(item):
+        gains = np.where(passage == word, MATCH * unit, -MISMATCH * unit)
+        counted = row = below(row, gains, fresh)
+        if through is not None:
+            width = len(item) - len(through) + 1
+            run[1:] = np.where(gains > 0, run[:-1] + 1, 0)
+            ends_flagged = (run >= width) & through[max(index - width + 1, 0)]
+            counted = passed = below(passed, gains, np.where(ends_flagged, row, never))
+        best = np.maximum(best, counted)
     end = int(np.argmax(best // unit))
     return *divmod(int(best[end]), unit), end
 
@@ -134,16 +152,20 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, seed_words: int, min_similarit
     with Scratch(spark) as scratch, short_lived_shuffles(spark):
         items = scratch.write(_items(benchmark, seed_words))
         seeds = scratch.write(_seeds(items))
+        sharers = F.sort_array(F.collect_list(F.struct("position", "sharers")))["sharers"].alias("sharers")
+        items = scratch.write(items.drop("ngrams").join(seeds.groupBy("item").agg(sharers), "item"))
         probe = partial(_hits, wanted=_broadcast_filter(seeds), width=seed_words)
         schema = f"document {DOCUMENT_TYPE}, words array<int>, hits array<struct<position: long, ngram: long>>"
         hit = scratch.write(map_batches(texts, probe, schema))
 
-        pairs = seeded_passages(hit.select("document", F.inline("hits")).join(seeds, "ngram"))
+        pairs = seeded_passages(_item_hits(hit.select("document", F.inline("hits")), seeds))
         passage = F.slice("words", (F.col("first") + 1).cast("int"), (F.col("last") - F.col("first")).cast("int"))
         passages = pairs.join(hit, "document").select("document", "item", "first", passage.alias("passage"))
         align = array_function(spark, _alignments, "struct<score: long, start: long, end: long>")
-        needed = _words_needed(F.col("n_words"), min_similarity)
-        aligned = passages.join(items, "item").withColumn("alignment", align("words", "passage", needed))
+        similar = F.least(F.greatest(F.col("n_words") * min_similarity, F.lit(MIN_OVERLAP_WORDS)), "n_words")
+        needed = F.least(similar, F.lit(SURE_OVERLAP_WORDS))
+        alignment = align("words", "passage", "sharers", needed, similar)
+        aligned = passages.join(items, "item").withColumn("alignment", alignment)
 
         worth = F.col("alignment.score") / MATCH
         start, end = ((F.col("first") + F.col("alignment")[bound]).alias(bound) for bound in ("start", "end"))
@@ -153,10 +175,6 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, seed_words: int, min_similarit
         return materialize(leaks.select("document", "item_id", "best.similarity", "best.start", "best.end"))
 
 
-def _words_needed(n_words: Column, min_similarity: float) -> Column:
-    return F.least(F.greatest(n_words * min_similarity, F.lit(MIN_OVERLAP_WORDS)), F.lit(SURE_OVERLAP_WORDS), n_words)
-
-
 def _items(benchmark: DataFrame, width: int) -> DataFrame:
     def tokenised(batch: pa.RecordBatch) -> dict:
         words = Words.normalised(batch["text"])
@@ -174,14 +192,30 @@ def _items(benchmark: DataFrame, width: int) -> DataFrame:
 
 
 def _seeds(items: DataFrame) -> DataFrame:
-    """Each ``item``, its ``n_words``, and every ``ngram`` of it that few items have.
+    """Each ``item``, its ``n_words``, and every ``ngram`` of it with its ``position``.
 
-    Leaking makes an n-gram common, so the number of documents that have one is no reason to leave it out.
+    The items that have an n-gram are its ``family``. ``sharers`` is their number, ``shortest`` their least length.
+    Leaking makes an n-gram common in documents, and near-equal items make it common in items, so none is left out.
     """
-    ngrams = items.select("item", "n_words", F.explode(F.array_distinct("ngrams")).alias("ngram"))
-    ngrams = lookup(ngrams, ngrams.groupBy("ngram").agg(F.count("*").alias("items")), ["ngram"])
-    in_few_items = F.col("items") <= F.greatest(F.min("items").over(Window.partitionBy("item")), F.lit(_RARE_ITEMS))
-    return ngrams.withColumn("is_rare", in_few_items).where("is_rare").select("item", "n_words", "ngram")
+    ngrams = items.select("item", "n_words", F.posexplode("ngrams").alias("position", "ngram"))
+    owners = ngrams.drop("position").distinct().groupBy("ngram")
+    families = owners.agg(
+        F.bit_xor("item").alias("family"), F.count("*").alias("sharers"), F.min("n_words").alias("shortest")
+    )
+    return lookup(ngrams, families, ["ngram"])
+
+
+def _item_hits(hits: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The ``hits`` that mark out passages, each with every ``item`` that has its n-gram.
+
+    A stretch that items share is seeded once, for their family. Hits within an item's length of each other fall in one
+    passage, so the outer two stand for them all when the family is spelt out.
+    """
+    hits = lookup(hits, seeds.select("ngram", "family", "shortest").distinct(), ["ngram"])
+    close = hits.groupBy("document", "family", F.floor(F.col("position") / F.col("shortest")))
+    outer = close.agg(F.array_distinct(F.array(F.min("position"), F.max("position"))).alias("positions"))
+    members = lookup(outer, seeds.select("family", "item", "n_words").distinct(), ["family"])
+    return members.select("document", "item", "n_words", F.explode("positions").alias("position"))
 
 
 def _broadcast_filter(ngrams: DataFrame) -> Broadcast:
@@ -209,9 +243,27 @@ def _word_codes(words: Words) -> pa.Array:
     return lists_of(words.hashes.astype(np.int32), words.counts)
 
 
-def _alignments(items: pa.Array, passages: pa.Array, words_needed: pa.Array) -> pa.Array:
-    """The best alignment of each pair, or zeros if it cannot be worth the words needed."""
+def _alignments(
+    items: pa.Array, passages: pa.Array, sharers: pa.Array, needed: pa.Array, similar: pa.Array
+) -> pa.Array:
+    """The best alignment of each pair, or zeros if it cannot be worth the words ``needed``.
+
+    Unless it is worth the words that make it ``similar`` to the item, it must match more than the item's template.
+    """
     found = np.zeros((3, len(items)), np.int64)
-    for pair in np.flatnonzero(score_ceilings(items, passages) >= MATCH * words_needed.to_numpy()):
-        found[:, pair] = smith_waterman(items[pair].values.to_numpy(), passages[pair].values.to_numpy())
+    needed, similar = MATCH * needed.to_numpy(), MATCH * similar.to_numpy()
+    for pair in np.flatnonzero(score_ceilings(items, passages) >= needed):
+        item, passage = items[pair].values.to_numpy(), passages[pair].values.to_numpy()
+        found[:, pair] = smith_waterman(item, passage)
+        if needed[pair] <= found[0, pair] < similar[pair]:
+            template = _template(sharers[pair].values.to_numpy(), len(item))
+            if template.any():
+                found[:, pair] = smith_waterman(item, passage, through=~template)
     return pa.StructArray.from_arrays(list(found), ["score", "start", "end"])
+
+
+def _template(sharers: np.ndarray, n_words: int) -> np.ndarray:
+    """Which n-grams of an item are its template, given how many items have each. They cover under half its words."""
+    width = n_words - len(sharers) + 1
+    by_word = sliding_window_view(np.pad(sharers, width - 1), width).max(axis=1)
+    return sharers > _TEMPLATE_SPREAD * np.sort(by_word)[n_words // 2]

@@ -122,6 +122,19 @@ def test_a_template_that_many_items_share_is_no_leak(spark):
     assert [(row.n_items, row.item_id) for row in found] == [(0, None), (1, 7)]
 
 
+def test_what_near_equal_items_share_is_a_leak_however_many_they_are(spark):
+    rng = random.Random(7)
+    passage, question, template = prose(rng, 60), f"{prose(rng, 15)} {{}} {prose(rng, 15)}", prose(rng, 15)
+    items = [f"{passage} {prose(rng, 4)}" for _ in range(21)] + [question.format(n) for n in range(200)]
+    items += [f"{template} {prose(rng, 45)}" for _ in range(40)]
+    own = items[-1].split()[-13:]
+    texts = [passage, " ".join(passage.split()[20:33]), question.format(999)]
+    texts += [f"{template} {prose(rng, 20)} {' '.join(quote)}" for quote in (own, own[:3])]
+    found = verdicts(spark, texts, items)
+    assert [(row.n_items, row.item_id) for row in found] == [(21, 0), (21, 0), (200, 21), (1, 260), (0, None)]
+    assert [(row.start, row.end) for row in found[:4]] == [(0, 60), (0, 13), (0, 31), (35, 48)]
+
+
 def test_the_sample_documents(spark, data_dir):
     def plain(row):
         return " ".join(["", *re.findall(r"[^\W_]+", row["text"].lower()), ""])
