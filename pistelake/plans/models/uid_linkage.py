@@ -37,7 +37,7 @@ _MISSPELLING_WEIGHT = 0.25
 _VALIDATION_ONE_IN = 10
 
 
-def link_entrants(silver: Silver, folder: AnyPath, practice_one_in: int = 6, min_vote: float = 0.02) -> training.Scored:
+def link_entrants(silver: Silver, folder: AnyPath, practice_one_in: int = 6, min_vote: float = 0.0) -> training.Scored:
     """Suggest a number for every named entrant without one, and for those whose number is hidden for validation.
 
     Hidden numbers are only carried to the result, as ``hidden_uid``. Nothing is learned from them.
@@ -45,8 +45,9 @@ def link_entrants(silver: Silver, folder: AnyPath, practice_one_in: int = 6, min
     The votes are counted over all entrants with a visible number. The classifier that weighs them has nine
     coefficients, and practises on one competition in ``practice_one_in`` with the votes of the others.
 
-    A number is a candidate if it leads on some clue or has ``min_vote`` of a clue's vote. With 0 every namesake is
-    scored, but a placeholder name that thousands share then pairs all their entries with all their numbers.
+    Every number that the name has been seen with is scored, since its career dates alone may single it out. A
+    placeholder name that thousands share thus pairs all their entries with all their numbers. A caller who would rather
+    lose such candidates can ask that they lead on some clue or have ``min_vote`` of a clue's vote.
     """
     spark = silver.results.sparkSession
     entrants = materialize(_entrants(silver))

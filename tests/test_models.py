@@ -3,7 +3,7 @@
 import json
 import statistics
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -17,7 +17,7 @@ from pistelake.plans.models.bout_outcomes import predict_bouts
 from pistelake.plans.models.field_sizes import forecast_sizes
 from pistelake.plans.models.segments import segment_athletes
 from pistelake.plans.models.uid_linkage import candidate_votes, link_entrants
-from pistelake.sources.inputs import read_archive
+from pistelake.sources.inputs import Silver, read_archive
 from pistelake.sources.scratch import materialize
 from tests.support import assert_same_rows, frame, read_rows, run_sql
 
@@ -176,6 +176,19 @@ def test_a_namesake_who_leads_on_no_clue_is_still_a_candidate(spark):
     assert_same_rows(votes.select("uid", "name_vote"), [("1", 0.75), ("2", 0.25)])
 
 
+def test_career_dates_alone_single_out_one_of_many_namesakes(spark, tmp_path):
+    # Sixty made-up athletes have one name, club and season, and each competes on a day of their own.
+    days = [(n, date(2020, 1, 1) + timedelta(5 * (n // 10))) for n in range(600)]
+    results = [(str(n), n, [("1", str(n // 10 + 1), "Ada", "North", "Blades")]) for n in range(600)]
+    placing = "struct<place: string, uid: string, name: string, region: string, club: string>"
+    silver = Silver(
+        frame(spark, days, "comp_id long, start_date date"),
+        frame(spark, [(str(n), "WF") for n in range(600)], "event_key string, short_desc string"),
+        frame(spark, results, f"event_key string, comp_id long, drawtournresults array<{placing}>"),
+    )
+    assert link_entrants(silver, tmp_path).quality == {"rows": 60, "accuracy": 1.0}
+
+
 def test_segments_whose_centres_still_move_are_an_error(archive, tmp_path):
     with pytest.raises(NotConvergedError):
         segment_athletes(entries(archive), tmp_path, max_passes=1)
