@@ -6,6 +6,7 @@ else a trusted pattern surrounds becomes known in turn.
 """
 
 from collections.abc import Callable
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -72,15 +73,15 @@ _Z = 1.645
 
 
 def find_personal_data(
-    docs: DataFrame, seeds: DataFrame | None = None, min_confidence: float = 0.5, generations: int = 5
+    docs: DataFrame, seeds: DataFrame | None = None, min_confidence: float = 0.5, generations: int | None = None
 ) -> DataFrame:
     """Each row's ``doc_id`` and its ``spans`` of personal data, ordered by start and then as ``FORMATS`` lists kinds.
 
     A span has a ``kind``, a ``start`` and an ``end`` (code points from 0, end excluded), a ``confidence``, and says
     whether it was ``learnt``. Those that were not are the leftmost matches of each format that pass its test. Learnt
     spans never overlap them. ``seeds`` may add known identifiers (``kind``, ``value``) of any kind, such as customer
-    numbers. Patterns need ``min_confidence``, and trust is passed on through at most ``generations`` patterns in a
-    row, since a longer chain drifts away from the meaning of its seeds.
+    numbers. Patterns need ``min_confidence``, which keeps a chain of them from drifting away from its seeds. Trust is
+    passed on until nothing more is discovered, or through at most ``generations`` patterns in a row if that is given.
 
     A null or empty text has no spans. Ids may be null or repeat, and each row gets its result; copies add no evidence,
     as identifiers count once per pattern. Between equally likely kinds the first in the alphabet wins. Seeds with a
@@ -107,7 +108,7 @@ def find_personal_data(
 
 
 def bootstrap(
-    edges: DataFrame, seeds: DataFrame, min_confidence: float, generations: int, scratch: Scratch
+    edges: DataFrame, seeds: DataFrame, min_confidence: float, generations: int | None, scratch: Scratch
 ) -> DataFrame:
     """Spread trust from ``seeds`` (``instance``, ``kind``) over ``edges`` (``pattern``, ``instance``).
 
@@ -125,7 +126,8 @@ def bootstrap(
     shape = F.regexp_replace(F.regexp_replace("instance", "[a-z]+", "a"), "[0-9]", "9").alias("shape")
     shapes = known.groupBy(shape).agg(F.mode("kind", deterministic=True).alias("kind_of_shape"))
 
-    for _ in range(generations):
+    # Every pass but the last makes more of the finitely many instances known, so the loop ends.
+    for _ in count() if generations is None else range(generations):
         trusted = _scored_patterns(edges, known).where(F.col("confidence") >= min_confidence)
         offers = lookup(edges.join(known, "instance", "left_anti"), trusted, ["pattern"]).groupBy("instance")
         best = offers.agg(F.min(F.struct(-F.col("confidence"), "confidence", "kind")).alias("best"))

@@ -71,6 +71,14 @@ def test_trust_passes_from_seeds_to_patterns_to_unseen_identifiers(spark):
     assert learnt(spark, texts) == first | {("email", "never_mailed")}
 
 
+def test_trust_passes_along_a_chain_until_nothing_is_left_to_discover(spark):
+    # The addresses and handles are made up for the test. Each cue is trusted once the handles before it are known.
+    addresses = [f"u{n}@example.org" for n in range(70)]
+    links = [addresses[50:], *([f"fencer_{link}_{n}" for n in range(20)] for link in range(7))]
+    texts = [f"{cue} {name}" for n, cue in enumerate("abcdefg") for name in addresses[:50] + links[n] + links[n + 1]]
+    assert learnt(spark, texts) == {("email", name) for link in links[1:] for name in link}
+
+
 def test_in_a_context_of_several_kinds_the_shape_tells_which(spark):
     texts = [f"contact {name}" for n in range(12) for name in (f"a{n}@example.org", f"+44 20 7946 00{10 + n}")]
     found = learnt(spark, [*texts, "contact (44) 20 7946 0999", "contact fencer_7"])
