@@ -17,6 +17,7 @@ from pistelake.functions.documents import (
     results_absent,
 )
 from pistelake.plans.silver.models import newest_documents
+from pistelake.session import shuffle_partitions
 from pistelake.sources.scratch import Scratch
 
 
@@ -48,8 +49,13 @@ def unkeyed_listings(bronze: DataFrame) -> DataFrame:
 
 
 def parse_once(bronze: DataFrame, scratch: Scratch) -> ParsedBronze:
-    """Read every result text a single time, for jobs that build both the results table and the quarantine."""
-    checked = _with_entries(bronze).withColumn("faults", _faults())
+    """Read every result text a single time, for jobs that build both the results table and the quarantine.
+
+    The documents are dealt out first. A scan of many small batches and a few large ones packs the large ones into
+    the same few tasks, which would then do most of the parsing.
+    """
+    dealt = bronze.repartition(shuffle_partitions(bronze.sparkSession), "batch_file", "doc_id")
+    checked = _with_entries(dealt).withColumn("faults", _faults())
     stored = scratch.write(checked.withColumn("events", F.when(F.array_size("faults") > 0, F.col("events"))))
     return ParsedBronze(stored.drop("events", "faults"), stored.select(*bronze.columns, F.inline("faults")))
 

@@ -6,7 +6,7 @@ that already carry its own, so resuming after a stop and running twice both redo
 
 import logging
 from collections.abc import Callable, Mapping
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,17 +52,8 @@ class Lakehouse:
         """Rebuild everything from the lake alone. Each table's key is verified before it is published."""
         tag = f"refresh from {lake.fingerprint()}"
         bronze = _bronze(lake)
-        keyed = StoredTable(self.spark, self.results.root, self.results.layout._replace(primary_key="event_key"))
-        with Scratch(self.spark) as scratch:
-            parsed = cache(partial(parse_once, bronze, scratch))
-            first_tables = {
-                self.quarantine: lambda: parsed().quarantine,
-                self.competitions: lambda: models.competitions(bronze),
-                self.events: lambda: models.events(bronze),
-            }
-            self._unless_done(_rebuild, tag, first_tables)
-            results = {keyed: lambda: models.clustered_results(parsed().documents, self.events.read(), keyed.layout)}
-            self._unless_done(partial(_rebuild, distributed=True), tag, results)
+        if any(table.tag() != tag for table in (self.quarantine, self.competitions, self.events, self.results)):
+            self._rebuild_silver(bronze, tag)
         self._write_reports(tag, audit_keys=False)
 
     def adopt(self, history: Silver) -> None:
@@ -105,6 +96,20 @@ class Lakehouse:
         self.results.replace(maintenance.without_copies(self.results.read()).drop("copies"), self.results.tag())
         self._write_reports(f"compaction after {self.most_wins.tag()}", audit_keys=True)
 
+    def _rebuild_silver(self, bronze: DataFrame, tag: str) -> None:
+        """A scan of the lake opens a file for every batch, so all tables are built from a single one."""
+        keyed = StoredTable(self.spark, self.results.root, self.results.layout._replace(primary_key="event_key"))
+        with Scratch(self.spark) as scratch:
+            parsed = parse_once(bronze, scratch)
+            first_tables = {
+                self.quarantine: lambda: parsed.quarantine,
+                self.competitions: lambda: models.competitions(parsed.documents),
+                self.events: lambda: models.events(parsed.documents),
+            }
+            self._unless_done(_rebuild, tag, first_tables)
+            results = {keyed: lambda: models.clustered_results(parsed.documents, self.events.read(), keyed.layout)}
+            self._unless_done(partial(_rebuild, distributed=True), tag, results)
+
     def _write_reports(self, tag: str, *, audit_keys: bool) -> None:
         """Freshly built tables need no audit, but an earlier one must not be left standing."""
         silver = self.silver()

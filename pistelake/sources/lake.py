@@ -17,6 +17,7 @@ from pistelake.operators.ordered import with_row_index
 from pistelake.operators.schema_union import common_type, in_schema, leaf_types
 from pistelake.session import prepare
 from pistelake.sources import drifted
+from pistelake.sources.batches import write_batches
 from pistelake.sources.copying import copy_files
 from pistelake.sources.files import AnyPath, Location, TemporaryFolder, for_each, unescaped
 from pistelake.sources.journals import Journal, write_once
@@ -88,8 +89,7 @@ class Lake:
         """
         landing = uuid.uuid4().hex
         with TemporaryFolder(self.spark, self.root, "_incoming") as incoming:
-            by_batch = documents.withColumn("batch", F.col("batch_file")).hint("rebalance", "batch")
-            by_batch.write.parquet(str(incoming / "batches"), partitionBy="batch", compression="snappy")
+            write_batches(documents, incoming / "batches")
             if replacing is not None:
                 replaced = self.files().join(replacing, "batch_file", "left_semi").select("batch_path").distinct()
                 paths = (row.batch_path for row in replaced.toLocalIterator())
