@@ -72,6 +72,22 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """The number of rows that all exchanges of the executed plan have written."""
+
+    def written(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return written(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(written(node.children().apply(n)) for n in range(node.children().size()))
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def spark_settings(spark, settings: dict[str, str]):
     before = {key: spark.conf.get(key, None) for key in settings}
