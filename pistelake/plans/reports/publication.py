publish_competition_results: join the details once per event

Symptom: Publishing the placings wrote 222 MB of shuffle and read 279 MB for 23 MB of input.
Evidence: Every placing was shuffled four times, at about 50 MB each: to drop repeats, to meet its event, to meet its competition and to reach its file.
Fix: Join events to competitions first, then merge each event's lists of placings and fetch those details in one shuffle. Events with very many rows or placings are still spread placing by placing. The stored tables keep their layout.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 745 -> 661 s, shuffle 1.88 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.35 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 220 -> 220 MB; at 6 GB of input CPU 2379 -> 1845 s, shuffle 14.73 -> 8.65 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.61 GB, longest task 41 -> 21 s, peak JVM execution memory of a task 839 -> 335 MB; with hot keys, at 1 GB of input CPU 735 -> 665 s, shuffle 1.88 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.36 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 224 -> 220 MB.

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pistelake.functions.athletes import FIRST_PLACE
+from pistelake.plans.facts.crowding import split_crowded_events
 from pistelake.sources.files import AnyPath
 from pistelake.sources.inputs import Silver
 from pistelake.sources.layouts import Layout
 from pistelake.sources.tables import StoredTable
 
 _COMPETITION = ["comp_id", "comp_name", "comp_year", "comp_display_date"]
+_EVENT = ["comp_id", "event_key"]
 _LINES_LAYOUT = Layout(partition_by=("comp_year",), cluster_by=("comp_id", "event_key", "place", "name"))
 _INDEX_LAYOUT = Layout(cluster_by=("comp_id",), primary_key="comp_id")
 
@@ -22,10 +24,21 @@ def publish_results(silver: Silver, folder: AnyPath) -> DataFrame:
 
 
 def result_lines(silver: Silver) -> DataFrame:
-    """The distinct placings of each known event of a known competition, with the details of both."""
-    placings = silver.results.select("comp_id", "event_key", F.inline(F.array_compact("drawtournresults"))).distinct()
+    """The distinct placings of each known event of a known competition, with the details of both.
+
+    The details are joined to each other first, so one shuffle both merges an event's lists and brings them to their
+    details. A crowded event has too many placings for one list, so they are made distinct and joined one by one.
+    """
     events = silver.events.select("event_key", F.col("category").alias("age_group"), "short_desc", "long_desc")
-    return placings.join(events, "event_key").join(silver.competitions.select(*_COMPETITION, "host"), "comp_id")
+    details = silver.results.select(*_EVENT).distinct().join(events, "event_key")
+    details = details.join(silver.competitions.select(*_COMPETITION, "host"), "comp_id")
+
+    ordinary, crowded = split_crowded_events(silver.results)
+    listed = F.array_compact("drawtournresults")
+    merged = ordinary.groupBy(*_EVENT).agg(F.array_distinct(F.flatten(F.collect_set(listed))).alias("placings"))
+    by_event = merged.join(details, _EVENT).select("*", F.inline("placings")).drop("placings")
+    by_placing = crowded.select(*_EVENT, F.inline(listed)).distinct().join(details, _EVENT)
+    return by_placing.unionByName(by_event)
 
 
 def competition_index(silver: Silver, lines: DataFrame) -> DataFrame:

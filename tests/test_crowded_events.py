@@ -5,8 +5,9 @@ import pytest
 from pistelake import schemas
 from pistelake.plans.facts import crowding
 from pistelake.plans.facts.bouts import bout_facts
+from pistelake.plans.reports.publication import result_lines
 from pistelake.sources.inputs import Silver, read_archive
-from tests.support import assert_same_rows, frame, run_sql, shuffled_rows
+from tests.support import assert_same_rows, frame, read_rows, run_sql, shuffled_rows
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -86,8 +87,13 @@ def test_bouts_are_shuffled_once_for_their_date_and_once_for_the_rest(ten_events
     assert shuffled_rows(bout_facts(ten_events)) < 2.5 * 10 * BOUTS_IN_FIELD
 
 
-def test_copies_of_a_crowded_event_are_reduced_before_its_bouts_are_shuffled(spark):
-    assert shuffled_rows(bout_facts(archive(spark, [result("a", FIELD[:2])] * 5_000, [("a", "WF")]))) < 1_000
+def test_lines_get_their_details_event_by_event(ten_events):
+    assert shuffled_rows(result_lines(ten_events)) < 10 * len(FIELD)
+
+
+@pytest.mark.parametrize("job", [bout_facts, result_lines])
+def test_copies_of_a_crowded_event_are_reduced_before_they_are_shuffled(spark, job):
+    assert shuffled_rows(job(archive(spark, [result("a", FIELD[:2])] * 5_000, [("a", "WF")]))) < 1_000
 
 
 @pytest.mark.usefixtures("any_crowding")
@@ -107,3 +113,35 @@ def test_bouts_with_null_missing_and_repeated_keys(odd_archive):
         *[("listed twice", "1", None, code) for code in ("WF", "WE")] * 2,
     ]
     assert_same_rows(bout_facts(odd_archive).select("event_key", "winner_uid", "loser_uid", "short_desc"), expected)
+
+
+@pytest.mark.usefixtures("any_crowding")
+def test_lines_do_not_depend_on_which_events_are_crowded(spark, awkward_dir):
+    events = {row["event_key"]: row for row in read_rows(awkward_dir, "archive_events")}
+    competitions = {row["comp_id"]: row for row in read_rows(awkward_dir, "archive_competitions")}
+    expected = {
+        (
+            *(row["comp_id"], row["event_key"], *placing.values()),
+            *map(events[row["event_key"]].get, ["category", "short_desc", "long_desc"]),
+            *map(competitions[row["comp_id"]].get, ["comp_name", "comp_year", "comp_display_date", "host"]),
+        )
+        for row in read_rows(awkward_dir, "archive_results")
+        for placing in row["drawtournresults"] or []
+        if placing and row["event_key"] in events and row["comp_id"] in competitions
+    }
+    assert_same_rows(result_lines(read_archive(spark, awkward_dir)), expected)
+
+
+@pytest.mark.usefixtures("any_crowding")
+def test_lines_with_null_missing_and_repeated_keys(odd_archive):
+    expected = [
+        *(("split", name, uid, "WF") for name, uid in [("Ann", "1"), ("Ann", "0"), ("Bo", "2"), (None, "3")]),
+        ("namesakes", "Ann", "4", "WF"),
+        *[("listed twice", "Ann", "1", code) for code in ("WF", "WE")] * 2,
+    ]
+    assert_same_rows(result_lines(odd_archive).select("event_key", "name", "uid", "short_desc"), expected)
+
+
+@pytest.mark.parametrize("job", [bout_facts, result_lines])
+def test_no_results_give_no_rows(spark, job):
+    assert job(archive(spark, [], [("a", "WF")])).isEmpty()
