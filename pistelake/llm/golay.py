op8_simhash: shuffle a fingerprint once per key stem, not per key

Symptom: Grouping near duplicates wrote and read 872 MB of shuffle for 0.51 GB of documents.
Evidence: One exchange carried 845 MB of it: 43.1 million rows for 235,975 fingerprints, a row for every Golay key.
Fix: Send a fingerprint once for each stem that its keys begin with, and complete the keys in the task that compares them. The buckets are the same, and crowded ones are still cut into parts.
Effect: at 0.6 GB of input CPU 606 -> 574 s, shuffle 1.20 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 302 -> 101 MB; at 6 GB of input CPU 3709 -> 2773 s, shuffle 13.25 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 6.37 -> 6.37 GB, longest task 44 -> 45 s, peak JVM execution memory of a task 537 -> 302 MB; with hot keys, at 0.6 GB of input CPU 532 -> 519 s, shuffle 0.95 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 304 -> 103 MB.

@@ -7,19 +7,23 @@ neighbour in common, and so an index.
 
 from collections.abc import Iterator
 from functools import cache
-from itertools import combinations, permutations, product
+from itertools import combinations, product
 
 import numpy as np
 
 MAX_DISTANCE = 5
 MAX_KEYS = 6**3 + 6 * 6
 KEY_BITS = 39
+# A key is a stem followed by an ending of so many bits.
+ENDING_BITS = 13
 
 # The generator polynomial x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1 of the (23, 12) code.
 _GENERATOR = 0b1100_0111_0101
 _LENGTH, _CHECK_BITS, _INDEX_BITS = 23, 11, 12
 # The lowest bit and the width of the three segments of a fingerprint.
 _SEGMENTS = ((0, 22), (22, 21), (43, 21))
+# For each kind of stem, the segments whose indices end its keys.
+_ENDINGS = ((2,), (1, 2), (0, 2), (0, 1))
 
 
 def decode(vectors: np.ndarray) -> np.ndarray:
@@ -29,10 +33,8 @@ def decode(vectors: np.ndarray) -> np.ndarray:
 
 def nearby_indices(vectors: np.ndarray) -> np.ndarray:
     """Six columns with the distinct indices that each vector and its neighbours decode to, filled up with -1."""
-    flips = np.array([0, *(1 << bit for bit in range(_LENGTH))], np.int32)
-    indices = np.sort(decode(vectors.astype(np.int32)[:, None] ^ flips))
-    indices[:, 1:][indices[:, 1:] == indices[:, :-1]] = -1
-    return np.sort(indices)[:, -6:].astype(np.int64)
+    steps = _nearby_by_syndrome()[_syndromes(vectors.astype(np.int32))]
+    return np.where(steps < 0, -1, steps ^ vectors[:, None] >> _CHECK_BITS)
 
 
 def bucket_keys(fingerprints: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,28 +45,57 @@ def bucket_keys(fingerprints: np.ndarray, max_distance: int) -> tuple[np.ndarray
     index. These keys have 33 bits or more, so only about two in a million pairs of unrelated fingerprints meet.
     Five bits only promise shared indices in two segments, which is far less selective.
     """
-    segments = [fingerprints >> low & (1 << width) - 1 for low, width in _SEGMENTS]
-    keys, owners = [], []
-    for number, parts in enumerate(_key_layouts(segments, max_distance)):
+    stems, owners = key_stems(fingerprints, max_distance)
+    keys, rows = completed_keys(stems, fingerprints[owners], max_distance)
+    return keys, owners[rows]
+
+
+def key_stems(fingerprints: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct beginnings of each fingerprint's keys, and the index of the fingerprint each belongs to.
+
+    A stem is two indices or one whole segment, so there are millions of them. Up to four bits, a fingerprint has
+    about six keys for each of its stems.
+    """
+    stems, owners = [], []
+    for kind, parts in enumerate(_key_layouts(_segments(fingerprints), max_distance)):
         for first, *indices in product(*(part.T for part in parts)):
             present = np.flatnonzero(np.minimum.reduce([first, *indices]) >= 0)
-            key = first[present]
+            stem = first[present]
             for index in indices:
-                key = key << _INDEX_BITS | index[present]
-            keys.append(key << 3 | number)
+                stem = stem << _INDEX_BITS | index[present]
+            stems.append(stem * len(_ENDINGS) + kind)
             owners.append(present)
+    return np.concatenate(stems), np.concatenate(owners)
+
+
+def completed_keys(stems: np.ndarray, fingerprints: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """For rows of a stem and its fingerprint, that fingerprint's keys with this stem, and the row each belongs to."""
+    if max_distance == MAX_DISTANCE:
+        return stems << ENDING_BITS, np.arange(len(stems))
+    segments, keys, owners = _segments(fingerprints), [], []
+    for kind, endings in enumerate(_ENDINGS):
+        of_kind = np.flatnonzero(stems % len(_ENDINGS) == kind)
+        for number, segment in enumerate(endings):
+            indices = nearby_indices(segments[segment][of_kind])
+            present = indices >= 0
+            rows = np.repeat(of_kind, present.sum(axis=1))
+            keys.append(stems[rows] << ENDING_BITS | number << _INDEX_BITS | indices[present])
+            owners.append(rows)
     return np.concatenate(keys), np.concatenate(owners)
 
 
+def _segments(fingerprints: np.ndarray) -> list[np.ndarray]:
+    return [fingerprints >> low & (1 << width) - 1 for low, width in _SEGMENTS]
+
+
 def _key_layouts(segments: list[np.ndarray], max_distance: int) -> Iterator[list[np.ndarray]]:
-    """The parts of each kind of key. A part has a column for each value it can take."""
-    nearby = [nearby_indices(segment) for segment in segments]
+    """The parts that each kind of key has before its ending. A part has a column for each value it can take."""
     if max_distance == MAX_DISTANCE:
-        yield from combinations(nearby, 2)
+        yield from combinations(map(nearby_indices, segments), 2)
         return
-    yield nearby
+    yield [nearby_indices(segment) for segment in segments[:2]]
     if max_distance > 2:
-        yield from ([segments[equal][:, None], nearby[close]] for equal, close in permutations(range(3), 2))
+        yield from ([segment[:, None]] for segment in segments)
 
 
 def _syndromes(vectors: np.ndarray) -> np.ndarray:
@@ -79,3 +110,12 @@ def _errors_by_syndrome() -> np.ndarray:
     patterns = (bits for weight in range(4) for bits in combinations(range(_LENGTH), weight))
     errors = np.array([sum(1 << bit for bit in bits) for bits in patterns], np.int32)
     return errors[np.argsort(_syndromes(errors))]
+
+
+@cache
+def _nearby_by_syndrome() -> np.ndarray:
+    """The nearby indices of each syndrome. Every vector is a codeword plus its syndrome, and the code is linear."""
+    flips = np.array([0, *(1 << bit for bit in range(_LENGTH))], np.int32)
+    indices = np.sort(decode(np.arange(1 << _CHECK_BITS, dtype=np.int32)[:, None] ^ flips))
+    indices[:, 1:][indices[:, 1:] == indices[:, :-1]] = -1
+    return np.sort(indices)[:, -6:].astype(np.int64)

@@ -76,9 +76,12 @@ def fingerprint_components(fingerprints: DataFrame, max_distance: int, part_size
     Fingerprints that share a Golay key meet in a bucket, where their distances are verified. Only links that join two
     groups leave a task, so a dense cloud of near copies gives about as many links as it has members.
 
-    A bucket of more than about ``part_size`` fingerprints is cut into parts. Linking within the parts connects nearly
-    all of such a cloud, and only the members that it leaves outside meet the other parts too. A sample tells which
-    buckets to cut; it decides where fingerprints meet, never whether.
+    Buckets whose keys have the same stem lie in one task, so a fingerprint is shuffled once per stem, not per key.
+
+    A bucket of more than about ``part_size`` fingerprints is cut into parts, and the keys with its stem are shuffled
+    one by one. Linking within the parts connects nearly all of such a cloud, and only the members that it leaves
+    outside meet the other parts too. A sample tells which buckets to cut; it decides where fingerprints meet, never
+    whether.
     """
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"the keys guarantee distances from 0 to {golay.MAX_DISTANCE}")
@@ -90,14 +93,17 @@ def fingerprint_components(fingerprints: DataFrame, max_distance: int, part_size
         crowded = scratch.write(_keyed(sample, max_distance).groupBy("key").agg(parts).where(F.col("parts") > 1))
 
         # Each fingerprint gives some two hundred keys, so the input's size says nothing about the work.
-        keyed = _keyed(distinct.repartition(shuffle_partitions(spark), "fingerprint"), max_distance)
-        part = F.zeroifnull(F.pmod(F.xxhash64("key", "fingerprint"), "parts"))
-        keyed = keyed.join(crowded, "key", "left").withColumn("part", part)
+        stems = _stemmed(distinct.repartition(shuffle_partitions(spark), "fingerprint"), max_distance)
         shards = max(distinct.count() * golay.MAX_KEYS // _KEYS_PER_SHARD, 4 * shuffle_partitions(spark))
-        components = connected_components(_links_within_parts(keyed, shards, max_distance))
-        components = components.withColumnRenamed("vertex", "fingerprint")
         if crowded.isEmpty():
-            return components
+            return _components(_links_within_stems(stems, shards, max_distance))
+
+        crowded_stems = crowded.select(F.shiftright("key", golay.ENDING_BITS).alias("stem"))
+        keyed = _completed(scratch.write(stems.join(crowded_stems, "stem", "left_semi")), max_distance)
+        part = F.zeroifnull(F.pmod(F.xxhash64("key", "fingerprint"), "parts"))
+        keyed = keyed.join(crowded, "key", "left").withColumn("part", part)
+        links = _links_within_stems(stems.join(crowded_stems, "stem", "left_anti"), shards, max_distance)
+        components = _components(links.union(_links_within_parts(keyed, shards, max_distance)))
 
         members = scratch.write(_labelled(keyed.dropna(subset="parts"), components))
         united = connected_components(_links_across_parts(members, max_distance)).toDF("component", "united")
@@ -105,10 +111,22 @@ def fingerprint_components(fingerprints: DataFrame, max_distance: int, part_size
         return materialize(relabelled.select("fingerprint", F.coalesce("united", "component").alias("component")))
 
 
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.distinct()).withColumnRenamed("vertex", "fingerprint")
+
+
+def _links_within_stems(stems: DataFrame, shards: int, max_distance: int) -> DataFrame:
+    def links(shard: pa.Table) -> pa.Table:
+        buckets = pa.table(_with_endings(shard, max_distance)).rename_columns(["bucket", "fingerprint"])
+        return _spanning_links(buckets, max_distance)
+
+    return stems.groupBy(F.pmod(F.xxhash64("stem"), F.lit(shards))).applyInArrow(links, "a long, b long")
+
+
 def _links_within_parts(keyed: DataFrame, shards: int, max_distance: int) -> DataFrame:
     buckets = keyed.select((F.col("key") + F.shiftleft("part", golay.KEY_BITS)).alias("bucket"), "fingerprint")
     by_shard = buckets.groupBy(F.pmod(F.xxhash64("bucket"), F.lit(shards)))
-    return by_shard.applyInArrow(lambda shard: _spanning_links(shard, max_distance), "a long, b long").distinct()
+    return by_shard.applyInArrow(lambda shard: _spanning_links(shard, max_distance), "a long, b long")
 
 
 def _links_across_parts(members: DataFrame, max_distance: int) -> DataFrame:
@@ -151,6 +169,26 @@ def _with_keys(batch: pa.RecordBatch, max_distance: int) -> dict:
     return {"key": keys, "fingerprint": fingerprints[owners]}
 
 
+def _stemmed(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    return map_batches(fingerprints, partial(_with_stems, max_distance=max_distance), "stem long, fingerprint long")
+
+
+def _with_stems(batch: pa.RecordBatch, max_distance: int) -> dict:
+    fingerprints = batch["fingerprint"].to_numpy()
+    stems, owners = golay.key_stems(fingerprints, max_distance)
+    return {"stem": stems, "fingerprint": fingerprints[owners]}
+
+
+def _completed(stems: DataFrame, max_distance: int) -> DataFrame:
+    return map_batches(stems, partial(_with_endings, max_distance=max_distance), "key long, fingerprint long")
+
+
+def _with_endings(stems: pa.RecordBatch | pa.Table, max_distance: int) -> dict:
+    fingerprints = stems["fingerprint"].to_numpy()
+    keys, owners = golay.completed_keys(stems["stem"].to_numpy(), fingerprints, max_distance)
+    return {"key": keys, "fingerprint": fingerprints[owners]}
+
+
 def _spanning_links(shard: pa.Table, max_distance: int) -> pa.Table:
     """Compare the fingerprints of each bucket, and link each to the least one that it is connected with here."""
     order = np.argsort(shard["bucket"].to_numpy())

@@ -1,6 +1,7 @@
 import random
 from collections import defaultdict
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -8,8 +9,9 @@ from xxhash import xxh64_intdigest
 
 from pistelake.llm import golay, simhash
 from pistelake.llm.queries import simhash_groups
+from pistelake.operators.graphs import connected_components
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, prose, windows_of, words_of
-from tests.support import assert_same_rows, frame, read_rows
+from tests.support import assert_same_rows, frame, read_rows, shuffled_rows
 
 
 def fingerprint(text) -> int:
@@ -49,6 +51,12 @@ def test_every_codeword_index_takes_the_vectors_within_three_bits():
     assert set(golay.decode(np.array(near_zero))) == {0}
 
 
+def test_nearby_indices_are_those_of_a_vector_and_its_neighbours():
+    vectors = np.random.default_rng(1).integers(0, 2**23, 20_000)
+    decoded = golay.decode(vectors[:, None] ^ np.array([0, *(1 << bit for bit in range(23))]))
+    assert [set(row) - {-1} for row in golay.nearby_indices(vectors).tolist()] == list(map(set, decoded.tolist()))
+
+
 @pytest.mark.parametrize("distance", range(golay.MAX_DISTANCE + 1))
 def test_close_fingerprints_always_share_a_key(distance):
     rng = random.Random(distance)
@@ -77,6 +85,40 @@ def test_splitting_crowded_buckets_loses_no_link(spark, part_size):
     assert 10 < len(pairs) == len(dict(pairs)) == len(set(theirs.values()))
 
 
+@pytest.mark.parametrize("cloud_size", [1, 60])
+def test_a_fingerprint_is_not_shuffled_for_each_of_its_keys(spark, cloud_size):
+    rng, shuffled = random.Random(3), []
+    fingerprints = [rng.getrandbits(64) for _ in range(2_000)]
+    fingerprints += [flipped(fingerprints[0], [place]) for place in range(cloud_size)]
+
+    def counting(links):
+        shuffled.append(shuffled_rows(links))
+        return connected_components(links)
+
+    with patch.object(simhash, "connected_components", counting):
+        simhash.fingerprint_components(frame(spark, zip(map(signed, fingerprints)), "fingerprint long"), 4, 16)
+    assert len(fingerprints) < shuffled[0] < 40 * len(fingerprints)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("distance", range(golay.MAX_DISTANCE + 1))
+def test_pairs_are_linked_up_to_the_distance_and_no_further(spark, distance):
+    rng = random.Random(distance)
+    ours = [rng.getrandbits(64) for _ in range(700)]
+    theirs = [flipped(bits, rng.sample(range(64), number % 7)) for number, bits in enumerate(ours)]
+    fingerprints = {signed(bits): bits for bits in ours + theirs}
+    found = simhash.fingerprint_components(frame(spark, zip(fingerprints), "fingerprint long"), distance)
+    labels, expected = dict(found.collect()), least_linked(fingerprints, distance)
+    pairs = {(labels.get(key, key), expected[key]) for key in fingerprints}
+    assert len(pairs) == len(dict(pairs)) == len(set(expected.values()))
+
+
+def test_null_and_repeated_ids_and_null_texts_keep_their_groups(spark):
+    rows = [(None, "a b"), (7, "a b"), (7, "a b"), (7, "c d"), (None, "e f"), (3, None), (2, "")]
+    groups = simhash.near_duplicate_groups(documents(spark, rows)).select("doc_id", "component_id")
+    assert_same_rows(groups, [(None, 7), (7, 7), (7, 7), (7, 7), (None, None), (3, 2), (2, 2)])
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_groups_of_odd_and_edited_texts(spark):
     rng = random.Random(2)
